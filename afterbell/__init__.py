@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from afterbell.desk import Desk
 from afterbell.run import Run
 from afterbell.session import build_session
 from afterbell.sources.inputs import Inputs
@@ -12,4 +13,4 @@ from afterbell.sources.lake import Lake
 # The few helpers that run inside tasks travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["Inputs", "Lake", "Run", "build_session"]
+__all__ = ["Desk", "Inputs", "Lake", "Run", "build_session"]

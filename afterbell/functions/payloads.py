@@ -13,11 +13,15 @@ _STRICT_JSON = {
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of the declared ``fields``; null unless ``text`` is one valid JSON object that fits them."""
     # Spark stops reading after the first value. Embedding the text makes it notice anything that follows.
-    embedded = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(embedded, f"object struct<{fields}>, complete boolean, _damaged string", _STRICT_JSON)
-    # As a lambda argument the text is parsed once, however often the result is used.
-    checked = F.transform(F.array(parsed), lambda p: F.when(p.complete & p["_damaged"].isNull(), p.object))
-    return checked[0]
+    embedded = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
+    schema = f"found array<struct<{fields}>>, complete boolean, _damaged string"
+
+    def only_object(parsed: Column) -> Column:
+        found = parsed["found"]
+        return F.when(parsed["complete"] & parsed["_damaged"].isNull() & (F.size(found) == 1), F.get(found, 0))
+
+    # As the argument of a lambda the text is parsed once, however often the result is used.
+    return F.transform(F.array(F.from_json(embedded, schema, _STRICT_JSON)), only_object)[0]
 
 
 def is_json_object(text: Column) -> Column:

@@ -9,14 +9,15 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def digest(*values: Column | str) -> Column:
-    """A SHA-256 of the values that tells null from empty and ``('a', 'bc')`` from ``('ab', 'c')``."""
-    columns = [F.col(value) if isinstance(value, str) else value for value in values]
-    fields = F.struct([column.alias(str(index)) for index, column in enumerate(columns)])
-    exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.sha2(F.to_json(fields, exact_times), 256)
+def digest(*values: str) -> Column:
+    """128 bits of a SHA-256 over SQL expressions, as hex.
 
+    Each value is led by its length, which tells null from empty text and ``('a', 'bc')`` from ``('ab', 'c')``.
+    """
+    parts = ", ".join(f"coalesce(octet_length(string({value})) || ':' || {value}, '-')" for value in values)
+    return F.expr(f"left(sha2(concat({parts}), 256), 32)")
 
-def stable_uuid(*values: Column | str) -> Column:
-    """A UUID (version 8) that depends only on the values, so that a retried write makes the same id."""
-    return F.regexp_replace(digest(*values), "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
+
+def stable_uuid(*values: str) -> Column:
+    """A UUID (version 8) that depends only on the SQL expressions, so that a retried write makes the same id."""
+    return F.regexp_replace(digest(*values), "^(.{8})(.{4}).(.{3}).(.{3})", "$1-$2-8$3-8$4-")

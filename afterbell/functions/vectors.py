@@ -1,7 +1,12 @@
 """Expressions over embedding columns."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from afterbell.functions.matrices import to_matrix, unit_rows
 
 MODEL_DIMENSIONS = 64
 
@@ -20,13 +25,20 @@ def is_usable(vector: str, dimensions: int = MODEL_DIMENSIONS) -> Column:
     )
 
 
+def fingerprint(vector: str) -> Column:
+    """A 128-bit hash of a vector, as text."""
+    return F.expr(f"hex(xxhash64({vector})) || '-' || hex(xxhash64('second half', {vector}))")
+
+
 def cosine(left: Column, right: Column) -> Column:
-    """The cosine of two vectors in double precision; null if either is null or all zero."""
+    """The cosine of two usable vectors in double precision; null if either is null."""
 
-    def dot(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda x, y: x + y)
+    def scores(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        both = pc.and_(lefts.is_valid(), rights.is_valid())
+        products = unit_rows(to_matrix(lefts.filter(both))) * unit_rows(to_matrix(rights.filter(both)))
+        return pc.replace_with_mask(pa.nulls(len(both), pa.float64()), both, pa.array(products.sum(axis=1)))
 
-    return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
+    return F.arrow_udf(scores, DoubleType())(left, right)
 
 
 def vector_sum(vector: str, dimensions: int) -> Column:

@@ -13,9 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.functions.centres import SAME_VECTOR, effective_dimensions, nearest_centre, seed_centres, sums_by_cell
 from afterbell.functions.matrices import to_matrix, to_vectors, unit_rows
+from afterbell.functions.vectors import fingerprint
+from afterbell.operators.dedup import top_per_key
 from afterbell.operators.matchers import COSINE
-from afterbell.operators.scans import scan_cells
+from afterbell.operators.scans import MAX_HITS, scan_cells
 from afterbell.session import checkpointed
 
 MAX_CELLS = 8192
@@ -23,15 +26,16 @@ MAX_CELLS = 8192
 _SEEDS_PER_CELL = 32
 _MIN_SEEDS = 4096
 _ROWS_AT_ONCE = 512
-# Vectors closer than this count as equal. It is the precision of the stored floats.
-_SAME_VECTOR = 1e-6
 # Coordinates are summed as whole multiples of this, so that a mean does not depend on the order of rows.
 _RESOLUTION = 2.0**-40
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """``vectors`` with their ``cell_id`` and ``distance``, and ``centres`` with one row for each cell."""
+    """``vectors`` with their ``cell_id`` and ``distance``, and each cell's ``centre``, ``size`` and ``spread``.
+
+    The spread is the standard deviation of a cell's vectors along a typical direction.
+    """
 
     centres: DataFrame
     vectors: DataFrame
@@ -47,13 +51,22 @@ class _Split:
 
 
 def rough_cells(vectors: DataFrame) -> CellIndex:
-    """About the square root of as many cells as vectors, fitted to a sample. That is enough for searching."""
+    """An index for searching: about the square root of as many cells as vectors, fitted to a sample.
+
+    Equal vectors tie in every search and ties go to the smallest ids, so copies beyond the longest possible
+    answer could never be returned. Leaving them out keeps a heap of copies from filling one cell.
+    """
+    copies = vectors.withColumn("_fingerprint", fingerprint("embedding"))
+    reachable = top_per_key(copies, ["_fingerprint"], ["article_id"], MAX_HITS)
+    vectors = checkpointed(reachable.select("article_id", "embedding"))
     total = vectors.count()
-    centres = _seed_centres(vectors, total, min(math.isqrt(total), MAX_CELLS))
-    return _index(vectors, centres, centres)
+    cells = min(math.isqrt(total), MAX_CELLS)
+    sample = _sample(vectors, total, cells)
+    centres = seed_centres(sample, cells)
+    return _index(vectors, centres, centres, sample)
 
 
-def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.01, max_passes: int = 100) -> CellIndex:
+def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.02, max_passes: int = 100) -> CellIndex:
     """``cells`` non-empty cells, or one for each distinct vector if those are fewer.
 
     Passes over all vectors refine the cells until at most a share ``tolerance`` of the vectors is nearer to
@@ -61,9 +74,10 @@ def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.01, max_pa
     """
     if not 0 < cells <= MAX_CELLS:
         raise ValueError(f"cells must be between 1 and {MAX_CELLS}")
-    seeds = _seed_centres(vectors, vectors.count(), cells)
+    sample = _sample(vectors, vectors.count(), cells)
+    seeds = seed_centres(sample, cells)
     if not len(seeds):
-        return _index(vectors, seeds, seeds)
+        return _index(vectors, seeds, seeds, sample)
     split = _split(vectors, seeds, seeds)
     for _ in range(max_passes):
         outliers = _outliers(vectors, split, cells - len(split.means))
@@ -71,20 +85,25 @@ def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.01, max_pa
         if not outliers and refined.moved <= tolerance:
             break
         split = refined
-    return _index(vectors, split.centres, split.means)
+    return _index(vectors, split.centres, split.means, sample)
 
 
 def search_cells(index: CellIndex, queries: DataFrame, reach: float = 2.0) -> DataFrame:
-    """The nearest vectors of each query (``query_id``, ``k``, ``embedding``) in the cells that it visits.
+    """The nearest vectors of each query (``query_id``, ``k``, ``embedding``) in the cells that it visits."""
+    visits = checkpointed(cells_to_visit(index, queries, reach))
+    return scan_cells(visits, index.vectors.select("cell_id", "article_id", "embedding"), COSINE)
+
 
-    A query visits the nearest cells that together hold ``k`` vectors, and every other cell whose centre scores
-    within ``reach`` times the usual spread of a cell. One that lies clearly in a cluster thus visits a few
-    cells and one that lies between clusters many, which a fixed number of visits could not serve equally well.
+def cells_to_visit(index: CellIndex, queries: DataFrame, reach: float = 2.0) -> DataFrame:
+    """One row for each query and ``cell_id`` in which its nearest vectors may lie.
+
+    A query visits the nearest cells that together hold ``k`` vectors. It also visits every cell whose centre
+    falls short of those by less than ``reach`` standard deviations of the scores in that cell. So a query
+    inside a cluster visits few cells and one between clusters many, which no fixed number could serve as well.
     """
     cells = index.centres.toArrow()
-    cell_ids, centres, sizes = cells["cell_id"].to_numpy(), to_matrix(cells["centre"]), cells["size"].to_numpy()
-    spreads = cells["spread"].to_numpy()[sizes > 1]
-    margin = reach * np.median(spreads) if len(spreads) else 0.0
+    cell_ids, sizes, spreads = (cells[name].to_numpy() for name in ("cell_id", "size", "spread"))
+    centres = to_matrix(cells["centre"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_blocks(batches) if len(centres) else ():
@@ -92,20 +111,21 @@ def search_cells(index: CellIndex, queries: DataFrame, reach: float = 2.0) -> Da
             order = np.argsort(-scores, axis=1)
             too_few = np.cumsum(sizes[order], axis=1)[:, :-1] < batch["k"].to_numpy()[:, None]
             last_needed = np.take_along_axis(order, too_few.sum(axis=1, keepdims=True), axis=1)
-            row, cell = np.nonzero(scores >= np.take_along_axis(scores, last_needed, axis=1) - margin)
+            # The farther a query is from a centre, the more its scores vary within that cell.
+            distances = np.sqrt(np.maximum(1 - 2 * scores + np.square(centres).sum(axis=1), 0))
+            hopes = scores + reach * spreads * distances
+            row, cell = np.nonzero(hopes >= np.take_along_axis(scores, last_needed, axis=1))
             yield batch.take(row).append_column("cell_id", pa.array(cell_ids[cell]))
 
     queries = queries.select("query_id", "k", "embedding")
-    visiting = checkpointed(queries.mapInArrow(visits, f"{queries.schema.toDDL()}, cell_id int"))
-    return scan_cells(visiting, index.vectors.select("cell_id", "article_id", "embedding"), COSINE)
+    return queries.mapInArrow(visits, f"{queries.schema.toDDL()}, cell_id int")
 
 
-def _index(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> CellIndex:
+def _index(vectors: DataFrame, centres: np.ndarray, means: np.ndarray, sample: np.ndarray) -> CellIndex:
     assigned = checkpointed(_assign(vectors, centres, means))
     positions = pa.table({"cell_id": np.arange(len(means), dtype=np.int32), "centre": to_vectors(means)})
-    members = assigned.groupBy("cell_id").agg(
-        F.expr("count(*) AS size"), F.expr("sqrt(avg(distance * distance / array_size(embedding))) AS spread")
-    )
+    variance = F.expr("avg(distance * distance)") / effective_dimensions(sample, centres)
+    members = assigned.groupBy("cell_id").agg(F.count("*").alias("size"), F.sqrt(variance).alias("spread"))
     return CellIndex(members.join(vectors.sparkSession.createDataFrame(positions), "cell_id"), assigned)
 
 
@@ -115,7 +135,7 @@ def _assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataF
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = unit_rows(to_matrix(batch["embedding"]))
-            cell = _nearest(points, centres)
+            cell = nearest_centre(points, centres)
             distance = np.linalg.norm(points - means[cell], axis=1)
             batch = batch.append_column("cell_id", pa.array(cell, pa.int32()))
             yield batch.append_column("distance", pa.array(distance))
@@ -129,9 +149,9 @@ def _split(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Spl
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = unit_rows(to_matrix(batch["embedding"]))
-            cell = _nearest(points, centres)
-            filled, sizes, sums = _sums_by_cell(np.rint(points / _RESOLUTION).astype(np.int64), cell)
-            moved = np.bincount(cell[cell != _nearest(points, earlier)], minlength=len(centres))[filled]
+            cell = nearest_centre(points, centres)
+            filled, sizes, sums = sums_by_cell(np.rint(points / _RESOLUTION).astype(np.int64), cell)
+            moved = np.bincount(cell[cell != nearest_centre(points, earlier)], minlength=len(centres))[filled]
             yield pa.record_batch({"cell": filled, "size": sizes, "moved": moved, "sums": to_vectors(sums)})
 
     totals = (
@@ -157,53 +177,17 @@ def _outliers(vectors: DataFrame, split: _Split, count: int) -> list[np.ndarray]
     """Up to ``count`` distinct vectors that lie farthest from their cells' means, to start new cells with."""
     if not count:
         return []
-    off_centre = _assign(vectors, split.centres, split.means).where(F.col("distance") > _SAME_VECTOR)
+    off_centre = _assign(vectors, split.centres, split.means).where(F.col("distance") > SAME_VECTOR)
     farthest = off_centre.select("distance", "embedding").distinct().orderBy(F.desc("distance"), "embedding")
     points = unit_rows(to_matrix(farthest.limit(count).toArrow()["embedding"]))
     return list(np.unique(points, axis=0)) if len(points) else []
 
 
-def _seed_centres(vectors: DataFrame, total: int, cells: int) -> np.ndarray:
-    """Centres fitted to a sample by greedy k-means++ and ten Lloyd steps.
-
-    The sample is drawn by a hash of the id, so it is the same however the vectors are partitioned.
-    """
-    if not total:
-        return np.zeros((0, 0))
-    size = max(cells * _SEEDS_PER_CELL, _MIN_SEEDS)
-    lot = F.xxhash64("article_id") / 2.0**64 + 0.5
-    drawn = vectors.where(lot <= size / total).select("article_id", "embedding").toArrow()
-    points = unit_rows(to_matrix(drawn.sort_by("article_id")["embedding"]))
-
-    def errors(centres: np.ndarray) -> np.ndarray:
-        return np.square(points - centres[_nearest(points, centres)]).sum(axis=1)
-
-    random = np.random.default_rng(0)
-    centres = points[:1]
-    error = errors(centres)
-    while len(centres) < cells and error.max() > _SAME_VECTOR**2:
-        count = min(math.ceil(cells / 32), cells - len(centres))
-        draws = random.choice(len(points), (4, count), p=error / error.sum())
-        outcomes = [np.minimum(error, errors(points[draw])) for draw in draws]
-        best = np.argmin([outcome.sum() for outcome in outcomes])
-        centres, error = np.vstack([centres, points[draws[best]]]), outcomes[best]
-    for _ in range(10):
-        _, sizes, sums = _sums_by_cell(points, _nearest(points, centres))
-        centres = sums / sizes[:, None]
-    return centres
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = np.square(centres).sum(axis=1) / 2
-    blocks = (points[start : start + _ROWS_AT_ONCE] for start in range(0, len(points), _ROWS_AT_ONCE))
-    return np.concatenate([np.argmax(block @ centres.T - offsets, axis=1) for block in blocks])
-
-
-def _sums_by_cell(points: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cells that have points, with the number and the sum of those."""
-    order = np.argsort(cell, kind="stable")
-    filled, starts, sizes = np.unique(cell[order], return_index=True, return_counts=True)
-    return filled, sizes, np.add.reduceat(points[order], starts)
+def _sample(vectors: DataFrame, total: int, cells: int) -> np.ndarray:
+    """Enough vectors to seed the cells, drawn by a hash of the id so that partitioning does not matter."""
+    share = max(cells * _SEEDS_PER_CELL, _MIN_SEEDS) / max(total, 1)
+    drawn = vectors.where(F.xxhash64("article_id") / 2.0**64 + 0.5 <= share).select("article_id", "embedding")
+    return unit_rows(to_matrix(drawn.toArrow().sort_by("article_id")["embedding"]))
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from afterbell.operators.dedup import keep_first
 from afterbell.operators.joins import union_all
+from afterbell.operators.merge import evolve_schema
 from afterbell.run import Run
 
 _CHANGE_COLUMNS = ("_change_type", "_commit_version", "_commit_timestamp")
@@ -36,13 +37,16 @@ def table_changes(
 
     Without ``keys`` they are those of an overwrite: every old row is deleted and every new row inserted. With
     keys, which must be unique in both versions, only rows that differ outside the ``ignore`` columns appear.
+    A row with a null key matches nothing, and so is deleted and inserted.
     """
-    rewrite = union_all([as_changes(before, "delete", version, run), as_changes(after, "insert", version, run)])
     if keys is None:
-        return rewrite
-    columns = [column for column in rewrite.columns if column not in _CHANGE_COLUMNS]
-    same = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in columns if column not in ignore)
-    differing = _images(rewrite, keys, columns).selectExpr(
+        return union_all([as_changes(before, "delete", version, run), as_changes(after, "insert", version, run)])
+    before = evolve_schema(before, after)
+    image = F.struct(before.columns)
+    old = before.select(*keys, image.alias("old"))
+    new = evolve_schema(after, before).select(*keys, image.alias("new"))
+    same = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in before.columns if column not in ignore)
+    differing = old.join(new, list(keys), "full").selectExpr(
         "old",
         "new",
         f"""explode(CASE WHEN old IS NULL THEN array('insert') WHEN new IS NULL THEN array('delete')
@@ -63,11 +67,18 @@ def replay_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def net_effect(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each source and version, how many records were added, removed, modified or only rewritten."""
+    """For each source and version, how many records were added, removed, modified or only rewritten.
+
+    Images are compared by a 64-bit hash, so that their texts are never shuffled or sorted.
+    """
     commit = ["source_table", "_commit_version"]
     values = [column for column in changes.columns if column not in (*commit, *keys, *_CHANGE_COLUMNS)]
+    # The hash skips nulls, so each value comes with a flag that says whether it is one.
+    image = F.xxhash64(*values, *map(F.isnull, values))
     return (
-        _images(changes, [*commit, *keys], values)
+        changes.withColumn("image", image)
+        .groupBy(*commit, *keys)
+        .agg(F.expr(f"max_by(image, {_OLD_IMAGE}) AS old"), F.expr(f"max_by(image, {_NEW_IMAGE}) AS new"))
         .groupBy("source_table", F.col("_commit_version").alias("commit_version"))
         .agg(
             F.expr("count_if(old IS NULL) AS added"),
@@ -80,11 +91,3 @@ def net_effect(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _commit(version: int, run: Run) -> list[Column]:
     return [F.lit(version).cast("bigint").alias("_commit_version"), run.timestamp.alias("_commit_timestamp")]
-
-
-def _images(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each key's ``old`` and ``new`` values as structs, null for a side on which it does not exist."""
-    image = F.struct(*columns)
-    return changes.groupBy(*keys).agg(
-        F.max_by(image, F.expr(_OLD_IMAGE)).alias("old"), F.max_by(image, F.expr(_NEW_IMAGE)).alias("new")
-    )

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
@@ -30,6 +30,11 @@ _DOCUMENT_COLUMNS = (
 )
 
 
+def profile_ticker() -> Column:
+    """The ``ticker`` that the id of a profile document names."""
+    return F.expr(f"substring(article_id, {len(PROFILE_PREFIX) + 1}) AS ticker")
+
+
 def news_documents(news: DataFrame) -> DataFrame:
     """One search document per clean article."""
     return news.selectExpr(*_DOCUMENT_COLUMNS)

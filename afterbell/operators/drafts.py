@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from afterbell.functions.models import TextModel
 from afterbell.functions.text import stable_uuid
 from afterbell.functions.vectors import cosine, is_usable
-from afterbell.operators.corpus import IS_PROFILE, PROFILE_PREFIX
+from afterbell.operators.corpus import IS_PROFILE, profile_ticker
 from afterbell.operators.dedup import top_per_key
 from afterbell.operators.joins import join_on
 from afterbell.run import Run
@@ -23,9 +23,7 @@ FACT_SHEET = TextModel("fact-sheet", lambda brief: brief)
 def relevant_headlines(news: DataFrame, vectors: DataFrame, limit: int = 3) -> DataFrame:
     """Each ticker's own articles that lie closest to its profile or, lacking vectors, its newest ones."""
     usable = vectors.where(is_usable("embedding"))
-    profiles = usable.where(IS_PROFILE).selectExpr(
-        f"substring(article_id, {len(PROFILE_PREFIX) + 1}) AS ticker", "embedding AS profile"
-    )
+    profiles = usable.where(IS_PROFILE).select(profile_ticker(), F.expr("embedding AS profile"))
     articles = news.select("ticker", "article_id", "title", "published_ts").join(usable, "article_id", "left")
     relevance = F.round(cosine(F.col("embedding"), F.col("profile")), 6)
     scored = join_on(articles, profiles, ["ticker"], "left").withColumn("relevance", relevance)
@@ -54,14 +52,15 @@ def report_briefs(watchlists: DataFrame, signals: DataFrame, news: DataFrame, ve
 
 def draft_requests(briefs: DataFrame, writer: TextModel, author: str, run: Run) -> DataFrame:
     """Report rows that still hold a ``brief`` in place of their text. Ids repeat when the run is repeated."""
-    return briefs.select(
-        stable_uuid(F.lit(f"{author} {writer.name}"), "ticker", run.timestamp).alias("id"),
+    requests = briefs.select(
         F.lit(author).alias("user_email"),
         "ticker",
         "brief",
         F.lit(writer.name).alias("agent_model"),
         run.timestamp.alias("generated_at"),
     )
+    report_id = stable_uuid("user_email", "ticker", "agent_model", "unix_micros(generated_at)")
+    return requests.select(report_id.alias("id"), "*")
 
 
 def write_drafts(requests: DataFrame, writer: TextModel) -> DataFrame:

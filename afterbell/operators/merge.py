@@ -19,7 +19,8 @@ def new_columns(target: DataFrame, batch: DataFrame) -> list[str]:
 
 def evolve_schema(target: DataFrame, batch: DataFrame) -> DataFrame:
     """The target with the batch's new columns added, null in every row."""
-    return union_all([target, batch.limit(0)]) if new_columns(target, batch) else target
+    nulls = {name: F.lit(None).cast(batch.schema[name].dataType) for name in new_columns(target, batch)}
+    return target.withColumns(nulls)
 
 
 def unseen_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

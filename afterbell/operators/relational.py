@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from afterbell.functions.text import stable_uuid
 from afterbell.operators.constraints import ForeignKey, Unique, decimal_range, max_length, not_null
@@ -60,8 +59,8 @@ def user_model(user_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     An id is derived from what it names, so a child finds its parent's id without a join. Every row also
     keeps the ``user_email`` of its owner.
     """
-    user_id = stable_uuid(F.lit("user"), "user_email")
-    list_id = stable_uuid(F.lit("list"), "user_email", "watchlist")
+    user_id = stable_uuid("'user'", "user_email")
+    list_id = stable_uuid("'list'", "user_email", "watchlist")
     emails = union_all(rows.select("user_email") for rows in user_tables.values()).distinct()
     entries = user_tables["watchlists"].where("watchlist IS NOT NULL")
     lists = entries.select("user_email", "watchlist").distinct()

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from afterbell.operators.dedup import top_per_key
@@ -20,6 +20,9 @@ from afterbell.session import checkpointed
 MAX_HITS = 20
 TILE_ROWS = 20_000
 
+_COMPARISONS_PER_TASK = 1_000_000_000
+_TILE = ("cell_id", "query_block", "document_block")
+
 
 @dataclass(frozen=True)
 class Matcher:
@@ -64,8 +67,8 @@ def scan_documents(queries: DataFrame, documents: DataFrame, matcher: Matcher) -
     """
     queries = checkpointed(queries)
     if not fits_broadcast(queries):
-        one_cell = F.lit(0).alias("cell_id")
-        return scan_cells(queries.select("*", one_cell), checkpointed(documents.select("*", one_cell)), matcher)
+        queries, documents = (checkpointed(side.withColumn("cell_id", F.lit(0))) for side in (queries, documents))
+        return scan_cells(queries, documents, matcher)
     shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
     hits = documents.mapInArrow(lambda batches: matcher.best_hits(shared.value, batches), matcher.hit_schema)
     return _merged(hits)
@@ -79,18 +82,25 @@ def scan_cells(queries: DataFrame, documents: DataFrame, matcher: Matcher) -> Da
     read twice and should be stored or checkpointed. Cells must be few, as their block counts are broadcast.
     """
 
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell_id").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}_blocks"))
+    def sizes(side: DataFrame, name: str) -> DataFrame:
+        counted = side.groupBy("cell_id").agg(F.count("*").alias(f"{name}_rows"))
+        return counted.selectExpr("*", f"ceil({name}_rows / {TILE_ROWS:d}) AS {name}_blocks")
 
-    grid = F.broadcast(checkpointed(blocks(queries, "query").join(blocks(documents, "document"), "cell_id")))
+    grid = checkpointed(sizes(queries, "query").join(sizes(documents, "document"), "cell_id"))
+    # Adaptive execution would size tasks by their bytes, but the work of a tile lies in its comparisons.
+    tile_count, comparisons = grid.selectExpr(
+        "coalesce(sum(query_blocks * document_blocks), 1)", "coalesce(sum(1D * query_rows * document_rows), 0)"
+    ).first()
+    slots = queries.sparkSession.sparkContext.defaultParallelism
+    tasks = min(tile_count, max(slots, int(comparisons / _COMPARISONS_PER_TASK)))
 
-    def tiles(side: DataFrame, key: str, own: str, other: str):
-        spread = side.join(grid, "cell_id").selectExpr(
+    def tiles(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        spread = side.join(F.broadcast(grid), "cell_id").selectExpr(
             *side.columns,
             f"pmod(xxhash64({key}, 'block'), {own}_blocks) AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
         )
-        return spread.groupBy("cell_id", "query_block", "document_block")
+        return spread.repartition(tasks, *_TILE).groupBy(*_TILE)
 
     def match_tile(tile_queries: pa.Table, tile_documents: pa.Table) -> pa.Table:
         hits = list(matcher.best_hits(tile_queries, tile_documents.to_batches()))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
 from afterbell.functions.numbers import clamp
 from afterbell.functions.text import words
-from afterbell.functions.vectors import MODEL_DIMENSIONS, is_usable
+from afterbell.functions.vectors import MODEL_DIMENSIONS, fingerprint, is_usable
 from afterbell.operators.cells import CellIndex, rough_cells, search_cells
-from afterbell.operators.corpus import IS_PROFILE, PROFILE_PREFIX
+from afterbell.operators.corpus import IS_PROFILE, profile_ticker
 from afterbell.operators.joins import join_on, restrict_to, union_all
 from afterbell.operators.matchers import COSINE, SUBSTRING, WILDCARD
 from afterbell.operators.scans import MAX_HITS, Matcher, scan_documents
@@ -46,7 +46,7 @@ def semantic_search(
     requests = _vector_requests(calls, dimensions)
     candidates = searchable_vectors(corpus, vectors, dimensions)
     hits = scan_documents(_distinct_queries(requests, "embedding"), candidates, COSINE)
-    return _answers(requests, _with_fields(hits, corpus, _DISPLAY))
+    return _answers(requests, with_display_fields(hits, corpus))
 
 
 def approximate_search(
@@ -55,13 +55,12 @@ def approximate_search(
     """Like ``semantic_search``, but looking only in the cells of the index that are near each query."""
     requests = _vector_requests(calls, dimensions)
     hits = search_cells(index, _distinct_queries(requests, "embedding"))
-    return _answers(requests, _with_fields(hits, corpus, _DISPLAY))
+    return _answers(requests, with_display_fields(hits, corpus))
 
 
 def text_search(index: DataFrame, calls: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
     """The index entries nearest to each search text that has a word, under the encoder of the index."""
-    text = F.lower("content")
-    requests = _requests(calls.where(F.array_size(words(F.col("content"))) > 0), text, text.alias("text"))
+    requests = _text_requests(calls.where(F.array_size(words(F.col("content"))) > 0))
     queries = _distinct_queries(requests, "text")
     encoded = queries.select("query_id", "k", encoder.apply(F.col("text")).alias("embedding"))
     return _answers(requests, scan_documents(encoded, index.select("article_id", "embedding"), COSINE))
@@ -102,53 +101,55 @@ def related_news(vectors: DataFrame, k: int = DEFAULT_HITS, dimensions: int = MO
     if not 0 < k <= MAX_HITS:
         raise ValueError(f"k must be between 1 and {MAX_HITS}")
     usable = vectors.select("article_id", "embedding").where(is_usable("embedding", dimensions))
-    profiles = usable.where(IS_PROFILE).selectExpr(
-        f"substring(article_id, {len(PROFILE_PREFIX) + 1}) AS query_id", f"{k:d} AS k", "embedding"
+    profiles = usable.where(IS_PROFILE).select(
+        profile_ticker(), fingerprint("embedding").alias("query_id"), F.lit(k).alias("k"), "embedding"
     )
-    hits = search_cells(rough_cells(usable.where(f"NOT {IS_PROFILE}")), profiles)
-    return hits.where(f"position <= {k:d}").selectExpr("query_id AS ticker", "position", "article_id", "score")
+    hits = search_cells(rough_cells(usable.where(f"NOT {IS_PROFILE}")), _distinct_queries(profiles, "embedding"))
+    return _answers(profiles, hits, "ticker")
+
+
+def with_display_fields(hits: DataFrame, documents: DataFrame, fields: tuple[str, ...] = _DISPLAY) -> DataFrame:
+    """Add what a reader is shown of each hit. Only the documents that were hit are fetched."""
+    hits = checkpointed(hits)
+    found = restrict_to(documents.select("article_id", *fields), hits, ["article_id"])
+    return join_on(hits, found, ["article_id"])
 
 
 def _text_matches(
     news: DataFrame, calls: DataFrame, matcher: Matcher, fields: tuple[str, ...], display: tuple[str, ...]
 ) -> DataFrame:
-    text = F.expr("lower(coalesce(content, ''))")
-    requests = _requests(calls, text, text.alias("text"))
+    requests = _text_requests(calls)
     documents = news.select(
         "article_id",
         F.unix_micros("published_ts").alias("score"),
         F.array([F.expr(f"lower(coalesce({field}, ''))") for field in fields]).alias("fields"),
     )
     hits = scan_documents(_distinct_queries(requests, "text"), documents, matcher).drop("score")
-    return _answers(requests, _with_fields(hits, news, display))
+    return _answers(requests, with_display_fields(hits, news, display))
 
 
-def _requests(calls: DataFrame, identity: Column, query: Column) -> DataFrame:
+def _requests(calls: DataFrame, query_id: Column, query: Column) -> DataFrame:
     """The search calls, repeats included, with the id of their query and the number of hits they want."""
     k = clamp(F.col("max_results"), DEFAULT_HITS, 1, MAX_HITS)
-    searches = calls.where("tool = 'search_news'")
-    return searches.select("call_id", F.sha2(identity, 256).alias("query_id"), k.alias("k"), query)
+    return calls.where("tool = 'search_news'").select("call_id", query_id.alias("query_id"), k.alias("k"), query)
+
+
+def _text_requests(calls: DataFrame) -> DataFrame:
+    text = F.expr("lower(coalesce(content, ''))")
+    return _requests(calls, F.sha2(text, 256), text.alias("text"))
 
 
 def _vector_requests(calls: DataFrame, dimensions: int) -> DataFrame:
-    vector = F.col("query_vector")
     usable = calls.where(is_usable("query_vector", dimensions))
-    return _requests(usable, vector.cast("string"), vector.alias("embedding"))
+    return _requests(usable, fingerprint("query_vector"), F.expr("query_vector AS embedding"))
 
 
 def _distinct_queries(requests: DataFrame, query: str) -> DataFrame:
     return requests.groupBy("query_id", query).agg(F.max("k").alias("k"))
 
 
-def _with_fields(hits: DataFrame, documents: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Add the documents' display fields. Only the documents that were hit are fetched."""
-    hits = checkpointed(hits)
-    found = restrict_to(documents.select("article_id", *fields), hits, ["article_id"])
-    return join_on(hits, found, ["article_id"])
-
-
-def _answers(requests: DataFrame, hits: DataFrame) -> DataFrame:
-    calls = requests.select("call_id", "query_id", "k").distinct()
+def _answers(requests: DataFrame, hits: DataFrame, asker: str = "call_id") -> DataFrame:
+    """Each request once, with as many of its query's hits as it wants."""
+    asked = requests.select(asker, "query_id", "k").distinct()
     details = [column for column in hits.columns if column not in ("query_id", "position")]
-    answered = join_on(calls, hits, ["query_id"], where=F.expr("position <= k"))
-    return answered.select("call_id", "position", *details)
+    return join_on(asked, hits, ["query_id"], where=F.expr("position <= k")).select(asker, "position", *details)

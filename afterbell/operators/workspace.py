@@ -144,7 +144,7 @@ def write_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _new_rows(calls: DataFrame, tool: str, written_at: str, *columns: Column) -> DataFrame:
     accepted = calls.where("ticker IS NOT NULL")
     rows = calls_of(accepted, tool, "user_email", *columns, F.col("called_at").alias(written_at))
-    return rows.select(stable_uuid(F.lit(tool), "call_id").alias("id"), *rows.columns[1:], "call_id")
+    return rows.select(stable_uuid("'call'", "call_id").alias("id"), *rows.columns[1:], "call_id")
 
 
 def _content(max_length: int | None) -> Column:

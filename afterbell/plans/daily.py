@@ -20,12 +20,18 @@ from afterbell.session import concurrently
 from afterbell.sources.files import Folder
 from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import Lake
+from afterbell.sources.landing import read_responses
 
 
 def refresh_lake(
-    spark: SparkSession, input_folder: str, output_folder: str, run: Run, encoder: TextModel = DEFAULT_ENCODER
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run: Run,
+    encoder: TextModel = DEFAULT_ENCODER,
+    landing_folder: str | None = None,
 ) -> Lake:
-    """Bring the lake in ``output_folder`` up to date with the responses in ``input_folder``.
+    """Bring the lake in ``output_folder`` up to date with the input's responses, or those in ``landing_folder``.
 
     Raw tables that the lake lacks start as copies of the input's, if it has any. The input's registry applies
     unless the lake has its own. Called again for the same run time, the job skips the stages that a stopped
@@ -36,7 +42,8 @@ def refresh_lake(
 
     def bronze() -> None:
         lake.adopt(inputs, *RAW_KEYS)
-        ingest_responses(lake, inputs.read("feed_responses"), registry)
+        responses = read_responses(spark, landing_folder) if landing_folder else inputs.read("feed_responses")
+        ingest_responses(lake, responses, registry)
 
     def silver() -> None:
         rebuild_silver(lake, lake.read_all(*RAW_KEYS), run)

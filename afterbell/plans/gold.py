@@ -15,8 +15,11 @@ GOLD_TABLES = ("ticker_daily_summary", "sector_rankings", "sentiment_summary", "
 
 def rebuild_gold(
     lake: Lake, prices: DataFrame, companies: DataFrame, news: DataFrame, registry: DataFrame, run: Run
-) -> None:
-    """Replace the four market tables. The summary is computed once, and the others are drawn from its files."""
+) -> DataFrame:
+    """Replace the four market tables and return their sizes.
+
+    The summary is computed once and the others are drawn from its files, so all four show the same state.
+    """
     lake.table("ticker_daily_summary").replace(ticker_daily_summary(prices, companies, news, registry, run))
     summary = lake.read("ticker_daily_summary")
     concurrently(
@@ -27,7 +30,9 @@ def rebuild_gold(
             lambda: lake.table("sentiment_summary").replace(sentiment_summary(summary)),
         ],
     )
-    log_report("Market tables", table_counts(lake.read_all(*GOLD_TABLES)))
+    sizes = table_counts(lake.read_all(*GOLD_TABLES))
+    log_report("Market tables", sizes)
+    return sizes
 
 
 def backfill_history(lake: Lake, prices: DataFrame, raw_companies: DataFrame, news: DataFrame) -> None:

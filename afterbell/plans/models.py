@@ -35,10 +35,10 @@ def save_sentiment_model(lake: Lake, model: PipelineModel) -> None:
 def load_sentiment_model(lake: Lake) -> PipelineModel:
     """The model that was stored last."""
     folder = Folder(lake.spark, lake.path("models", "sentiment"))
-    pointers = folder.names("*.current")
-    if not pointers:
+    pointer = folder.last_name("*.current")
+    if pointer is None:
         raise FileNotFoundError(f"no sentiment model has been stored under {lake.root}")
-    return PipelineModel.load(lake.path("models", "sentiment", folder.read_text(pointers[-1])))
+    return PipelineModel.load(lake.path("models", "sentiment", folder.read_text(pointer)))
 
 
 def draft_reports(lake: Lake, briefs: DataFrame, writer: TextModel, author: str, run: Run) -> None:

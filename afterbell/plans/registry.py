@@ -22,4 +22,6 @@ def load_registry(lake: Lake, tickers: DataFrame, run: Run) -> None:
 def switch_tracking(lake: Lake, active: bool, sector: str | None = None, ticker: str | None = None) -> None:
     """Switch tracking on or off for a sector, for a ticker or, given neither, for the whole registry."""
     table = lake.table("ticker_config")
+    if not table.exists():
+        raise FileNotFoundError(f"no registry has been loaded into {lake.root}")
     table.replace(set_active(table.read(), active, sector, ticker))

@@ -60,8 +60,11 @@ def save_reports(lake: Lake, calls: DataFrame, model: str) -> None:
     append_unseen(lake.table("analysis_reports"), new_reports(calls, model), ["id"])
 
 
-def apply_write_calls(lake: Lake, calls: DataFrame, model: str) -> None:
-    """Apply all write calls to the three user tables. After a stop, run it again with the same calls."""
+def apply_write_calls(lake: Lake, calls: DataFrame, model: str) -> DataFrame:
+    """Apply all write calls to the three user tables, and return each table's size and last write.
+
+    After a stop, run it again with the same calls. None takes effect twice.
+    """
     for name in USER_TABLES:
         lake.table(name).create_if_missing()
     concurrently(
@@ -73,4 +76,6 @@ def apply_write_calls(lake: Lake, calls: DataFrame, model: str) -> None:
             partial(record_rejected, lake, calls),
         ],
     )
-    log_report("User tables", write_summary(lake.read_all(*USER_TABLES)))
+    summary = write_summary(lake.read_all(*USER_TABLES))
+    log_report("User tables", summary)
+    return summary

@@ -15,6 +15,6 @@ SELECT source_table, outcome, previous_version,
     if(outcome = 'UNCHANGED', previous_update, TIMESTAMPTZ '2025-03-05 00:00:00+00') AS updated_at,
     (
         SELECT count(*) FROM change_feed f
-        WHERE f.source_table = s.source_table AND f._commit_version > s.previous_version
+        WHERE outcome = 'ADVANCED' AND f.source_table = s.source_table AND f._commit_version > s.previous_version
     ) AS pending_rows
 FROM sources s

@@ -1,5 +1,8 @@
 """The watchlists, notes and reports of all users."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +10,9 @@ from afterbell.operators import watchlists, workspace
 from afterbell.operators.audits import stacked
 from afterbell.operators.gold import with_sentiment_signal
 from afterbell.operators.workspace import USER_TABLES, with_origin
-from afterbell.plans.reports import log_report
-from afterbell.plans.workspace import apply_write_calls
+from afterbell.plans.workspace import apply_write_calls, record_rejected
 from afterbell.queries.defaults import open_market
+from afterbell.session import concurrently
 from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import Lake
 
@@ -18,26 +21,25 @@ REPORT_MODEL = "desk-model-2"
 
 def watchlist_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the watchlists with all logged additions."""
-    stored, calls = _table_and_calls(spark, data_dir, "watchlists", "add_to_watchlist")
-    return with_origin(_stored("watchlists", workspace.add_to_watchlist(stored, calls)))
+    return with_origin(_apply(spark, data_dir, "add_to_watchlist", "watchlists", workspace.add_to_watchlist))
 
 
 def watchlist_remove(spark: SparkSession, data_dir: str, ignore_case: bool = True) -> DataFrame:
     """Store the watchlists without the entries that the logged removals name."""
-    stored, calls = _table_and_calls(spark, data_dir, "watchlists", "remove_from_watchlist")
-    return _stored("watchlists", workspace.remove_from_watchlist(stored, calls, ignore_case))
+    remove = partial(workspace.remove_from_watchlist, ignore_case=ignore_case)
+    return _apply(spark, data_dir, "remove_from_watchlist", "watchlists", remove)
 
 
 def research_note_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the notes with all logged ones, which are cut to 500 characters."""
-    stored, calls = _table_and_calls(spark, data_dir, "research_notes", "save_research_note")
-    return with_origin(_stored("research_notes", workspace.save_research_note(stored, calls)))
+    save = workspace.save_research_note
+    return with_origin(_apply(spark, data_dir, "save_research_note", "research_notes", save))
 
 
 def analysis_report_save(spark: SparkSession, data_dir: str, model: str = REPORT_MODEL) -> DataFrame:
-    """Store the reports with all logged ones, which are cut to 1,000 characters and labelled with the model."""
-    stored, calls = _table_and_calls(spark, data_dir, "analysis_reports", "save_analysis_report")
-    return with_origin(_stored("analysis_reports", workspace.save_analysis_report(stored, calls, model)))
+    """Store the reports with all logged ones, which are cut to 1,000 characters and name the model."""
+    save = partial(workspace.save_analysis_report, model=model)
+    return with_origin(_apply(spark, data_dir, "save_analysis_report", "analysis_reports", save))
 
 
 def workspace_writes(spark: SparkSession, data_dir: str, model: str = REPORT_MODEL) -> DataFrame:
@@ -87,14 +89,12 @@ def write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.write_summary(Inputs(spark, data_dir).read_all(*USER_TABLES))
 
 
-def _table_and_calls(spark: SparkSession, data_dir: str, table: str, tool: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir)
+def _apply(
+    spark: SparkSession, data_dir: str, tool: str, name: str, change: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Store a user table as changed by the calls of one tool, and record the calls that were rejected."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     calls = inputs.read("tool_calls").where(F.col("tool") == tool)
-    log_report("Rejected calls", workspace.rejected_calls(calls))
-    return inputs.read(table), calls
-
-
-def _stored(name: str, rows: DataFrame) -> DataFrame:
-    table = Lake.scratch(rows.sparkSession).table(name)
-    table.replace(rows)
-    return table.read()
+    store = partial(lake.table(name).replace, change(inputs.read(name), calls))
+    concurrently(spark, [store, partial(record_rejected, lake, calls)])
+    return lake.read(name)

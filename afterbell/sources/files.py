@@ -16,7 +16,12 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
         entries = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [entry.getPath().getName() for entry in entries]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._fs.globStatus(self._child(pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The content of a file."""

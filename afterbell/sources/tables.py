@@ -36,7 +36,7 @@ class Table:
 
     def version(self) -> int:
         """The number of completed writes."""
-        return max((int(name.removesuffix(".json")) for name in self._pointers.names("*.json")), default=0)
+        return int((self._pointers.last_name("*.json") or "0").removesuffix(".json"))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -74,6 +74,21 @@ class Table:
         """Make the rows of an earlier version current again."""
         self._publish(self.version() + 1, *self._contents(version))
 
+    def compact(self) -> None:
+        """Rewrite the current rows into few, evenly sized files."""
+        self.replace(self.read() if self.partition_by else self.read().hint("rebalance"))
+
+    def superseded_folders(self, keep_versions: int = 7) -> list[str]:
+        """The folders that the latest versions do not use, for the operator of the lake to expire."""
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        latest = self.version()
+        versions = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        used = {folder.split("/")[0] for version in versions for folder in self._contents(version)[1]}
+        # A folder of a later version belongs to a write that is still running.
+        settled = [name for name in Folder(self.spark, self.path).names("_write=*") if name < _folder(latest + 1)]
+        return [f"{self.path}/{name}" for name in settled if name not in used]
+
     def _contents(self, version: int) -> tuple[StructType, list[str]]:
         if version:
             pointer = json.loads(self._pointers.read_text(f"{version:08d}.json"))
@@ -90,8 +105,7 @@ class Table:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:
-        # Named like a partition, so that one scan can span the folders of many writes.
-        folder = f"_write=v{version:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_folder(version)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
         if self.partition_by is None:
             rows.write.parquet(path)
@@ -150,7 +164,12 @@ class KeyedTable(Table):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._publish(version + 1, _widened(schema, rows.schema), folders + self._write(changes, version + 1))
         if len(folders) >= self.max_updates:
-            self.replace(self.read().hint("rebalance"))
+            self.compact()
+
+
+def _folder(version: int) -> str:
+    # Named like a partition, so that one scan can span the folders of many writes.
+    return f"_write=v{version:08d}"
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from afterbell import Lake, build_session
+from afterbell.sources.tables import Table
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import Stopped, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
@@ -70,3 +72,19 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make the next write to a table fail after its files are written, as if the job had been killed there."""
+    armed, publish = set(), Table._publish
+
+    def publish_unless_armed(table, *arguments):
+        name = table.path.rsplit("/", 1)[1]
+        if name in armed:
+            armed.remove(name)
+            raise Stopped(name)
+        publish(table, *arguments)
+
+    monkeypatch.setattr(Table, "_publish", publish_unless_armed)
+    return armed.add

@@ -28,6 +28,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """A job was stopped on purpose."""
+
+
 def day(number):
     """A date in February 2025."""
     return date(2025, 2, number)
