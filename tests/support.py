@@ -5,11 +5,13 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from afterbell import Run
+from afterbell.functions.models import DEFAULT_ENCODER
 from afterbell.queries import sql
 from afterbell.schemas import INPUT_SCHEMAS
 
@@ -97,6 +99,12 @@ def assert_same_result(actual, expected):
     )
 
 
+def embed(spark, texts, encoder=DEFAULT_ENCODER):
+    """The texts' vectors as the rows of a matrix."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())})).coalesce(1)
+    return np.array([vector for (vector,) in values(rows.select(encoder.apply(rows.text)))])
+
+
 def final_plan(df):
     """The physical plan once adaptive execution has finished with it."""
     df.collect()

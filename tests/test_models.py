@@ -19,8 +19,7 @@ from afterbell.plans.models import (
     train_encoder,
 )
 from afterbell.queries.catalog import QUERIES
-from tests.support import RUN, assert_same_result, at, bag, frame, records, run_sql, values
-from tests.test_search import embed
+from tests.support import RUN, assert_same_result, at, bag, embed, frame, records, run_sql, values
 
 
 def articles(spark, rows):

@@ -6,25 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterbell import Inputs
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel, hashing_encoder
+from afterbell.functions.models import TextModel, hashing_encoder
 from afterbell.market import Market
 from afterbell.operators import joins, scans
 from afterbell.operators.corpus import embed_corpus, sync_actions
 from afterbell.operators.search import keyword_search, search_with_fallback, title_search
 from afterbell.plans.search import refresh_index
 from afterbell.queries.catalog import QUERIES
-from tests.support import RUN, Stopped, assert_same_result, bag, frame, records, run_sql, values
+from tests.support import RUN, Stopped, assert_same_result, bag, embed, frame, records, run_sql, values
 
 
 def words_of(text):
     return set(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-def embed(spark, texts, encoder=DEFAULT_ENCODER):
-    rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
-    return np.array([vector for (vector,) in values(rows.select(encoder.apply(rows.text)))])
-
-
 @pytest.fixture
 def market(spark, awkward_dir):
     return Market(Inputs(spark, awkward_dir), RUN)
