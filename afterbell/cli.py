@@ -4,17 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
+from afterbell.operators.relational import COMPANY_TABLES
 from afterbell.operators.workspace import USER_TABLES
 from afterbell.plans.bronze import clear_backlog
+from afterbell.plans.changes import capture_feed
 from afterbell.plans.daily import refresh_lake
-from afterbell.plans.registry import load_registry, switch_tracking
+from afterbell.plans.deletes import delete_untracked_companies
+from afterbell.plans.gold import backfill_history
+from afterbell.plans.models import fill_sentiment
+from afterbell.plans.registry import current_registry, load_registry, switch_tracking
 from afterbell.plans.reports import logger
+from afterbell.plans.research import ResearchTables, answer_read_calls
 from afterbell.plans.workspace import apply_write_calls
 from afterbell.queries.catalog import QUERIES
 from afterbell.run import Run
+from afterbell.schemas import RAW_KEYS
 from afterbell.session import build_session
 from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import LAYERS, Lake
@@ -35,6 +44,13 @@ STREAMS: dict[str, tuple[str, Callable[..., StreamingQuery]]] = {
     "watchlists": ("tool_calls", stream_watchlist_calls),
 }
 
+_SHARED_ARGUMENTS = {
+    "--input": {"required": True, "help": "the folder of input tables"},
+    "--lake": {"required": True, "help": "the root folder of the stored tables"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+    "table": {"choices": [table for tables in LAYERS.values() for table in tables], "metavar": "table"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -75,6 +91,33 @@ def _refresh(options: argparse.Namespace) -> None:
     refresh_lake(spark, options.input, options.lake, options.run_time, landing_folder=options.landing)
 
 
+def _capture_changes(options: argparse.Namespace) -> None:
+    """Log the input's change feed past each watermark. Use a lake of its own, apart from the daily job's."""
+    inputs, lake = _inputs(options), _lake(options)
+    lake.adopt(inputs, "cdf_watermarks")
+    capture_feed(lake, inputs.read("change_feed"), Run.now())
+
+
+def _backfill_history(options: argparse.Namespace) -> None:
+    """Rebuild the ticker summary of every trading day in a refreshed lake."""
+    lake = _lake(options)
+    backfill_history(lake, lake.read("price_snapshots"), lake.read("raw_companies"), lake.read("news_articles"))
+
+
+def _fill_sentiment(options: argparse.Namespace) -> None:
+    """Learn a sentiment model from a refreshed lake's articles, and predict the label of each."""
+    lake = _lake(options)
+    fill_sentiment(lake, lake.read("news_articles"), options.test_from)
+
+
+def _answer_calls(options: argparse.Namespace) -> None:
+    """Answer the logged read requests from a refreshed lake."""
+    inputs, lake = _inputs(options), _lake(options)
+    vectors = inputs.read("article_vectors") if inputs.has("article_vectors") else None
+    tables = ResearchTables.stored(lake, current_registry(lake, inputs), vectors)
+    answer_read_calls(lake, tables, inputs.read("tool_calls"))
+
+
 def _apply_calls(options: argparse.Namespace) -> None:
     """Apply the logged watchlist, note and report requests."""
     inputs, lake = _inputs(options), _lake(options)
@@ -84,9 +127,14 @@ def _apply_calls(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Follow an input table until caught up or, with an interval, for good."""
-    inputs, (table, start) = _inputs(options), STREAMS[options.name]
-    static = [inputs.read("ticker_config")] if start is stream_ingest else []
-    start(inputs.stream(table), *static, _lake(options), interval=options.interval).awaitTermination()
+    inputs, lake = _inputs(options), _lake(options)
+    table, start = STREAMS[options.name]
+    if start is stream_ingest:
+        lake.adopt(inputs, *RAW_KEYS)
+        start = partial(start, registry=current_registry(lake, inputs))
+    elif start is stream_watchlist_calls:
+        lake.adopt(inputs, "watchlists")
+    start(inputs.stream(table), lake=lake, interval=options.interval).awaitTermination()
 
 
 def _clear_backlog(options: argparse.Namespace) -> None:
@@ -94,6 +142,22 @@ def _clear_backlog(options: argparse.Namespace) -> None:
     logger.info("The versions before the cleanup are %s", clear_backlog(_lake(options)))
 
 
+def _delete_untracked(options: argparse.Namespace) -> None:
+    """Delete the companies that the lake's registry no longer tracks, with their bars, news, notes and reports."""
+    lake = _lake(options)
+    delete_untracked_companies(lake, lake.read_all(*COMPANY_TABLES), lake.read("ticker_config"))
+
+
+def _show(options: argparse.Namespace) -> None:
+    """Show the first rows of a stored table or report."""
+    _lake(options).table(options.table).read(options.version).show(options.rows)
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Make an earlier version of a table current again."""
+    _lake(options).table(options.table).restore(options.version)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite a table into few files, and list the folders that its last versions no longer use."""
     table = _lake(options).table(options.table)
@@ -114,42 +178,44 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="afterbell", description="End-of-day market analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
-    folders = {"input": "the folder of input tables", "lake": "the root folder of the stored tables"}
 
-    def add(name: str, command: Callable[[argparse.Namespace], None], *needs: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None], *shared: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for folder in needs:
-            subparser.add_argument(f"--{folder}", required=True, help=folders[folder])
+        for argument in shared:
+            subparser.add_argument(argument, **_SHARED_ARGUMENTS[argument])
         return subparser
 
     add("list", _list)
-
-    query = add("query", _query, "input")
+    query = add("query", _query, "--input", "--rows")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    add("load-registry", _load_registry, "input", "lake")
-
-    track = add("track", _track, "lake")
+    add("load-registry", _load_registry, "--input", "--lake")
+    track = add("track", _track, "--lake")
     track.add_argument("state", choices=("on", "off"))
     track.add_argument("--sector")
     track.add_argument("--ticker")
 
-    refresh = add("refresh", _refresh, "input", "lake")
+    refresh = add("refresh", _refresh, "--input", "--lake")
     refresh.add_argument("--run-time", required=True, type=Run.at, help="an ISO 8601 date or time")
     refresh.add_argument("--landing", help="a folder of JSON Lines responses to use instead of the input's")
+    add("capture-changes", _capture_changes, "--input", "--lake")
+    add("backfill-history", _backfill_history, "--lake")
+    fill = add("fill-sentiment", _fill_sentiment, "--lake")
+    fill.add_argument("--test-from", required=True, type=date.fromisoformat, help="the first day to hold out")
 
-    add("apply-calls", _apply_calls, "input", "lake").add_argument("--model", required=True, help="labels reports")
+    add("answer-calls", _answer_calls, "--input", "--lake")
+    apply_calls = add("apply-calls", _apply_calls, "--input", "--lake")
+    apply_calls.add_argument("--model", required=True, help="the name of the model that wrote the reports")
 
-    stream = add("stream", _stream, "input", "lake")
+    stream = add("stream", _stream, "--input", "--lake")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="the time between batches, such as '5 minutes'")
 
-    add("clear-backlog", _clear_backlog, "lake")
-
-    compact = add("compact", _compact, "lake")
-    compact.add_argument("table", choices=[table for tables in LAYERS.values() for table in tables], metavar="table")
-    compact.add_argument("--keep-versions", type=int, default=7)
+    add("show", _show, "table", "--lake", "--rows").add_argument("--version", type=int, help="an earlier version")
+    add("restore", _restore, "table", "--lake").add_argument("--version", required=True, type=int)
+    add("compact", _compact, "table", "--lake").add_argument("--keep-versions", type=int, default=7)
+    add("clear-backlog", _clear_backlog, "--lake")
+    add("delete-untracked", _delete_untracked, "--lake")
     return parser

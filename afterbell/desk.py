@@ -14,6 +14,7 @@ from afterbell.functions.models import DEFAULT_ENCODER, TextModel
 from afterbell.operators import research, search
 from afterbell.operators.gold import market_summary
 from afterbell.operators.watchlists import watchlist_view
+from afterbell.plans.research import stored_sector_view
 from afterbell.plans.workspace import save_notes, save_reports, update_watchlists
 from afterbell.run import Run
 from afterbell.schemas import INPUT_SCHEMAS
@@ -50,9 +51,7 @@ class Desk:
 
     def get_sector_rankings(self) -> DataFrame:
         """The stored sector ranking or, without one, live totals over the lake's registry."""
-        rankings = self.lake.table("sector_rankings")
-        stored = rankings.read() if rankings.exists() else None
-        return research.sector_view(stored, self.lake.read("ticker_config"), self.lake.read("ticker_daily_summary"))
+        return stored_sector_view(self.lake, self.lake.read("ticker_config"))
 
     def flag_price_moves(self, ticker: str | None = None, threshold_pct: float | str | None = None) -> DataFrame:
         """Whether a ticker's last move reaches the threshold or, without a ticker, the largest that do."""
@@ -63,7 +62,8 @@ class Desk:
 
     def search_news(self, query: str, num_results: int | None = None) -> DataFrame:
         """The index entries nearest to the query or, while there is no index, the articles that contain it."""
-        call, index = self._call("search_news", content=query, max_results=num_results), self.lake.table("search_index")
+        call = self._call("search_news", content=query, max_results=num_results)
+        index = self.lake.table("search_index")
         if not index.exists():
             return _in_order(search.keyword_search(self.lake.read("news_articles"), call))
         entries = index.read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType
 
 from afterbell.functions.matrices import to_vectors, unit_rows
-from afterbell.functions.text import words
+from afterbell.functions.text import FIELD_SEPARATOR, distinct_words
 
 EMBEDDING_TYPE = ArrayType(FloatType())
 
@@ -32,7 +32,8 @@ def hashing_encoder(dimensions: int = 256) -> TextModel:
     """An encoder that needs no training: texts come out close if they share words.
 
     Each distinct word adds or subtracts one in four hashed slots, one per quarter of the vector. With a single
-    slot, two words that collide would be indistinguishable; with four they differ in the other three.
+    slot, two words that collide would be indistinguishable; with four they differ in the other three. Words
+    in the first field of a search text count double, so that a search for a ticker stands out from collisions.
     """
     if dimensions <= 0 or dimensions % _SLOTS_PER_WORD:
         raise ValueError(f"dimensions must be a positive multiple of {_SLOTS_PER_WORD}")
@@ -55,7 +56,8 @@ def hashing_encoder(dimensions: int = 256) -> TextModel:
         return to_vectors(unit_rows(sums).astype(np.float32))
 
     def encode(text: Column) -> Column:
-        return F.arrow_udf(embed, EMBEDDING_TYPE)(F.array_distinct(words(text)))
+        first_field = F.substring_index(text, FIELD_SEPARATOR, 1)
+        return F.arrow_udf(embed, EMBEDDING_TYPE)(F.concat(distinct_words(first_field), distinct_words(text)))
 
     return TextModel(f"hashed-words-{dimensions}", encode)
 

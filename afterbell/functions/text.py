@@ -1,14 +1,28 @@
-"""Words and repeatable identifiers."""
+"""Words, hashes and repeatable identifiers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands between the ticker, the title and the description in a search text.
+FIELD_SEPARATOR = " | "
+
 
 def words(text: Column) -> Column:
     """The lower-cased runs of Unicode letters or digits in ``text``; none for null."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def distinct_words(text: Column) -> Column:
+    """Each of the ``words`` once."""
+    return F.array_distinct(words(text))
+
+
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash for telling whether two rows differ, without shuffling their values."""
+    # The hash skips nulls, so each value comes with a flag that says whether it is one.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def digest(*values: str) -> Column:
     """128 bits of a SHA-256 over SQL expressions, as hex.
 

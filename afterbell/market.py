@@ -1,5 +1,6 @@
 """The clean, market and search tables computed straight from the inputs, with nothing stored."""
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,19 +9,31 @@ from afterbell.operators.corpus import search_corpus
 from afterbell.operators.gold import sector_rankings, sentiment_summary, ticker_daily_summary, top_movers
 from afterbell.operators.silver import clean_companies, clean_news, clean_prices
 from afterbell.run import Run
+from afterbell.schemas import RAW_KEYS
 from afterbell.sources.inputs import Inputs
 
 
+@dataclass(frozen=True)
 class Market:
     """Everything that follows from a folder of input tables, as DataFrames that are planned on first use."""
 
-    def __init__(self, inputs: Inputs, run: Run) -> None:
-        self.inputs = inputs
-        self.run = run
+    inputs: Inputs
+    run: Run
+    cutoff: Run | None = None
+
+    def before(self, cutoff: Run) -> "Market":
+        """The market as it was known before a time: raw rows ingested from then on are left out."""
+        return replace(self, cutoff=cutoff)
 
     def read(self, table: str) -> DataFrame:
         """An input table."""
-        return self.inputs.read(table)
+        rows = self.inputs.read(table)
+        return rows.where(rows.ingested_at < self.cutoff.timestamp) if self.cutoff and table in RAW_KEYS else rows
+
+    @cached_property
+    def raw(self) -> dict[str, DataFrame]:
+        """The three raw tables, by name."""
+        return {table: self.read(table) for table in RAW_KEYS}
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -76,15 +89,3 @@ class Market:
     def sectors(self) -> DataFrame:
         """The sector ranking."""
         return sector_rankings(self.summary, self.run)
-
-
-class EarlierMarket(Market):
-    """The market as it was known before a cutoff: raw rows ingested from then on are left out."""
-
-    def __init__(self, inputs: Inputs, run: Run, cutoff: Run) -> None:
-        super().__init__(inputs, run)
-        self.cutoff = cutoff
-
-    def read(self, table: str) -> DataFrame:
-        rows = super().read(table)
-        return rows.where(rows.ingested_at < self.cutoff.timestamp) if "ingested_at" in rows.columns else rows

@@ -2,35 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.signals import return_pct
 from afterbell.functions.times import utc_date
-from afterbell.operators.joins import union_all
-from afterbell.operators.silver import (
-    VALID_ARTICLE,
-    VALID_BAR,
-    winning_articles,
-    winning_bars,
-    winning_profiles,
-)
+from afterbell.operators.silver import VALID_ARTICLE, VALID_BAR, winning_articles, winning_bars, winning_profiles
+from afterbell.operators.unions import stacked, union_all
 from afterbell.schemas import RAW_KEYS
 
 Tables = Mapping[str, DataFrame]
 
 
-def stacked(tables: Tables, label: str = "table_name") -> DataFrame:
-    """The rows of all tables, each led by the name of its table."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-
-
 def with_key_part(rows: DataFrame, raw_table: str) -> DataFrame:
     """Add ``key_part``: the raw table's key column other than the ticker, as text, so that tables stack."""
     return rows.withColumn("key_part", F.col(RAW_KEYS[raw_table][1]).cast("string"))
 
 
-def table_counts(tables: Tables, batch_id: str | None = None) -> DataFrame:
+def table_counts(tables: Tables, batch_id: Column | str | None = None) -> DataFrame:
     """The size of each table and, given a batch id, how many of its rows that batch wrote."""
     counts = [F.count("*").alias("row_count")]
     if batch_id is not None:
@@ -38,6 +27,13 @@ def table_counts(tables: Tables, batch_id: str | None = None) -> DataFrame:
     return stacked({name: rows.agg(*counts) for name, rows in tables.items()})
 
 
+def latest_batch(tables: Tables) -> Column:
+    """The id of the batch that wrote last to any of the raw tables, as a scalar subquery."""
+    lineage = union_all(rows.select("batch_id", "ingested_at") for rows in tables.values())
+    batches = lineage.groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at"))
+    return batches.select(F.max_by("batch_id", F.struct("ingested_at", "batch_id"))).scalar()
+
+
 def row_changes(before: Tables, after: Tables, column: str) -> DataFrame:
     """The number of rows before and after a change, for each table and value of a column."""
     sides = [
@@ -75,6 +71,13 @@ def batch_lineage(raw: DataFrame) -> DataFrame:
     return raw.groupBy("batch_id").agg(F.min("run_date").alias("first_run"), F.count("*").alias("row_count"))
 
 
+def batch_rows(tables: Tables) -> DataFrame:
+    """The rows that each batch wrote to each raw table, beside the size of that table."""
+    batches = stacked({name: rows.select("batch_id") for name, rows in tables.items()})
+    counts = batches.groupBy("table_name", "batch_id").agg(F.count("*").alias("batch_rows"))
+    return counts.withColumn("total_rows", F.sum("batch_rows").over(Window.partitionBy("table_name")))
+
+
 def ingestion_gaps(registry: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """The run days, since a ticker became active, on which its bar is MISSING or INVALID.
 

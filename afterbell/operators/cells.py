@@ -7,6 +7,7 @@ length 1. Only centres and a seed sample ever leave the cluster, and ``MAX_CELLS
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from afterbell.functions.matrices import to_matrix, to_vectors, unit_rows
 from afterbell.functions.vectors import fingerprint
 from afterbell.operators.dedup import top_per_key
 from afterbell.operators.matchers import COSINE
-from afterbell.operators.scans import MAX_HITS, scan_cells
+from afterbell.operators.scans import MAX_HITS, scan_cells, scan_tiles
 from afterbell.session import checkpointed
 
 MAX_CELLS = 8192
+DEFAULT_REACH = 2.0
 
 _SEEDS_PER_CELL = 32
 _MIN_SEEDS = 4096
@@ -40,6 +42,16 @@ class CellIndex:
     centres: DataFrame
     vectors: DataFrame
 
+    @cached_property
+    def cells(self) -> pa.Table:
+        """The rows of ``centres``, of which there are at most ``MAX_CELLS``."""
+        return self.centres.toArrow().sort_by("cell_id")
+
+    @property
+    def cell_sizes(self) -> dict[int, int]:
+        """The number of vectors in each cell."""
+        return dict(zip(self.cells["cell_id"].to_pylist(), self.cells["size"].to_pylist()))
+
 
 @dataclass(frozen=True)
 class _Split:
@@ -74,6 +86,7 @@ def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.02, max_pa
     """
     if not 0 < cells <= MAX_CELLS:
         raise ValueError(f"cells must be between 1 and {MAX_CELLS}")
+    vectors = checkpointed(vectors)
     sample = _sample(vectors, vectors.count(), cells)
     seeds = seed_centres(sample, cells)
     if not len(seeds):
@@ -88,22 +101,28 @@ def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.02, max_pa
     return _index(vectors, split.centres, split.means, sample)
 
 
-def search_cells(index: CellIndex, queries: DataFrame, reach: float = 2.0) -> DataFrame:
-    """The nearest vectors of each query (``query_id``, ``k``, ``embedding``) in the cells that it visits."""
+def search_cells(index: CellIndex, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
+    """About the nearest vectors in a stored index, for queries of ``query_id``, ``k`` and ``embedding``."""
+    visits = checkpointed(cells_to_visit(index, queries, reach))
+    return scan_cells(visits, index.vectors.drop("distance"), index.cell_sizes, COSINE)
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
+    """Like ``search_cells``, for two large tables: the index is built on the way and both sides are shuffled."""
+    index = rough_cells(vectors)
     visits = checkpointed(cells_to_visit(index, queries, reach))
-    return scan_cells(visits, index.vectors.select("cell_id", "article_id", "embedding"), COSINE)
+    return scan_tiles(visits, index.vectors.drop("distance"), index.cell_sizes, COSINE)
 
 
-def cells_to_visit(index: CellIndex, queries: DataFrame, reach: float = 2.0) -> DataFrame:
+def cells_to_visit(index: CellIndex, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
     """One row for each query and ``cell_id`` in which its nearest vectors may lie.
 
     A query visits the nearest cells that together hold ``k`` vectors. It also visits every cell whose centre
     falls short of those by less than ``reach`` standard deviations of the scores in that cell. So a query
     inside a cluster visits few cells and one between clusters many, which no fixed number could serve as well.
     """
-    cells = index.centres.toArrow()
-    cell_ids, sizes, spreads = (cells[name].to_numpy() for name in ("cell_id", "size", "spread"))
-    centres = to_matrix(cells["centre"])
+    cell_ids, sizes, spreads = (index.cells[name].to_numpy() for name in ("cell_id", "size", "spread"))
+    centres = to_matrix(index.cells["centre"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_blocks(batches) if len(centres) else ():

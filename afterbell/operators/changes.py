@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.functions.text import row_hash
 from afterbell.operators.dedup import keep_first
-from afterbell.operators.joins import union_all
 from afterbell.operators.merge import evolve_schema
+from afterbell.operators.unions import union_all
 from afterbell.run import Run
 
 _CHANGE_COLUMNS = ("_change_type", "_commit_version", "_commit_timestamp")
@@ -73,10 +74,8 @@ def net_effect(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     commit = ["source_table", "_commit_version"]
     values = [column for column in changes.columns if column not in (*commit, *keys, *_CHANGE_COLUMNS)]
-    # The hash skips nulls, so each value comes with a flag that says whether it is one.
-    image = F.xxhash64(*values, *map(F.isnull, values))
     return (
-        changes.withColumn("image", image)
+        changes.withColumn("image", row_hash(*values))
         .groupBy(*commit, *keys)
         .agg(F.expr(f"max_by(image, {_OLD_IMAGE}) AS old"), F.expr(f"max_by(image, {_NEW_IMAGE}) AS new"))
         .groupBy("source_table", F.col("_commit_version").alias("commit_version"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.operators.audits import duplicate_keys
-from afterbell.operators.joins import join_on, union_all
+from afterbell.operators.joins import broadcast_if_small, join_on
+from afterbell.operators.unions import union_all
 from afterbell.session import checkpointed
 
 
@@ -63,7 +64,7 @@ def constraint_violations(df: DataFrame, rules: Sequence[Check | Unique]) -> Dat
 def orphan_rows(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
     """The child rows that refer to a parent that does not exist. A null refers to nothing."""
     children = tables[key.child].dropna(subset=[key.column])
-    return join_on(children, _parent_keys(tables[key.parent], key), [key.column], "left_anti")
+    return join_on(children, _parent_keys(tables[key.parent], key).distinct(), [key.column], "left_anti")
 
 
 def cascade_delete(
@@ -71,20 +72,22 @@ def cascade_delete(
 ) -> dict[str, DataFrame]:
     """The tables without the rows of ``root`` that match ``keys``, and without all that belongs to those.
 
-    ``keys`` has some of the root's columns. The foreign keys may not form a cycle.
+    ``keys`` has some of the root's columns. The foreign keys may not form a cycle. While the deleted parents
+    are few, their children are filtered as they are read and never shuffled.
     """
     remaining = {**tables, root: join_on(tables[root], keys, keys.columns, "left_anti")}
     dependants = [key for key in foreign_keys if key.parent == root]
     if dependants:
+        referenced = sorted({key.parent_column for key in dependants})
         deleted = join_on(tables[root], keys, keys.columns, "left_semi")
-        deleted = checkpointed(deleted.select(*{key.parent_column for key in dependants}).distinct())
+        deleted = broadcast_if_small(checkpointed(deleted.select(referenced).distinct()))
         for key in dependants:
             remaining = cascade_delete(remaining, foreign_keys, key.child, _parent_keys(deleted, key))
     return remaining
 
 
 def _parent_keys(parents: DataFrame, key: ForeignKey) -> DataFrame:
-    return parents.select(F.col(key.parent_column).alias(key.column)).dropna().distinct()
+    return parents.select(F.col(key.parent_column).alias(key.column)).dropna()
 
 
 def _failed_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:

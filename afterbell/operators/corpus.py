@@ -2,10 +2,11 @@
 
 from datetime import UTC, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.text import FIELD_SEPARATOR
 from afterbell.functions.vectors import MODEL_DIMENSIONS, is_usable
 from afterbell.operators.joins import join_on
 from afterbell.run import Run
@@ -18,7 +19,7 @@ _DOCUMENT_COLUMNS = (
     "ticker",
     "title",
     "description",
-    "concat_ws(' | ', ticker, title, coalesce(description, '')) AS search_text",
+    f"concat_ws('{FIELD_SEPARATOR}', ticker, title, coalesce(description, '')) AS search_text",
     "publisher_name",
     "sentiment",
     "published_utc",
@@ -30,11 +31,6 @@ _DOCUMENT_COLUMNS = (
 )
 
 
-def profile_ticker() -> Column:
-    """The ``ticker`` that the id of a profile document names."""
-    return F.expr(f"substring(article_id, {len(PROFILE_PREFIX) + 1}) AS ticker")
-
-
 def news_documents(news: DataFrame) -> DataFrame:
     """One search document per clean article."""
     return news.selectExpr(*_DOCUMENT_COLUMNS)
@@ -62,6 +58,17 @@ def search_corpus(news: DataFrame, companies: DataFrame, run: Run) -> DataFrame:
     return news_documents(news).unionByName(company_documents(companies, run))
 
 
+def usable_vectors(vectors: DataFrame, dimensions: int = MODEL_DIMENSIONS) -> DataFrame:
+    """The ``article_id`` and ``embedding`` of the vectors that can be searched."""
+    return vectors.select("article_id", "embedding").where(is_usable("embedding", dimensions))
+
+
+def profile_vectors(vectors: DataFrame, dimensions: int = MODEL_DIMENSIONS) -> DataFrame:
+    """The ``ticker`` and ``embedding`` of the usable vectors that belong to company profiles."""
+    ticker = f"substring(article_id, {len(PROFILE_PREFIX) + 1}) AS ticker"
+    return usable_vectors(vectors.where(IS_PROFILE), dimensions).selectExpr(ticker, "embedding")
+
+
 def document_counts(documents: DataFrame) -> DataFrame:
     """One row with the numbers of news and of profile documents."""
     return documents.selectExpr(

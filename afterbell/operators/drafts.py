@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.models import TextModel
 from afterbell.functions.text import stable_uuid
-from afterbell.functions.vectors import cosine, is_usable
-from afterbell.operators.corpus import IS_PROFILE, profile_ticker
+from afterbell.functions.vectors import cosine
+from afterbell.operators.corpus import profile_vectors, usable_vectors
 from afterbell.operators.dedup import top_per_key
 from afterbell.operators.joins import join_on
 from afterbell.run import Run
@@ -22,9 +22,9 @@ FACT_SHEET = TextModel("fact-sheet", lambda brief: brief)
 
 def relevant_headlines(news: DataFrame, vectors: DataFrame, limit: int = 3) -> DataFrame:
     """Each ticker's own articles that lie closest to its profile or, lacking vectors, its newest ones."""
-    usable = vectors.where(is_usable("embedding"))
-    profiles = usable.where(IS_PROFILE).select(profile_ticker(), F.expr("embedding AS profile"))
-    articles = news.select("ticker", "article_id", "title", "published_ts").join(usable, "article_id", "left")
+    profiles = profile_vectors(vectors).withColumnRenamed("embedding", "profile")
+    headlines = news.select("ticker", "article_id", "title", "published_ts")
+    articles = headlines.join(usable_vectors(vectors), "article_id", "left")
     relevance = F.round(cosine(F.col("embedding"), F.col("profile")), 6)
     scored = join_on(articles, profiles, ["ticker"], "left").withColumn("relevance", relevance)
     best = top_per_key(scored, ["ticker"], [F.desc("relevance"), F.desc("published_ts"), "article_id"], limit)

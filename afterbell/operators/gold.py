@@ -86,9 +86,17 @@ def sentiment_summary(summary: DataFrame) -> DataFrame:
 def top_movers(summary: DataFrame) -> DataFrame:
     """Every ticker ranked by its last return, and marked as a gainer, a loser or flat."""
     movers = summary.select(
-        *("ticker", "name", "sector", "close", "daily_return_pct", "price_range", "volume"),
+        "ticker",
+        "name",
+        "sector",
+        "close",
+        "daily_return_pct",
+        "price_range",
+        "volume",
         mover_type(F.col("daily_return_pct")).alias("mover_type"),
-        *("avg_sentiment_score", "snapshot_date", "processed_at"),
+        "avg_sentiment_score",
+        "snapshot_date",
+        "processed_at",
     )
     ranked = with_rank(movers, "daily_return_pct", "return_rank", unique="ticker")
     return ranked.select("return_rank", *movers.columns)
@@ -118,8 +126,14 @@ def sector_rankings(summary: DataFrame, run: Run) -> DataFrame:
         F.sort_array(F.collect_list("ticker")).alias("tickers"),
     )
     ranked = sectors.select(
-        *("sector", "ticker_count", "total_market_cap_billions", "avg_market_cap_billions"),
-        *("avg_daily_return_pct", "avg_sentiment_score", "total_news_count", "tickers"),
+        "sector",
+        "ticker_count",
+        "total_market_cap_billions",
+        "avg_market_cap_billions",
+        "avg_daily_return_pct",
+        "avg_sentiment_score",
+        "total_news_count",
+        "tickers",
         sector_rank().alias("sector_rank"),
     )
     return run.stamp(ranked)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from afterbell.functions.signals import in_billions, mean_sentiment
 from afterbell.functions.times import utc_date
 from afterbell.operators.gold import sector_measures, sector_rank
-from afterbell.operators.joins import union_all
 from afterbell.operators.ranking import with_rank
+from afterbell.operators.unions import union_all
 
 NEWS_WINDOW_DAYS = 7
 

@@ -1,7 +1,8 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, and that broadcast only what they measured."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,16 @@ def restrict_to(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     table. Beyond ``MAX_BROADCAST_BYTES`` this is an ordinary shuffled join.
     """
     wanted = wanted.select(*keys)
-    return join_on(df, F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct(), keys, "left_semi")
+    if not fits_broadcast(wanted):
+        return join_on(df, wanted.distinct(), keys, "left_semi")
+    # Catalyst moves a subquery, unlike a semi join, below the deduplication that ``df`` may be computed by.
+    same_key = reduce(and_, (F.col(f"wanted.`{key}`").eqNullSafe(F.col(f"rows.`{key}`").outer()) for key in keys))
+    return df.alias("rows").where(F.broadcast(wanted).alias("wanted").where(same_key).exists())
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it measures small enough. It should be checkpointed."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -43,11 +53,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def _payload_bytes(field: StructField) -> str:
     match field.dataType:
         case StringType():

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.operators.joins import join_on, union_all
+from afterbell.operators.joins import join_on
+from afterbell.operators.unions import union_all
 
 
 def new_columns(target: DataFrame, batch: DataFrame) -> list[str]:

@@ -22,9 +22,8 @@ def first_rows(df: DataFrame, order: Order, limit: int) -> DataFrame:
 
 def with_position(df: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` in its group, from 1 and without gaps. ``order`` should leave no ties."""
-    sliced = _sliced(df, [*within, *order])
-    numbered = _numbered_in_slice(sliced, F.row_number(), within, order)
-    shifted = _with_earlier_rows(numbered, sliced, within, "_ahead")
+    numbered = _numbered_in_slices(df.repartitionByRange(*within, *order), F.row_number(), within, order)
+    shifted = _with_offsets(numbered, _slice_offsets(numbered, within), within)
     return shifted.select(*df.columns, F.expr("int(_number + coalesce(_ahead, 0)) AS position"))
 
 
@@ -35,27 +34,38 @@ def with_rank(df: DataFrame, value: str, name: str, unique: str, within: Sequenc
     even a tie among a third of all rows spreads over many slices.
     """
     order = [F.desc_nulls_last(value)]
-    sliced = _sliced(df, [*within, *order, unique])
-    numbered = _numbered_in_slice(sliced, F.rank(), within, order)
-    shifted = _with_earlier_rows(numbered, sliced, within, "_ahead")
-    shifted = _with_earlier_rows(shifted, sliced, [*within, value], "_tied")
-    rank = F.expr("int(_number + coalesce(_ahead, 0) - coalesce(_tied, 0))")
-    return shifted.select(*df.columns, rank.alias(name))
-
-
-def _sliced(df: DataFrame, order: Order) -> DataFrame:
+    numbered = _numbered_in_slices(df.repartitionByRange(*within, *order, unique), F.rank(), within, order)
+
+    # A tie that runs on from the slice before keeps the rank that it got in the slice where it began.
+    slices = _slice_offsets(
+        numbered, within, F.max_by(value, "_number").alias("_last_value"), F.max("_number").alias("_last_number")
+    )
+    last_rank = F.expr("min(_ahead + _last_number)").over(Window.partitionBy(*within, "_last_value"))
+    in_order = Window.partitionBy(*within).orderBy("_slice")
+    offsets = slices.withColumn("_last_rank", last_rank).withColumns(
+        {"_tied_value": F.lag("_last_value").over(in_order), "_tied_rank": F.lag("_last_rank").over(in_order)}
+    )
+    rank = F.expr(
+        f"""CASE WHEN _ahead IS NULL THEN _number WHEN `{value}` <=> _tied_value THEN _tied_rank
+            ELSE _ahead + _number END"""
+    )
+    return _with_offsets(numbered, offsets, within).select(*df.columns, rank.cast("int").alias(name))
+
+
+def _numbered_in_slices(ranges: DataFrame, number: Column, within: Sequence[str], order: Order) -> DataFrame:
+    sliced = ranges.withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", *within).orderBy(*order)
     # The bounds of the ranges are sampled. The checkpoint makes every later step see the same ones.
-    return checkpointed(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    return checkpointed(sliced.withColumn("_number", number.over(in_slice)))
 
 
-def _numbered_in_slice(sliced: DataFrame, number: Column, within: Sequence[str], order: Order) -> DataFrame:
-    return sliced.withColumn("_number", number.over(Window.partitionBy("_slice", *within).orderBy(*order)))
+def _slice_offsets(numbered: DataFrame, within: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per slice and group, with the measures and the number of the group's rows in earlier slices."""
+    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = numbered.groupBy("_slice", *within).agg(F.count("*").alias("_size"), *measures)
+    return slices.withColumn("_ahead", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
 
 
-def _with_earlier_rows(df: DataFrame, sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the number of rows with the same keys in earlier slices, null for none."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.groupBy("_slice", *keys).agg(F.count("*").alias("_size"))
-    carried = sizes.select("_slice", *keys, F.sum("_size").over(earlier).alias(name)).where(f"{name} > 0")
-    # Only the first keys of a slice can continue from the one before, so this has at most one row per slice.
-    return join_on(df, F.broadcast(carried), ["_slice", *keys], "left")
+def _with_offsets(numbered: DataFrame, offsets: DataFrame, within: Sequence[str]) -> DataFrame:
+    # Only the first group of a slice can continue from the one before, so at most one row per slice is broadcast.
+    return join_on(numbered, F.broadcast(offsets.where("_ahead > 0")), ["_slice", *within], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from afterbell.functions.text import stable_uuid
 from afterbell.operators.constraints import ForeignKey, Unique, decimal_range, max_length, not_null
-from afterbell.operators.joins import union_all
+from afterbell.operators.unions import union_all
 
 # The required columns, text lengths, decimal types and unique keys of the model.
 _TICKER = max_length("ticker", 10)

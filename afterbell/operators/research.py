@@ -10,8 +10,10 @@ from afterbell.functions.signals import NOTABLE_MOVE_PCT, direction
 from afterbell.operators.calls import READ_TOOLS, WRITE_TOOLS, calls_of, requested_ticker
 from afterbell.operators.dedup import numbered, top_per_key
 from afterbell.operators.gold import in_sector_order, sector_rankings_live
-from afterbell.operators.joins import join_on, union_all
+from afterbell.operators.joins import broadcast_if_small, join_on
 from afterbell.operators.ranking import first_rows
+from afterbell.operators.unions import union_all
+from afterbell.session import checkpointed
 
 # The default and greatest length of a list of movers, and the number of moves that a market scan reports.
 DEFAULT_MOVERS = 5
@@ -19,17 +21,35 @@ MAX_MOVERS = 25
 MAX_FLAGGED_MOVES = 10
 
 _PRICE_FIELDS = (
-    *("name", "open", "high", "low", "close", "volume"),
-    *("daily_return_pct", "price_range", "is_up_day", "market_cap_billions", "sector"),
+    "name",
+    "open",
+    "high",
+    "low",
+    "close",
+    "volume",
+    "daily_return_pct",
+    "price_range",
+    "is_up_day",
+    "market_cap_billions",
+    "sector",
 )
 _COMPARISON_FIELDS = (
-    *("name", "close", "daily_return_pct", "market_cap_billions"),
-    *("avg_sentiment_score", "news_count", "is_up_day"),
+    "name",
+    "close",
+    "daily_return_pct",
+    "market_cap_billions",
+    "avg_sentiment_score",
+    "news_count",
+    "is_up_day",
 )
 _MOVER_FIELDS = ("return_rank", "ticker", "name", "close", "daily_return_pct", "mover_type", "avg_sentiment_score")
 _SECTOR_FIELDS = (
-    *("sector", "ticker_count", "total_market_cap_billions"),
-    *("avg_daily_return_pct", "avg_sentiment_score", "total_news_count"),
+    "sector",
+    "ticker_count",
+    "total_market_cap_billions",
+    "avg_daily_return_pct",
+    "avg_sentiment_score",
+    "total_news_count",
 )
 
 
@@ -73,8 +93,9 @@ def sector_view(rankings: DataFrame | None, registry: DataFrame, summary: DataFr
 
 def get_sector_rankings(sectors: DataFrame, calls: DataFrame) -> DataFrame:
     """For each sector request, all rows of a ``sector_view``."""
+    sectors = checkpointed(sectors)
     places = _places(calls_of(calls, "get_sector_rankings"), F.lit(max(sectors.count(), 1)))
-    return join_on(places, sectors, ["position"])
+    return join_on(places, broadcast_if_small(sectors), ["position"])
 
 
 def flag_price_moves(sentiment: DataFrame, calls: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 Queries have a ``query_id`` and a ``k``, the number of hits wanted; documents have an ``article_id``. A task
 sees a bounded set of queries and a stream of documents, and keeps only the best ``k`` hits of each query.
-Spark then merges these lists. Hits rank by ``score``, highest first, and then by ``article_id``.
+Spark then merges these lists. Hits rank by ``score``, highest first, and then by ``article_id``. In the result,
+positions past a query's own ``k`` may appear and mean nothing.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -18,9 +22,13 @@ from afterbell.operators.joins import fits_broadcast
 from afterbell.session import checkpointed
 
 MAX_HITS = 20
-TILE_ROWS = 20_000
+
+# Larger tiles copy fewer rows between tasks, but a task holds both sides of its tile in memory.
+MIN_TILE_ROWS = 10_000
+MAX_TILE_ROWS = 100_000
 
 _COMPARISONS_PER_TASK = 1_000_000_000
+_TILES_PER_CORE = 8
 _TILE = ("cell_id", "query_block", "document_block")
 
 
@@ -44,7 +52,9 @@ class Matcher:
         """The best ``k`` hits of each query among all the batches."""
         if not queries.num_rows:
             return
-        match, wanted, best = self.prepare(queries), queries["k"].to_numpy(), None
+        match = self.prepare(queries)
+        wanted = queries["k"].to_numpy()
+        best = None
         for batch in filter(len, documents):
             hits = match(batch) if best is None else pa.concat_tables([best, match(batch)])
             hits = hits.sort_by([("query", "ascending"), ("score", "descending"), ("article_id", "ascending")])
@@ -63,39 +73,53 @@ def scan_documents(queries: DataFrame, documents: DataFrame, matcher: Matcher) -
     """Each query's best hits among all documents, with their ``position``.
 
     Queries of a checked, small size are broadcast, and the documents stay where they are. More queries are
-    matched tile by tile. Either way, positions past a query's own ``k`` may appear and mean nothing.
+    matched tile by tile.
     """
-    queries = checkpointed(queries)
-    if not fits_broadcast(queries):
-        queries, documents = (checkpointed(side.withColumn("cell_id", F.lit(0))) for side in (queries, documents))
-        return scan_cells(queries, documents, matcher)
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
-    hits = documents.mapInArrow(lambda batches: matcher.best_hits(shared.value, batches), matcher.hit_schema)
-    return _merged(hits)
+    queries = checkpointed(queries.withColumn("cell_id", F.lit(0)))
+    documents = documents.withColumn("cell_id", F.lit(0))
+    if fits_broadcast(queries):
+        return _scan_in_place(queries.toArrow(), documents, matcher)
+    documents = checkpointed(documents)
+    return scan_tiles(queries, documents, _rows_per_cell(documents), matcher)
 
 
-def scan_cells(queries: DataFrame, documents: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each query's best hits among the documents that share a ``cell_id`` with one of its rows.
+def scan_cells(queries: DataFrame, documents: DataFrame, cell_sizes: Mapping[int, int], matcher: Matcher) -> DataFrame:
+    """Like ``scan_tiles``, for documents that are stored with those of a cell side by side.
 
-    Both sides of a cell are cut into blocks of about ``TILE_ROWS`` rows, and each task gets one block of
-    either. So a cell with a third of all documents, or of all queries, just makes more tasks. Both sides are
-    read twice and should be stored or checkpointed. Cells must be few, as their block counts are broadcast.
+    A small batch of queries then reads only the cells that it visits, and shuffles no document.
     """
+    if not fits_broadcast(queries):
+        return scan_tiles(queries, documents, cell_sizes, matcher)
+    visits = queries.toArrow()
+    visited = documents.where(F.col("cell_id").isin(visits["cell_id"].unique().to_pylist()))
+    return _scan_in_place(visits, visited, matcher)
 
-    def sizes(side: DataFrame, name: str) -> DataFrame:
-        counted = side.groupBy("cell_id").agg(F.count("*").alias(f"{name}_rows"))
-        return counted.selectExpr("*", f"ceil({name}_rows / {TILE_ROWS:d}) AS {name}_blocks")
 
-    grid = checkpointed(sizes(queries, "query").join(sizes(documents, "document"), "cell_id"))
+def scan_tiles(queries: DataFrame, documents: DataFrame, cell_sizes: Mapping[int, int], matcher: Matcher) -> DataFrame:
+    """Each query's best hits among the documents that share a ``cell_id`` with one of its rows.
+
+    Both sides of a cell are cut into blocks, and a tile is one block of either. So a cell with a third of all
+    documents, or of all queries, just makes more tiles. ``cell_sizes`` has the number of documents in each
+    cell. The queries are read twice and should be checkpointed.
+    """
+    spark = queries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    visits = _rows_per_cell(queries)
+    comparisons = sum(rows * cell_sizes.get(cell, 0) for cell, rows in visits.items())
+    block_rows = min(max(math.isqrt(comparisons // (cores * _TILES_PER_CORE)), MIN_TILE_ROWS), MAX_TILE_ROWS)
+    cells = [cell for cell in visits if cell in cell_sizes]
+    grid = {
+        "cell_id": np.array(cells, np.int32),
+        "query_blocks": np.array([math.ceil(visits[cell] / block_rows) for cell in cells], np.int64),
+        "document_blocks": np.array([math.ceil(cell_sizes[cell] / block_rows) for cell in cells], np.int64),
+    }
+    block_counts = F.broadcast(spark.createDataFrame(pa.table(grid)))
     # Adaptive execution would size tasks by their bytes, but the work of a tile lies in its comparisons.
-    tile_count, comparisons = grid.selectExpr(
-        "coalesce(sum(query_blocks * document_blocks), 1)", "coalesce(sum(1D * query_rows * document_rows), 0)"
-    ).first()
-    slots = queries.sparkSession.sparkContext.defaultParallelism
-    tasks = min(tile_count, max(slots, int(comparisons / _COMPARISONS_PER_TASK)))
+    tile_count = max(int(grid["query_blocks"] @ grid["document_blocks"]), 1)
+    tasks = min(tile_count, max(cores, comparisons // _COMPARISONS_PER_TASK))
 
     def tiles(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        spread = side.join(F.broadcast(grid), "cell_id").selectExpr(
+        spread = side.join(block_counts, "cell_id").selectExpr(
             *side.columns,
             f"pmod(xxhash64({key}, 'block'), {own}_blocks) AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
@@ -111,5 +135,27 @@ def scan_cells(queries: DataFrame, documents: DataFrame, matcher: Matcher) -> Da
     return _merged(query_tiles.cogroup(document_tiles).applyInArrow(match_tile, matcher.hit_schema))
 
 
+def _scan_in_place(queries: pa.Table, documents: DataFrame, matcher: Matcher) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(queries)
+
+    def match_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, parts in groupby(_split_by_cell(batches), lambda part: part["cell_id"][0].as_py()):
+            visitors = shared.value.filter(pc.equal(shared.value["cell_id"], cell))
+            yield from matcher.best_hits(visitors, parts)
+
+    return _merged(documents.mapInArrow(match_cells, matcher.hit_schema))
+
+
+def _split_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["cell_id"].to_numpy())) + 1
+        yield from (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))
+
+
+def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
+    # An index has at most ``cells.MAX_CELLS`` cells.
+    return dict(rows.groupBy("cell_id").count().collect())
+
+
 def _merged(hits: DataFrame) -> DataFrame:
     return top_per_key(hits, ["query_id"], [F.desc_nulls_last("score"), "article_id"], MAX_HITS)

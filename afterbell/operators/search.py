@@ -11,11 +11,12 @@ from afterbell.functions.models import DEFAULT_ENCODER, TextModel
 from afterbell.functions.numbers import clamp
 from afterbell.functions.text import words
 from afterbell.functions.vectors import MODEL_DIMENSIONS, fingerprint, is_usable
-from afterbell.operators.cells import CellIndex, rough_cells, search_cells
-from afterbell.operators.corpus import IS_PROFILE, profile_ticker
-from afterbell.operators.joins import join_on, restrict_to, union_all
+from afterbell.operators.cells import CellIndex, nearest_neighbours, search_cells
+from afterbell.operators.corpus import IS_PROFILE, profile_vectors, usable_vectors
+from afterbell.operators.joins import join_on, restrict_to
 from afterbell.operators.matchers import COSINE, SUBSTRING, WILDCARD
 from afterbell.operators.scans import MAX_HITS, Matcher, scan_documents
+from afterbell.operators.unions import union_all
 from afterbell.session import checkpointed, concurrently
 
 DEFAULT_HITS = 3
@@ -35,8 +36,7 @@ def title_search(news: DataFrame, calls: DataFrame) -> DataFrame:
 
 def searchable_vectors(corpus: DataFrame, vectors: DataFrame, dimensions: int = MODEL_DIMENSIONS) -> DataFrame:
     """The usable vectors that belong to a document of the corpus."""
-    usable = vectors.select("article_id", "embedding").where(is_usable("embedding", dimensions))
-    return usable.join(corpus, "article_id", "left_semi")
+    return usable_vectors(vectors, dimensions).join(corpus, "article_id", "left_semi")
 
 
 def semantic_search(
@@ -60,8 +60,8 @@ def approximate_search(
 
 def text_search(index: DataFrame, calls: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
     """The index entries nearest to each search text that has a word, under the encoder of the index."""
-    requests = _text_requests(calls.where(F.array_size(words(F.col("content"))) > 0))
-    queries = _distinct_queries(requests, "text")
+    requests = _text_requests(calls)
+    queries = _distinct_queries(requests, "text").where(F.array_size(words(F.col("text"))) > 0)
     encoded = queries.select("query_id", "k", encoder.apply(F.col("text")).alias("embedding"))
     return _answers(requests, scan_documents(encoded, index.select("article_id", "embedding"), COSINE))
 
@@ -90,7 +90,7 @@ def company_theme_search(
     profiles: DataFrame, vectors: DataFrame, sentiment: DataFrame, calls: DataFrame
 ) -> DataFrame:
     """The companies whose profile documents are nearest to each search, with their last move and signal."""
-    hits = semantic_search(profiles, vectors, calls)
+    hits = semantic_search(profiles, vectors.where(IS_PROFILE), calls)
     companies = hits.selectExpr("call_id", "position", "ticker", "title AS name", "score")
     market = sentiment.select("ticker", "close", "daily_return_pct", "sentiment_signal")
     return join_on(companies, market, ["ticker"], "left")
@@ -100,12 +100,10 @@ def related_news(vectors: DataFrame, k: int = DEFAULT_HITS, dimensions: int = MO
     """About the ``k`` articles nearest to each company profile, whichever tickers they were filed under."""
     if not 0 < k <= MAX_HITS:
         raise ValueError(f"k must be between 1 and {MAX_HITS}")
-    usable = vectors.select("article_id", "embedding").where(is_usable("embedding", dimensions))
-    profiles = usable.where(IS_PROFILE).select(
-        profile_ticker(), fingerprint("embedding").alias("query_id"), F.lit(k).alias("k"), "embedding"
-    )
-    hits = search_cells(rough_cells(usable.where(f"NOT {IS_PROFILE}")), _distinct_queries(profiles, "embedding"))
-    return _answers(profiles, hits, "ticker")
+    articles = usable_vectors(vectors.where(f"NOT {IS_PROFILE}"), dimensions)
+    profiles = profile_vectors(vectors, dimensions)
+    requests = checkpointed(profiles.withColumns({"query_id": fingerprint("embedding"), "k": F.lit(k)}))
+    return _answers(requests, nearest_neighbours(articles, _distinct_queries(requests, "embedding")), "ticker")
 
 
 def with_display_fields(hits: DataFrame, documents: DataFrame, fields: tuple[str, ...] = _DISPLAY) -> DataFrame:

@@ -11,12 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.matrices import to_matrix, to_vectors, unit_rows
 from afterbell.functions.models import EMBEDDING_TYPE, TextModel
-from afterbell.functions.text import words
+from afterbell.functions.text import distinct_words
 from afterbell.functions.vectors import MODEL_DIMENSIONS, vector_sum
 from afterbell.session import checkpointed
 
@@ -31,7 +31,7 @@ def train_word_vectors(
     """A ``vector`` for each ``word`` among the most widespread ones in the corpus's search texts."""
     if not 0 < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"vocabulary_size must be between 1 and {MAX_VOCABULARY}")
-    documents = checkpointed(corpus.select(_distinct_words(F.col("search_text")).alias("words")))
+    documents = checkpointed(corpus.select(distinct_words(F.col("search_text")).alias("words")))
     spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     commonest = spread.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
     vocabulary = commonest["word"].combine_chunks()
@@ -61,7 +61,7 @@ def word_vector_encoder(word_vectors: DataFrame) -> TextModel:
     fingerprint = hashlib.sha256(" ".join(vocabulary.to_pylist()).encode() + vectors.tobytes()).hexdigest()
     return TextModel(
         f"word-vectors-{fingerprint[:16]}",
-        lambda text: F.arrow_udf(embed, EMBEDDING_TYPE)(_distinct_words(text)),
+        lambda text: F.arrow_udf(embed, EMBEDDING_TYPE)(distinct_words(text)),
     )
 
 
@@ -91,10 +91,6 @@ def _times_gram(documents: DataFrame, vocabulary: pa.Array, rarity: np.ndarray,
     return product * rarity[:, None]
 
 
-def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(words(text))
-
-
 def _known_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a known word, the row of its text and its place in the vocabulary."""
     ids = pc.index_in(pc.list_flatten(texts), vocabulary)

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.text import stable_uuid
-from afterbell.operators.audits import stacked
 from afterbell.operators.calls import WRITE_TOOLS, calls_of, requested_ticker
 from afterbell.operators.dedup import keep_latest
 from afterbell.operators.joins import join_on
 from afterbell.operators.merge import insert_if_absent
 from afterbell.operators.ranking import first_rows
+from afterbell.operators.unions import stacked
 
 # The list that a ticker joins if the call names none, and the stored lengths of texts, in code points.
 DEFAULT_WATCHLIST = "My Watchlist"

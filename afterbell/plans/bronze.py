@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from afterbell.operators.audits import batch_lineage, key_audit
 from afterbell.operators.dedup import keep_earliest
 from afterbell.operators.feeds import FEEDS, Feed, triage_responses
-from afterbell.plans.reports import log_report, logger
+from afterbell.plans.reports import log_report, store_report
 from afterbell.plans.writes import append_unseen, distinct_days, upsert_days
 from afterbell.schemas import RAW_KEYS
 from afterbell.session import checkpointed, concurrently
@@ -41,30 +41,25 @@ def ingest_responses(lake: Lake, responses: DataFrame, registry: DataFrame, feed
 
 
 def clear_backlog(lake: Lake) -> dict[str, int]:
-    """Keep only the first-ingested row of each key in the raw tables, and verify the result.
+    """Keep only the first-ingested row of each key in the raw tables, and verify that no key repeats or is lost.
 
     Returns the versions from before, for ``undo_cleanup``.
     """
-    versions = concurrently(lake.spark, [partial(_clear_table, lake, name) for name in RAW_KEYS])
-    log_report("Surviving news rows", batch_lineage(lake.read("raw_news_articles")).orderBy("first_run"))
-    return dict(zip(RAW_KEYS, versions))
+    versions = {name: lake.table(name).version() for name in RAW_KEYS}
+    raw = lake.read_all(*RAW_KEYS)
+    before = store_report(lake, "keys_before_cleanup", key_audit(raw, RAW_KEYS))
+    lake.replace_all({name: keep_earliest(raw[name], keys, "ingested_at") for name, keys in RAW_KEYS.items()})
+
+    expected = {audit.table_name: audit.distinct_keys for audit in before.collect()}
+    for audit in key_audit(lake.read_all(*RAW_KEYS), RAW_KEYS).collect():
+        if not audit.row_count == audit.distinct_keys == expected[audit.table_name]:
+            undo_cleanup(lake, versions)
+            raise RuntimeError(f"the cleanup was undone, because {expected[audit.table_name]} keys became {audit}")
+    store_report(lake, "news_after_cleanup", batch_lineage(lake.read("raw_news_articles")))
+    return versions
 
 
 def undo_cleanup(lake: Lake, versions: Mapping[str, int]) -> None:
     """Put the raw tables back as they were before ``clear_backlog``."""
     for name, version in versions.items():
         lake.table(name).restore(version)
-
-
-def _clear_table(lake: Lake, name: str) -> int:
-    table = lake.table(name)
-    version = table.version()
-    table.replace(keep_earliest(table.read(version), RAW_KEYS[name], "ingested_at"))
-    states = {"before": table.read(version), "after": table.read()}
-    audit = {row.table_name: row for row in key_audit(states, dict.fromkeys(states, RAW_KEYS[name])).collect()}
-    before, after = audit["before"], audit["after"]
-    logger.info("%s had %d rows for %d keys and now has %d", name, *before[1:3], after.row_count)
-    if not after.row_count == after.distinct_keys == before.distinct_keys:
-        table.restore(version)
-        raise RuntimeError(f"the cleanup of {name} was undone, because it led from {before} to {after}")
-    return version

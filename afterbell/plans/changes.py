@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.operators.audits import stacked
+from afterbell.functions.text import row_hash
 from afterbell.operators.change_log import (
     RECORD_COLUMNS,
     SOURCES,
@@ -21,8 +21,8 @@ from afterbell.operators.change_log import (
     snapshot_events,
 )
 from afterbell.operators.changes import replay_changes, table_changes
-from afterbell.operators.joins import union_all
-from afterbell.operators.merge import unseen_rows
+from afterbell.operators.merge import evolve_schema, unseen_rows
+from afterbell.operators.unions import stacked, union_all
 from afterbell.run import Run
 from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
@@ -88,11 +88,8 @@ def capture_silver(lake: Lake, run: Run) -> None:
         store_watermarks(lake, advances)
         bootstrap_log(lake, lake.read_all(*SOURCES), run)
     else:
-        changes = {}
-        for advance in advances.where("outcome = 'ADVANCED'").collect():
-            table, keys = lake.table(advance.source_table), SOURCES[advance.source_table].keys
-            before, after = table.read(advance.previous_version), table.read(advance.last_version)
-            changes[advance.source_table] = table_changes(before, after, advance.last_version, run, keys, _RUN_COLUMNS)
+        moved = advances.where("outcome = 'ADVANCED'").select("source_table", "previous_version", "last_version")
+        changes = {name: _changes_between(lake, name, old, new, run) for name, old, new in moved.collect()}
         if changes:
             append_events(lake, checkpointed(stacked(changes, "source_table")), run)
         store_watermarks(lake, advances)
@@ -102,3 +99,14 @@ def capture_silver(lake: Lake, run: Run) -> None:
 def rebuild_replica(lake: Lake, changes: DataFrame) -> None:
     """Store the current rows of every source in the feed, rebuilt from its changes alone."""
     lake.table("replica").replace(replay_changes(changes, ["source_table", *RECORD_COLUMNS]))
+
+
+def _changes_between(lake: Lake, name: str, old_version: int, new_version: int, run: Run) -> DataFrame:
+    """The changes of a clean table. Columns that events do not record are compared by a hash, and not shuffled."""
+    table, source = lake.table(name), SOURCES[name]
+    after = table.read(new_version)
+    before = evolve_schema(table.read(old_version), after)
+    recorded = [column for column in after.columns if column in (*source.keys, *source.snapshot_columns)]
+    others = [column for column in after.columns if column not in (*recorded, *_RUN_COLUMNS)]
+    before, after = (rows.select(*recorded, row_hash(*others).alias("_others")) for rows in (before, after))
+    return table_changes(before, after, new_version, run, source.keys, _RUN_COLUMNS).drop("_others")

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.operators.audits import batch_rows
 from afterbell.operators.corpus import search_corpus
 from afterbell.plans.bronze import ingest_responses
 from afterbell.plans.changes import capture_silver
 from afterbell.plans.gold import rebuild_gold
-from afterbell.plans.reports import logger
+from afterbell.plans.registry import current_registry
+from afterbell.plans.reports import logger, store_report
 from afterbell.plans.search import refresh_index
-from afterbell.plans.silver import rebuild_silver
+from afterbell.plans.silver import rebuild_silver, silver_sizes
 from afterbell.run import Run
 from afterbell.schemas import RAW_KEYS
 from afterbell.session import concurrently
@@ -38,7 +40,7 @@ def refresh_lake(
     attempt completed. After a finished attempt it runs in full, which doubles nothing.
     """
     inputs, lake = Inputs(spark, input_folder), Lake(spark, output_folder)
-    registry = (lake if lake.table("ticker_config").exists() else inputs).read("ticker_config")
+    registry = current_registry(lake, inputs)
 
     def bronze() -> None:
         lake.adopt(inputs, *RAW_KEYS)
@@ -58,10 +60,15 @@ def refresh_lake(
     def search() -> None:
         refresh_index(lake, search_corpus(lake.read("news_articles"), lake.read("companies"), run), encoder)
 
+    def sizes() -> None:
+        raw = lake.read_all(*RAW_KEYS)
+        store_report(lake, "raw_batches", batch_rows(raw))
+        store_report(lake, "silver_sizes", silver_sizes(lake, raw))
+
     attempt = _Attempt(Folder(spark, lake.path("runs", f"{run.time.astimezone(UTC):%Y%m%dT%H%M%S}")))
     attempt.run(bronze)
     attempt.run(silver)
-    concurrently(spark, [partial(attempt.run, stage) for stage in (gold, changes, search)])
+    concurrently(spark, [partial(attempt.run, stage) for stage in (gold, changes, search, sizes)])
     attempt.finish()
     return lake
 

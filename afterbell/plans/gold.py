@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from afterbell.operators.audits import table_counts
 from afterbell.operators.gold import sector_rankings, sentiment_summary, ticker_daily_summary, top_movers
 from afterbell.operators.history import ticker_days, ticker_summary_history
-from afterbell.plans.reports import log_report
+from afterbell.plans.reports import store_report
 from afterbell.run import Run
 from afterbell.session import concurrently
 from afterbell.sources.lake import Lake
@@ -30,9 +30,7 @@ def rebuild_gold(
             lambda: lake.table("sentiment_summary").replace(sentiment_summary(summary)),
         ],
     )
-    sizes = table_counts(lake.read_all(*GOLD_TABLES))
-    log_report("Market tables", sizes)
-    return sizes
+    return store_report(lake, "gold_sizes", table_counts(lake.read_all(*GOLD_TABLES)))
 
 
 def backfill_history(lake: Lake, prices: DataFrame, raw_companies: DataFrame, news: DataFrame) -> None:

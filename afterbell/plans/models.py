@@ -1,15 +1,20 @@
 """Training, storing and applying the text models."""
 
 import uuid
+from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from afterbell.functions.models import TextModel
 from afterbell.operators.drafts import draft_requests, write_drafts
+from afterbell.operators.sentiment_model import accuracy_by_role, predict_sentiment, train_sentiment_model, with_roles
 from afterbell.operators.word_vectors import train_word_vectors, word_vector_encoder
+from afterbell.plans.reports import store_report
 from afterbell.plans.writes import not_yet_stored
 from afterbell.run import Run
+from afterbell.session import checkpointed, concurrently
 from afterbell.sources.files import Folder
 from afterbell.sources.lake import Lake
 
@@ -24,6 +29,22 @@ def load_encoder(lake: Lake) -> TextModel:
     return word_vector_encoder(lake.read("word_vectors"))
 
 
+def fill_sentiment(lake: Lake, news: DataFrame, test_from: date) -> DataFrame:
+    """Learn and store a sentiment model, store its label for every clean article, and return its accuracy.
+
+    Labelled articles fetched from ``test_from`` on are held out to measure it.
+    """
+    columns = ("article_id", "ticker", "role", "label", "title", "description")
+    articles = checkpointed(with_roles(news, test_from).select(*columns))
+    model = train_sentiment_model(articles.where("role = 'train'"))
+    predictions = predict_sentiment(model, articles).drop("title", "description")
+    concurrently(
+        lake.spark,
+        [partial(save_sentiment_model, lake, model), partial(lake.table("predicted_sentiment").replace, predictions)],
+    )
+    return store_report(lake, "sentiment_accuracy", accuracy_by_role(lake.read("predicted_sentiment")))
+
+
 def save_sentiment_model(lake: Lake, model: PipelineModel) -> None:
     """Store a model beside the earlier ones, and then make it the current one."""
     name = uuid.uuid4().hex

@@ -1,10 +1,14 @@
 """Setting up and switching the stored ticker registry."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from afterbell.operators.registry import list_tickers, seed_registry, set_active
-from afterbell.plans.reports import log_report
+from afterbell.plans.reports import store_report
 from afterbell.run import Run
+from afterbell.session import concurrently
+from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import Lake
 
 
@@ -15,8 +19,14 @@ def load_registry(lake: Lake, tickers: DataFrame, run: Run) -> None:
     table = lake.table("ticker_config")
     table.create_if_missing()
     table.replace(seed_registry(tickers, run))
-    for title, active in (("Active tickers", True), ("Inactive tickers", False)):
-        log_report(title, list_tickers(table.read(), active))
+    registry = table.read()
+    concurrently(
+        lake.spark,
+        [
+            partial(store_report, lake, "active_tickers", list_tickers(registry, active=True)),
+            partial(store_report, lake, "inactive_tickers", list_tickers(registry, active=False)),
+        ],
+    )
 
 
 def switch_tracking(lake: Lake, active: bool, sector: str | None = None, ticker: str | None = None) -> None:
@@ -25,3 +35,8 @@ def switch_tracking(lake: Lake, active: bool, sector: str | None = None, ticker:
     if not table.exists():
         raise FileNotFoundError(f"no registry has been loaded into {lake.root}")
     table.replace(set_active(table.read(), active, sector, ticker))
+
+
+def current_registry(lake: Lake, inputs: Inputs) -> DataFrame:
+    """The lake's own registry or, until one is loaded, that of the inputs."""
+    return lake.read("ticker_config") if lake.table("ticker_config").exists() else inputs.read("ticker_config")

@@ -1,16 +1,26 @@
-"""Writing a job's small reports to the log."""
+"""What a job tells about its run: kept in the lake, where each run adds a version, and written to the log."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from afterbell.sources.lake import Lake
+
 logger = logging.getLogger("afterbell")
 
 _MAX_LINES = 100
 
 
+def store_report(lake: Lake, name: str, report: DataFrame) -> DataFrame:
+    """Replace a table of the lake's ``reports`` layer, log it, and return it as stored."""
+    lake.table(name).replace(report)
+    stored = lake.read(name)
+    log_report(name.replace("_", " ").capitalize(), stored)
+    return stored
+
+
 def log_report(title: str, report: DataFrame) -> None:
-    """Log the first rows of a report at level INFO. At a higher level the report is not even computed."""
+    """Log the first rows of a report at level INFO."""
     if not logger.isEnabledFor(logging.INFO):
         return
     rows = report.take(_MAX_LINES + 1)

@@ -1,14 +1,15 @@
 """Answering a whole log of read requests from one state of the tables."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from afterbell.operators import research
-from afterbell.operators.joins import union_all
+from afterbell.operators.calls import READ_TOOLS
 from afterbell.operators.search import search_with_fallback
+from afterbell.operators.unions import union_all
+from afterbell.plans.reports import store_report
 from afterbell.session import concurrently
 from afterbell.sources.lake import Lake
 from afterbell.sources.tables import Table
@@ -26,20 +27,44 @@ class ResearchTables:
     corpus: DataFrame
     vectors: DataFrame | None
 
+    @classmethod
+    def stored(cls, lake: Lake, registry: DataFrame, vectors: DataFrame | None = None) -> "ResearchTables":
+        """The current tables of a refreshed lake. Later writes to it do not affect them."""
+        return cls(
+            summary=lake.read("ticker_daily_summary"),
+            sentiment=lake.read("sentiment_summary"),
+            movers=lake.read("top_movers"),
+            sectors=stored_sector_view(lake, registry),
+            news=lake.read("news_articles"),
+            corpus=lake.read("news_for_search"),
+            vectors=vectors,
+        )
 
-ANSWERS: dict[str, Callable[[ResearchTables, DataFrame], DataFrame]] = {
-    "search_news": lambda tables, calls: search_with_fallback(tables.corpus, tables.news, tables.vectors, calls),
-    "get_price_data": lambda tables, calls: research.get_price_data(tables.summary, calls).where("found"),
-    "get_sentiment": lambda tables, calls: research.get_sentiment(tables.sentiment, calls).where("found"),
-    "compare_tickers": lambda tables, calls: research.compare_tickers(tables.summary, calls),
-    "get_top_movers": lambda tables, calls: research.get_top_movers(tables.movers, calls).where(
-        "list_name IN ('gainers', 'losers')"
-    ),
-    "get_sector_rankings": lambda tables, calls: research.get_sector_rankings(tables.sectors, calls),
-    "flag_price_moves": lambda tables, calls: union_all(
-        [research.flag_price_moves(tables.sentiment, calls), research.check_price_move(tables.sentiment, calls)]
-    ),
-}
+    def answer(self, tool: str, calls: DataFrame) -> DataFrame:
+        """The answer rows of all calls of one read tool, by ``call_id``."""
+        match tool:
+            case "get_price_data":
+                return research.get_price_data(self.summary, calls).where("found")
+            case "get_sentiment":
+                return research.get_sentiment(self.sentiment, calls).where("found")
+            case "compare_tickers":
+                return research.compare_tickers(self.summary, calls)
+            case "get_top_movers":
+                return research.get_top_movers(self.movers, calls).where("list_name IN ('gainers', 'losers')")
+            case "get_sector_rankings":
+                return research.get_sector_rankings(self.sectors, calls)
+            case "flag_price_moves":
+                market_wide = research.flag_price_moves(self.sentiment, calls)
+                return union_all([market_wide, research.check_price_move(self.sentiment, calls)])
+            case "search_news":
+                return search_with_fallback(self.corpus, self.news, self.vectors, calls)
+        raise ValueError(f"{tool} is not one of the read tools {READ_TOOLS}")
+
+
+def stored_sector_view(lake: Lake, registry: DataFrame) -> DataFrame:
+    """The lake's sector ranking or, without one, live totals over the active tickers of the registry."""
+    rankings = lake.read("sector_rankings") if lake.table("sector_rankings").exists() else None
+    return research.sector_view(rankings, registry, lake.read("ticker_daily_summary"))
 
 
 def answer_table(lake: Lake, tool: str) -> Table:
@@ -50,10 +75,10 @@ def answer_table(lake: Lake, tool: str) -> Table:
 def answer_read_calls(lake: Lake, tables: ResearchTables, calls: DataFrame) -> DataFrame:
     """Store the answer rows of all seven read tools by ``call_id``, and return each call's outcome."""
 
-    def answer(tool: str) -> DataFrame:
+    def store_answers(tool: str) -> DataFrame:
         table = answer_table(lake, tool)
-        table.replace(ANSWERS[tool](tables, calls))
+        table.replace(tables.answer(tool, calls))
         return table.read()
 
-    answers = concurrently(lake.spark, [partial(answer, tool) for tool in ANSWERS])
-    return research.request_outcomes(calls, answers)
+    answers = concurrently(lake.spark, [partial(store_answers, tool) for tool in READ_TOOLS])
+    return store_report(lake, "request_outcomes", research.request_outcomes(calls, answers))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
 from afterbell.operators.cells import CellIndex
 from afterbell.operators.corpus import document_counts, embed_corpus, sync_embeddings
-from afterbell.plans.reports import log_report
+from afterbell.plans.reports import store_report
 from afterbell.sources.lake import Lake
 
 
@@ -21,7 +21,7 @@ def refresh_index(lake: Lake, corpus: DataFrame, encoder: TextModel = DEFAULT_EN
         index.replace(sync_embeddings(index.read(), corpus, encoder))
     else:
         index.replace(embed_corpus(corpus, encoder))
-    log_report("Search index", document_counts(index.read()))
+    store_report(lake, "index_sizes", document_counts(index.read()))
 
 
 def store_cell_index(lake: Lake, index: CellIndex) -> None:

@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from afterbell.operators.audits import stacked
 from afterbell.operators.silver import clean_companies, clean_news, clean_prices
+from afterbell.operators.unions import stacked
 from afterbell.run import Run
 from afterbell.sources.lake import Lake
 

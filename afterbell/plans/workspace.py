@@ -16,7 +16,7 @@ from afterbell.operators.workspace import (
     remove_from_watchlist,
     write_summary,
 )
-from afterbell.plans.reports import log_report
+from afterbell.plans.reports import log_report, store_report
 from afterbell.plans.writes import append_unseen
 from afterbell.session import concurrently
 from afterbell.sources.lake import Lake
@@ -76,6 +76,4 @@ def apply_write_calls(lake: Lake, calls: DataFrame, model: str) -> DataFrame:
             partial(record_rejected, lake, calls),
         ],
     )
-    summary = write_summary(lake.read_all(*USER_TABLES))
-    log_report("User tables", summary)
-    return summary
+    return store_report(lake, "workspace_sizes", write_summary(lake.read_all(*USER_TABLES)))

@@ -1,12 +1,12 @@
 """Loading responses into the raw tables, and looking after those tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.operators import merge, news
-from afterbell.operators.audits import stacked, with_key_part
+from afterbell.operators.audits import batch_rows, with_key_part
 from afterbell.operators.dedup import latest_rows
 from afterbell.operators.feeds import COMPANIES, FEEDS, NEWS, PRICES, Feed, prices_with, triage_responses
+from afterbell.operators.unions import stacked
 from afterbell.plans.bronze import clear_backlog, ingest_responses, merge_feed
 from afterbell.schemas import RAW_KEYS
 from afterbell.session import scratch_folder
@@ -27,9 +27,7 @@ def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     lake.adopt(inputs, *RAW_KEYS)
     ingest_responses(lake, inputs.read("feed_responses"), inputs.read("ticker_config"))
-    batches = {name: rows.groupBy("batch_id").count() for name, rows in lake.read_all(*RAW_KEYS).items()}
-    total = F.sum("batch_rows").over(Window.partitionBy("table_name"))
-    return stacked(batches).withColumnRenamed("count", "batch_rows").withColumn("total_rows", total)
+    return batch_rows(lake.read_all(*RAW_KEYS))
 
 
 def bronze_ingest_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.market import EarlierMarket
 from afterbell.operators import change_log
 from afterbell.operators.changes import net_effect, table_changes
 from afterbell.plans.changes import (
     bootstrap_log,
     capture_feed,
+    capture_silver,
     plan_advances,
     rebuild_replica,
     store_summary,
     store_watermarks,
 )
+from afterbell.plans.silver import rebuild_silver
 from afterbell.queries.defaults import PREVIOUS_RUN, RUN, open_market
 from afterbell.run import Run
 from afterbell.sources.inputs import Inputs
@@ -35,6 +36,14 @@ def change_capture(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFr
     return lake.read("cdf_events").drop("captured_at")
 
 
+def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the change feed that lie past their source's watermark and so await the next capture."""
+    inputs = Inputs(spark, data_dir)
+    changes = inputs.read("change_feed")
+    advances = change_log.advance_watermarks(inputs.read("cdf_watermarks"), changes, RUN)
+    return change_log.pending_changes(changes, advances)
+
+
 def change_watermark_advance(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Move each source's watermark up to its latest version, and tell how far it went."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -50,7 +59,7 @@ def silver_rewrite_changes(
     """The changes of overwriting an earlier run's clean companies: all old rows deleted, all new inserted."""
     market = open_market(spark, data_dir, run)
     shown = ("ticker", "name", "exchange_name", "market_cap_billions", "ingested_at")
-    before = EarlierMarket(market.inputs, run, since).companies
+    before = market.before(since).companies
     return table_changes(before.select(*shown), market.companies.select(*shown), version, run)
 
 
@@ -59,8 +68,18 @@ def silver_keyed_changes(
 ) -> DataFrame:
     """The real inserts, updates and deletes among the clean bars since an earlier run."""
     market = open_market(spark, data_dir, run)
-    before, keys = EarlierMarket(market.inputs, run, since).prices, change_log.SOURCES["price_snapshots"].keys
-    return table_changes(before.drop("processed_at"), market.prices.drop("processed_at"), version, run, keys)
+    before, after = (state.prices.drop("processed_at") for state in (market.before(since), market))
+    return table_changes(before, after, version, run, change_log.SOURCES["price_snapshots"].keys)
+
+
+def silver_change_capture(spark: SparkSession, data_dir: str, since: Run = PREVIOUS_RUN, run: Run = RUN) -> DataFrame:
+    """Start the log on an earlier run's clean tables, rebuild them, and return the events that this adds."""
+    market, lake = open_market(spark, data_dir, run), Lake.scratch(spark)
+    rebuild_silver(lake, market.before(since).raw, since)
+    capture_silver(lake, since)
+    rebuild_silver(lake, market.raw, run)
+    capture_silver(lake, run)
+    return lake.read("cdf_events").where("commit_version > 0").drop("captured_at")
 
 
 def change_summary(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
@@ -70,6 +89,16 @@ def change_summary(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFr
     return lake.read("cdf_summary").drop("processed_at")
 
 
+def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of change events, sorted by source and operation."""
+    return change_log.change_counts(_events(spark, data_dir))
+
+
+def change_version_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last version of each source and operation, the busiest first."""
+    return change_log.change_version_span(_events(spark, data_dir))
+
+
 def changes_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tickers with the most change events."""
     return change_log.changes_by_ticker(_events(spark, data_dir))

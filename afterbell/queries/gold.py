@@ -84,8 +84,17 @@ def gold_aggregates(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataF
     market, lake = open_market(spark, data_dir, run), Lake.scratch(spark)
     rebuild_gold(lake, market.prices, market.companies, market.news, market.registry, run)
     return _standings(lake).select(
-        *("ticker", "sector", "snapshot_date", "close", "daily_return_pct", "sentiment_signal"),
-        *("sentiment_confidence", "return_rank", "mover_type", "sector_rank", "sector_ticker_count"),
+        "ticker",
+        "sector",
+        "snapshot_date",
+        "close",
+        "daily_return_pct",
+        "sentiment_signal",
+        "sentiment_confidence",
+        "return_rank",
+        "mover_type",
+        "sector_rank",
+        "sector_ticker_count",
     )
 
 
@@ -93,8 +102,19 @@ def daily_refresh(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFra
     """Run the whole daily job, and show each ticker's standing in the market tables that it stored."""
     lake = refresh_lake(spark, data_dir, scratch_folder(spark), run)
     return _standings(lake).select(
-        *("ticker", "name", "sector", "market_cap_billions", "snapshot_date", "close", "daily_return_pct"),
-        *("news_count", "avg_sentiment_score", "sentiment_signal", "return_rank", "mover_type", "sector_rank"),
+        "ticker",
+        "name",
+        "sector",
+        "market_cap_billions",
+        "snapshot_date",
+        "close",
+        "daily_return_pct",
+        "news_count",
+        "avg_sentiment_score",
+        "sentiment_signal",
+        "return_rank",
+        "mover_type",
+        "sector_rank",
     )
 
 

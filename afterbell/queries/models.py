@@ -6,14 +6,7 @@ from afterbell.functions.models import TextModel
 from afterbell.operators.corpus import embed_corpus
 from afterbell.operators.drafts import FACT_SHEET, report_briefs
 from afterbell.operators.gold import with_sentiment_signal
-from afterbell.operators.sentiment_model import (
-    accuracy_by_role,
-    predict_sentiment,
-    train_sentiment_model,
-    with_roles,
-)
-from afterbell.plans.models import draft_reports, load_encoder, save_sentiment_model, train_encoder
-from afterbell.plans.reports import log_report
+from afterbell.plans.models import draft_reports, fill_sentiment, load_encoder, train_encoder
 from afterbell.queries.defaults import PREVIOUS_RUN, RUN, open_market
 from afterbell.run import Run
 from afterbell.session import checkpointed
@@ -31,13 +24,9 @@ def text_encoder_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_fill_model(spark: SparkSession, data_dir: str, test_from: Run = PREVIOUS_RUN) -> DataFrame:
     """Learn and store a sentiment model from the earlier labelled articles, and predict every article's label."""
-    articles = with_roles(open_market(spark, data_dir).news, test_from.day)
-    articles = checkpointed(articles.select("article_id", "ticker", "role", "label", "title", "description"))
-    model = train_sentiment_model(articles.where("role = 'train'"))
-    save_sentiment_model(Lake.scratch(spark), model)
-    predictions = predict_sentiment(model, articles).drop("title", "description")
-    log_report("Accuracy of the sentiment model", accuracy_by_role(predictions))
-    return predictions
+    lake = Lake.scratch(spark)
+    fill_sentiment(lake, open_market(spark, data_dir).news, test_from.day)
+    return lake.read("predicted_sentiment")
 
 
 def analysis_report_drafts(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.operators import audits, constraints
-from afterbell.operators.audits import stacked, with_key_part
+from afterbell.operators.audits import with_key_part
 from afterbell.operators.relational import COMPANY_KEYS, COMPANY_TABLES, RULES, user_model
+from afterbell.operators.unions import stacked
 from afterbell.operators.workspace import USER_TABLES
 from afterbell.plans.deletes import delete_idle_users, delete_untracked_companies
 from afterbell.queries.defaults import open_market
@@ -22,6 +23,12 @@ _ROW_KEYS = {
 }
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each raw table, and how many of its rows the latest ingestion run wrote."""
+    raw = Inputs(spark, data_dir).read_all(*RAW_KEYS)
+    return audits.table_counts(raw, audits.latest_batch(raw))
+
+
 def bronze_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against distinct keys in each raw table: the size of the duplicate backlog."""
     return audits.key_audit(Inputs(spark, data_dir).read_all(*RAW_KEYS), RAW_KEYS)

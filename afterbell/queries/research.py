@@ -34,6 +34,13 @@ def top_movers_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.get_top_movers(market.movers, market.calls)
 
 
+def sector_rankings_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each sector request with the whole sector ranking, largest total market cap first."""
+    market = open_market(spark, data_dir)
+    rankings = checkpointed(market.sectors.drop("tickers"))
+    return research.get_sector_rankings(research.sector_view(rankings, market.registry, market.summary), market.calls)
+
+
 def sector_rankings_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector view when no ranking is stored: totals over the active tickers, by registry sector."""
     market = open_market(spark, data_dir)

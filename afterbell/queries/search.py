@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
-from afterbell.functions.vectors import is_usable
-from afterbell.market import EarlierMarket
 from afterbell.operators import search
 from afterbell.operators.cells import rough_cells, stable_cells
-from afterbell.operators.corpus import company_documents, embed_corpus, index_drift, sync_actions
+from afterbell.operators.corpus import company_documents, embed_corpus, index_drift, sync_actions, usable_vectors
 from afterbell.plans.search import load_cell_index, refresh_index, store_cell_index
 from afterbell.queries.defaults import PREVIOUS_RUN, RUN, open_market
 from afterbell.run import Run
-from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
 
 
@@ -30,7 +27,7 @@ def search_index_build(spark: SparkSession, data_dir: str, encoder: TextModel =
 def search_index_sync(spark: SparkSession, data_dir: str, since: Run = PREVIOUS_RUN) -> DataFrame:
     """Bring the index as of an earlier run in line with the present corpus, and tell what each entry needed."""
     market, lake = open_market(spark, data_dir), Lake.scratch(spark)
-    lake.table("search_index").replace(embed_corpus(EarlierMarket(market.inputs, market.run, since).corpus))
+    lake.table("search_index").replace(embed_corpus(market.before(since).corpus))
     before = lake.read("search_index")
     refresh_index(lake, market.corpus)
     actions = sync_actions(before, lake.read("search_index"))
@@ -85,7 +82,7 @@ def company_theme_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an approximate index, and answer each search from the few cells of it that lie near its vector."""
     market, lake = open_market(spark, data_dir), Lake.scratch(spark)
-    store_cell_index(lake, rough_cells(checkpointed(search.searchable_vectors(market.corpus, market.vectors))))
+    store_cell_index(lake, rough_cells(search.searchable_vectors(market.corpus, market.vectors)))
     answers = search.approximate_search(market.corpus, load_cell_index(lake), market.calls)
     return answers.select("call_id", "position", "article_id", "score", "ticker", "title")
 
@@ -98,5 +95,5 @@ def company_related_news_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def vector_index_cells(spark: SparkSession, data_dir: str, cells: int = 32) -> DataFrame:
     """Store the usable vectors in cells refined until stable, and give each one's cell and distance to its mean."""
     lake = Lake.scratch(spark)
-    store_cell_index(lake, stable_cells(open_market(spark, data_dir).vectors.where(is_usable("embedding")), cells))
+    store_cell_index(lake, stable_cells(usable_vectors(open_market(spark, data_dir).vectors), cells))
     return lake.read("cell_vectors").select("article_id", "cell_id", "distance")

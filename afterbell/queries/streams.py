@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.operators.audits import stacked, with_key_part
+from afterbell.operators.audits import with_key_part
 from afterbell.operators.corpus import company_documents, embed_corpus
+from afterbell.operators.unions import stacked
 from afterbell.operators.workspace import with_origin
 from afterbell.queries.defaults import RUN, open_market
 from afterbell.run import Run

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.operators import watchlists, workspace
-from afterbell.operators.audits import stacked
 from afterbell.operators.gold import with_sentiment_signal
+from afterbell.operators.unions import stacked
 from afterbell.operators.workspace import USER_TABLES, with_origin
 from afterbell.plans.workspace import apply_write_calls, record_rejected
 from afterbell.queries.defaults import open_market

@@ -23,9 +23,22 @@ LAYERS = {
     ),
     "changes": ("cdf_events", "cdf_watermarks", "cdf_summary", "daily_change_counts", "replica"),
     "search": ("search_index", "cell_centres", "cell_vectors"),
-    "models": ("word_vectors",),
+    "models": ("word_vectors", "predicted_sentiment"),
     "workspace": ("watchlists", "research_notes", "analysis_reports", "watchlist_removals", "rejected_calls"),
     "live": ("seen_bars", "latest_prices", "counted_articles", "ticker_sentiment"),
+    "reports": (
+        "active_tickers",
+        "inactive_tickers",
+        "raw_batches",
+        "keys_before_cleanup",
+        "news_after_cleanup",
+        "silver_sizes",
+        "gold_sizes",
+        "index_sizes",
+        "workspace_sizes",
+        "request_outcomes",
+        "sentiment_accuracy",
+    ),
 }
 
 # Tables stored by day, so that a merge rewrites only the days that it touches.

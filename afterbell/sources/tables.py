@@ -18,6 +18,9 @@ from afterbell.operators.dedup import keep_first
 from afterbell.operators.joins import join_on
 from afterbell.sources.files import Folder
 
+# A task writes one file for each partition that it has rows of. Beyond this many, the files would be too small.
+MAX_PARTITIONS_PER_TASK = 32
+
 
 class Table:
     """A stored table, optionally partitioned by a date or integer column.
@@ -53,9 +56,11 @@ class Table:
             self._publish(1, *self._contents(0))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema. ``rows`` may be computed from this table."""
-        version = self.version() + 1
-        self._publish(version, rows.schema, self._write(rows, version))
+        """Replace all rows and the schema. ``rows`` may be computed from this table.
+
+        The rows are shuffled only if writing them from where they lie would make too many small files.
+        """
+        self._overwrite(self._rebalanced(rows) if self._is_scattered(rows) else rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table on first use. New columns read as null in older rows."""
@@ -68,7 +73,8 @@ class Table:
         schema = _widened(schema, rows.schema)
         replaced = tuple(f"/{self.partition_by}={value}" for value in values)
         kept = [folder for folder in folders if not folder.endswith(replaced)]
-        self._publish(version + 1, schema, kept + self._write(rows, version + 1))
+        written = self._write(self._rebalanced(rows) if self.partition_by else rows, version + 1)
+        self._publish(version + 1, schema, kept + written)
 
     def restore(self, version: int) -> None:
         """Make the rows of an earlier version current again."""
@@ -76,7 +82,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows into few, evenly sized files."""
-        self.replace(self.read() if self.partition_by else self.read().hint("rebalance"))
+        self._overwrite(self._rebalanced(self.read()))
 
     def superseded_folders(self, keep_versions: int = 7) -> list[str]:
         """The folders that the latest versions do not use, for the operator of the lake to expire."""
@@ -104,14 +110,27 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        if self.partition_by is None:
+            return False
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.size(F.collect_set(self.partition_by)).alias("files"))
+        return not per_task.where(F.col("files") > MAX_PARTITIONS_PER_TASK).isEmpty()
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        # Unlike repartitioning, this splits an oversized partition over many tasks.
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        version = self.version() + 1
+        self._publish(version, rows.schema, self._write(rows, version))
+
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         folder = f"{_folder(version)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
         if self.partition_by is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gives each partition few files, and splits an oversized one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{self.partition_by}=*")]
 
     def _publish(self, version: int, schema: StructType, folders: Sequence[str]) -> None:
@@ -144,7 +163,7 @@ class KeyedTable(Table):
         if len(folders) < 2:
             return base
         updates = self._scan(StructType([*schema, StructField("_deleted", BooleanType())]), folders[1:])
-        newest = keep_first(updates, self.keys, [F.desc("_write"), "_deleted"])
+        newest = keep_first(updates, self.keys, [F.desc("_write"), "_deleted"]) if len(folders) > 2 else updates
         untouched = join_on(base, updates.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(newest.where("NOT _deleted").drop("_write", "_deleted"))
 
@@ -152,7 +171,7 @@ class KeyedTable(Table):
         self.update(rows)
 
     def update(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """In one step, drop the keys of ``deleted`` and then insert or replace ``rows``."""
+        """In one step, drop the keys of ``deleted`` and then insert or replace ``rows``, which repeat no key."""
         version = self.version()
         schema, folders = self._contents(version) if version else (rows.schema, [])
         if not folders:

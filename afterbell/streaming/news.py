@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
 from afterbell.operators.corpus import embed_corpus, news_documents, sync_embeddings
 from afterbell.operators.gold import SENTIMENT_LABELS, with_sentiment_score, with_sentiment_signal
-from afterbell.operators.joins import join_on, restrict_to, union_all
+from afterbell.operators.joins import join_on, restrict_to
 from afterbell.operators.silver import clean_news
+from afterbell.operators.unions import union_all
 from afterbell.run import Run
 from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake

@@ -4,55 +4,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.functions.signals import NOTABLE_MOVE_PCT
+from afterbell.functions.signals import NOTABLE_MOVE_PCT, return_pct
 from afterbell.operators.gold import latest_price
 from afterbell.operators.joins import restrict_to
-from afterbell.operators.merge import unseen_rows
-from afterbell.operators.silver import clean_prices, winning_bars
-from afterbell.run import Run
+from afterbell.operators.silver import VALID_BAR, winning_bars
+from afterbell.operators.unions import union_all
 from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
 from afterbell.streaming.runner import start_stream
 
-_BAR = ("ticker", "snapshot_date", "open", "high", "low", "close", "vwap", "ingested_at")
+_KEYS = ["ticker", "snapshot_date"]
 
 
 def stream_latest_prices(bars: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``latest_prices`` current from a stream of raw bars."""
-    return start_stream(bars, lake, "latest_prices", lambda batch, _: apply_bars(lake, batch), interval)
+    """Keep ``latest_prices`` current from a stream of raw bars.
+
+    Spark's state holds the newest bar of each ticker and day, and hands on those that a batch touches. It has
+    no watermark, because a correction counts however late it comes.
+    """
+    newest = bars.groupBy(_KEYS).agg(
+        F.max_by("open", "ingested_at").alias("open"),
+        F.max_by("close", "ingested_at").alias("close"),
+        F.max("ingested_at").alias("ingested_at"),
+    )
+
+    def apply(batch: DataFrame, _: int) -> None:
+        _apply_bars(lake, batch)
+
+    return start_stream(newest, lake, "latest_prices", apply, interval, output_mode="update")
 
 
-def apply_bars(lake: Lake, bars: DataFrame) -> None:
-    """Update the latest bar of the tickers that these raw bars concern.
+def _apply_bars(lake: Lake, bars: DataFrame) -> None:
+    """Update the latest bar of some tickers, given the bars that now stand for some of their days.
 
-    A correction can withdraw a ticker's latest day, so the bars seen so far are kept. A batch rereads them
-    only from its own earliest day on, and further back only for a ticker that is left with no bar since then.
+    A correction can withdraw a ticker's latest day, so all bars are kept in ``seen_bars``. They are read again
+    only when that happens.
     """
     seen, latest = lake.table("seen_bars"), lake.table("latest_prices")
-    arrived = checkpointed(winning_bars(bars.select(*_BAR)))
-    since = arrived.agg(F.min("snapshot_date")).first()[0]
-    is_recent = F.col("snapshot_date") >= since
-    seen.append(arrived)
-
-    current = _latest_bars(restrict_to(seen.read().where(is_recent), arrived, ["ticker"]))
+    bars = checkpointed(bars)
+    seen.append(bars)
     if not latest.exists():
-        latest.replace(current)
+        latest.replace(latest_price(_moves(bars)))
         return
-    current = checkpointed(current)
-    in_doubt = restrict_to(latest.read().where(is_recent), arrived, ["ticker"])
-    withdrawn = checkpointed(unseen_rows(current, in_doubt, ["ticker"]))
+
+    stored = checkpointed(restrict_to(latest.read(), bars, ["ticker"]))
+    candidates = [_moves(bars), stored.join(bars, _KEYS, "left_anti")]
+    withdrawn = checkpointed(stored.join(bars.where(f"NOT ({VALID_BAR})"), _KEYS, "left_semi"))
     if not withdrawn.isEmpty():
-        earlier = restrict_to(seen.read().where(~is_recent), withdrawn, ["ticker"])
-        current = current.unionByName(_latest_bars(earlier))
-    latest.update(current, deleted=withdrawn)
-
-
-def _latest_bars(bars: DataFrame) -> DataFrame:
-    return latest_price(clean_prices(bars, Run.now())).selectExpr(
-        "ticker",
-        "snapshot_date",
-        "close",
-        "daily_return_pct",
-        "is_up_day",
-        f"(abs(daily_return_pct) >= {NOTABLE_MOVE_PCT}) IS TRUE AS flagged",
+        candidates.append(_moves(winning_bars(restrict_to(seen.read(), withdrawn, ["ticker"]))))
+    latest.update(latest_price(union_all(candidates)), deleted=withdrawn)
+
+
+def _moves(bars: DataFrame) -> DataFrame:
+    opening, closing = F.col("open"), F.col("close")
+    moves = bars.where(VALID_BAR).select(
+        *_KEYS,
+        F.round(closing, 4).alias("close"),
+        return_pct(opening, closing).alias("daily_return_pct"),
+        (closing >= opening).alias("is_up_day"),
     )
+    return moves.withColumn("flagged", F.coalesce(F.abs("daily_return_pct") >= NOTABLE_MOVE_PCT, F.lit(False)))

@@ -10,7 +10,7 @@ from afterbell.plans.bronze import clear_backlog, ingest_responses, merge_feed,
 from afterbell.plans.registry import load_registry, switch_tracking
 from afterbell.schemas import RAW_KEYS
 from afterbell.sources.landing import land_responses, read_responses
-from tests.support import RUN, assert_same_result, at, bag, day, frame, values
+from tests.support import RUN, assert_same_result, at, bag, day, frame, run_sql, values
 
 
 def response(feed, results, number=1, status=200):
@@ -81,6 +81,9 @@ def test_a_cleanup_can_be_repeated_and_undone(inputs, lake):
     versions = clear_backlog(lake)
     cleaned = raw_tables(lake)
     assert all(cleaned[name] < original[name] for name in RAW_KEYS)
+    assert_same_result(lake.read("keys_before_cleanup"), run_sql("bronze_key_audit", inputs.folder))
+    surviving = values(lake.read("news_after_cleanup"), "row_count")
+    assert sum(rows for (rows,) in surviving) == cleaned["raw_news_articles"].total()
     clear_backlog(lake)
     assert raw_tables(lake) == cleaned
     undo_cleanup(lake, versions)

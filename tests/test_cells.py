@@ -5,12 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from afterbell.operators import scans
-from afterbell.operators.cells import cells_to_visit, rough_cells
+from afterbell.operators import joins, scans
+from afterbell.operators.cells import cells_to_visit, rough_cells, search_cells
 from afterbell.operators.scans import MAX_HITS
 from afterbell.plans.search import load_cell_index, store_cell_index
 from afterbell.queries.catalog import QUERIES
-from tests.support import Stopped, assert_same_result, frame, records, run_sql, values, write_inputs
+from tests.support import Stopped, assert_same_result, final_plan, frame, records, run_sql, values, write_inputs
 
 
 def unit(matrix):
@@ -56,11 +56,12 @@ def vector_dir(request, tmp_path):
 
 
 def test_related_news_has_true_scores_and_finds_the_nearest(spark, vector_dir, monkeypatch):
-    monkeypatch.setattr(scans, "TILE_ROWS", 100)
+    monkeypatch.setattr(scans, "MAX_TILE_ROWS", 100)
     vectors = usable_vectors(vector_dir)
     articles = np.array([vector for key, vector in vectors.items() if not key.startswith("company_")])
     answers = defaultdict(list)
-    for ticker, position, article_id, score in sorted(values(QUERIES["company_related_news_approx"](spark, vector_dir))):
+    related = QUERIES["company_related_news_approx"](spark, vector_dir)
+    for ticker, position, article_id, score in sorted(values(related)):
         answers[f"company_{ticker}"].append((-score, article_id))
         assert position == len(answers[f"company_{ticker}"]) and not article_id.startswith("company_")
     assert answers.keys() == {key for key in vectors if key.startswith("company_")}
@@ -111,9 +112,11 @@ def test_the_same_vectors_give_the_same_cells_however_they_are_batched(spark, la
 
 def test_approximate_search_fills_every_answer_with_nearly_the_best_hits(spark, data_dir):
     exact = records(run_sql("semantic_search", data_dir))
-    true_scores = {(row["call_id"], row["article_id"]): row["score"] for row in records(run_sql("scored_documents", data_dir))}
+    scored = records(run_sql("scored_documents", data_dir))
+    true_scores = {(row["call_id"], row["article_id"]): row["score"] for row in scored}
     last_exact = {row["call_id"]: row["score"] for row in sorted(exact, key=lambda row: row["position"])}
-    found = sorted(values(QUERIES["semantic_search_approx"](spark, data_dir), "call_id", "position", "article_id", "score"))
+    answers = QUERIES["semantic_search_approx"](spark, data_dir)
+    found = sorted(values(answers, "call_id", "position", "article_id", "score"))
     assert [row[:2] for row in found] == sorted((row["call_id"], row["position"]) for row in exact)
     assert all(score == true_scores[call_id, article_id] for call_id, _, article_id, score in found)
     order = [(call_id, -score, article_id) for call_id, _, article_id, score in found]
@@ -130,6 +133,21 @@ def test_a_search_visits_a_small_part_of_the_index_and_no_heap_of_copies(spark):
     assert compared < 0.03 * 9000 * 9000
 
 
+def test_a_few_searches_read_only_their_cells_and_find_what_tiles_would(spark, lake, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.maxMetadataStringLength": "2000"})
+    vectors = frame(spark, "article_vectors", as_rows(clustered(np.random.default_rng(6), 900)))
+    store_cell_index(lake, rough_cells(vectors))
+    queries = vectors.where("article_id LIKE 'a_'").selectExpr("article_id AS query_id", "20 AS k", "embedding")
+
+    in_place = search_cells(load_cell_index(lake), queries)
+    plan = final_plan(in_place)
+    assert "PushedFilters: [In(cell_id" in plan and "CoGroup" not in plan
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    tiled = search_cells(load_cell_index(lake), queries)
+    assert "CoGroup" in final_plan(tiled) and tiled.count() == 9 * 20
+    assert_same_result(in_place, tiled)
+
+
 def test_a_stopped_rebuild_leaves_centres_and_vectors_that_belong_together(spark, lake, stop_at):
     def index_of(count):
         return rough_cells(frame(spark, "article_vectors", as_rows(clustered(np.random.default_rng(count), count))))

@@ -1,12 +1,16 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from afterbell import Inputs
-from afterbell.operators.change_log import change_counts, change_events, change_version_span
+from afterbell.operators.change_log import SOURCES, change_counts, change_events, change_version_span
 from afterbell.operators.changes import as_changes, replay_changes, table_changes
 from afterbell.plans.changes import bootstrap_log, capture_feed
-from tests.support import RUN, Stopped, assert_same_result, bag, run_sql, values
+from afterbell.queries.catalog import QUERIES
+from afterbell.queries.defaults import PREVIOUS_RUN
+from afterbell.schemas import RAW_KEYS
+from tests.support import RUN, Stopped, assert_same_result, bag, records, run_sql, values, write_inputs
 
 
 def test_rewriting_an_unchanged_table_is_noise_that_keys_remove(spark):
@@ -51,6 +55,25 @@ def test_a_capture_that_stops_and_restarts_logs_each_event_once(spark, awkward_d
     assert sum(count for (count,) in values(lake.read("cdf_summary"), "event_count")) == expected.total()
 
 
+def test_a_rebuild_logs_the_difference_between_the_clean_tables(spark, data_dir, tmp_path):
+    def clean_rows(folder, statement, keys):
+        return {tuple(row[key] for key in keys): row for row in records(run_sql(statement, folder))}
+
+    cutoff = [("ingested_at", "<", PREVIOUS_RUN.time)]
+    earlier = {name: pq.read_table(f"{data_dir}/{name}.parquet", filters=cutoff).to_pylist() for name in RAW_KEYS}
+    earlier_dir = write_inputs(tmp_path, **earlier)
+    expected = Counter()
+    for (name, source), statement in zip(SOURCES.items(), ("silver_companies", "silver_prices", "silver_news")):
+        before, after = (clean_rows(folder, statement, source.keys) for folder in (earlier_dir, data_dir))
+        for key, row in (before | after).items():
+            if before.get(key) != after.get(key):
+                operation = "INSERT" if key not in before else "UPDATE" if key in after else "DELETE"
+                expected[name, operation, row["ticker"], row[source.record_key], row.get("snapshot_date")] += 1
+
+    events = QUERIES["silver_change_capture"](spark, data_dir)
+    assert bag(events, "source_table", "operation", "ticker", "record_key", "snapshot_date") == expected
+
+
 def test_a_log_with_events_is_not_started_again(spark, lake):
     for ticker in ("AAA", "BBB"):
         bootstrap_log(lake, {"companies": spark.createDataFrame([(ticker, None)], "ticker string, name string")}, RUN)

@@ -1,5 +1,6 @@
 import pytest
 
+from afterbell import Inputs
 from afterbell.cli import main
 from afterbell.plans.reports import logger
 from afterbell.queries.catalog import QUERIES
@@ -35,6 +36,35 @@ def test_the_daily_job_follows_the_lakes_registry_and_logs_its_reports(awkward_d
         assert report in caplog.text
 
 
+def test_a_refreshed_lake_serves_requests_history_and_models(awkward_dir, lake, tmp_path):
+    folders = ["--input", awkward_dir, "--lake", lake.root]
+    (tmp_path / "landing").mkdir()
+    main(["refresh", *folders, "--run-time", "2025-03-05", "--landing", str(tmp_path / "landing")])
+    assert_same_result(lake.read("silver_sizes"), run_sql("silver_transform", awkward_dir))
+    main(["answer-calls", *folders])
+    assert_same_result(lake.read("request_outcomes"), run_sql("research_request_batch", awkward_dir))
+    main(["backfill-history", "--lake", lake.root])
+    assert_same_result(lake.read("ticker_summary_history"), run_sql("ticker_summary_history", awkward_dir))
+    main(["fill-sentiment", "--lake", lake.root, "--test-from", "2025-02-22"])
+    assert sorted(values(lake.read("sentiment_accuracy"), "role")) == [("test",), ("train",)]
+
+
+def test_a_delete_can_be_inspected_and_undone(spark, awkward_dir, lake, capsys):
+    lake.adopt(Inputs(spark, awkward_dir), "ticker_config", "raw_companies")
+    before = lake.read("raw_companies")
+    main(["delete-untracked", "--lake", lake.root])
+    assert lake.read("raw_companies").count() < before.count()
+    main(["show", "raw_companies", "--lake", lake.root, "--version", "1", "--rows", "2"])
+    assert "only showing top 2 rows" in capsys.readouterr().out
+    main(["restore", "raw_companies", "--lake", lake.root, "--version", "1"])
+    assert_same_result(lake.read("raw_companies"), before)
+
+
+def test_an_outside_change_feed_can_be_captured(awkward_dir, lake):
+    main(["capture-changes", "--input", awkward_dir, "--lake", lake.root])
+    assert lake.read("cdf_events").count() == len(run_sql("pending_events", awkward_dir))
+
+
 def test_user_tables_can_be_streamed_into_and_compacted(awkward_dir, lake, capsys):
     folders = ["--input", awkward_dir, "--lake", lake.root]
     main(["apply-calls", *folders, "--model", "model-1"])

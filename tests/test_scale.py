@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from afterbell.operators import joins
+from afterbell.operators.constraints import ForeignKey, cascade_delete
 from afterbell.operators.dedup import keep_latest
 from afterbell.operators.merge import upsert
 from afterbell.operators.ranking import with_position, with_rank
@@ -70,6 +71,22 @@ def test_keys_are_broadcast_only_up_to_a_measured_size(configure, skewed, monkey
     assert_same_result(broadcast, shuffled)
 
 
+def test_a_few_keys_filter_a_table_before_it_is_deduplicated(skewed):
+    wanted = checkpointed(skewed.where("id < 3"))
+    found = joins.restrict_to(keep_latest(skewed, ["key"], "id"), wanted, ["key"])
+    plan = final_plan(found)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert {row.key for row in found.collect()} == {"hot", None, "2"}
+
+
+def test_deleting_a_few_parents_shuffles_no_child(configure, skewed):
+    configure(NO_BROADCASTS)
+    tables = {"parents": skewed.select("key").distinct(), "children": skewed}
+    foreign_keys = [ForeignKey("children", "key", "parents", "key")]
+    children = cascade_delete(tables, foreign_keys, "parents", skewed.where("id = 0").select("key"))["children"]
+    assert "hashpartitioning" not in final_plan(children) and children.count() == 20_000
+
+
 def test_the_summary_stays_in_the_jvm_and_reads_only_what_it_needs(spark, configure, sample_dir):
     configure(NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(QUERIES["ticker_daily_summary"](spark, sample_dir))

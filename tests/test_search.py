@@ -28,7 +28,7 @@ def market(spark, awkward_dir):
 @pytest.mark.parametrize("name", ["keyword_search", "title_search", "semantic_search"])
 def test_too_many_queries_to_broadcast_are_matched_in_tiles(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(scans, "TILE_ROWS", 9)
+    monkeypatch.setattr(scans, "MAX_TILE_ROWS", 9)
     assert_same_result(QUERIES[name](spark, awkward_dir), run_sql(name, awkward_dir))
 
 
@@ -60,6 +60,13 @@ def test_the_default_encoder_reads_whole_texts_and_ignores_case(spark):
     assert not embed(spark, ["", "..."]).any()
 
 
+def test_a_search_for_a_ticker_finds_a_document_of_that_ticker(spark, large_dir):
+    tickers, texts = zip(*values(run_sql("search_corpus", large_dir), "ticker", "search_text"))
+    wanted = sorted(set(tickers))
+    best = np.argmax(embed(spark, wanted) @ embed(spark, texts).T, axis=1)
+    assert np.mean([tickers[row] == ticker for ticker, row in zip(wanted, best)]) >= 0.9
+
+
 def test_words_that_cancel_out_still_give_a_unit_vector(spark):
     texts = [f"a{number} b{number}" for number in range(200)]
     assert np.linalg.norm(embed(spark, texts, hashing_encoder(4)), axis=1) == pytest.approx(np.ones(200))
@@ -81,7 +88,8 @@ def test_text_search_equals_a_brute_force_ranking_and_finds_shared_words(spark,
         answers[call_id].append((article_id, score))
     assert answers.keys() == {call["call_id"] for call in calls}
 
-    vectors, vocabulary = embed(spark, [text for _, text in documents]), {key: words_of(text) for key, text in documents}
+    vectors = embed(spark, [text for _, text in documents])
+    vocabulary = {key: words_of(text) for key, text in documents}
     misses = []
     for call, query in zip(calls, embed(spark, [call["text"] for call in calls])):
         scores = np.round(vectors @ query / np.maximum(np.linalg.norm(vectors, axis=1) * np.linalg.norm(query), 0.5), 6)

@@ -15,9 +15,9 @@ from afterbell.sources.landing import land_responses, stream_responses
 from afterbell.streaming.bronze import stream_ingest
 from afterbell.streaming.changes import stream_daily_counts, stream_events
 from afterbell.streaming.news import current_sentiment, stream_index, stream_sentiment
-from afterbell.streaming.prices import apply_bars, stream_latest_prices
+from afterbell.streaming.prices import stream_latest_prices
 from afterbell.streaming.watchlists import stream_watchlist_calls
-from tests.support import RUN, assert_same_result, at, bag, day, frame, run_sql, values
+from tests.support import RUN, arrow_table, assert_same_result, at, bag, day, run_sql, values
 
 
 @pytest.fixture
@@ -81,10 +81,11 @@ def test_latest_prices_follow_corrections(inputs, lake, deliver):
     assert_same_result(lake.read("latest_prices"), run_sql("stream_latest_price", inputs.folder))
 
 
-def test_a_withdrawn_bar_falls_back_to_an_earlier_day_or_to_nothing(spark, lake):
+def test_a_withdrawn_bar_falls_back_to_an_earlier_day_or_to_nothing(spark, lake, tmp_path):
     def latest_after(number, hour, close):
         bar = dict(ticker="AAA", snapshot_date=day(number), ingested_at=at(20, hour), open=10.0, close=close)
-        apply_bars(lake, frame(spark, "raw_price_snapshots", [bar]))
+        pq.write_to_dataset(arrow_table("raw_price_snapshots", [bar]), tmp_path / "raw_price_snapshots.parquet")
+        stream_latest_prices(Inputs(spark, str(tmp_path)).stream("raw_price_snapshots"), lake).awaitTermination()
         return values(lake.read("latest_prices"), "snapshot_date", "flagged")
 
     assert latest_after(4, hour=1, close=11.0) == [(day(4), True)]

@@ -65,6 +65,13 @@ def test_replacing_partitions_leaves_the_files_of_other_days(spark, tmp_path):
     assert first_day and first_day < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize(("days", "files"), [(2, 2 * 3), (40, 40)])
+def test_rows_are_regrouped_only_if_each_task_holds_many_days(spark, tmp_path, days, files):
+    table = Table(spark, str(tmp_path / "prices"), partition_by="day")
+    table.replace(spark.range(600, numPartitions=3).selectExpr("id", f"date_from_unix_date(int(id % {days})) AS day"))
+    assert table.read().count() == 600 and len(table.read().inputFiles()) == files
+
+
 def test_compaction_keeps_the_rows_and_names_the_folders_it_frees(spark, table):
     for number in (1, 2, 3):
         table.append(rows(spark, (1, str(number))))
