@@ -153,6 +153,13 @@ def _show(options: argparse.Namespace) -> None:
     _lake(options).table(options.table).read(options.version).show(options.rows)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the stored tables."""
+    lake = _lake(options)
+    lake.create_views()
+    lake.spark.sql(options.query).show(options.rows)
+
+
 def _restore(options: argparse.Namespace) -> None:
     """Make an earlier version of a table current again."""
     _lake(options).table(options.table).restore(options.version)
@@ -214,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="the time between batches, such as '5 minutes'")
 
     add("show", _show, "table", "--lake", "--rows").add_argument("--version", type=int, help="an earlier version")
+    add("sql", _sql, "--lake", "--rows").add_argument("query")
     add("restore", _restore, "table", "--lake").add_argument("--version", required=True, type=int)
     add("compact", _compact, "table", "--lake").add_argument("--keep-versions", type=int, default=7)
     add("clear-backlog", _clear_backlog, "--lake")

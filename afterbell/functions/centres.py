@@ -9,6 +9,12 @@ SAME_VECTOR = 1e-6
 
 _SCORES_AT_ONCE = 1_000_000
 
+# Seeding takes at least this many steps of at most this many seeds, and each keeps the best of a few draws.
+_MIN_STEPS = 32
+_MAX_SEEDS_PER_STEP = 64
+_DRAWS_PER_STEP = 4
+_REFINEMENTS = 6
+
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of the nearest centre of each point."""
@@ -36,12 +42,12 @@ def seed_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     centres = sample[:1]
     error = errors(centres)
     while len(centres) < cells and error.max() > SAME_VECTOR**2:
-        count = min(math.ceil(cells / 32), 64, cells - len(centres))
-        draws = random.choice(len(sample), (4, count), p=error / error.sum())
+        count = min(math.ceil(cells / _MIN_STEPS), _MAX_SEEDS_PER_STEP, cells - len(centres))
+        draws = random.choice(len(sample), (_DRAWS_PER_STEP, count), p=error / error.sum())
         outcomes = [np.minimum(error, errors(sample[draw])) for draw in draws]
         best = np.argmin([outcome.sum() for outcome in outcomes])
         centres, error = np.vstack([centres, sample[draws[best]]]), outcomes[best]
-    for _ in range(6):
+    for _ in range(_REFINEMENTS):
         _, sizes, sums = sums_by_cell(sample, nearest_centre(sample, centres))
         centres = sums / sizes[:, None]
     return centres

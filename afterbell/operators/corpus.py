@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
-from afterbell.functions.text import FIELD_SEPARATOR
+from afterbell.functions.text import FIELD_SEPARATOR, row_hash
 from afterbell.functions.vectors import MODEL_DIMENSIONS, is_usable
 from afterbell.operators.joins import join_on
 from afterbell.run import Run
@@ -90,6 +90,15 @@ def sync_embeddings(index: DataFrame, corpus: DataFrame, encoder: TextModel = DE
     return kept.unionByName(_embedded(fresh, encoder))
 
 
+def outdated_ids(index: DataFrame, corpus: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
+    """The ids whose index entry is missing, left over or different in any field. No text or vector is shuffled."""
+    entries = _entries(corpus, encoder)
+    content = row_hash(*entries.drop("search_text").columns)
+    wanted = entries.select("article_id", content.alias("wanted"))
+    stored = index.select("article_id", content.alias("stored"))
+    return wanted.join(stored, "article_id", "full").where("wanted IS DISTINCT FROM stored").select("article_id")
+
+
 def sync_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each id in either state of an index, as ADDED, REMOVED, REEMBEDDED or KEPT, with its entry afterwards."""
     earlier = before.selectExpr("article_id", "text_digest AS earlier_digest")

@@ -25,12 +25,9 @@ def ticker_days(
     profiles = raw_companies.groupBy("ticker", F.col("run_date").alias("snapshot_date")).agg(
         F.expr("named_struct('market_cap', max_by(market_cap, ingested_at)) AS profile")
     )
-    coverage = (
-        news.groupBy("ticker", utc_date("published_ts").alias("snapshot_date"))
-        .agg(
-            F.expr("count(*) AS articles"),
-            F.expr("count_if(sentiment = 'positive') - count_if(sentiment = 'negative') AS balance"),
-        )
+    coverage = news.groupBy("ticker", utc_date("published_ts").alias("snapshot_date")).agg(
+        F.expr("count(*) AS articles"),
+        F.expr("count_if(sentiment = 'positive') - count_if(sentiment = 'negative') AS balance"),
     )
     # Undated articles sort before every day, where no trailing range reaches them.
     timeline = Window.partitionBy("ticker").orderBy("day")

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.text import words
 from afterbell.operators.gold import SENTIMENT_LABELS
+from afterbell.session import checkpointed
 
 # With nothing to go by, the first label wins.
 _LABELS = ("neutral", "positive", "negative")
@@ -27,19 +28,20 @@ def with_roles(news: DataFrame, test_from: date) -> DataFrame:
     return labelled.withColumn("role", role)
 
 
-def train_sentiment_model(labelled: DataFrame, features: int = 2**16) -> PipelineModel:
-    """Naive Bayes over the hashed words of title and description, which takes a single pass to train."""
+def train_sentiment_model(labelled: DataFrame, vocabulary_size: int = 65_536) -> PipelineModel:
+    """Naive Bayes over the commonest words of title and description, which takes two passes to train.
+
+    Hashing the words would save a pass, but smoothing over the empty slots favours the commonest label.
+    """
     target = F.array_position(F.lit(list(_LABELS)), F.col("label")) - 1
-    examples = _with_words(labelled).select(target.alias("target"), "words")
-    # One wordless example per label fixes the order of the model's classes, whichever the articles lack.
-    anchors = labelled.sparkSession.range(len(_LABELS), numPartitions=1).selectExpr(
-        "id AS target", "cast(array() AS array<string>) AS words"
-    )
+    examples = checkpointed(_with_words(labelled).select(target.alias("target"), "words"))
+    # One blank example per label fixes the order of the model's classes, whichever the articles lack.
+    blanks = labelled.sparkSession.range(len(_LABELS), numPartitions=1).selectExpr("id AS target", "array('') AS words")
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True),
         NaiveBayes(labelCol="target"),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(anchors))
+    return Pipeline(stages=stages).fit(examples.unionByName(blanks))
 
 
 def predict_sentiment(model: PipelineModel, articles: DataFrame) -> DataFrame:

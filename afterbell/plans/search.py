@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.models import DEFAULT_ENCODER, TextModel
 from afterbell.operators.cells import CellIndex
-from afterbell.operators.corpus import document_counts, embed_corpus, sync_embeddings
+from afterbell.operators.corpus import document_counts, embed_corpus, outdated_ids, sync_embeddings
+from afterbell.operators.joins import fits_broadcast, restrict_to
 from afterbell.plans.reports import store_report
+from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
+from afterbell.sources.tables import KeyedTable
 
 
 def refresh_index(lake: Lake, corpus: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> None:
-    """Replace the stored corpus and bring the index in line with it, building the index if there is none.
-
-    Only new and changed texts are encoded. The index is written whole, so that searches scan it as it lies.
-    """
+    """Replace the stored corpus and bring the index in line with it, building the index if there is none."""
     lake.table("news_for_search").replace(corpus)
     corpus, index = lake.read("news_for_search"), lake.table("search_index")
     if index.exists():
-        index.replace(sync_embeddings(index.read(), corpus, encoder))
+        _sync_index(index, corpus, encoder)
     else:
         index.replace(embed_corpus(corpus, encoder))
     store_report(lake, "index_sizes", document_counts(index.read()))
@@ -39,3 +39,17 @@ def load_cell_index(lake: Lake) -> CellIndex:
     centres = lake.read("cell_centres")
     cell = centres.select("vectors_version").first()
     return CellIndex(centres, lake.table("cell_vectors").read(cell.vectors_version if cell else None))
+
+
+def _sync_index(index: KeyedTable, corpus: DataFrame, encoder: TextModel) -> None:
+    """Encode only new and changed texts and, while they are few, write only the entries that change.
+
+    More changes are folded into a full write, because every search would need a shuffle to lay them over the rest.
+    """
+    entries = index.read()
+    outdated = checkpointed(outdated_ids(entries, corpus, encoder))
+    if fits_broadcast(outdated):
+        entries, corpus = (restrict_to(rows, outdated, ["article_id"]) for rows in (entries, corpus))
+        index.update(sync_embeddings(checkpointed(entries), checkpointed(corpus), encoder), deleted=outdated)
+    else:
+        index.replace(sync_embeddings(entries, corpus, encoder))

@@ -27,6 +27,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few hundred plans in every batch, which the default of 100 would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

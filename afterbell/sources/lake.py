@@ -94,6 +94,12 @@ class Lake:
         """The current rows of several tables, by name."""
         return {name: self.read(name) for name in names}
 
+    def create_views(self) -> None:
+        """Give the current rows of every stored table to ``spark.sql``, as a temporary view of the same name."""
+        for name in _LAYER_OF:
+            if self.table(name).exists():
+                self.read(name).createOrReplaceTempView(name)
+
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables at the same time."""
         concurrently(self.spark, [partial(self.table(name).replace, rows) for name, rows in tables.items()])

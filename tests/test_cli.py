@@ -60,9 +60,10 @@ def test_a_delete_can_be_inspected_and_undone(spark, awkward_dir, lake, capsys):
     assert_same_result(lake.read("raw_companies"), before)
 
 
-def test_an_outside_change_feed_can_be_captured(awkward_dir, lake):
+def test_an_outside_change_feed_can_be_captured_and_queried_with_sql(awkward_dir, lake, capsys):
     main(["capture-changes", "--input", awkward_dir, "--lake", lake.root])
-    assert lake.read("cdf_events").count() == len(run_sql("pending_events", awkward_dir))
+    main(["sql", "SELECT 'events: ' || count(*) AS line FROM cdf_events", "--lake", lake.root])
+    assert f"|events: {len(run_sql('pending_events', awkward_dir))}|" in capsys.readouterr().out
 
 
 def test_user_tables_can_be_streamed_into_and_compacted(awkward_dir, lake, capsys):

@@ -9,7 +9,7 @@ from afterbell import Inputs
 from afterbell.functions.models import TextModel, chat_writer, pretrained_encoder
 from afterbell.market import Market
 from afterbell.operators.drafts import relevant_headlines
-from afterbell.operators.sentiment_model import predict_sentiment, train_sentiment_model
+from afterbell.operators.sentiment_model import accuracy_by_role, predict_sentiment, train_sentiment_model, with_roles
 from afterbell.operators.word_vectors import train_word_vectors, word_vector_encoder
 from afterbell.plans.models import (
     draft_reports,
@@ -19,7 +19,7 @@ from afterbell.plans.models import (
     train_encoder,
 )
 from afterbell.queries.catalog import QUERIES
-from tests.support import RUN, assert_same_result, at, bag, embed, frame, records, run_sql, values
+from tests.support import RUN, assert_same_result, at, bag, day, embed, frame, records, run_sql, values
 
 
 def articles(spark, rows):
@@ -72,6 +72,13 @@ def test_sentiment_model_beats_the_commonest_label_on_held_out_articles(spark, s
     assert accuracy >= np.mean([row["label"] == commonest for row in held_out]) + 0.1
 
 
+def test_a_few_hundred_articles_are_enough_to_learn_sentiment_from(spark, sample_dir):
+    news = with_roles(Market(Inputs(spark, sample_dir), RUN).news, day(22))
+    model = train_sentiment_model(news.where("role = 'train'").orderBy("article_id").limit(500))
+    ((_, _, accuracy),) = values(accuracy_by_role(predict_sentiment(model, news.where("role = 'test'"))))
+    assert accuracy >= 0.65
+
+
 def test_every_article_gets_a_role_and_a_prediction(spark, data_dir):
     labels = ("positive", "negative", "neutral")
     clean = {row["article_id"]: row for row in records(run_sql("silver_news", data_dir))}

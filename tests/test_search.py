@@ -100,7 +100,10 @@ def test_text_search_equals_a_brute_force_ranking_and_finds_shared_words(spark,
     assert sum(misses) <= 0.1 * len(misses)
 
 
-def test_a_sync_encodes_only_new_and_changed_texts(market, lake, stop_at):
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0], ids=["few changes", "many changes"])
+def test_a_sync_encodes_only_new_and_changed_texts(market, lake, stop_at, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+
     def marking(value, name="marker"):
         return TextModel(name, lambda text: F.array(F.lit(value).cast("float")))
 
@@ -131,3 +134,11 @@ def test_a_sync_encodes_only_new_and_changed_texts(market, lake, stop_at):
 
     refresh_index(lake, edited, marking(3, name="another encoder"))
     assert set(values(lake.read("search_index"), "embedding")) == {((3.0,),)}
+
+
+def test_a_small_sync_writes_only_the_entries_that_change(spark, market, lake):
+    refresh_index(lake, market.corpus.where("article_id != 'a7'"))
+    before = set(lake.read("search_index").inputFiles())
+    refresh_index(lake, market.corpus)
+    after = set(lake.read("search_index").inputFiles())
+    assert before < after and set(values(spark.read.parquet(*(after - before)), "article_id")) == {("a7",)}
