@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+_HUGE_EXPONENT = r"[eE][+-]?\d{4}"
 
 
 def parse_double(text: Column) -> Column:
@@ -15,7 +16,8 @@ def parse_double(text: Column) -> Column:
 def parse_long(text: Column) -> Column:
     """The whole number written in ``text``, also as ``3.0`` or ``1.7E12``, else null."""
     number = text.try_cast("decimal(38,10)")
-    return F.when(number % 1 == 0, number.try_cast("bigint"))
+    # Even ``try_cast`` fails on text such as 1e-999999999, for which it would write out every digit.
+    return F.when(text.rlike(_HUGE_EXPONENT), None).when(number % 1 == 0, number.try_cast("bigint"))
 
 
 def clamp(value: Column, default: int, lowest: int, highest: int) -> Column:

@@ -28,6 +28,8 @@ DEFAULT_REACH = 2.0
 _SEEDS_PER_CELL = 32
 _MIN_SEEDS = 4096
 _ROWS_AT_ONCE = 512
+# A cell is crowded if it has this many times the mean number of vectors.
+_CROWDED = 4
 # Coordinates are summed as whole multiples of this, so that a mean does not depend on the order of rows.
 _RESOLUTION = 2.0**-40
 
@@ -47,11 +49,6 @@ class CellIndex:
         """The rows of ``centres``, of which there are at most ``MAX_CELLS``."""
         return self.centres.toArrow().sort_by("cell_id")
 
-    @property
-    def cell_sizes(self) -> dict[int, int]:
-        """The number of vectors in each cell."""
-        return dict(zip(self.cells["cell_id"].to_pylist(), self.cells["size"].to_pylist()))
-
 
 @dataclass(frozen=True)
 class _Split:
@@ -63,14 +60,8 @@ class _Split:
 
 
 def rough_cells(vectors: DataFrame) -> CellIndex:
-    """An index for searching: about the square root of as many cells as vectors, fitted to a sample.
-
-    Equal vectors tie in every search and ties go to the smallest ids, so copies beyond the longest possible
-    answer could never be returned. Leaving them out keeps a heap of copies from filling one cell.
-    """
-    copies = vectors.withColumn("_fingerprint", fingerprint("embedding"))
-    reachable = top_per_key(copies, ["_fingerprint"], ["article_id"], MAX_HITS)
-    vectors = checkpointed(reachable.select("article_id", "embedding"))
+    """An index for searching: all vectors, in about the square root of as many cells, seeded from a sample."""
+    vectors = checkpointed(vectors)
     total = vectors.count()
     cells = min(math.isqrt(total), MAX_CELLS)
     sample = _sample(vectors, total, cells)
@@ -104,14 +95,31 @@ def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.02, max_pa
 def search_cells(index: CellIndex, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
     """About the nearest vectors in a stored index, for queries of ``query_id``, ``k`` and ``embedding``."""
     visits = checkpointed(cells_to_visit(index, queries, reach))
-    return scan_cells(visits, index.vectors.drop("distance"), index.cell_sizes, COSINE)
+    return scan_cells(visits, contenders(index), COSINE)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
     """Like ``search_cells``, for two large tables: the index is built on the way and both sides are shuffled."""
     index = rough_cells(vectors)
     visits = checkpointed(cells_to_visit(index, queries, reach))
-    return scan_tiles(visits, index.vectors.drop("distance"), index.cell_sizes, COSINE)
+    return scan_tiles(visits, contenders(index), COSINE)
+
+
+def contenders(index: CellIndex) -> DataFrame:
+    """The vectors of the index that can be among the hits of a search.
+
+    Equal vectors tie in every search and ties go to the smallest ids. So in a crowded cell, a heap of copies is
+    reduced to its top ``MAX_HITS`` once instead of once per query, which changes no answer.
+    """
+    vectors = index.vectors.select("cell_id", "article_id", "embedding")
+    sizes = index.cells["size"].to_numpy()
+    crowded_cells = index.cells["cell_id"].filter(sizes * len(sizes) > _CROWDED * sizes.sum()).to_pylist()
+    if not crowded_cells:
+        return vectors
+    is_crowded = F.col("cell_id").isin(crowded_cells)
+    copies = vectors.where(is_crowded).withColumn("fingerprint", fingerprint("embedding"))
+    leading = top_per_key(copies, ["cell_id", "fingerprint"], ["article_id"], MAX_HITS)
+    return vectors.where(~is_crowded).unionByName(leading.select(vectors.columns))
 
 
 def cells_to_visit(index: CellIndex, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:

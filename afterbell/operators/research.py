@@ -85,15 +85,15 @@ def get_top_movers(movers: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def sector_view(rankings: DataFrame | None, registry: DataFrame, summary: DataFrame) -> DataFrame:
-    """The stored sector ranking in rank order or, if it is missing or empty, live totals in the same shape."""
+    """The stored sector ranking in rank order or, if it is missing or empty, live totals without the tickers."""
     if rankings is None or rankings.isEmpty():
         return sector_rankings_live(registry, summary)
-    return in_sector_order(rankings.select(*_SECTOR_FIELDS))
+    return in_sector_order(rankings.drop("processed_at"))
 
 
 def get_sector_rankings(sectors: DataFrame, calls: DataFrame) -> DataFrame:
-    """For each sector request, all rows of a ``sector_view``."""
-    sectors = checkpointed(sectors)
+    """For each sector request, the totals of every sector in a ``sector_view``."""
+    sectors = checkpointed(sectors.select("position", *_SECTOR_FIELDS))
     places = _places(calls_of(calls, "get_sector_rankings"), F.lit(max(sectors.count(), 1)))
     return join_on(places, broadcast_if_small(sectors), ["position"])
 

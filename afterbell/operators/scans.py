@@ -7,7 +7,7 @@ positions past a query's own ``k`` may appear and mean nothing.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -79,47 +79,32 @@ def scan_documents(queries: DataFrame, documents: DataFrame, matcher: Matcher) -
     documents = documents.withColumn("cell_id", F.lit(0))
     if fits_broadcast(queries):
         return _scan_in_place(queries.toArrow(), documents, matcher)
-    documents = checkpointed(documents)
-    return scan_tiles(queries, documents, _rows_per_cell(documents), matcher)
+    return scan_tiles(queries, checkpointed(documents), matcher)
 
 
-def scan_cells(queries: DataFrame, documents: DataFrame, cell_sizes: Mapping[int, int], matcher: Matcher) -> DataFrame:
+def scan_cells(queries: DataFrame, documents: DataFrame, matcher: Matcher) -> DataFrame:
     """Like ``scan_tiles``, for documents that are stored with those of a cell side by side.
 
     A small batch of queries then reads only the cells that it visits, and shuffles no document.
     """
     if not fits_broadcast(queries):
-        return scan_tiles(queries, documents, cell_sizes, matcher)
+        return scan_tiles(queries, documents, matcher)
     visits = queries.toArrow()
     visited = documents.where(F.col("cell_id").isin(visits["cell_id"].unique().to_pylist()))
     return _scan_in_place(visits, visited, matcher)
 
 
-def scan_tiles(queries: DataFrame, documents: DataFrame, cell_sizes: Mapping[int, int], matcher: Matcher) -> DataFrame:
+def scan_tiles(queries: DataFrame, documents: DataFrame, matcher: Matcher) -> DataFrame:
     """Each query's best hits among the documents that share a ``cell_id`` with one of its rows.
 
     Both sides of a cell are cut into blocks, and a tile is one block of either. So a cell with a third of all
-    documents, or of all queries, just makes more tiles. ``cell_sizes`` has the number of documents in each
-    cell. The queries are read twice and should be checkpointed.
+    documents, or of all queries, just makes more tiles. Both sides are counted first, and so should be stored
+    or checkpointed.
     """
-    spark = queries.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    visits = _rows_per_cell(queries)
-    comparisons = sum(rows * cell_sizes.get(cell, 0) for cell, rows in visits.items())
-    block_rows = min(max(math.isqrt(comparisons // (cores * _TILES_PER_CORE)), MIN_TILE_ROWS), MAX_TILE_ROWS)
-    cells = [cell for cell in visits if cell in cell_sizes]
-    grid = {
-        "cell_id": np.array(cells, np.int32),
-        "query_blocks": np.array([math.ceil(visits[cell] / block_rows) for cell in cells], np.int64),
-        "document_blocks": np.array([math.ceil(cell_sizes[cell] / block_rows) for cell in cells], np.int64),
-    }
-    block_counts = F.broadcast(spark.createDataFrame(pa.table(grid)))
-    # Adaptive execution would size tasks by their bytes, but the work of a tile lies in its comparisons.
-    tile_count = max(int(grid["query_blocks"] @ grid["document_blocks"]), 1)
-    tasks = min(tile_count, max(cores, comparisons // _COMPARISONS_PER_TASK))
+    block_counts, tasks = _lay_out_tiles(queries, documents)
 
     def tiles(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        spread = side.join(block_counts, "cell_id").selectExpr(
+        spread = side.join(F.broadcast(block_counts), "cell_id").selectExpr(
             *side.columns,
             f"pmod(xxhash64({key}, 'block'), {own}_blocks) AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
@@ -152,9 +137,25 @@ def _split_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))
 
 
-def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
-    # An index has at most ``cells.MAX_CELLS`` cells.
-    return dict(rows.groupBy("cell_id").count().collect())
+def _lay_out_tiles(queries: DataFrame, documents: DataFrame) -> tuple[DataFrame, int]:
+    """The number of blocks on each side of each cell, and of tasks. ``cells.MAX_CELLS`` bounds the cells."""
+    sides = queries.selectExpr("cell_id", "true AS is_query").union(documents.selectExpr("cell_id", "false"))
+    cells = (
+        sides.groupBy("cell_id")
+        .agg(F.expr("count_if(is_query) AS queries"), F.expr("count_if(NOT is_query) AS documents"))
+        .where("queries > 0 AND documents > 0")
+        .toArrow()
+    )
+    rows = np.array([cells["queries"], cells["documents"]], np.float64)
+    comparisons = int(rows[0] @ rows[1])
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    block_rows = min(max(math.isqrt(comparisons // (cores * _TILES_PER_CORE)), MIN_TILE_ROWS), MAX_TILE_ROWS)
+    query_blocks, document_blocks = np.ceil(rows / block_rows).astype(np.int64)
+
+    # Adaptive execution would size tasks by their bytes, but the work of a tile lies in its comparisons.
+    tasks = min(int(query_blocks @ document_blocks), max(cores, comparisons // _COMPARISONS_PER_TASK))
+    blocks = pa.table({"cell_id": cells["cell_id"], "query_blocks": query_blocks, "document_blocks": document_blocks})
+    return queries.sparkSession.createDataFrame(blocks), max(tasks, 1)
 
 
 def _merged(hits: DataFrame) -> DataFrame:

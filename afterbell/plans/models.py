@@ -66,4 +66,6 @@ def draft_reports(lake: Lake, briefs: DataFrame, writer: TextModel, author: str,
     """Store a report for each brief. A repeated run sends the writer only the briefs that it has not done."""
     reports = lake.table("analysis_reports")
     undone = not_yet_stored(reports, draft_requests(briefs, writer, author, run), ["id"])
-    reports.append(write_drafts(undone, writer))
+    # Briefs are short but slow to answer, so tasks that are sized by bytes would be far too few.
+    spread = undone.repartition(lake.spark.sparkContext.defaultParallelism, "id")
+    reports.append(write_drafts(spread, writer))

@@ -85,7 +85,7 @@ class Table:
         self._overwrite(self._rebalanced(self.read()))
 
     def superseded_folders(self, keep_versions: int = 7) -> list[str]:
-        """The folders that the latest versions do not use, for the operator of the lake to expire."""
+        """The folders that the latest versions do not use, for the keeper of the lake to expire."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         latest = self.version()

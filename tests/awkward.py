@@ -15,17 +15,17 @@ EMAILS = ["ana@example.com", "Ana@example.com", "bo@example.com", "", "x" * 260
 LISTS = ["My Watchlist", "my watchlist", "CAFÉ", "café", " Padded", "", None, "L" * 121]
 SENTIMENTS = ["positive", "positive", "Positive", "negative", "NEGATIVE", "neutral", "mixed", " positive", "", None]
 TEXTS = [
-    *("Solar margins up 5% in Q1", "solar MARGINS", "Café 😀 opens\nin 東京", "50\\50 split [q_4]", "a_b", "a😀b"),
-    *("", " ", "?!", "chips " * 120 + "and a late needle", "😀" * 1100, 'He said "no" | twice', None),
+    "Solar margins up 5% in Q1", "solar MARGINS", "Café 😀 opens\nin 東京", "50\\50 split [q_4]", "a_b", "a😀b",
+    "", " ", "?!", "chips " * 120 + "and a late needle", "😀" * 1100, 'He said "no" | twice', None,
 ]
 SEARCHES = [
-    *("solar margins", "SOLAR", "5%", "%", "_", "a_b", "q1%solar", "opens_in", "50\\50", "\\", "[q_4]", "CAFÉ"),
-    *("late needle", "東京", "", " ", "_" * 30, "nothing at all", ".*", None),
+    "solar margins", "SOLAR", "5%", "%", "_", "a_b", "q1%solar", "opens_in", "50\\50", "\\", "[q_4]", "CAFÉ",
+    "late needle", "東京", "", " ", "_" * 30, "nothing at all", ".*", None,
 ]
 PUBLISHED = [
-    *("2025-02-20T14:05:00Z", "2025-02-20T14:05:00Z", "2025-02-21T01:30:00+09:00", "2025-02-17T23:30:00-05:00"),
-    *("2025-02-18T00:00:00.250Z", " 2025-02-23 ", "2025-02-18", "2025-02-12T10:00:00", "2025-02-22T10:00"),
-    *("2025-02-22T10:00+0100", "2025-03-09 08:00:00Z", "2025-02-30", "2025", "12:30", "20/02/2025", "", None),
+    "2025-02-20T14:05:00Z", "2025-02-20T14:05:00Z", "2025-02-21T01:30:00+09:00", "2025-02-17T23:30:00-05:00",
+    "2025-02-18T00:00:00.250Z", " 2025-02-23 ", "2025-02-18", "2025-02-12T10:00:00", "2025-02-22T10:00",
+    "2025-02-22T10:00+0100", "2025-03-09 08:00:00Z", "2025-02-30", "2025", "12:30", "20/02/2025", "", None,
 ]
 PRICES = [10.0, 10.0, 10.2, 9.8, 11.0, 10.00005, 1.00115, 12.34567891, 0.00001, 999999999.0, 0.0, -1.0, None]
 CAPS = [1.005e9, 2.675e9, 5e9, 5e9, 123456789.0, 1e18, -4e9, None]
@@ -34,9 +34,9 @@ TIMES = [at(19), at(21, 23), at(22), at(22, 0, 1), at(25, 16), at(26)]
 ARTICLES = [*(f"a{number}" for number in range(140)), "", "A1", "é", "\uffee", "😀"]
 NUMBERS = [7, 3.0, "12", "15.0", 0, -2, 1740690000000.0, "n/a", "", None]
 BROKEN_BODIES = [
-    *(None, "", "null", "[]", "<html>Gateway timeout</html>", '{"results": [{"o": 1}', "{'results': []}", "{}"),
-    *('{"results": null}', '{"results": []}', '{"results": {}}', '{"results": "[]"}', '{"results": "{}"}'),
-    *('{"results": [{"c": 1}]} and more', '[{"results": [{"c": 1}]}]', '{"results": [null, 3, {}]}'),
+    None, "", "null", "[]", "<html>Gateway timeout</html>", '{"results": [{"o": 1}', "{'results': []}", "{}",
+    '{"results": null}', '{"results": []}', '{"results": {}}', '{"results": "[]"}', '{"results": "{}"}',
+    '{"results": [{"c": 1}]} and more', '[{"results": [{"c": 1}]}]', '{"results": [null, 3, {}]}',
 ]
 
 
@@ -163,9 +163,9 @@ def awkward_tables(seed):
     def call(number):
         tool = pick(
             [
-                *("get_price_data", "get_sentiment", "compare_tickers", "get_top_movers", "get_sector_rankings"),
+                "get_price_data", "get_sentiment", "compare_tickers", "get_top_movers", "get_sector_rankings",
                 *("flag_price_moves", "search_news", "add_to_watchlist", "remove_from_watchlist") * 3,
-                *("save_research_note", "save_analysis_report", "Search_News", ""),
+                "save_research_note", "save_analysis_report", "Search_News", "",
             ]
         )
         return dict(

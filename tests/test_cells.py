@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from afterbell.operators import joins, scans
-from afterbell.operators.cells import cells_to_visit, rough_cells, search_cells
+from afterbell.operators.cells import cells_to_visit, contenders, rough_cells, search_cells
 from afterbell.operators.scans import MAX_HITS
 from afterbell.plans.search import load_cell_index, store_cell_index
 from afterbell.queries.catalog import QUERIES
@@ -127,9 +127,10 @@ def test_approximate_search_fills_every_answer_with_nearly_the_best_hits(spark,
 def test_a_search_visits_a_small_part_of_the_index_and_no_heap_of_copies(spark):
     vectors = frame(spark, "article_vectors", as_rows(with_copies(np.random.default_rng(5), 9000)))
     index = rough_cells(vectors)
-    assert index.vectors.count() == 6000 + MAX_HITS
+    assert index.vectors.count() == 9000 and contenders(index).count() == 6000 + MAX_HITS
     queries = vectors.selectExpr("article_id AS query_id", "3 AS k", "embedding")
-    (compared,) = cells_to_visit(index, queries).join(index.centres, "cell_id").agg({"size": "sum"}).first()
+    sizes = contenders(index).groupBy("cell_id").count()
+    (compared,) = cells_to_visit(index, queries).join(sizes, "cell_id").agg({"count": "sum"}).first()
     assert compared < 0.03 * 9000 * 9000
 
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from afterbell import Inputs
@@ -20,6 +23,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in lines] == list(QUERIES) and all(line.endswith(".") for line in lines)
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_a_query_can_be_written_out(spark, awkward_dir, tmp_path):
     main(["query", "write_summary", "--input", awkward_dir, "--output", str(tmp_path / "result")])
     assert_same_result(spark.read.parquet(str(tmp_path / "result")), run_sql("write_summary", awkward_dir))

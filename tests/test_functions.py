@@ -26,7 +26,8 @@ def test_doubles_must_be_finite_decimal_numbers(spark):
 
 def test_whole_numbers_may_be_written_as_doubles(spark):
     accepted = {"3": 3, "3.0": 3, "1.74069E12": 1_740_690_000_000, "9007199254740993": 2**53 + 1}
-    assert_maps(spark, parse_long, accepted | dict.fromkeys(["3.5", "1e30", "1e19", "many", "", None]))
+    refused = dict.fromkeys(["3.5", "1e30", "1e19", "1e-999999999", "1e999999999", "many", "", None])
+    assert_maps(spark, parse_long, accepted | refused)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/Los_Angeles"])

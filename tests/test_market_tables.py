@@ -117,6 +117,7 @@ def test_desk_reports_moves(desk):
 
 def test_desk_falls_back_when_the_ranking_or_the_index_is_missing(spark, desk, market_dir, tmp_path):
     assert values(desk.get_sector_rankings(), "sector") == [("Tech",), ("Banks",), ("Energy",), (None,)]
+    assert values(desk.get_sector_rankings(), "sector_rank", "tickers")[0] == (1, ("AAA", "BBB"))
     assert values(desk.search_news("financing of a pipeline", 1), "article_id", "ticker") == [("shared", "CCC")]
 
     bare = Desk(Lake(spark, str(tmp_path)), desk.user_email)
