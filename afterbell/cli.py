@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
+from afterbell.operators.corpus import embed_corpus
 from afterbell.operators.relational import COMPANY_TABLES
 from afterbell.operators.workspace import USER_TABLES
 from afterbell.plans.bronze import clear_backlog
@@ -16,7 +17,7 @@ from afterbell.plans.changes import capture_feed
 from afterbell.plans.daily import refresh_lake
 from afterbell.plans.deletes import delete_untracked_companies
 from afterbell.plans.gold import backfill_history
-from afterbell.plans.models import fill_sentiment
+from afterbell.plans.models import current_encoder, fill_sentiment, train_encoder
 from afterbell.plans.registry import current_registry, load_registry, switch_tracking
 from afterbell.plans.reports import logger
 from afterbell.plans.research import ResearchTables, answer_read_calls
@@ -104,6 +105,14 @@ def _backfill_history(options: argparse.Namespace) -> None:
     backfill_history(lake, lake.read("price_snapshots"), lake.read("raw_companies"), lake.read("news_articles"))
 
 
+def _train_encoder(options: argparse.Namespace) -> None:
+    """Learn a text encoder from a refreshed lake's corpus, and search with it from now on."""
+    lake = _lake(options)
+    corpus = lake.read("news_for_search")
+    train_encoder(lake, corpus)
+    lake.table("search_index").replace(embed_corpus(corpus, current_encoder(lake)))
+
+
 def _fill_sentiment(options: argparse.Namespace) -> None:
     """Learn a sentiment model from a refreshed lake's articles, and predict the label of each."""
     lake = _lake(options)
@@ -132,6 +141,8 @@ def _stream(options: argparse.Namespace) -> None:
     if start is stream_ingest:
         lake.adopt(inputs, *RAW_KEYS)
         start = partial(start, registry=current_registry(lake, inputs))
+    elif start is stream_index:
+        start = partial(start, encoder=current_encoder(lake))
     elif start is stream_watchlist_calls:
         lake.adopt(inputs, "watchlists")
     start(inputs.stream(table), lake=lake, interval=options.interval).awaitTermination()
@@ -209,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--landing", help="a folder of JSON Lines responses to use instead of the input's")
     add("capture-changes", _capture_changes, "--input", "--lake")
     add("backfill-history", _backfill_history, "--lake")
+    add("train-encoder", _train_encoder, "--lake")
     fill = add("fill-sentiment", _fill_sentiment, "--lake")
     fill.add_argument("--test-from", required=True, type=date.fromisoformat, help="the first day to hold out")
 

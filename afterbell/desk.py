@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.models import TextModel
 from afterbell.operators import research, search
 from afterbell.operators.gold import market_summary
 from afterbell.operators.watchlists import watchlist_view
+from afterbell.plans.models import current_encoder
 from afterbell.plans.research import stored_sector_view
 from afterbell.plans.workspace import save_notes, save_reports, update_watchlists
 from afterbell.run import Run
@@ -23,11 +24,14 @@ from afterbell.sources.lake import Lake
 
 @dataclass(frozen=True)
 class Desk:
-    """One user's access to a lake. Each call goes through the same operators as a logged one."""
+    """One user's access to a lake. Each call goes through the same operators as a logged one.
+
+    ``encoder`` is needed only if the index was built with another than the lake's own.
+    """
 
     lake: Lake
     user_email: str
-    encoder: TextModel = DEFAULT_ENCODER
+    encoder: TextModel | None = None
 
     def get_price_data(self, ticker: str) -> DataFrame:
         """The ticker's last bar, market cap and sector; no row if it is unknown."""
@@ -67,7 +71,8 @@ class Desk:
         if not index.exists():
             return _in_order(search.keyword_search(self.lake.read("news_articles"), call))
         entries = index.read()
-        return _in_order(search.with_display_fields(search.text_search(entries, call, self.encoder), entries))
+        hits = search.text_search(entries, call, self.encoder or current_encoder(self.lake))
+        return _in_order(search.with_display_fields(hits, entries))
 
     def market_summary(self) -> DataFrame:
         """Every ticker's last close and return, best first."""

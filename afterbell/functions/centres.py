@@ -4,11 +4,11 @@ import math
 
 import numpy as np
 
+from afterbell.functions.matrices import row_blocks
+
 # Vectors closer than this count as equal. It is the precision of the stored floats.
 SAME_VECTOR = 1e-6
 
-_SCORES_AT_ONCE = 1_000_000
-
 # Seeding takes at least this many steps of at most this many seeds, and each keeps the best of a few draws.
 _MIN_STEPS = 32
 _MAX_SEEDS_PER_STEP = 64
@@ -19,8 +19,12 @@ _REFINEMENTS = 6
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of the nearest centre of each point."""
     offsets = np.square(centres).sum(axis=1) / 2
-    blocks = np.array_split(points, 1 + len(points) * len(centres) // _SCORES_AT_ONCE)
-    return np.concatenate([np.argmax(block @ centres.T - offsets, axis=1) for block in blocks])
+    nearest = np.empty(len(points), np.intp)
+    for block in row_blocks(len(points), len(centres)):
+        scores = points[block] @ centres.T
+        scores -= offsets
+        nearest[block] = scores.argmax(axis=1)
+    return nearest
 
 
 def sums_by_cell(points: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,9 +1,14 @@
-"""Moving a batch of vectors between Arrow and NumPy inside a task."""
+"""A batch of vectors as a NumPy matrix, inside a task."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A block of this many scores stays in the processor's cache.
+_SCORES_AT_ONCE = 2**17
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as the rows of a matrix of doubles."""
@@ -19,5 +24,16 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. A row of zeros stays as it is."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+    lengths = np.sqrt(row_products(matrix, matrix))
+    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each row of one matrix with the same row of the other."""
+    return np.einsum("ij,ij->i", left, right)
+
+
+def row_blocks(rows: int, partners: int) -> Iterator[slice]:
+    """Slices of ``rows`` rows, each small enough to be scored against all ``partners`` at once."""
+    step = max(_SCORES_AT_ONCE // max(partners, 1), 64)
+    return (slice(start, start + step) for start in range(0, rows, step))

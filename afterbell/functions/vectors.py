@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from afterbell.functions.matrices import to_matrix, unit_rows
+from afterbell.functions.matrices import row_products, to_matrix, unit_rows
 
 MODEL_DIMENSIONS = 64
 
@@ -35,8 +35,8 @@ def cosine(left: Column, right: Column) -> Column:
 
     def scores(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         both = pc.and_(lefts.is_valid(), rights.is_valid())
-        products = unit_rows(to_matrix(lefts.filter(both))) * unit_rows(to_matrix(rights.filter(both)))
-        return pc.replace_with_mask(pa.nulls(len(both), pa.float64()), both, pa.array(products.sum(axis=1)))
+        products = row_products(*(unit_rows(to_matrix(side.filter(both))) for side in (lefts, rights)))
+        return pc.replace_with_mask(pa.nulls(len(both), pa.float64()), both, pa.array(products))
 
     return F.arrow_udf(scores, DoubleType())(left, right)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.centres import SAME_VECTOR, effective_dimensions, nearest_centre, seed_centres, sums_by_cell
-from afterbell.functions.matrices import to_matrix, to_vectors, unit_rows
+from afterbell.functions.matrices import row_blocks, row_products, to_matrix, to_vectors, unit_rows
 from afterbell.functions.vectors import fingerprint
 from afterbell.operators.dedup import top_per_key
 from afterbell.operators.matchers import COSINE
@@ -27,7 +27,6 @@ DEFAULT_REACH = 2.0
 
 _SEEDS_PER_CELL = 32
 _MIN_SEEDS = 4096
-_ROWS_AT_ONCE = 512
 # A cell is crowded if it has this many times the mean number of vectors.
 _CROWDED = 4
 # Coordinates are summed as whole multiples of this, so that a mean does not depend on the order of rows.
@@ -125,24 +124,25 @@ def contenders(index: CellIndex) -> DataFrame:
 def cells_to_visit(index: CellIndex, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
     """One row for each query and ``cell_id`` in which its nearest vectors may lie.
 
-    A query visits the nearest cells that together hold ``k`` vectors. It also visits every cell whose centre
-    falls short of those by less than ``reach`` standard deviations of the scores in that cell. So a query
+    A query visits all cells up to the nearest that holds ``k`` vectors. It also visits every cell whose centre
+    falls short of that by less than ``reach`` standard deviations of the scores in that cell. So a query
     inside a cluster visits few cells and one between clusters many, which no fixed number could serve as well.
     """
     cell_ids, sizes, spreads = (index.cells[name].to_numpy() for name in ("cell_id", "size", "spread"))
     centres = to_matrix(index.cells["centre"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_blocks(batches) if len(centres) else ():
-            scores = unit_rows(to_matrix(batch["embedding"])) @ centres.T
-            order = np.argsort(-scores, axis=1)
-            too_few = np.cumsum(sizes[order], axis=1)[:, :-1] < batch["k"].to_numpy()[:, None]
-            last_needed = np.take_along_axis(order, too_few.sum(axis=1, keepdims=True), axis=1)
+        if not len(centres):
+            return
+        squared_lengths = row_products(centres, centres)
+        for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), len(centres))):
+            scores = unit_rows(to_matrix(block["embedding"])) @ centres.T
+            can_fill = sizes >= block["k"].to_numpy()[:, None]
+            to_beat = np.where(can_fill, scores, -np.inf).max(axis=1, keepdims=True)
             # The farther a query is from a centre, the more its scores vary within that cell.
-            distances = np.sqrt(np.maximum(1 - 2 * scores + np.square(centres).sum(axis=1), 0))
-            hopes = scores + reach * spreads * distances
-            row, cell = np.nonzero(hopes >= np.take_along_axis(scores, last_needed, axis=1))
-            yield batch.take(row).append_column("cell_id", pa.array(cell_ids[cell]))
+            distances = np.sqrt(np.maximum(1 - 2 * scores + squared_lengths, 0))
+            row, cell = np.nonzero(scores + reach * spreads * distances >= to_beat)
+            yield block.take(row).append_column("cell_id", pa.array(cell_ids[cell]))
 
     queries = queries.select("query_id", "k", "embedding")
     return queries.mapInArrow(visits, f"{queries.schema.toDDL()}, cell_id int")
@@ -215,8 +215,3 @@ def _sample(vectors: DataFrame, total: int, cells: int) -> np.ndarray:
     share = max(cells * _SEEDS_PER_CELL, _MIN_SEEDS) / max(total, 1)
     drawn = vectors.where(F.xxhash64("article_id") / 2.0**64 + 0.5 <= share).select("article_id", "embedding")
     return unit_rows(to_matrix(drawn.toArrow().sort_by("article_id")["embedding"]))
-
-
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.operators.joins import join_on
+from afterbell.operators.joins import restrict_to
+from afterbell.session import checkpointed
 
 Order = Sequence[Column | str]
 
@@ -51,4 +52,4 @@ def latest_rows(df: DataFrame, key: str, date_column: str) -> DataFrame:
     """Every row that has the latest date of its key. Ties all stay; null keys and dates do not."""
     dated = df.dropna(subset=[key, date_column])
     latest = dated.groupBy(key).agg(F.max(date_column).alias(date_column))
-    return join_on(dated, latest, [key, date_column], "left_semi")
+    return restrict_to(dated, checkpointed(latest), [key, date_column])

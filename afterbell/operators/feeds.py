@@ -163,7 +163,7 @@ def _elements(
     answered = responses.where((F.col("feed") == feed) & (F.col("status") == 200))
     tracked = join_on(answered, active_tickers(registry), ["ticker"], "left_semi")
     elements = tracked.select("*", F.posexplode(results(F.col("body"))).alias("result_index", "raw_json"))
-    return elements.select("*", F.inline(F.array(F.from_json("raw_json", fields))))
+    return elements.withColumn("fields", F.from_json("raw_json", fields)).select("*", "fields.*")
 
 
 def _raw_rows(elements: DataFrame, *columns: Column | str) -> DataFrame:

@@ -38,8 +38,10 @@ def restrict_to(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     if not fits_broadcast(wanted):
         return join_on(df, wanted.distinct(), keys, "left_semi")
     # Catalyst moves a subquery, unlike a semi join, below the deduplication that ``df`` may be computed by.
+    # The aliases and renewed columns keep the two sides apart where ``wanted`` was itself drawn from ``df``.
+    listed = F.broadcast(wanted.toDF(*keys)).alias("wanted")
     same_key = reduce(and_, (F.col(f"wanted.`{key}`").eqNullSafe(F.col(f"rows.`{key}`").outer()) for key in keys))
-    return df.alias("rows").where(F.broadcast(wanted).alias("wanted").where(same_key).exists())
+    return df.alias("rows").where(listed.where(same_key).exists())
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -8,42 +8,51 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from afterbell.functions.matrices import to_matrix, unit_rows
+from afterbell.functions.matrices import row_blocks, to_matrix, unit_rows
 from afterbell.operators.scans import Matcher, within_limit
 
-_SCORES_AT_ONCE = 1_000_000
 _SCORE_STEPS = 1_000_000
+_GROUPS_PER_HIT = 8
 
 BatchMatcher = Callable[[pa.RecordBatch], pa.Table]
 
 
 def _by_cosine(queries: pa.Table) -> BatchMatcher:
-    targets, wanted = unit_rows(to_matrix(queries["embedding"])), queries["k"].to_numpy()
-
-    def best_of(start: int, stop: int, documents: np.ndarray) -> np.ndarray:
-        scores = targets[start:stop] @ documents.T
-        depth = min(wanted[start:stop].max(), len(documents))
-        # Anything within one rounding step of the last place may tie with it.
-        floor = np.partition(scores, -depth, axis=1)[:, [-depth]] - 1 / _SCORE_STEPS
-        query, row = np.nonzero(scores >= floor)
-        exact = scores[query, row]
-        steps = np.trunc(exact * _SCORE_STEPS + np.copysign(0.5, exact)).astype(np.int64)
-        hits = np.stack([query + start, row, steps])[:, np.lexsort((-steps, query))]
-        return hits[:, within_limit(hits[0], wanted)]
+    targets = unit_rows(to_matrix(queries["embedding"]))
+    wanted = queries["k"].to_numpy()
+    # Two single-precision scores that differ by less than this may be equal, or swap places, once exact and rounded.
+    margin = (targets.shape[1] + 4) * np.finfo(np.float32).eps + 1 / _SCORE_STEPS
 
     def match(batch: pa.RecordBatch) -> pa.Table:
-        # The sort above is stable, so documents in id order settle ties by id.
+        # The sort below is stable, so documents in id order settle ties by id.
         batch = batch.sort_by("article_id")
         documents = unit_rows(to_matrix(batch["embedding"]))
-        step = max(1, _SCORES_AT_ONCE // len(documents))
-        blocks = [best_of(start, start + step, documents) for start in range(0, len(targets), step)]
-        query, row, steps = np.hstack(blocks)
-        ids = batch["article_id"].take(row)
-        return pa.table({"query": query, "article_id": ids, "score": steps / _SCORE_STEPS})
+        rough = documents.astype(np.float32)
+        found = []
+        for block in row_blocks(len(targets), len(documents)):
+            row, query = _shortlist(rough @ targets[block].astype(np.float32).T, wanted[block].max(), margin)
+            listed, place = np.unique(row, return_inverse=True)
+            exact = (documents[listed] @ targets[block].T)[place, query]
+            steps = np.trunc(exact * _SCORE_STEPS + np.copysign(0.5, exact)).astype(np.int64)
+            hits = np.stack([query + block.start, row, steps])[:, np.lexsort((-steps, query))]
+            found.append(hits[:, within_limit(hits[0], wanted)])
+        query, row, steps = np.hstack(found)
+        return pa.table({"query": query, "article_id": batch["article_id"].take(row), "score": steps / _SCORE_STEPS})
 
     return match
 
 
+def _shortlist(scores: np.ndarray, depth: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of all single-precision scores that may be among the ``depth`` best of their column.
+
+    The winners of any ``depth`` groups of rows bound the last place from below, which is cheaper than finding it.
+    """
+    groups = min(len(scores), _GROUPS_PER_HIT * depth)
+    grouped = scores[: len(scores) - len(scores) % groups].reshape(-1, groups, scores.shape[1])
+    last_place = np.sort(grouped.max(axis=0), axis=0)[-min(depth, groups)]
+    return np.divmod(np.flatnonzero(scores >= last_place - margin), scores.shape[1])
+
+
 def _by_substring(queries: pa.Table) -> BatchMatcher:
     return _by_text(queries["text"].to_pylist(), queries["k"].to_pylist(), lambda query, fields: True)
 
@@ -82,8 +91,9 @@ def _by_text(
     def match(batch: pa.RecordBatch) -> pa.Table:
         # With the best documents first, a query is done once it has its hits.
         batch = batch.sort_by([("score", "descending"), ("article_id", "ascending")])
+        texts = batch["fields"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
         missing, open_unanchored, hits = list(wanted), set(unanchored), []
-        for row, fields in enumerate(batch["fields"].to_pylist()):
+        for row, fields in enumerate(texts.tolist()):
             found = (anchored for field in fields for _, anchored in automaton.iter(field)) if by_anchor else ()
             for query in open_unanchored.union(*found):
                 if missing[query] and confirm(query, fields):
@@ -101,7 +111,7 @@ def _by_text(
 # Queries and documents have an ``embedding``. The score is their cosine, rounded to 6 places.
 COSINE = Matcher(_by_cosine, "double")
 
-# A query's ``text`` must occur in one of a document's ``fields``. The document brings its own ``score``.
+# A query's ``text`` must occur in one of a document's equally many ``fields``. Documents bring their own ``score``.
 SUBSTRING = Matcher(_by_substring, "bigint")
 
 # Like SUBSTRING, but ``%`` in the text stands for any run of characters and ``_`` for exactly one.

@@ -13,7 +13,7 @@ from afterbell.functions.text import words
 from afterbell.functions.vectors import MODEL_DIMENSIONS, fingerprint, is_usable
 from afterbell.operators.cells import CellIndex, nearest_neighbours, search_cells
 from afterbell.operators.corpus import IS_PROFILE, profile_vectors, usable_vectors
-from afterbell.operators.joins import join_on, restrict_to
+from afterbell.operators.joins import broadcast_if_small, join_on, restrict_to
 from afterbell.operators.matchers import COSINE, SUBSTRING, WILDCARD
 from afterbell.operators.scans import MAX_HITS, Matcher, scan_documents
 from afterbell.operators.unions import union_all
@@ -35,8 +35,9 @@ def title_search(news: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def searchable_vectors(corpus: DataFrame, vectors: DataFrame, dimensions: int = MODEL_DIMENSIONS) -> DataFrame:
-    """The usable vectors that belong to a document of the corpus."""
-    return usable_vectors(vectors, dimensions).join(corpus, "article_id", "left_semi")
+    """The usable vectors that belong to a document of the corpus. While few are stale, only ids are shuffled."""
+    stale = checkpointed(vectors.select("article_id").join(corpus, "article_id", "left_anti"))
+    return usable_vectors(vectors, dimensions).join(broadcast_if_small(stale), "article_id", "left_anti")
 
 
 def semantic_search(

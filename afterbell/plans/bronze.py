@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from afterbell.operators.audits import batch_lineage, key_audit
 from afterbell.operators.dedup import keep_earliest
 from afterbell.operators.feeds import FEEDS, Feed, triage_responses
-from afterbell.plans.reports import log_report, store_report
+from afterbell.operators.merge import new_columns
+from afterbell.plans.reports import log_report, logger, store_report
 from afterbell.plans.writes import append_unseen, distinct_days, upsert_days
 from afterbell.schemas import RAW_KEYS
 from afterbell.session import checkpointed, concurrently
@@ -20,6 +21,8 @@ def merge_feed(lake: Lake, feed: Feed, responses: DataFrame, registry: DataFrame
     table = lake.table(feed.table)
     table.create_if_missing()
     batch = feed.batch(responses, registry)
+    if added := new_columns(table.read(), batch):
+        logger.info("%s gains the columns %s", feed.table, added)
     if feed.newest_wins:
         batch = checkpointed(batch)
         upsert_days(table, batch, feed.keys, distinct_days(batch, table.partition_by))

@@ -22,7 +22,7 @@ from afterbell.operators.change_log import (
 )
 from afterbell.operators.changes import replay_changes, table_changes
 from afterbell.operators.merge import evolve_schema, unseen_rows
-from afterbell.operators.unions import stacked, union_all
+from afterbell.operators.unions import stacked
 from afterbell.run import Run
 from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
@@ -32,12 +32,13 @@ _RUN_COLUMNS = ("processed_at", "article_age_days")
 
 
 def bootstrap_log(lake: Lake, clean_tables: Mapping[str, DataFrame], run: Run) -> None:
-    """Record every row of the clean tables as an insert, in a single write, unless the log has events."""
+    """Record every row of the clean tables as an insert, in a single step, unless the log has events."""
     log = lake.table("cdf_events")
     log.create_if_missing()
     lake.table("cdf_watermarks").create_if_missing()
     if log.read().isEmpty():
-        log.append(union_all(snapshot_events(rows, name, run) for name, rows in clean_tables.items()))
+        # In a union the tables would share tasks by their bytes, which leaves the many small bars too few.
+        log.append(*(snapshot_events(rows, name, run) for name, rows in clean_tables.items()))
 
 
 def append_events(lake: Lake, changes: DataFrame, run: Run) -> None:

@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.models import TextModel
 from afterbell.operators.audits import batch_rows
 from afterbell.operators.corpus import search_corpus
 from afterbell.plans.bronze import ingest_responses
 from afterbell.plans.changes import capture_silver
 from afterbell.plans.gold import rebuild_gold
+from afterbell.plans.models import current_encoder
 from afterbell.plans.registry import current_registry
 from afterbell.plans.reports import logger, store_report
 from afterbell.plans.search import refresh_index
@@ -30,14 +31,15 @@ def refresh_lake(
     input_folder: str,
     output_folder: str,
     run: Run,
-    encoder: TextModel = DEFAULT_ENCODER,
+    encoder: TextModel | None = None,
     landing_folder: str | None = None,
 ) -> Lake:
     """Bring the lake in ``output_folder`` up to date with the input's responses, or those in ``landing_folder``.
 
     Raw tables that the lake lacks start as copies of the input's, if it has any. The input's registry applies
-    unless the lake has its own. Called again for the same run time, the job skips the stages that a stopped
-    attempt completed. After a finished attempt it runs in full, which doubles nothing.
+    unless the lake has its own, and the lake's encoder unless another is given. Called again for the same run
+    time, the job skips the stages that a stopped attempt completed. After a finished attempt it runs in full,
+    which doubles nothing.
     """
     inputs, lake = Inputs(spark, input_folder), Lake(spark, output_folder)
     registry = current_registry(lake, inputs)
@@ -58,7 +60,8 @@ def refresh_lake(
         rebuild_gold(lake, prices, companies, news, registry, run)
 
     def search() -> None:
-        refresh_index(lake, search_corpus(lake.read("news_articles"), lake.read("companies"), run), encoder)
+        corpus = search_corpus(lake.read("news_articles"), lake.read("companies"), run)
+        refresh_index(lake, corpus, encoder or current_encoder(lake))
 
     def sizes() -> None:
         raw = lake.read_all(*RAW_KEYS)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from afterbell.functions.models import TextModel
+from afterbell.functions.models import DEFAULT_ENCODER, TextModel
 from afterbell.operators.drafts import draft_requests, write_drafts
 from afterbell.operators.sentiment_model import accuracy_by_role, predict_sentiment, train_sentiment_model, with_roles
 from afterbell.operators.word_vectors import train_word_vectors, word_vector_encoder
@@ -29,6 +29,11 @@ def load_encoder(lake: Lake) -> TextModel:
     return word_vector_encoder(lake.read("word_vectors"))
 
 
+def current_encoder(lake: Lake) -> TextModel:
+    """The lake's learnt encoder or, until one is trained, the default one."""
+    return load_encoder(lake) if lake.table("word_vectors").exists() else DEFAULT_ENCODER
+
+
 def fill_sentiment(lake: Lake, news: DataFrame, test_from: date) -> DataFrame:
     """Learn and store a sentiment model, store its label for every clean article, and return its accuracy.
 

@@ -16,7 +16,7 @@ from afterbell.sources.tables import KeyedTable
 def refresh_index(lake: Lake, corpus: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> None:
     """Replace the stored corpus and bring the index in line with it, building the index if there is none."""
     lake.table("news_for_search").replace(corpus)
-    corpus, index = lake.read("news_for_search"), lake.table("search_index")
+    corpus, index = lake.read("news_for_search"), lake.keyed_table("search_index")
     if index.exists():
         _sync_index(index, corpus, encoder)
     else:

@@ -18,13 +18,13 @@ from afterbell.operators.workspace import (
 )
 from afterbell.plans.reports import log_report, store_report
 from afterbell.plans.writes import append_unseen
-from afterbell.session import concurrently
+from afterbell.session import checkpointed, concurrently
 from afterbell.sources.lake import Lake
 
 
 def record_rejected(lake: Lake, calls: DataFrame) -> None:
     """Store the write calls that name no ticker."""
-    table = lake.table("rejected_calls")
+    table = lake.keyed_table("rejected_calls")
     table.update(rejected_calls(calls))
     log_report("Rejected calls", table.read().groupBy("tool").count())
 
@@ -35,8 +35,9 @@ def update_watchlists(lake: Lake, calls: DataFrame, ignore_case: bool = True) ->
     Removals are remembered, because an addition that one of them cancels may only be delivered later. Only
     the rows that change are written.
     """
-    watchlists, history = lake.table("watchlists"), lake.table("watchlist_removals")
-    added, removals = new_entries(calls), removal_calls(calls)
+    watchlists, history = lake.keyed_table("watchlists"), lake.keyed_table("watchlist_removals")
+    requests = [new_entries(calls), removal_calls(calls).distinct()]
+    added, removals = concurrently(lake.spark, [partial(checkpointed, rows) for rows in requests])
     pair = ["user_email", "ticker"]
     known = removals.unionByName(restrict_to(history.read(), added, pair)) if history.exists() else removals
     at_risk = restrict_to(watchlists.read(), removals, pair)
@@ -45,7 +46,7 @@ def update_watchlists(lake: Lake, calls: DataFrame, ignore_case: bool = True) ->
         lake.spark,
         [
             partial(watchlists.update, remove_from_watchlist(added, known, ignore_case), deleted=removed),
-            partial(history.update, removals.distinct()),
+            partial(history.update, removals),
         ],
     )
 

@@ -77,10 +77,13 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """One of the tables listed in ``LAYERS``."""
-        path = self.path(_LAYER_OF[name], name)
         if name in KEYS:
-            return KeyedTable(self.spark, path, KEYS[name], SCHEMAS.get(name))
-        return Table(self.spark, path, SCHEMAS.get(name), PARTITIONS.get(name))
+            return self.keyed_table(name)
+        return Table(self.spark, self.path(_LAYER_OF[name], name), SCHEMAS.get(name), PARTITIONS.get(name))
+
+    def keyed_table(self, name: str) -> KeyedTable:
+        """One of the tables listed in ``KEYS``."""
+        return KeyedTable(self.spark, self.path(_LAYER_OF[name], name), KEYS[name], SCHEMAS.get(name))
 
     def path(self, *parts: str) -> str:
         """A path under the root."""

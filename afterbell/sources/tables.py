@@ -9,6 +9,8 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from afterbell.operators.dedup import keep_first
 from afterbell.operators.joins import join_on
+from afterbell.operators.unions import union_all
+from afterbell.session import concurrently
 from afterbell.sources.files import Folder
 
 # A task writes one file for each partition that it has rows of. Beyond this many, the files would be too small.
@@ -62,19 +66,13 @@ class Table:
         """
         self._overwrite(self._rebalanced(rows) if self._is_scattered(rows) else rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table on first use. New columns read as null in older rows."""
-        self.replace_partitions(rows, [])
+    def append(self, *parts: DataFrame) -> None:
+        """Add the rows of all parts in one step, creating the table on first use. New columns are null in old rows."""
+        self._extend(parts, [])
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[date | int]) -> None:
         """Put ``rows`` in place of the partitions with these values, without touching the others."""
-        version = self.version()
-        schema, folders = self._contents(version) if version else (rows.schema, [])
-        schema = _widened(schema, rows.schema)
-        replaced = tuple(f"/{self.partition_by}={value}" for value in values)
-        kept = [folder for folder in folders if not folder.endswith(replaced)]
-        written = self._write(self._rebalanced(rows) if self.partition_by else rows, version + 1)
-        self._publish(version + 1, schema, kept + written)
+        self._extend([rows], values)
 
     def restore(self, version: int) -> None:
         """Make the rows of an earlier version current again."""
@@ -124,6 +122,18 @@ class Table:
         version = self.version() + 1
         self._publish(version, rows.schema, self._write(rows, version))
 
+    def _extend(self, parts: Sequence[DataFrame], dropped_partitions: Iterable[date | int]) -> None:
+        version = self.version()
+        schema, folders = self._contents(version) if version else (StructType(), [])
+        for rows in parts:
+            schema = _widened(schema, rows.schema)
+        dropped = tuple(f"/{self.partition_by}={value}" for value in dropped_partitions)
+        kept = [folder for folder in folders if not folder.endswith(dropped)]
+        if self.partition_by:
+            parts = [self._rebalanced(rows) for rows in parts]
+        written = concurrently(self.spark, [partial(self._write, rows, version + 1) for rows in parts])
+        self._publish(version + 1, schema, list(chain(kept, *written)))
+
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         folder = f"{_folder(version)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
@@ -167,8 +177,8 @@ class KeyedTable(Table):
         untouched = join_on(base, updates.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(newest.where("NOT _deleted").drop("_write", "_deleted"))
 
-    def append(self, rows: DataFrame) -> None:
-        self.update(rows)
+    def append(self, *parts: DataFrame) -> None:
+        self.update(union_all(parts))
 
     def update(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """In one step, drop the keys of ``deleted`` and then insert or replace ``rows``, which repeat no key."""

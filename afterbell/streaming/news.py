@@ -36,7 +36,7 @@ def count_articles(lake: Lake, articles: DataFrame, batch_number: int) -> None:
     Totals move by these differences, so a ticker's earlier articles are never counted again. Each total names
     the last batch that it includes, which keeps a batch from being added twice after a stop between the writes.
     """
-    counted, totals = lake.table("counted_articles"), lake.table("ticker_sentiment")
+    counted, totals = lake.keyed_table("counted_articles"), lake.keyed_table("ticker_sentiment")
     winners = checkpointed(clean_news(articles, Run.now()).select("article_id", "ticker", "sentiment", "ingested_at"))
     displaced = winners.limit(0)
     if counted.exists():
@@ -65,7 +65,7 @@ def stream_index(
 
 def index_articles(lake: Lake, articles: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> None:
     """Index the copies that now stand for their articles, encoding only the texts that are new or changed."""
-    index = lake.table("search_index")
+    index = lake.keyed_table("search_index")
     documents = news_documents(clean_news(articles, Run.now()))
     if not index.exists():
         index.replace(embed_corpus(documents, encoder))

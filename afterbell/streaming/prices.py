@@ -40,7 +40,7 @@ def _apply_bars(lake: Lake, bars: DataFrame) -> None:
     A correction can withdraw a ticker's latest day, so all bars are kept in ``seen_bars``. They are read again
     only when that happens.
     """
-    seen, latest = lake.table("seen_bars"), lake.table("latest_prices")
+    seen, latest = lake.table("seen_bars"), lake.keyed_table("latest_prices")
     bars = checkpointed(bars)
     seen.append(bars)
     if not latest.exists():

@@ -45,7 +45,7 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
     """In turn: the sample tables, small tables full of odd rows, and tables without rows."""
     return request.getfixturevalue(f"{request.param}_dir")

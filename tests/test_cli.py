@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from afterbell import Inputs
+from afterbell import Desk, Inputs
 from afterbell.cli import main
 from afterbell.plans.reports import logger
 from afterbell.queries.catalog import QUERIES
@@ -55,6 +55,10 @@ def test_a_refreshed_lake_serves_requests_history_and_models(awkward_dir, lake,
     assert_same_result(lake.read("ticker_summary_history"), run_sql("ticker_summary_history", awkward_dir))
     main(["fill-sentiment", "--lake", lake.root, "--test-from", "2025-02-22"])
     assert sorted(values(lake.read("sentiment_accuracy"), "role")) == [("test",), ("train",)]
+    main(["train-encoder", "--lake", lake.root])
+    assert {len(vector) for (vector,) in values(lake.read("search_index"), "embedding")} == {64}
+    (hit,) = values(Desk(lake, "ana@example.com").search_news("solar margins", 1), "title", "description")
+    assert "solar" in str(hit).lower()
 
 
 def test_a_delete_can_be_inspected_and_undone(spark, awkward_dir, lake, capsys):

@@ -1,6 +1,7 @@
 """Every exact query returns what its SQL statement does: the same columns, types and rows."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -16,9 +17,19 @@ EVENT_STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The future result of each selected query. Several run at once, since one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_result(QUERIES[name](spark, data_dir), run_sql(name, data_dir))
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_result(results[name].result(), run_sql(name, data_dir))
 
 
 @pytest.mark.parametrize("name", EVENT_STATEMENTS)

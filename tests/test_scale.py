@@ -79,6 +79,13 @@ def test_a_few_keys_filter_a_table_before_it_is_deduplicated(skewed):
     assert {row.key for row in found.collect()} == {"hot", None, "2"}
 
 
+def test_a_table_can_be_restricted_again_and_again_by_keys_drawn_from_itself(skewed):
+    keys, wanted = ["key", "id"], checkpointed(skewed.groupBy("key").agg(F.max("id").alias("id")))
+    for _ in range(2):
+        wanted = checkpointed(joins.restrict_to(skewed, wanted, keys))
+        assert_same_result(wanted, keep_latest(skewed, ["key"], "id"))
+
+
 def test_deleting_a_few_parents_shuffles_no_child(configure, skewed):
     configure(NO_BROADCASTS)
     tables = {"parents": skewed.select("key").distinct(), "children": skewed}

@@ -2,14 +2,17 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from afterbell import Inputs
+from afterbell.functions.matrices import to_vectors, unit_rows
 from afterbell.functions.models import TextModel, hashing_encoder
 from afterbell.market import Market
 from afterbell.operators import joins, scans
 from afterbell.operators.corpus import embed_corpus, sync_actions
+from afterbell.operators.matchers import COSINE
 from afterbell.operators.search import keyword_search, search_with_fallback, title_search
 from afterbell.plans.search import refresh_index
 from afterbell.queries.catalog import QUERIES
@@ -40,6 +43,22 @@ def test_hits_do_not_depend_on_partitions_or_batches(spark, awkward_dir, configu
     assert_same_result(QUERIES[name](spark, awkward_dir), run_sql(name, awkward_dir))
 
 
+def test_vectors_that_single_precision_cannot_tell_apart_rank_exactly(spark):
+    random = np.random.default_rng(2)
+    vectors = (random.normal(size=64) + random.normal(size=(3000, 64)) * 4e-6).astype(np.float32)
+    targets = random.normal(size=(70, 64)).astype(np.float32)
+    documents = pa.table({"article_id": [f"{row:04d}" for row in range(3000)], "embedding": to_vectors(vectors)})
+    queries = pa.table({"query_id": [f"{row:02d}" for row in range(70)], "embedding": to_vectors(targets)})
+    hits = scans.scan_documents(
+        spark.createDataFrame(queries).withColumn("k", F.lit(20)), spark.createDataFrame(documents), COSINE
+    )
+
+    scores = np.round(unit_rows(targets.astype(float)) @ unit_rows(vectors.astype(float)).T, 6)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :20]
+    found = values(hits.orderBy("query_id", "position"), "article_id")
+    assert [int(article_id) for (article_id,) in found] == best.ravel().tolist()
+
+
 def test_a_pattern_with_many_wildcards_does_not_backtrack(spark, market):
     calls = frame(spark, "tool_calls", [dict(call_id=1, tool="search_news", content="chips%" * 40 + "_z")])
     assert title_search(market.news, calls).isEmpty()

@@ -48,6 +48,14 @@ def test_a_failed_or_stopped_write_leaves_the_earlier_rows(spark, table, stop_at
     assert contents(table) == [(1, "a"), (3, "c")]
 
 
+def test_several_parts_are_appended_together_or_not_at_all(spark, table):
+    with pytest.raises(Exception, match="disk full"):
+        table.append(rows(spark, (1, "a")), rows(spark, (2, "b")).where("raise_error('disk full') IS NULL"))
+    assert contents(table) == []
+    table.append(rows(spark, (1, "a")), rows(spark, (2, "b")))
+    assert contents(table) == [(1, "a"), (2, "b")] and table.version() == 1
+
+
 def test_appending_widens_the_schema_but_never_changes_a_type(spark, table):
     table.append(rows(spark, (1, "a")))
     table.append(rows(spark, (2, "b")).selectExpr("true AS otc", "*"))
