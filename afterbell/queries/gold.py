@@ -62,7 +62,7 @@ def best_pick_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_from_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's sentiment by the insights about itself, with shared articles counting for all."""
-    return sentiment_from_payloads(Inputs(spark, data_dir).read("raw_news_articles"))
+    return sentiment_from_payloads(Inputs(spark, data_dir).read_spread("raw_news_articles"))
 
 
 def ticker_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from afterbell.operators.corpus import company_documents, embed_corpus, index_dr
 from afterbell.plans.search import load_cell_index, refresh_index, store_cell_index
 from afterbell.queries.defaults import PREVIOUS_RUN, RUN, open_market
 from afterbell.run import Run
+from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import Lake
 
 
@@ -82,18 +83,20 @@ def company_theme_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an approximate index, and answer each search from the few cells of it that lie near its vector."""
     market, lake = open_market(spark, data_dir), Lake.scratch(spark)
-    store_cell_index(lake, rough_cells(search.searchable_vectors(market.corpus, market.vectors)))
+    vectors = search.searchable_vectors(market.corpus, market.inputs.read_spread("article_vectors"))
+    store_cell_index(lake, rough_cells(vectors))
     answers = search.approximate_search(market.corpus, load_cell_index(lake), market.calls)
     return answers.select("call_id", "position", "article_id", "score", "ticker", "title")
 
 
 def company_related_news_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the three articles nearest to each company's profile."""
-    return search.related_news(open_market(spark, data_dir).vectors)
+    return search.related_news(Inputs(spark, data_dir).read_spread("article_vectors"))
 
 
 def vector_index_cells(spark: SparkSession, data_dir: str, cells: int = 32) -> DataFrame:
     """Store the usable vectors in cells refined until stable, and give each one's cell and distance to its mean."""
     lake = Lake.scratch(spark)
-    store_cell_index(lake, stable_cells(usable_vectors(open_market(spark, data_dir).vectors), cells))
+    vectors = usable_vectors(Inputs(spark, data_dir).read_spread("article_vectors"))
+    store_cell_index(lake, stable_cells(vectors, cells))
     return lake.read("cell_vectors").select("article_id", "cell_id", "distance")

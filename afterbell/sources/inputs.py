@@ -3,10 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterbell.schemas import INPUT_SCHEMAS
 from afterbell.sources.files import Folder
 
+# Rows are spread only if one task would read more than this many, and this multiple of its fair share.
+MIN_ROWS_TO_SPREAD = 50_000
+_MAX_IMBALANCE = 2
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -23,6 +28,16 @@ class Inputs:
         """All rows of a table."""
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
+    def read_spread(self, table: str) -> DataFrame:
+        """Like ``read``, for costly work on each row: a few files that Spark cannot split are dealt to all cores."""
+        rows = self.read(table)
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(rows.inputFiles()) >= cores:
+            return rows
+        task_sizes = rows.groupBy(F.spark_partition_id()).count()
+        largest, total = task_sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        return rows.repartition(cores) if largest > max(_MAX_IMBALANCE * total / cores, MIN_ROWS_TO_SPREAD) else rows
+
     def read_all(self, *tables: str) -> dict[str, DataFrame]:
         """All rows of several tables, by name."""
         return {table: self.read(table) for table in tables}

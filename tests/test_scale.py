@@ -13,6 +13,7 @@ from afterbell.operators.merge import upsert
 from afterbell.operators.ranking import with_position, with_rank
 from afterbell.queries.catalog import QUERIES
 from afterbell.session import checkpointed, concurrently, scratch_folder
+from afterbell.sources import inputs
 from tests.support import assert_same_result, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -108,6 +109,16 @@ def test_request_filters_reach_the_scan(spark, configure, sample_dir):
     assert "EqualTo(tool,get_price_data)" in final_plan(QUERIES["price_lookup"](spark, sample_dir))
 
 
+def test_only_a_large_file_that_cannot_be_split_is_dealt_to_all_cores(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    tables = inputs.Inputs(spark, sample_dir)
+    assert "Exchange" not in final_plan(tables.read_spread("feed_responses"))
+    monkeypatch.setattr(inputs, "MIN_ROWS_TO_SPREAD", 100)
+    spread = tables.read_spread("feed_responses")
+    assert spread.select(F.spark_partition_id()).distinct().count() == 8
+    assert_same_result(spread, tables.read("feed_responses"))
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
