@@ -28,6 +28,7 @@ from afterbell.schemas import RAW_KEYS
 from afterbell.session import build_session
 from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import LAYERS, Lake
+from afterbell.sources.landing import stream_responses
 from afterbell.streaming.bronze import stream_ingest
 from afterbell.streaming.changes import stream_daily_counts, stream_events
 from afterbell.streaming.news import stream_index, stream_sentiment
@@ -48,6 +49,7 @@ STREAMS: dict[str, tuple[str, Callable[..., StreamingQuery]]] = {
 _SHARED_ARGUMENTS = {
     "--input": {"required": True, "help": "the folder of input tables"},
     "--lake": {"required": True, "help": "the root folder of the stored tables"},
+    "--landing": {"help": "a folder of JSON Lines responses to ingest instead of the input's"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "table": {"choices": [table for tables in LAYERS.values() for table in tables], "metavar": "table"},
 }
@@ -138,6 +140,8 @@ def _stream(options: argparse.Namespace) -> None:
     """Follow an input table until caught up or, with an interval, for good."""
     inputs, lake = _inputs(options), _lake(options)
     table, start = STREAMS[options.name]
+    follows_landing = options.landing and start is stream_ingest
+    rows = stream_responses(lake.spark, options.landing) if follows_landing else inputs.stream(table)
     if start is stream_ingest:
         lake.adopt(inputs, *RAW_KEYS)
         start = partial(start, registry=current_registry(lake, inputs))
@@ -145,7 +149,7 @@ def _stream(options: argparse.Namespace) -> None:
         start = partial(start, encoder=current_encoder(lake))
     elif start is stream_watchlist_calls:
         lake.adopt(inputs, "watchlists")
-    start(inputs.stream(table), lake=lake, interval=options.interval).awaitTermination()
+    start(rows, lake=lake, interval=options.interval).awaitTermination()
 
 
 def _clear_backlog(options: argparse.Namespace) -> None:
@@ -215,9 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     track.add_argument("--sector")
     track.add_argument("--ticker")
 
-    refresh = add("refresh", _refresh, "--input", "--lake")
+    refresh = add("refresh", _refresh, "--input", "--lake", "--landing")
     refresh.add_argument("--run-time", required=True, type=Run.at, help="an ISO 8601 date or time")
-    refresh.add_argument("--landing", help="a folder of JSON Lines responses to use instead of the input's")
     add("capture-changes", _capture_changes, "--input", "--lake")
     add("backfill-history", _backfill_history, "--lake")
     add("train-encoder", _train_encoder, "--lake")
@@ -228,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     apply_calls = add("apply-calls", _apply_calls, "--input", "--lake")
     apply_calls.add_argument("--model", required=True, help="the name of the model that wrote the reports")
 
-    stream = add("stream", _stream, "--input", "--lake")
+    stream = add("stream", _stream, "--input", "--lake", "--landing")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="the time between batches, such as '5 minutes'")
 

@@ -17,6 +17,11 @@ from afterbell.functions.text import FIELD_SEPARATOR, distinct_words
 
 EMBEDDING_TYPE = ArrayType(FloatType())
 
+ANALYST_INSTRUCTION = (
+    "Write a short analysis of this stock for a research desk. Use only the facts below. "
+    "The price is the last daily close, so do not present it as a live quote."
+)
+
 _SLOTS_PER_WORD = 4
 
 
@@ -84,7 +89,10 @@ def pretrained_encoder(
 
 
 def chat_writer(
-    name: str, load: Callable[[], Callable[[list[str]], Sequence[str]]], instruction: str, batch_size: int = 8
+    name: str,
+    load: Callable[[], Callable[[list[str]], Sequence[str]]],
+    instruction: str = ANALYST_INSTRUCTION,
+    batch_size: int = 8,
 ) -> TextModel:
     """A writer backed by the caller's chat model, which gets ``instruction`` followed by each text.
 

@@ -11,11 +11,6 @@ from afterbell.operators.dedup import top_per_key
 from afterbell.operators.joins import join_on
 from afterbell.run import Run
 
-ANALYST_INSTRUCTION = (
-    "Write a short analysis of this stock for a research desk. Use only the facts below. "
-    "The price is the last daily close, so do not present it as a live quote."
-)
-
 # The writer for a deployment without a chat model: the brief itself becomes the report.
 FACT_SHEET = TextModel("fact-sheet", lambda brief: brief)
 

@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._hadoop_path(path)
+        self._path = self._hadoop_path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str = "*") -> list[str]:

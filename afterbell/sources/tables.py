@@ -22,6 +22,9 @@ from afterbell.operators.unions import union_all
 from afterbell.session import concurrently
 from afterbell.sources.files import Folder
 
+# Payloads and vectors take about half the space that they do with Snappy, and are written about as fast.
+COMPRESSION = "zstd"
+
 # A task writes one file for each partition that it has rows of. Beyond this many, the files would be too small.
 MAX_PARTITIONS_PER_TASK = 32
 
@@ -137,10 +140,11 @@ class Table:
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         folder = f"{_folder(version)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
+        writer = rows.write.option("compression", COMPRESSION)
         if self.partition_by is None:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return [folder]
-        rows.write.partitionBy(self.partition_by).parquet(path)
+        writer.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{self.partition_by}=*")]
 
     def _publish(self, version: int, schema: StructType, folders: Sequence[str]) -> None:

@@ -7,7 +7,7 @@ from afterbell.operators.change_log import change_events, daily_change_counts
 from afterbell.plans.changes import append_events
 from afterbell.run import Run
 from afterbell.sources.lake import Lake
-from afterbell.streaming.runner import start_stream
+from afterbell.streaming.runner import coalesced, start_stream
 
 
 def stream_events(
@@ -25,7 +25,7 @@ def stream_daily_counts(changes: DataFrame, lake: Lake, interval: str | None = N
     """Keep ``daily_change_counts`` current. The state grows by at most nine rows a day."""
 
     def store(counts: DataFrame, _: int) -> None:
-        lake.table("daily_change_counts").replace(counts)
+        lake.table("daily_change_counts").replace(coalesced(counts))
 
     counts = daily_change_counts(change_events(changes, Run.now()))
     return start_stream(counts, lake, "daily_counts", store, interval, output_mode="complete")

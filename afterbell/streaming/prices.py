@@ -11,7 +11,7 @@ from afterbell.operators.silver import VALID_BAR, winning_bars
 from afterbell.operators.unions import union_all
 from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
-from afterbell.streaming.runner import start_stream
+from afterbell.streaming.runner import coalesced, start_stream
 
 _KEYS = ["ticker", "snapshot_date"]
 
@@ -29,7 +29,7 @@ def stream_latest_prices(bars: DataFrame, lake: Lake, interval: str | None = Non
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        _apply_bars(lake, batch)
+        _apply_bars(lake, coalesced(batch))
 
     return start_stream(newest, lake, "latest_prices", apply, interval, output_mode="update")
 
@@ -41,14 +41,13 @@ def _apply_bars(lake: Lake, bars: DataFrame) -> None:
     only when that happens.
     """
     seen, latest = lake.table("seen_bars"), lake.keyed_table("latest_prices")
-    bars = checkpointed(bars)
     seen.append(bars)
     if not latest.exists():
         latest.replace(latest_price(_moves(bars)))
         return
 
     stored = checkpointed(restrict_to(latest.read(), bars, ["ticker"]))
-    candidates = [_moves(bars), stored.join(bars, _KEYS, "left_anti")]
+    candidates = [stored.join(bars, _KEYS, "left_anti"), _moves(bars)]
     withdrawn = checkpointed(stored.join(bars.where(f"NOT ({VALID_BAR})"), _KEYS, "left_semi"))
     if not withdrawn.isEmpty():
         candidates.append(_moves(winning_bars(restrict_to(seen.read(), withdrawn, ["ticker"]))))

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
 
+_ROWS_PER_TASK = 50_000
+
 
 def start_stream(
     rows: DataFrame,
@@ -29,3 +32,12 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def coalesced(batch: DataFrame) -> DataFrame:
+    """A stateful stream's batch, computed once and in no more tasks than its size calls for.
+
+    Adaptive execution is off in such a stream, so every write would otherwise make a file per state partition.
+    """
+    batch = checkpointed(batch)
+    return batch.coalesce(1 + batch.count() // _ROWS_PER_TASK)

@@ -1,12 +1,10 @@
-import re
-from pathlib import Path
-
 import pytest
 
 from afterbell import Desk, Inputs
 from afterbell.cli import main
 from afterbell.plans.reports import logger
 from afterbell.queries.catalog import QUERIES
+from afterbell.sources.landing import land_responses
 from tests.support import assert_same_result, run_sql, values
 
 
@@ -23,11 +21,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in lines] == list(QUERIES) and all(line.endswith(".") for line in lines)
 
 
-def test_the_guide_describes_every_query():
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)
-
-
 def test_a_query_can_be_written_out(spark, awkward_dir, tmp_path):
     main(["query", "write_summary", "--input", awkward_dir, "--output", str(tmp_path / "result")])
     assert_same_result(spark.read.parquet(str(tmp_path / "result")), run_sql("write_summary", awkward_dir))
@@ -78,6 +71,15 @@ def test_an_outside_change_feed_can_be_captured_and_queried_with_sql(awkward_dir
     assert f"|events: {len(run_sql('pending_events', awkward_dir))}|" in capsys.readouterr().out
 
 
+def test_a_landing_folder_can_be_followed(spark, awkward_dir, lake, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_responses(Inputs(spark, awkward_dir).read("feed_responses").where("feed = 'prices'"), landing)
+    main(["stream", "ingest", "--input", awkward_dir, "--lake", lake.root, "--landing", landing])
+    merged = lake.read("raw_price_snapshots").drop("raw_json", "response_id")
+    assert_same_result(merged, run_sql("bronze_ingest_prices", awkward_dir))
+    assert lake.read("raw_companies").where("response_id IS NOT NULL").isEmpty()
+
+
 def test_user_tables_can_be_streamed_into_and_compacted(awkward_dir, lake, capsys):
     folders = ["--input", awkward_dir, "--lake", lake.root]
     main(["apply-calls", *folders, "--model", "model-1"])

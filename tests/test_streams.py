@@ -74,11 +74,13 @@ def test_changes_are_logged_exactly_once(inputs, lake, deliver):
 def test_daily_counts_include_late_rows(inputs, lake, deliver):
     deliver("change_feed", lambda rows: stream_daily_counts(rows, lake), ["daily_change_counts"])
     assert_same_result(lake.read("daily_change_counts"), run_sql("stream_change_monitor", inputs.folder))
+    assert len(lake.read("daily_change_counts").inputFiles()) == 1
 
 
 def test_latest_prices_follow_corrections(inputs, lake, deliver):
     deliver("raw_price_snapshots", lambda rows: stream_latest_prices(rows, lake), ["seen_bars", "latest_prices"])
     assert_same_result(lake.read("latest_prices"), run_sql("stream_latest_price", inputs.folder))
+    assert len(lake.read("seen_bars").inputFiles()) == lake.table("seen_bars").version()
 
 
 def test_a_withdrawn_bar_falls_back_to_an_earlier_day_or_to_nothing(spark, lake, tmp_path):
