@@ -1,7 +1,7 @@
 """How much better one zstandard dictionary compresses the windows of a text than another.
 
-A text is first written as terms of eight bytes each: for every word its leading four and six bytes, where it is
-longer, and the word itself. A match in a dictionary is then always a whole word or stem and never letters that two
+A text is first written as terms of eight bytes each: for every word its leading four to seven bytes, where it
+is longer, and the word itself. A match in a dictionary is then always a whole word or stem and never letters that two
 words share by chance, and a short word saves as much as a long one.
 """
 
@@ -14,7 +14,7 @@ import zstandard
 from afterbell.llm.batches import binary_array, expand_ranges, offsets_of
 from afterbell.llm.words import Words, mix
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 # Chained search finds every dictionary entry, where the fast strategies lose those that collide in their table.
 _ZSTD_SETTINGS = {
     "strategy": zstandard.STRATEGY_GREEDY,

@@ -23,13 +23,16 @@ from afterbell.llm.compression import DictionaryPair, Terms
 from afterbell.llm.documents import ids_and_texts, materialised, sampled_labels
 from afterbell.llm.expressions import text_or_empty
 from afterbell.llm.logistic import Logistic, sigmoid
-from afterbell.llm.words import sorted_set
+from afterbell.llm.words import Words, shingle_hashes
+from afterbell.operators.dedup import keep_first
 
 _FOLDS = 4
 # A dictionary has at most this many terms of its own class, and this many common ones.
 _CLASS_TERMS, _COMMON_TERMS = 4096, 512
-# A term is typical of a class if it is this many times as frequent there and its G statistic has p < 0.001.
-_MIN_LIFT, _MIN_EVIDENCE = 12.0, 10.83
+# A term is typical of a class if it is this many times as frequent there and its G statistic has p < 1e-6.
+_MIN_LIFT, _MIN_EVIDENCE = 20.0, 24.0
+# A text counts for at most this many uses of a term, which alone are never evidence enough.
+_USES_PER_TEXT = 3
 _COUNTING_BYTES = 4 << 20
 
 
@@ -62,12 +65,14 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` documents that ``labels`` marks ``toxic`` or not.
 
-    Null ids and labels are skipped. A text counts once however often it occurs, and as toxic if any copy is. With
-    no toxic example, as for empty tables, the model scores every text as harmless.
+    Null ids and labels are skipped. Of texts with one label and one MinHash sample, as copies and most near copies
+    have, only one counts. With no toxic example, as for empty tables, the model scores every text as harmless.
     """
     chosen = sampled_labels(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "toxic", max_examples)
-    distinct = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("label").alias("toxic"))
-    examples = materialised(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
+    labelled = ids_and_texts(docs).join(F.broadcast(chosen.toDF("doc_id", "toxic")), "doc_id")
+    families = labelled.withColumn("family", F.arrow_udf(_smallest_shingle, "long")("text"))
+    distinct = keep_first(families, ["family", "toxic"], ["text"])
+    examples = materialised(distinct.select("text", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold")))
     counts = _TermCounts.of(examples)
 
     unseen = [counts.dictionaries([other for other in range(_FOLDS) if other != fold]) for fold in range(_FOLDS)]
@@ -101,10 +106,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.3) -> Da
 
 @dataclass(frozen=True)
 class _TermCounts:
-    """The terms that may enter a dictionary. ``holders[term, fold, class]`` of ``sizes[fold, class]`` texts have it."""
+    """The terms that may enter a dictionary. They have ``uses[term, fold, class]`` in ``sizes[fold, class]`` texts."""
 
     codes: np.ndarray
-    holders: np.ndarray
+    uses: np.ndarray
     sizes: np.ndarray
 
     @classmethod
@@ -115,7 +120,7 @@ class _TermCounts:
 
         def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in text_slices(batches, _COUNTING_BYTES):
-                sets = [sorted_set(codes) for codes in Terms.of(rows["text"]).by_text()]
+                sets = [_first_uses(codes) for codes in Terms.of(rows["text"]).by_text()]
                 codes = pa.array(np.concatenate(sets).view(np.int64)).dictionary_encode()
                 slots = np.repeat(rows["cell"], list(map(len, sets))) * len(codes.dictionary) + codes.indices.to_numpy()
                 table = np.bincount(slots, minlength=sizes.size * len(codes.dictionary)).reshape(sizes.size, -1)
@@ -128,7 +133,8 @@ class _TermCounts:
             partial.groupBy("code").agg(*(F.sum(name).alias(name) for name in names)).where(ordinary + toxic > 1)
         )
         # A term's excess over its expected count among toxic texts, in standard deviations up to a factor.
-        excess = (toxic - (ordinary + toxic) * float(sizes[:, 1].sum() / max(sizes.sum(), 1))) / F.sqrt(ordinary + toxic)
+        toxic_share = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
+        excess = (toxic - (ordinary + toxic) * toxic_share) / F.sqrt(ordinary + toxic)
         rankings = [(-excess, 2 * _CLASS_TERMS), (excess, 2 * _CLASS_TERMS), (-(ordinary + toxic), _COMMON_TERMS)]
         best = pa.concat_tables(totals.orderBy(order, "code").limit(limit).toArrow() for order, limit in rankings)
         codes, rows = np.unique(best["code"], return_index=True)
@@ -136,21 +142,34 @@ class _TermCounts:
 
     def dictionaries(self, folds: Sequence[int]) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary as the given folds alone would have them."""
-        holders, sizes = self.holders[:, folds].sum(axis=1), np.maximum(self.sizes[folds].sum(axis=0), 1)
-        observed = np.stack([holders, sizes - holders])
-        expected = observed.sum(axis=2, keepdims=True) * sizes / sizes.sum()
-        evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 2))
-        rates = holders / sizes
+        uses, sizes = self.uses[:, folds].sum(axis=1), np.maximum(self.sizes[folds].sum(axis=0), 1)
+        expected = uses.sum(axis=1, keepdims=True) * sizes / sizes.sum()
+        evidence = 2 * (uses * np.log(np.maximum(uses, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
+        rates = uses / sizes
         typical = (rates >= _MIN_LIFT * rates[:, ::-1]) & (evidence >= _MIN_EVIDENCE)[:, None]
 
         def strongest(eligible: np.ndarray, strength: np.ndarray, limit: int) -> bytes:
             return self.codes[eligible][np.argsort(strength[eligible], kind="stable")[-limit:]].tobytes()
 
-        common = strongest(~typical.any(axis=1), holders.sum(axis=1), _COMMON_TERMS)
+        common = strongest(~typical.any(axis=1), uses.sum(axis=1), _COMMON_TERMS)
         ordinary, toxic = (strongest(typical[:, side], evidence, _CLASS_TERMS) + common for side in (0, 1))
         return toxic, ordinary
 
 
+def _smallest_shingle(texts: pa.Array) -> pa.Array:
+    smallest = []
+    for rows in text_slices([pa.record_batch({"text": texts})]):
+        words = Words.without_punctuation(rows["text"])
+        hashes, bounds = shingle_hashes(words.hashes(), words.bounds, 3)
+        smallest += [text.min(initial=2**63 - 1) for text in np.split(hashes.view(np.int64), bounds[1:-1])]
+    return pa.array(smallest, pa.int64())
+
+
+def _first_uses(codes: np.ndarray) -> np.ndarray:
+    codes = np.sort(codes)
+    return np.append(codes[:_USES_PER_TEXT], codes[_USES_PER_TEXT:][codes[_USES_PER_TEXT:] != codes[:-_USES_PER_TEXT]])
+
+
 def _window_gains(examples: DataFrame, dictionaries: Sequence[tuple[bytes, bytes]], window_words: int) -> DataFrame:
     """Each example's windows, as pairs of words and bytes saved, under the dictionaries of its fold."""
 
