@@ -20,7 +20,7 @@ def splits_at_spaces(definition: str) -> bool:
     spec = json.loads(definition)
     splitter = spec.get("pre_tokenizer") or {}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and not spec.get("normalizer")
         and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
     )

@@ -51,7 +51,8 @@ def format_conversations(messages: DataFrame, schemas: Schemas, part_messages: i
     turns by a digest of the message. Rows without ``conv_id`` are one conversation, and null call ids link nothing.
     No rows give none. Other columns are ignored.
     """
-    ordered = materialised(with_position(_checked(messages, schemas), [F.asc_nulls_last("turn"), "digest"], ["conv_id"]))
+    in_log_order = [F.asc_nulls_last("turn"), "digest"]
+    ordered = materialised(with_position(_checked(messages, schemas), in_log_order, ["conv_id"]))
     calls = ordered.select("conv_id", "position", F.posexplode("calls").alias("step", "call"))
     calls = calls.select("conv_id", "position", "step", "call.*")
     results = ordered.where("is_result").select("conv_id", "position", "call_id")
@@ -72,7 +73,7 @@ def format_conversations(messages: DataFrame, schemas: Schemas, part_messages: i
         {
             "position": F.expr("if(answer = position, call.position, position)"),
             "step": F.expr("if(answer = position, call.step, NULL)"),
-            "problems": F.array_append("problems", F.expr(result_problem)),
+            "problems": F.concat("problems", F.array(F.expr(result_problem))),
         }
     )
     entries = placed.unionByName(ordered.where("NOT is_result"), allowMissingColumns=True)
@@ -108,7 +109,8 @@ def _checked(messages: DataFrame, schemas: Schemas) -> DataFrame:
         return pa.array([_check_message(schemas, **row) for row in rows.to_pylist()], _ARROW_CHECKED)
 
     role, call_id = F.col("role").cast("string").alias("role"), F.col("tool_call_id").cast("string").alias("call_id")
-    message = F.struct(role, text_or_empty().alias("text"), F.transform("tool_calls", call_fields).alias("calls"), call_id)
+    calls = F.transform("tool_calls", call_fields).alias("calls")
+    message = F.struct(role, text_or_empty().alias("text"), calls, call_id)
     distinct = messages.select("conv_id", "turn", message.alias("message")).distinct()
     checked = distinct.select(
         "conv_id",
@@ -121,7 +123,7 @@ def _checked(messages: DataFrame, schemas: Schemas) -> DataFrame:
     return materialised(checked.select("*", "checked.*").drop("checked"))
 
 
-def _check_message(schemas: Schemas, role: str | None, text: str, calls: list[dict] | None, call_id: str | None) -> dict:
+def _check_message(schemas: Schemas, role: str | None, text: str, calls: list | None, call_id: str | None) -> dict:
     message, problems = {"role": role, "content": text}, [] if role else ["missing_role"]
     if role == "tool":
         message["tool_call_id"] = call_id
