@@ -27,7 +27,7 @@ class CoTraining:
     """The classifiers learn from at most ``max_labels`` labelled documents, a quarter of which only calibrate.
 
     In each of the ``rounds`` a view passes on about ``pseudo_labels`` of the documents whose class it gives a
-    probability of ``confidence`` or more, and that the other view does not as confidently put in the other class.
+    probability of ``confidence`` or more.
     """
 
     max_labels: int = 20_000
@@ -62,7 +62,8 @@ def score_quality(
     for number in range(plan.rounds):
         offered = _pseudo_labels(rows.where("bad IS NULL"), views, plan, number)
         for learner, known in lessons.items():
-            new = offered.filter((np.asarray(offered["learner"]) == learner) & ~np.isin(offered["doc_id"], known["doc_id"]))
+            unseen = ~np.isin(offered["doc_id"], known["doc_id"])
+            new = offered.filter(unseen & (np.asarray(offered["learner"]) == learner))
             lessons[learner] = pa.concat_tables([known, new.select(known.column_names).cast(known.schema)])
         views = _Views.fit(lessons, calibration)
 
@@ -114,8 +115,8 @@ def _pseudo_labels(unlabelled: DataFrame, views: _Views, plan: CoTraining, seed:
     """An even draw of confidently judged documents, each with its label and the view that is its ``learner``."""
     sure = float(np.log(plan.confidence / (1 - plan.confidence)))
     judged = unlabelled.where("doc_id IS NOT NULL").select("doc_id", "content", "slots", *views.logits())
-    roles = "stack(2, 'content', by_metadata, by_content, 'metadata', by_content, by_metadata) AS (learner, told, own)"
-    confident = judged.selectExpr("*", roles).where(f"abs(told) >= {sure} AND sign(told) * own > {-sure}")
+    roles = "stack(2, 'content', by_metadata, 'metadata', by_content) AS (learner, told)"
+    confident = judged.selectExpr("*", roles).where(f"abs(told) >= {sure}")
     drawn = F.lit(False)
     for learner, available in confident.groupBy("learner").count().collect():
         lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(available))
