@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm.expressions import text_or_empty
 from afterbell.operators.dedup import keep_first
+from afterbell.operators.joins import fits_broadcast
 from afterbell.session import checkpointed
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,6 +46,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return keep_first(identified, ["doc_id"], order).union(docs.where("doc_id IS NULL"))
 
 
+def joined_to_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The inner join of a wide table and one with a row for some of its keys, which is stored and measured first.
+
+    While those keys fit a broadcast they filter ``rows`` as it is read, so that only matching rows are shuffled.
+    """
+    few = materialised(few)
+    keys = few.select(key)
+    return (rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows).join(few, key)
+
+
 def sampled_labels(labels: DataFrame, column: str, limit: int) -> DataFrame:
     """``doc_id`` and a boolean ``label`` for at most ``limit`` documents, chosen by a hash of the id."""
     return known_labels(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
