@@ -59,7 +59,7 @@ def remove_repeated_text(docs: DataFrame, rules: RepeatRules = RepeatRules()) ->
     """
     docs = one_row_per_id(docs.select("doc_id", F.col("text").cast("string")))
     spans = or_no_spans(F.col("spans"))
-    remaining = without_spans(F.col("text"), spans).cast("string")
+    remaining = F.when(F.col("text").isNotNull(), without_spans(F.col("text"), spans).cast("string"))
     joined = join_on(docs, _removals(ids_and_texts(docs), rules), ["doc_id"], "left")
     return joined.select("doc_id", spans.alias("spans"), remaining.alias("text"))
 
