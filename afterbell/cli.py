@@ -9,26 +9,29 @@ from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.operators.corpus import embed_corpus
+from afterbell.functions.models import Encoder
+from afterbell.functions.onnx_encoder import onnx_encoder
 from afterbell.operators.relational import COMPANY_TABLES
+from afterbell.operators.unions import union_all
 from afterbell.operators.workspace import USER_TABLES
 from afterbell.plans.bronze import clear_backlog
 from afterbell.plans.changes import capture_feed
-from afterbell.plans.daily import refresh_lake
+from afterbell.plans.daily import refresh_lake, refresh_search
 from afterbell.plans.deletes import delete_untracked_companies
 from afterbell.plans.gold import backfill_history
-from afterbell.plans.models import current_encoder, fill_sentiment, train_encoder
+from afterbell.plans.models import current_encoder, fill_sentiment, load_encoder, train_encoder
 from afterbell.plans.registry import current_registry, load_registry, switch_tracking
 from afterbell.plans.reports import logger
 from afterbell.plans.research import ResearchTables, answer_read_calls
-from afterbell.plans.workspace import apply_write_calls
+from afterbell.plans.workspace import capture_write_calls
 from afterbell.queries.catalog import QUERIES
 from afterbell.run import Run
 from afterbell.schemas import RAW_KEYS
 from afterbell.session import build_session
+from afterbell.sources.inbox import posted_calls
 from afterbell.sources.inputs import Inputs
-from afterbell.sources.lake import LAYERS, Lake
-from afterbell.sources.landing import stream_responses
+from afterbell.sources.lake import LAYERS, Lake, as_of_last_run
+from afterbell.sources.landing import read_responses, stream_responses
 from afterbell.streaming.bronze import stream_ingest
 from afterbell.streaming.changes import stream_daily_counts, stream_events
 from afterbell.streaming.news import stream_index, stream_sentiment
@@ -50,6 +53,7 @@ _SHARED_ARGUMENTS = {
     "--input": {"required": True, "help": "the folder of input tables"},
     "--lake": {"required": True, "help": "the root folder of the stored tables"},
     "--landing": {"help": "a folder of JSON Lines responses to ingest instead of the input's"},
+    "--encoder": {"nargs": 3, "metavar": ("NAME", "ONNX", "TOKENIZER"), "help": "a pretrained encoder and its files"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "table": {"choices": [table for tables in LAYERS.values() for table in tables], "metavar": "table"},
 }
@@ -90,8 +94,9 @@ def _track(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Run the daily job. To resume after a stop, give the same run time."""
-    spark = build_session(options.master)
-    refresh_lake(spark, options.input, options.lake, options.run_time, landing_folder=options.landing)
+    spark, encoder = build_session(options.master), _encoder(options)
+    responses = read_responses(spark, options.landing) if options.landing else None
+    refresh_lake(spark, options.input, options.lake, options.run_time, encoder, responses, options.rebuild_index)
 
 
 def _capture_changes(options: argparse.Namespace) -> None:
@@ -110,9 +115,9 @@ def _backfill_history(options: argparse.Namespace) -> None:
 def _train_encoder(options: argparse.Namespace) -> None:
     """Learn a text encoder from a refreshed lake's corpus, and search with it from now on."""
     lake = _lake(options)
-    corpus = lake.read("news_for_search")
-    train_encoder(lake, corpus)
-    lake.table("search_index").replace(embed_corpus(corpus, current_encoder(lake)))
+    corpus = lake.table("news_for_search")
+    train_encoder(lake, corpus.read())
+    refresh_search(lake, Run.at(corpus.notes()["run_time"]), load_encoder(lake), rebuild=True)
 
 
 def _fill_sentiment(options: argparse.Namespace) -> None:
@@ -125,15 +130,16 @@ def _answer_calls(options: argparse.Namespace) -> None:
     """Answer the logged read requests from a refreshed lake."""
     inputs, lake = _inputs(options), _lake(options)
     vectors = inputs.read("article_vectors") if inputs.has("article_vectors") else None
-    tables = ResearchTables.stored(lake, current_registry(lake, inputs), vectors)
+    tables = ResearchTables.stored(lake, current_registry(lake, inputs), vectors, _encoder(options))
     answer_read_calls(lake, tables, inputs.read("tool_calls"))
 
 
 def _apply_calls(options: argparse.Namespace) -> None:
-    """Apply the logged watchlist, note and report requests."""
+    """Apply the watchlist, note and report requests of the log and the lake's inbox, and log what they change."""
     inputs, lake = _inputs(options), _lake(options)
     lake.adopt(inputs, *USER_TABLES)
-    apply_write_calls(lake, inputs.read("tool_calls"), options.model)
+    logged = [inputs.read("tool_calls")] if inputs.has("tool_calls") else []
+    capture_write_calls(lake, union_all([*logged, posted_calls(lake)]), options.model, Run.now())
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -146,7 +152,7 @@ def _stream(options: argparse.Namespace) -> None:
         lake.adopt(inputs, *RAW_KEYS)
         start = partial(start, registry=current_registry(lake, inputs))
     elif start is stream_index:
-        start = partial(start, encoder=current_encoder(lake))
+        start = partial(start, encoder=_encoder(options))
     elif start is stream_watchlist_calls:
         lake.adopt(inputs, "watchlists")
     start(rows, lake=lake, interval=options.interval).awaitTermination()
@@ -165,7 +171,9 @@ def _delete_untracked(options: argparse.Namespace) -> None:
 
 def _show(options: argparse.Namespace) -> None:
     """Show the first rows of a stored table or report."""
-    _lake(options).table(options.table).read(options.version).show(options.rows)
+    table = _lake(options).table(options.table)
+    version = options.version or table.version()
+    as_of_last_run(table, version, table.read(version)).show(options.rows)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -181,11 +189,13 @@ def _restore(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite a table into few files, and list the folders that its last versions no longer use."""
-    table = _lake(options).table(options.table)
-    table.compact()
-    for folder in table.superseded_folders(options.keep_versions):
-        print(folder)
+    """Rewrite a table into few files."""
+    _lake(options).table(options.table).compact()
+
+
+def _encoder(options: argparse.Namespace) -> Encoder:
+    lake = _lake(options)
+    return onnx_encoder(lake.spark, *options.encoder) if options.encoder else current_encoder(lake)
 
 
 def _inputs(options: argparse.Namespace) -> Inputs:
@@ -219,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     track.add_argument("--sector")
     track.add_argument("--ticker")
 
-    refresh = add("refresh", _refresh, "--input", "--lake", "--landing")
+    refresh = add("refresh", _refresh, "--input", "--lake", "--landing", "--encoder")
+    refresh.add_argument("--rebuild-index", action="store_true", help="encode everything anew, as for another encoder")
     refresh.add_argument("--run-time", required=True, type=Run.at, help="an ISO 8601 date or time")
     add("capture-changes", _capture_changes, "--input", "--lake")
     add("backfill-history", _backfill_history, "--lake")
@@ -227,18 +238,18 @@ def _parser() -> argparse.ArgumentParser:
     fill = add("fill-sentiment", _fill_sentiment, "--lake")
     fill.add_argument("--test-from", required=True, type=date.fromisoformat, help="the first day to hold out")
 
-    add("answer-calls", _answer_calls, "--input", "--lake")
+    add("answer-calls", _answer_calls, "--input", "--lake", "--encoder")
     apply_calls = add("apply-calls", _apply_calls, "--input", "--lake")
     apply_calls.add_argument("--model", required=True, help="the name of the model that wrote the reports")
 
-    stream = add("stream", _stream, "--input", "--lake", "--landing")
+    stream = add("stream", _stream, "--input", "--lake", "--landing", "--encoder")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="the time between batches, such as '5 minutes'")
 
     add("show", _show, "table", "--lake", "--rows").add_argument("--version", type=int, help="an earlier version")
     add("sql", _sql, "--lake", "--rows").add_argument("query")
     add("restore", _restore, "table", "--lake").add_argument("--version", required=True, type=int)
-    add("compact", _compact, "table", "--lake").add_argument("--keep-versions", type=int, default=7)
+    add("compact", _compact, "table", "--lake")
     add("clear-backlog", _clear_backlog, "--lake")
     add("delete-untracked", _delete_untracked, "--lake")
     return parser

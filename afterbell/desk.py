@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from afterbell.functions.models import TextModel
+from afterbell.functions.models import Encoder
 from afterbell.operators import research, search
 from afterbell.operators.gold import market_summary
+from afterbell.operators.unions import union_all
 from afterbell.operators.watchlists import watchlist_view
+from afterbell.operators.workspace import apply_watchlist_calls
 from afterbell.plans.models import current_encoder
 from afterbell.plans.research import stored_sector_view
-from afterbell.plans.workspace import save_notes, save_reports, update_watchlists
+from afterbell.plans.search import search_lake
 from afterbell.run import Run
 from afterbell.schemas import INPUT_SCHEMAS
+from afterbell.sources.inbox import post_call, posted_calls
 from afterbell.sources.lake import Lake
 
 
@@ -26,12 +29,13 @@ from afterbell.sources.lake import Lake
 class Desk:
     """One user's access to a lake. Each call goes through the same operators as a logged one.
 
-    ``encoder`` is needed only if the index was built with another than the lake's own.
+    ``encoder`` is needed only if the index was built with another than the lake's own. Writes are left in the
+    lake's inbox for ``apply-calls``, so any number of desks may write at once.
     """
 
     lake: Lake
     user_email: str
-    encoder: TextModel | None = None
+    encoder: Encoder | None = None
 
     def get_price_data(self, ticker: str) -> DataFrame:
         """The ticker's last bar, market cap and sector; no row if it is unknown."""
@@ -67,46 +71,51 @@ class Desk:
     def search_news(self, query: str, num_results: int | None = None) -> DataFrame:
         """The index entries nearest to the query or, while there is no index, the articles that contain it."""
         call = self._call("search_news", content=query, max_results=num_results)
-        index = self.lake.table("search_index")
-        if not index.exists():
+        if not self.lake.table("search_index").exists():
             return _in_order(search.keyword_search(self.lake.read("news_articles"), call))
-        entries = index.read()
-        hits = search.text_search(entries, call, self.encoder or current_encoder(self.lake))
-        return _in_order(search.with_display_fields(hits, entries))
+        return _in_order(search_lake(self.lake, call, self.encoder or current_encoder(self.lake)))
 
     def market_summary(self) -> DataFrame:
         """Every ticker's last close and return, best first."""
         return _in_order(market_summary(self.lake.read("ticker_daily_summary")))
 
     def watchlist(self) -> DataFrame:
-        """The user's watchlist entries without repeats."""
-        return _in_order(watchlist_view(self.lake.read("watchlists"), self.user_email))
+        """The user's watchlist entries without repeats, as they will be once the inbox is applied."""
+        history, own = self.lake.table("watchlist_removals"), F.col("user_email") == self.user_email
+        calls = union_all([posted_calls(self.lake), *([history.read()] if history.exists() else [])])
+        entries = apply_watchlist_calls(self.lake.read("watchlists").where(own), calls.where(own))
+        return _in_order(watchlist_view(entries, self.user_email))
 
     def add_to_watchlist(self, ticker: str, watchlist_name: str | None = None) -> None:
         """Add a ticker to a list, by default to ``My Watchlist``."""
-        update_watchlists(self.lake, self._call("add_to_watchlist", ticker=ticker, watchlist_name=watchlist_name))
+        self._post("add_to_watchlist", ticker=ticker, watchlist_name=watchlist_name)
 
     def remove_from_watchlist(self, ticker: str, watchlist_name: str | None = None) -> None:
         """Remove a ticker from a list, by default from all the user's lists."""
-        call = self._call("remove_from_watchlist", ticker=ticker, watchlist_name=watchlist_name)
-        update_watchlists(self.lake, call)
+        self._post("remove_from_watchlist", ticker=ticker, watchlist_name=watchlist_name)
 
     def save_research_note(self, ticker: str, note: str) -> None:
         """Save a short remark on a ticker."""
-        save_notes(self.lake, self._call("save_research_note", ticker=ticker, content=note))
+        self._post("save_research_note", ticker=ticker, content=note)
 
     def save_analysis_report(self, ticker: str, report_text: str, model: str) -> None:
         """Save a report on a ticker, labelled with the model that wrote it."""
-        save_reports(self.lake, self._call("save_analysis_report", ticker=ticker, content=report_text), model)
+        self._post("save_analysis_report", ticker=ticker, content=report_text, model=model)
 
     def _rows_of(self, table: str, tickers: Sequence[str]) -> DataFrame:
         # A filter reaches the Parquet scan, which the join with the call alone would not.
         return self.lake.read(table).where(F.col("ticker").isin([F.upper(F.lit(ticker)) for ticker in tickers]))
 
+    def _request(self, tool: str, arguments: dict[str, object]) -> dict[str, object]:
+        caller = {"call_id": secrets.randbits(63), "user_email": self.user_email, "called_at": Run.now().time}
+        return {**caller, "tool": tool, **arguments}
+
     def _call(self, tool: str, **arguments: object) -> DataFrame:
-        call = {"call_id": secrets.randbits(63), "user_email": self.user_email, "called_at": Run.now().time}
         schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS["tool_calls"]))
-        return self.lake.spark.createDataFrame(pa.Table.from_pylist([{**call, "tool": tool, **arguments}], schema))
+        return self.lake.spark.createDataFrame(pa.Table.from_pylist([self._request(tool, arguments)], schema))
+
+    def _post(self, tool: str, **arguments: object) -> None:
+        post_call(self.lake, self._request(tool, arguments))
 
 
 def _found(answer: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from afterbell.functions.matrices import row_blocks
+from afterbell.functions.matrices import row_blocks, row_products, to_matrix, unit_rows
 
 # Vectors closer than this count as equal. It is the precision of the stored floats.
 SAME_VECTOR = 1e-6
@@ -64,3 +65,22 @@ def effective_dimensions(sample: np.ndarray, centres: np.ndarray) -> float:
     residuals = sample - centres[nearest_centre(sample, centres)]
     covariance = residuals.T @ residuals
     return float(np.trace(covariance) ** 2 / np.square(covariance).sum()) if covariance.any() else 1.0
+
+
+def cells_within_reach(queries: pa.Table | pa.RecordBatch, cells: pa.Table, reach: float) -> np.ndarray:
+    """The rows of queries, and the rows of cells in which their ``k`` nearest vectors may lie.
+
+    A query visits all cells up to the nearest that holds ``k`` vectors. It also visits every cell whose centre
+    falls short of that by less than ``reach`` standard deviations of the scores in that cell. So a query
+    inside a cluster visits few cells and one between clusters many, which no fixed number could serve as well.
+    """
+    centres, sizes, spreads = to_matrix(cells["centre"]), cells["size"].to_numpy(), cells["spread"].to_numpy()
+    found = [np.empty((0, 2), np.int64)]
+    for block in row_blocks(len(queries) if len(cells) else 0, len(cells)):
+        scores = unit_rows(to_matrix(queries["embedding"][block])) @ centres.T
+        can_fill = sizes >= queries["k"][block].to_numpy()[:, None]
+        to_beat = np.where(can_fill, scores, -np.inf).max(axis=1, keepdims=True)
+        # The farther a query is from a centre, the more its scores vary within that cell.
+        distances = np.sqrt(np.maximum(1 - 2 * scores + row_products(centres, centres), 0))
+        found.append(np.argwhere(scores + reach * spreads * distances >= to_beat) + [block.start, 0])
+    return np.concatenate(found).T

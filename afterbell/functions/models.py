@@ -3,12 +3,13 @@
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType
 
@@ -22,7 +23,23 @@ ANALYST_INSTRUCTION = (
     "The price is the last daily close, so do not present it as a live quote."
 )
 
-_SLOTS_PER_WORD = 4
+_SLOTS_PER_WORD = 16
+# What a word weighs in the ticker, the title and the description of a search text.
+_FIELD_WEIGHTS = (1.5, 1.25, 1.0)
+# Outside the ticker, words of up to this many characters weigh half: they are mostly the commonest ones.
+_SHORT_WORD = 3
+
+
+class Encoder(Protocol):
+    """What makes vectors of texts. It is ``lexical`` if texts come out close just by sharing words, and works
+    ``by_row`` if it leaves rows where they are."""
+
+    name: str
+    lexical: bool
+    by_row: bool
+
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the ``embedding`` of a text column."""
 
 
 @dataclass(frozen=True)
@@ -31,40 +48,60 @@ class TextModel:
 
     name: str
     apply: Callable[[Column], Column]
+    lexical: bool = False
+    by_row = True
+
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
+        """Act as an ``Encoder``."""
+        return rows.withColumn("embedding", self.apply(F.col(text)))
+
+
+def word_weights(text: Column) -> Column:
+    """Each distinct ``word`` of a search text with its ``weight`` in the default encoder."""
+    in_ticker, in_title, elsewhere = _FIELD_WEIGHTS
+
+    def entry(word: Column, leading: Column) -> Column:
+        weight = F.coalesce(leading, F.lit(elsewhere))
+        weight = F.when((F.length(word) <= _SHORT_WORD) & (weight < in_ticker), weight / 2).otherwise(weight)
+        return F.struct(word.alias("word"), weight.alias("weight"))
+
+    # Distinct words keep the order of their first use, so those of the leading fields come first.
+    one, two = (F.size(distinct_words(F.substring_index(text, FIELD_SEPARATOR, fields))) for fields in (1, 2))
+    leading = F.concat(F.array_repeat(F.lit(in_ticker), one), F.array_repeat(F.lit(in_title), two - one))
+    return F.zip_with(distinct_words(text), leading, entry)
 
 
-def hashing_encoder(dimensions: int = 256) -> TextModel:
+def hashing_encoder(dimensions: int = 1024) -> TextModel:
     """An encoder that needs no training: texts come out close if they share words.
 
-    Each distinct word adds or subtracts one in four hashed slots, one per quarter of the vector. With a single
-    slot, two words that collide would be indistinguishable; with four they differ in the other three. Words
-    in the first field of a search text count double, so that a search for a ticker stands out from collisions.
+    Each distinct word adds or subtracts its weight in 16 hashed slots, one in each part of the vector. With few
+    slots, the best chance collision in a large corpus would outscore a text that does have the word.
     """
-    if dimensions <= 0 or dimensions % _SLOTS_PER_WORD:
-        raise ValueError(f"dimensions must be a positive multiple of {_SLOTS_PER_WORD}")
-    quarter = dimensions // _SLOTS_PER_WORD
+    per_word = min(_SLOTS_PER_WORD, dimensions)
+    if dimensions <= 0 or dimensions % per_word:
+        raise ValueError(f"dimensions must be positive, and a multiple of {_SLOTS_PER_WORD} if more")
+    part = dimensions // per_word
 
     def embed(texts: pa.Array) -> pa.Array:
-        tokens = pc.list_flatten(texts).dictionary_encode()
+        words, weights = pc.list_flatten(texts).flatten()
+        tokens = words.dictionary_encode()
         digests = b"".join(
-            hashlib.blake2b(word.encode(), digest_size=4 * _SLOTS_PER_WORD).digest()
-            for word in tokens.dictionary.to_pylist()
+            hashlib.blake2b(word.encode(), digest_size=4 * per_word).digest() for word in tokens.dictionary.to_pylist()
         )
-        hashes = np.frombuffer(digests, "<u4").reshape(-1, _SLOTS_PER_WORD).astype(np.int64)
-        slots = (hashes >> 1) % quarter + np.arange(_SLOTS_PER_WORD) * quarter
-        signs = 1.0 - 2 * (hashes & 1)
+        hashes = np.frombuffer(digests, "<u4").reshape(-1, per_word).astype(np.int64)
+        slots, signs = (hashes >> 1) % part + np.arange(per_word) * part, 1 - 2 * (hashes & 1)
         rows, ids = pc.list_parent_indices(texts).to_numpy(), tokens.indices.to_numpy()
-        cells = rows[:, None] * dimensions + slots[ids]
-        sums = np.bincount(cells.ravel(), signs[ids].ravel(), len(texts) * dimensions).reshape(-1, dimensions)
+        # Weights are multiples of an eighth, so their sums are exact in single precision.
+        sums, terms = np.zeros((len(texts), dimensions), np.float32), signs[ids] * weights.to_numpy()[:, None]
+        np.add.at(sums.reshape(-1), (rows[:, None] * dimensions + slots[ids]).ravel(), terms.astype(np.float32).ravel())
         # Words can cancel each other out exactly, but only a text without words may be all zero.
         sums[rows[~sums.any(axis=1)[rows]], 0] = 1
-        return to_vectors(unit_rows(sums).astype(np.float32))
+        return to_vectors(unit_rows(sums))
 
     def encode(text: Column) -> Column:
-        first_field = F.substring_index(text, FIELD_SEPARATOR, 1)
-        return F.arrow_udf(embed, EMBEDDING_TYPE)(F.concat(distinct_words(first_field), distinct_words(text)))
+        return F.arrow_udf(embed, EMBEDDING_TYPE)(word_weights(text))
 
-    return TextModel(f"hashed-words-{dimensions}", encode)
+    return TextModel(f"weighted-hashed-words-{dimensions}", encode, lexical=True)
 
 
 DEFAULT_ENCODER = hashing_encoder()

@@ -13,12 +13,14 @@ _STRICT_JSON = {
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of the declared ``fields``; null unless ``text`` is one valid JSON object that fits them."""
     # Spark stops reading after the first value. Embedding the text makes it notice anything that follows.
-    embedded = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
-    schema = f"found array<struct<{fields}>>, complete boolean, _damaged string"
+    # The marker must come out as the second element, which it does not if the text closes the list by itself.
+    embedded = F.concat(F.lit('{"found":['), text, F.lit(',{"_marker":true}],"complete":true}'))
+    schema = f"found array<struct<{fields}, _marker: boolean>>, complete boolean, _damaged string"
 
     def only_object(parsed: Column) -> Column:
         found = parsed["found"]
-        return F.when(parsed["complete"] & parsed["_damaged"].isNull() & (F.size(found) == 1), F.get(found, 0))
+        alone = (F.size(found) == 2) & F.get(found, 1)["_marker"]
+        return F.when(parsed["complete"] & parsed["_damaged"].isNull() & alone, F.get(found, 0))
 
     # As the argument of a lambda the text is parsed once, however often the result is used.
     return F.transform(F.array(F.from_json(embedded, schema, _STRICT_JSON)), only_object)[0]

@@ -14,7 +14,18 @@ def parse_timestamp(text: Column) -> Column:
 
     A plain cast would accept text such as ``2025`` or ``12:30``, and would apply the session's zone.
     """
-    text = F.trim(text)
+    return F.transform(F.array(_in_extended_format(text)), _parse_extended)[0]
+
+
+def _in_extended_format(text: Column) -> Column:
+    """Trimmed text with the separators that the basic format leaves out, and a point for a decimal comma."""
+    text = F.regexp_replace(F.trim(text), r"^(\d{4})(\d\d)(\d\d)(?!\d)", "$1-$2-$3")
+    text = F.regexp_replace(text, rf"({_DAY}T\d\d)(\d\d)", "$1:$2")
+    text = F.regexp_replace(text, rf"({_MINUTE})(\d\d)", "$1:$2")
+    return F.regexp_replace(text, rf"({_MINUTE}:\d\d),", "$1.")
+
+
+def _parse_extended(text: Column) -> Column:
     spelled_out = (
         F.when(text.rlike(rf"{_SECOND}{_ZONE}\z"), text)
         .when(text.rlike(rf"{_SECOND}\z"), F.concat(text, F.lit("Z")))
@@ -27,7 +38,7 @@ def parse_timestamp(text: Column) -> Column:
 
 def written_date(text: Column) -> Column:
     """The date with which an ISO 8601 text starts, whatever zone follows."""
-    return F.substring(F.trim(text), 1, 10).try_cast("date")
+    return F.substring(_in_extended_format(text), 1, 10).try_cast("date")
 
 
 def utc_date(timestamp: Column | str) -> Column:

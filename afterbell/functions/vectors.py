@@ -41,6 +41,6 @@ def cosine(left: Column, right: Column) -> Column:
     return F.arrow_udf(scores, DoubleType())(left, right)
 
 
-def vector_sum(vector: str, dimensions: int) -> Column:
-    """Aggregate: the element-wise sum of vectors."""
-    return F.expr(f"array({', '.join(f'sum({vector}[{index}])' for index in range(dimensions))})")
+def vector_sum(vector: str, dimensions: int, weight: str = "1") -> Column:
+    """Aggregate: the element-wise sum of vectors, each times a SQL expression."""
+    return F.expr(f"array({', '.join(f'sum({vector}[{index}] * {weight})' for index in range(dimensions))})")

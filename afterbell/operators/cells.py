@@ -1,7 +1,8 @@
 """An approximate vector index: vectors grouped into cells by k-means, of which a search visits only a few.
 
 All functions take rows of ``article_id`` and a usable ``embedding``, and work on the vectors scaled to
-length 1. Only centres and a seed sample ever leave the cluster, and ``MAX_CELLS`` bounds both.
+length 1. Only the top cells' centres and their seed sample leave the cluster. Their number is bounded, and a
+larger index grows downwards instead: see ``subcells``.
 """
 
 import math
@@ -14,15 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.centres import SAME_VECTOR, effective_dimensions, nearest_centre, seed_centres, sums_by_cell
-from afterbell.functions.matrices import row_blocks, row_products, to_matrix, to_vectors, unit_rows
+from afterbell.functions.centres import (
+    SAME_VECTOR,
+    cells_within_reach,
+    effective_dimensions,
+    nearest_centre,
+    seed_centres,
+    sums_by_cell,
+)
+from afterbell.functions.matrices import row_blocks, to_matrix, to_vectors, unit_rows
 from afterbell.functions.vectors import fingerprint
 from afterbell.operators.dedup import top_per_key
 from afterbell.operators.matchers import COSINE
 from afterbell.operators.scans import MAX_HITS, scan_cells, scan_tiles
+from afterbell.operators.subcells import descend, split_large_cells
 from afterbell.session import checkpointed
 
-MAX_CELLS = 8192
+MAX_TOP_CELLS = 1024
+MAX_CELL_SIZE = 4096
 DEFAULT_REACH = 2.0
 
 _SEEDS_PER_CELL = 32
@@ -35,17 +45,19 @@ _RESOLUTION = 2.0**-40
 
 @dataclass(frozen=True)
 class CellIndex:
-    """``vectors`` with their ``cell_id`` and ``distance``, and each cell's ``centre``, ``size`` and ``spread``.
+    """``vectors`` with their ``cell_id`` and ``distance``, and each top cell's ``centre``, ``size`` and ``spread``.
 
-    The spread is the standard deviation of a cell's vectors along a typical direction.
+    The spread is the standard deviation of a cell's vectors along a typical direction. Where cells were split,
+    ``subcells`` leads from a vector's ``top_id`` to its ``cell_id``.
     """
 
     centres: DataFrame
     vectors: DataFrame
+    subcells: DataFrame | None = None
 
     @cached_property
     def cells(self) -> pa.Table:
-        """The rows of ``centres``, of which there are at most ``MAX_CELLS``."""
+        """The rows of ``centres``, of which there are at most ``MAX_TOP_CELLS``."""
         return self.centres.toArrow().sort_by("cell_id")
 
 
@@ -58,24 +70,33 @@ class _Split:
     moved: float
 
 
-def rough_cells(vectors: DataFrame) -> CellIndex:
-    """An index for searching: all vectors, in about the square root of as many cells, seeded from a sample."""
+def rough_cells(vectors: DataFrame, max_cell_size: int = MAX_CELL_SIZE) -> CellIndex:
+    """An index for searching, in which no cell has more than ``max_cell_size`` distinct vectors.
+
+    The top cells number about the square root of the vectors. They are seeded from a sample and refined by one
+    pass over all vectors. Those that are still too large are split, as often as it takes.
+    """
     vectors = checkpointed(vectors)
     total = vectors.count()
-    cells = min(math.isqrt(total), MAX_CELLS)
+    cells = min(math.isqrt(total), MAX_TOP_CELLS)
     sample = _sample(vectors, total, cells)
     centres = seed_centres(sample, cells)
-    return _index(vectors, centres, centres, sample)
+    if total > len(sample):
+        centres = _split(vectors, centres, centres).means
+    index = _index(vectors, centres, centres, sample)
+    if total <= max_cell_size or index.cells["size"].to_numpy().max() <= max_cell_size:
+        return index
+    return CellIndex(index.centres, *split_large_cells(index.vectors, max_cell_size))
 
 
 def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.02, max_passes: int = 100) -> CellIndex:
     """``cells`` non-empty cells, or one for each distinct vector if those are fewer.
 
     Passes over all vectors refine the cells until at most a share ``tolerance`` of the vectors is nearer to
-    the mean of another cell than to that of its own.
+    the mean of another cell than to that of its own. Raises if ``max_passes`` are not enough for that.
     """
-    if not 0 < cells <= MAX_CELLS:
-        raise ValueError(f"cells must be between 1 and {MAX_CELLS}")
+    if not 0 < cells <= MAX_TOP_CELLS:
+        raise ValueError(f"cells must be between 1 and {MAX_TOP_CELLS}")
     vectors = checkpointed(vectors)
     sample = _sample(vectors, vectors.count(), cells)
     seeds = seed_centres(sample, cells)
@@ -86,9 +107,9 @@ def stable_cells(vectors: DataFrame, cells: int, tolerance: float = 0.02, max_pa
         outliers = _outliers(vectors, split, cells - len(split.means))
         refined = _split(vectors, np.vstack([split.means, *outliers]), split.centres)
         if not outliers and refined.moved <= tolerance:
-            break
+            return _index(vectors, split.centres, split.means, sample)
         split = refined
-    return _index(vectors, split.centres, split.means, sample)
+    raise RuntimeError(f"the cells did not settle within {max_passes} passes")
 
 
 def search_cells(index: CellIndex, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
@@ -110,46 +131,33 @@ def contenders(index: CellIndex) -> DataFrame:
     Equal vectors tie in every search and ties go to the smallest ids. So in a crowded cell, a heap of copies is
     reduced to its top ``MAX_HITS`` once instead of once per query, which changes no answer.
     """
-    vectors = index.vectors.select("cell_id", "article_id", "embedding")
+    vectors, columns = index.vectors, ["cell_id", "article_id", "embedding"]
     sizes = index.cells["size"].to_numpy()
     crowded_cells = index.cells["cell_id"].filter(sizes * len(sizes) > _CROWDED * sizes.sum()).to_pylist()
     if not crowded_cells:
-        return vectors
-    is_crowded = F.col("cell_id").isin(crowded_cells)
+        return vectors.select(columns)
+    is_crowded = F.col("top_id").isin(crowded_cells)
     copies = vectors.where(is_crowded).withColumn("fingerprint", fingerprint("embedding"))
     leading = top_per_key(copies, ["cell_id", "fingerprint"], ["article_id"], MAX_HITS)
-    return vectors.where(~is_crowded).unionByName(leading.select(vectors.columns))
+    return vectors.where(~is_crowded).select(columns).union(leading.select(columns))
 
 
 def cells_to_visit(index: CellIndex, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
-    """One row for each query and ``cell_id`` in which its nearest vectors may lie.
-
-    A query visits all cells up to the nearest that holds ``k`` vectors. It also visits every cell whose centre
-    falls short of that by less than ``reach`` standard deviations of the scores in that cell. So a query
-    inside a cluster visits few cells and one between clusters many, which no fixed number could serve as well.
-    """
-    cell_ids, sizes, spreads = (index.cells[name].to_numpy() for name in ("cell_id", "size", "spread"))
-    centres = to_matrix(index.cells["centre"])
+    """One row for each query and ``cell_id`` in which its nearest vectors may lie."""
+    cells = index.cells
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not len(centres):
-            return
-        squared_lengths = row_products(centres, centres)
-        for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), len(centres))):
-            scores = unit_rows(to_matrix(block["embedding"])) @ centres.T
-            can_fill = sizes >= block["k"].to_numpy()[:, None]
-            to_beat = np.where(can_fill, scores, -np.inf).max(axis=1, keepdims=True)
-            # The farther a query is from a centre, the more its scores vary within that cell.
-            distances = np.sqrt(np.maximum(1 - 2 * scores + squared_lengths, 0))
-            row, cell = np.nonzero(scores + reach * spreads * distances >= to_beat)
-            yield block.take(row).append_column("cell_id", pa.array(cell_ids[cell]))
+        for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), len(cells))):
+            row, cell = cells_within_reach(block, cells, reach)
+            yield block.take(row).append_column("cell_id", pa.array(cells["cell_id"].to_numpy()[cell]))
 
     queries = queries.select("query_id", "k", "embedding")
-    return queries.mapInArrow(visits, f"{queries.schema.toDDL()}, cell_id int")
+    top_visits = queries.mapInArrow(visits, f"{queries.schema.toDDL()}, cell_id int")
+    return top_visits if index.subcells is None else descend(top_visits, index.subcells, reach)
 
 
 def _index(vectors: DataFrame, centres: np.ndarray, means: np.ndarray, sample: np.ndarray) -> CellIndex:
-    assigned = checkpointed(_assign(vectors, centres, means))
+    assigned = checkpointed(_assign(vectors, centres, means).withColumn("top_id", F.col("cell_id")))
     positions = pa.table({"cell_id": np.arange(len(means), dtype=np.int32), "centre": to_vectors(means)})
     variance = F.expr("avg(distance * distance)") / effective_dimensions(sample, centres)
     members = assigned.groupBy("cell_id").agg(F.count("*").alias("size"), F.sqrt(variance).alias("spread"))

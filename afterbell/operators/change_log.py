@@ -33,6 +33,15 @@ SOURCES = {
 # Together these tell the records of any source apart. Each source leaves some of them null.
 RECORD_COLUMNS = {"ticker": "string", "snapshot_date": "date", "article_id": "string"}
 
+# The running totals of events, and how two of each are merged.
+_TOTALS = {
+    "event_count": "sum",
+    "first_event_ts": "min",
+    "last_event_ts": "max",
+    "first_version": "min",
+    "latest_version": "max",
+}
+
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -119,14 +128,25 @@ def pending_changes(changes: DataFrame, advances: DataFrame) -> DataFrame:
 
 def change_summary(events: DataFrame) -> DataFrame:
     """For each source and operation: its events, their distinct tickers, and their times and versions."""
-    return events.groupBy("source_table", "operation").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("count(DISTINCT ticker) AS distinct_tickers"),
-        F.expr("min(commit_ts) AS first_event_ts"),
-        F.expr("max(commit_ts) AS last_event_ts"),
-        F.expr("min(commit_version) AS first_version"),
-        F.expr("max(commit_version) AS latest_version"),
-    )
+    return summary_of_totals(ticker_totals(events))
+
+
+def ticker_totals(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The count, times and versions of events per source, operation and ticker, added to ``earlier`` such totals."""
+    groups = ["source_table", "operation", "ticker"]
+    single = events.selectExpr(*groups, "1L", "commit_ts", "commit_ts", "commit_version", "commit_version")
+    rows = single.toDF(*groups, *_TOTALS)
+    return (rows if earlier is None else rows.unionByName(earlier)).groupBy(groups).agg(*_merged_totals())
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """The ``change_summary`` of the events behind some ``ticker_totals``."""
+    count, *spans = _merged_totals()
+    return totals.groupBy("source_table", "operation").agg(count, F.count("ticker").alias("distinct_tickers"), *spans)
+
+
+def _merged_totals() -> list[Column]:
+    return [F.expr(f"{merge}({name}) AS {name}") for name, merge in _TOTALS.items()]
 
 
 def change_counts(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.models import DEFAULT_ENCODER, Encoder
 from afterbell.functions.text import FIELD_SEPARATOR, row_hash
 from afterbell.functions.vectors import MODEL_DIMENSIONS, is_usable
 from afterbell.operators.joins import join_on
@@ -76,12 +76,12 @@ def document_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-def embed_corpus(corpus: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
+def embed_corpus(corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Index entries: each document's display fields and the embedding of its whole search text."""
     return _embedded(_entries(corpus, encoder), encoder)
 
 
-def sync_embeddings(index: DataFrame, corpus: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
+def sync_embeddings(index: DataFrame, corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """The same entries as ``embed_corpus``, but encoding only the texts that ``index`` does not already hold."""
     keys = ["article_id", "text_digest"]
     entries = _entries(corpus, encoder)
@@ -90,7 +90,7 @@ def sync_embeddings(index: DataFrame, corpus: DataFrame, encoder: TextModel = DE
     return kept.unionByName(_embedded(fresh, encoder))
 
 
-def outdated_ids(index: DataFrame, corpus: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
+def outdated_ids(index: DataFrame, corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """The ids whose index entry is missing, left over or different in any field. No text or vector is shuffled."""
     entries = _entries(corpus, encoder)
     content = row_hash(*entries.drop("search_text").columns)
@@ -122,11 +122,11 @@ def index_drift(corpus: DataFrame, vectors: DataFrame, dimensions: int = MODEL_D
     return audited.where("problem IS NOT NULL")
 
 
-def _entries(corpus: DataFrame, encoder: TextModel) -> DataFrame:
+def _entries(corpus: DataFrame, encoder: Encoder) -> DataFrame:
     # The digest covers the encoder too, so that a change of encoder makes every text count as changed.
     digest = F.sha2(F.concat(F.lit(f"{encoder.name}\n"), "search_text"), 256)
     return corpus.drop("article_age_days", "has_sentiment", "processed_at").withColumn("text_digest", digest)
 
 
-def _embedded(entries: DataFrame, encoder: TextModel) -> DataFrame:
-    return entries.withColumn("embedding", encoder.apply(F.col("search_text")))
+def _embedded(entries: DataFrame, encoder: Encoder) -> DataFrame:
+    return encoder.embed(entries, "search_text")

@@ -11,9 +11,6 @@ from afterbell.operators.dedup import top_per_key
 from afterbell.operators.joins import join_on
 from afterbell.run import Run
 
-# The writer for a deployment without a chat model: the brief itself becomes the report.
-FACT_SHEET = TextModel("fact-sheet", lambda brief: brief)
-
 
 def relevant_headlines(news: DataFrame, vectors: DataFrame, limit: int = 3) -> DataFrame:
     """Each ticker's own articles that lie closest to its profile or, lacking vectors, its newest ones."""

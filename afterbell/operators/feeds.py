@@ -30,7 +30,7 @@ ARTICLE_FIELDS = """
 
 def ingest_companies(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per usable profile response of an active ticker."""
-    profiles = _elements(responses, registry, "companies", results_object, PROFILE_FIELDS)
+    profiles = _elements(responses, registry, "companies", PROFILE_FIELDS)
     return _raw_rows(
         profiles,
         "name",
@@ -62,7 +62,7 @@ def ingest_prices(
     extra_fields = extra_fields or {}
     fields = ", ".join([BAR_FIELDS, *(f"`{name}` {kind}" for name, kind in extra_fields.items())])
     return _raw_rows(
-        _elements(responses, registry, "prices", results_array, fields),
+        _elements(responses, registry, "prices", fields),
         F.expr("run_date AS snapshot_date"),
         parse_double(F.col("o")).alias("open"),
         parse_double(F.col("h")).alias("high"),
@@ -79,7 +79,7 @@ def ingest_prices(
 def ingest_news(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per article in the usable news responses of active tickers, with its first insight's label."""
     return _raw_rows(
-        _elements(responses, registry, "news", results_array, ARTICLE_FIELDS),
+        _elements(responses, registry, "news", ARTICLE_FIELDS),
         F.expr("id AS article_id"),
         "title",
         "author",
@@ -127,24 +127,30 @@ def prices_with(**extra_fields: str) -> Feed:
     return replace(PRICES, parse=partial(ingest_prices, extra_fields=extra_fields))
 
 
-def triage_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each response once, with ``usable`` or the first reason to skip it, and its number of results."""
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Responses with their ``results`` and ``outcome`` in place of the body.
+
+    Everything here that takes responses also takes these, so a job can read and parse the bodies once.
+    """
+    if "body" not in responses.columns:
+        return responses
     body, feed = F.col("body"), F.col("feed")
     results = F.when(feed == COMPANIES.name, results_object(body)).otherwise(results_array(body))
-    has_results = F.col("result_count") >= F.when(feed == NEWS.name, 0).otherwise(1)
     outcome = (
         F.when(feed.isNull() | ~feed.isin([known.name for known in FEEDS]), "unknown_feed")
         .when(F.expr("status IS DISTINCT FROM 200"), "bad_status")
-        .when(has_results, "usable")
+        .when(F.array_size("results") >= F.when(feed == NEWS.name, 0).otherwise(1), "usable")
         .when(is_json_object(body), "no_results")
         .otherwise("bad_body")
     )
+    return responses.withColumn("results", results).withColumn("outcome", outcome).drop("body")
+
+
+def triage_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each response once, with ``usable`` or the first reason to skip it, and its number of results."""
     # Bodies are judged before repeats are dropped, so that only the verdicts are shuffled.
-    judged = (
-        responses.withColumn("result_count", F.array_size(results))
-        .select("response_id", "feed", "ticker", "run_date", outcome.alias("outcome"), "result_count")
-        .distinct()
-    )
+    verdict = ("response_id", "feed", "ticker", "run_date", "outcome", "array_size(results) AS result_count")
+    judged = parse_responses(responses).selectExpr(*verdict).distinct()
     tracked = active_tickers(registry).withColumn("tracked", F.lit(True))
     return join_on(judged, tracked, ["ticker"], "left").selectExpr(
         "response_id",
@@ -156,13 +162,13 @@ def triage_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _elements(
-    responses: DataFrame, registry: DataFrame, feed: str, results: Callable[[Column], Column], fields: str
-) -> DataFrame:
+def _elements(responses: DataFrame, registry: DataFrame, feed: str, fields: str) -> DataFrame:
     """One row per element of ``results``, with the response's columns and the element's fields."""
-    answered = responses.where((F.col("feed") == feed) & (F.col("status") == 200))
+    answered = parse_responses(responses).where((F.col("feed") == feed) & (F.col("status") == 200))
     tracked = join_on(answered, active_tickers(registry), ["ticker"], "left_semi")
-    elements = tracked.select("*", F.posexplode(results(F.col("body"))).alias("result_index", "raw_json"))
+    elements = tracked.select("*", F.posexplode_outer("results").alias("result_index", "raw_json"))
+    # An inner explode would have Catalyst test for results first, which parses each body a second time.
+    elements = elements.where("result_index IS NOT NULL")
     return elements.withColumn("fields", F.from_json("raw_json", fields)).select("*", "fields.*")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_MAX_LISTED_VALUES = 200
 
 
 def join_on(
@@ -44,6 +45,12 @@ def restrict_to(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return df.alias("rows").where(listed.where(same_key).exists())
 
 
+def look_up(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``restrict_to`` for one non-null key. A handful of values becomes a filter, by which Parquet skips data."""
+    values = [value for (value,) in wanted.select(key).distinct().take(_MAX_LISTED_VALUES + 1)]
+    return df.where(F.col(key).isin(values)) if len(values) <= _MAX_LISTED_VALUES else restrict_to(df, wanted, [key])
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it measures small enough. It should be checkpointed."""
     return F.broadcast(df) if fits_broadcast(df) else df

@@ -1,10 +1,7 @@
-"""The three ways to compare a task's queries with a batch of documents; see ``scans``."""
+"""Comparing a task's query vectors with a batch of documents; see ``scans``."""
 
-import re
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 
@@ -53,66 +50,5 @@ def _shortlist(scores: np.ndarray, depth: int, margin: float) -> tuple[np.ndarra
     return np.divmod(np.flatnonzero(scores >= last_place - margin), scores.shape[1])
 
 
-def _by_substring(queries: pa.Table) -> BatchMatcher:
-    return _by_text(queries["text"].to_pylist(), queries["k"].to_pylist(), lambda query, fields: True)
-
-
-def _by_pattern(queries: pa.Table) -> BatchMatcher:
-    patterns = queries["text"].to_pylist()
-    anchors = [max(re.split("[%_]", pattern), key=len) for pattern in patterns]
-    expressions = [_wildcard_expression(pattern) for pattern in patterns]
-    return _by_text(
-        anchors, queries["k"].to_pylist(), lambda query, fields: any(map(expressions[query].match, fields))
-    )
-
-
-def _wildcard_expression(pattern: str) -> re.Pattern[str]:
-    # The leftmost fit of each piece is always the best one, so atomic groups can rule out backtracking.
-    pieces = (re.escape(piece).replace("_", ".") for piece in pattern.split("%"))
-    return re.compile("".join(f"(?>.*?{piece})" for piece in pieces), re.DOTALL)
-
-
-def _by_text(
-    anchors: Sequence[str], wanted: Sequence[int], confirm: Callable[[int, list[str]], bool]
-) -> BatchMatcher:
-    """Match the queries whose anchor occurs in one of a document's fields and that ``confirm`` accepts.
-
-    One Aho-Corasick automaton finds all anchors in a single reading, however many queries there are.
-    """
-    by_anchor = defaultdict(list)
-    for query, anchor in enumerate(anchors):
-        by_anchor[anchor].append(query)
-    unanchored = by_anchor.pop("", [])
-    automaton = ahocorasick.Automaton()
-    for anchor, anchored in by_anchor.items():
-        automaton.add_word(anchor, anchored)
-    automaton.make_automaton()
-
-    def match(batch: pa.RecordBatch) -> pa.Table:
-        # With the best documents first, a query is done once it has its hits.
-        batch = batch.sort_by([("score", "descending"), ("article_id", "ascending")])
-        texts = batch["fields"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        missing, open_unanchored, hits = list(wanted), set(unanchored), []
-        for row, fields in enumerate(texts.tolist()):
-            found = (anchored for field in fields for _, anchored in automaton.iter(field)) if by_anchor else ()
-            for query in open_unanchored.union(*found):
-                if missing[query] and confirm(query, fields):
-                    hits.append((query, row))
-                    missing[query] -= 1
-                    if not missing[query]:
-                        open_unanchored.discard(query)
-        query, row = np.array(hits, np.int64).reshape(-1, 2).T
-        matched = batch.select(["article_id", "score"]).take(row)
-        return pa.table({"query": query, "article_id": matched["article_id"], "score": matched["score"]})
-
-    return match
-
-
 # Queries and documents have an ``embedding``. The score is their cosine, rounded to 6 places.
 COSINE = Matcher(_by_cosine, "double")
-
-# A query's ``text`` must occur in one of a document's equally many ``fields``. Documents bring their own ``score``.
-SUBSTRING = Matcher(_by_substring, "bigint")
-
-# Like SUBSTRING, but ``%`` in the text stands for any run of characters and ``_`` for exactly one.
-WILDCARD = Matcher(_by_pattern, "bigint")

@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from afterbell.functions.text import stable_uuid
-from afterbell.operators.constraints import ForeignKey, Unique, decimal_range, max_length, not_null
-from afterbell.operators.unions import union_all
+from afterbell.operators.constraints import Check, ForeignKey, Unique, decimal_range, max_length, not_null
+from afterbell.operators.dedup import keep_earliest
+from afterbell.operators.joins import join_on
+from afterbell.operators.unions import stacked, union_all
 
 # The required columns, text lengths, decimal types and unique keys of the model.
+_PRICES = ("open", "high", "low", "close")
 _TICKER = max_length("ticker", 10)
 _EMAIL = max_length("user_email", 255)
 RULES = {
@@ -20,7 +24,7 @@ RULES = {
         max_length("sic_description", 180),
         decimal_range("market_cap", 20, 2),
     ),
-    "price_snapshots": (_TICKER, *(decimal_range(price, 12, 4) for price in ("open", "high", "low", "close"))),
+    "price_snapshots": (_TICKER, *(decimal_range(price, 12, 4) for price in _PRICES)),
     "news_articles": (
         _TICKER,
         not_null("published_ts"),
@@ -52,6 +56,33 @@ USER_KEYS = (
     ForeignKey("analysis_reports", "user_id", "users", "id"),
 )
 
+# The eight tables of the loaded model, with their unique keys, and what each refers to.
+MODEL_KEYS = {
+    "companies": ("ticker",),
+    "price_snapshots": ("ticker", "snapshot_date"),
+    "news_articles": ("article_id",),
+    "users": ("id",),
+    "watchlists": ("id",),
+    "watchlist_tickers": ("list_id", "ticker"),
+    "research_notes": ("id",),
+    "analysis_reports": ("id",),
+}
+_NEED_A_COMPANY = ("price_snapshots", "news_articles", "research_notes", "analysis_reports")
+MODEL_FOREIGN_KEYS = (
+    *(ForeignKey(child, "ticker", "companies", "ticker") for child in _NEED_A_COMPANY),
+    *(ForeignKey(child, "user_id", "users", "id") for child in ("watchlists", "research_notes", "analysis_reports")),
+    ForeignKey("watchlist_tickers", "list_id", "watchlists", "id"),
+)
+# What names a row in reports, where that is not its id.
+_ROW_KEYS = {
+    "companies": "ticker",
+    "price_snapshots": "snapshot_date",
+    "news_articles": "article_id",
+    "users": "user_email",
+    "watchlists": "watchlist",
+}
+_RULE_ORDER = ("not_null", "max_length", "decimal_range")
+
 
 def user_model(user_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The three flat user tables as five related ones: users, lists, list tickers, notes and reports.
@@ -59,8 +90,7 @@ def user_model(user_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     An id is derived from what it names, so a child finds its parent's id without a join. Every row also
     keeps the ``user_email`` of its owner.
     """
-    user_id = stable_uuid("'user'", "user_email")
-    list_id = stable_uuid("'list'", "user_email", "watchlist")
+    user_id, list_id = stable_uuid("'user'", "user_email"), _list_id()
     emails = union_all(rows.select("user_email") for rows in user_tables.values()).distinct()
     entries = user_tables["watchlists"].where("watchlist IS NOT NULL")
     lists = entries.select("user_email", "watchlist").distinct()
@@ -72,3 +102,70 @@ def user_model(user_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "research_notes": user_tables["research_notes"].withColumn("user_id", user_id),
         "analysis_reports": user_tables["analysis_reports"].withColumn("user_id", user_id),
     }
+
+
+def judge_rows(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six tables of ``RULES``, by their names in the model, with each row's ``outcome``.
+
+    That is the first kind of rule that the row breaks; else no_company if it needs a company that is not loaded;
+    else duplicate for a list entry that an earlier one repeats; else loaded.
+    """
+    judged = {name: sources[name].withColumn("outcome", _first_broken(rules)) for name, rules in RULES.items()}
+
+    def require(rows: DataFrame, allowed: DataFrame, key: str, otherwise: str) -> DataFrame:
+        marked = join_on(rows, allowed.select(key, F.lit(True).alias("_allowed")), [key], "left")
+        outcome = F.when(F.expr("outcome = 'loaded' AND _allowed IS NULL"), otherwise).otherwise(F.col("outcome"))
+        return marked.withColumn("outcome", outcome).drop("_allowed")
+
+    for name in _NEED_A_COMPANY:
+        judged[name] = require(judged[name], _loaded(judged["companies"]), "ticker", "no_company")
+    entries = judged.pop("watchlists")
+    firsts = keep_earliest(_loaded(entries), ["user_email", "watchlist", "ticker"], "added_at", "id")
+    return judged | {"watchlist_tickers": require(entries, firsts, "id", "duplicate")}
+
+
+def model_tables(judged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight tables: the loaded rows, with money as decimals, and the users and lists that they belong to."""
+    loaded = {name: _loaded(rows) for name, rows in judged.items()}
+    entries, written = loaded["watchlist_tickers"], ("research_notes", "analysis_reports")
+    people = user_model({"watchlists": entries} | {name: loaded[name] for name in written})
+    prices = {price: F.col(price).cast("decimal(12, 4)") for price in _PRICES}
+    return {
+        "companies": loaded["companies"].withColumn("market_cap", F.col("market_cap").cast("decimal(20, 2)")),
+        "price_snapshots": loaded["price_snapshots"].withColumns(prices),
+        "news_articles": loaded["news_articles"],
+        "users": people["users"],
+        "watchlists": people["lists"],
+        "watchlist_tickers": entries.withColumn("list_id", _list_id()),
+        **{name: people[name] for name in written},
+    }
+
+
+def quarantine(judged: Mapping[str, DataFrame]) -> DataFrame:
+    """Each refused row with its reason as ``outcome``, and all its values as a JSON ``record``."""
+    record = "to_json(struct(* EXCEPT (outcome))) AS record"
+    refused = {name: rows.where("outcome != 'loaded'").selectExpr("*", record) for name, rows in judged.items()}
+    return row_listing(refused, "outcome", "record")
+
+
+def row_listing(tables: Mapping[str, DataFrame], *more: Column | str) -> DataFrame:
+    """The ``table_name``, ``row_key``, ``ticker`` and ``user_email`` of all rows of tables of the model."""
+
+    def listed(name: str, rows: DataFrame) -> DataFrame:
+        owners = (key if key in rows.columns else F.expr(f"string(NULL) AS {key}") for key in ("ticker", "user_email"))
+        return rows.select(F.col(_ROW_KEYS.get(name, "id")).cast("string").alias("row_key"), *owners, *more)
+
+    return stacked({name: listed(name, rows) for name, rows in tables.items()})
+
+
+def _first_broken(rules: tuple[Check | Unique, ...]) -> Column:
+    checks = [rule for kind in _RULE_ORDER for rule in rules if isinstance(rule, Check) and rule.rule == kind]
+    return F.coalesce(*(F.when(F.expr(check.broken_if), check.rule) for check in checks), F.lit("loaded"))
+
+
+def _loaded(judged: DataFrame) -> DataFrame:
+    return judged.where("outcome = 'loaded'").drop("outcome")
+
+
+def _list_id() -> Column:
+    return stable_uuid("'list'", "user_email", "watchlist")

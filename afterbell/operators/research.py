@@ -91,9 +91,14 @@ def sector_view(rankings: DataFrame | None, registry: DataFrame, summary: DataFr
     return in_sector_order(rankings.drop("processed_at"))
 
 
+def sector_answer(sectors: DataFrame) -> DataFrame:
+    """What a sector request is shown of a ``sector_view``."""
+    return sectors.select("position", *_SECTOR_FIELDS)
+
+
 def get_sector_rankings(sectors: DataFrame, calls: DataFrame) -> DataFrame:
     """For each sector request, the totals of every sector in a ``sector_view``."""
-    sectors = checkpointed(sectors.select("position", *_SECTOR_FIELDS))
+    sectors = checkpointed(sector_answer(sectors))
     places = _places(calls_of(calls, "get_sector_rankings"), F.lit(max(sectors.count(), 1)))
     return join_on(places, broadcast_if_small(sectors), ["position"])
 

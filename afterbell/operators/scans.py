@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from afterbell.operators.dedup import top_per_key
-from afterbell.operators.joins import fits_broadcast
+from afterbell.operators.joins import broadcast_if_small, fits_broadcast, join_on
 from afterbell.session import checkpointed
 
 MAX_HITS = 20
@@ -28,6 +28,7 @@ MIN_TILE_ROWS = 10_000
 MAX_TILE_ROWS = 100_000
 
 _COMPARISONS_PER_TASK = 1_000_000_000
+_ROWS_PER_TASK = 200_000
 _TILES_PER_CORE = 8
 _TILE = ("cell_id", "query_block", "document_block")
 
@@ -104,7 +105,7 @@ def scan_tiles(queries: DataFrame, documents: DataFrame, matcher: Matcher) -> Da
     block_counts, tasks = _lay_out_tiles(queries, documents)
 
     def tiles(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        spread = side.join(F.broadcast(block_counts), "cell_id").selectExpr(
+        spread = join_on(side, block_counts, ["cell_id"]).selectExpr(
             *side.columns,
             f"pmod(xxhash64({key}, 'block'), {own}_blocks) AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
@@ -138,24 +139,21 @@ def _split_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _lay_out_tiles(queries: DataFrame, documents: DataFrame) -> tuple[DataFrame, int]:
-    """The number of blocks on each side of each cell, and of tasks. ``cells.MAX_CELLS`` bounds the cells."""
+    """The number of blocks on each side of each cell, and of tasks."""
     sides = queries.selectExpr("cell_id", "true AS is_query").union(documents.selectExpr("cell_id", "false"))
-    cells = (
+    cells = checkpointed(
         sides.groupBy("cell_id")
         .agg(F.expr("count_if(is_query) AS queries"), F.expr("count_if(NOT is_query) AS documents"))
         .where("queries > 0 AND documents > 0")
-        .toArrow()
     )
-    rows = np.array([cells["queries"], cells["documents"]], np.float64)
-    comparisons = int(rows[0] @ rows[1])
+    totals = cells.selectExpr("sum(double(queries) * documents)", "sum(queries + documents)").first()
+    comparisons, rows = (int(total or 0) for total in totals)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     block_rows = min(max(math.isqrt(comparisons // (cores * _TILES_PER_CORE)), MIN_TILE_ROWS), MAX_TILE_ROWS)
-    query_blocks, document_blocks = np.ceil(rows / block_rows).astype(np.int64)
-
+    blocks = cells.select("cell_id", *(F.ceil(F.col(side) / block_rows) for side in ("queries", "documents")))
     # Adaptive execution would size tasks by their bytes, but the work of a tile lies in its comparisons.
-    tasks = min(int(query_blocks @ document_blocks), max(cores, comparisons // _COMPARISONS_PER_TASK))
-    blocks = pa.table({"cell_id": cells["cell_id"], "query_blocks": query_blocks, "document_blocks": document_blocks})
-    return queries.sparkSession.createDataFrame(blocks), max(tasks, 1)
+    tasks = max(cores, comparisons // _COMPARISONS_PER_TASK, rows // _ROWS_PER_TASK)
+    return broadcast_if_small(blocks.toDF("cell_id", "query_blocks", "document_blocks")), tasks
 
 
 def _merged(hits: DataFrame) -> DataFrame:

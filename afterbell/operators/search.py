@@ -4,18 +4,22 @@ Searches repeat heavily, so each distinct query is run once and its hits are joi
 answer has a ``call_id``, a ``position`` from 1 and an ``article_id``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.models import DEFAULT_ENCODER, Encoder
 from afterbell.functions.numbers import clamp
 from afterbell.functions.text import words
 from afterbell.functions.vectors import MODEL_DIMENSIONS, fingerprint, is_usable
 from afterbell.operators.cells import CellIndex, nearest_neighbours, search_cells
 from afterbell.operators.corpus import IS_PROFILE, profile_vectors, usable_vectors
+from afterbell.operators.dedup import top_per_key
 from afterbell.operators.joins import broadcast_if_small, join_on, restrict_to
-from afterbell.operators.matchers import COSINE, SUBSTRING, WILDCARD
-from afterbell.operators.scans import MAX_HITS, Matcher, scan_documents
+from afterbell.operators.matchers import COSINE
+from afterbell.operators.scans import MAX_HITS, scan_documents
+from afterbell.operators.text_match import text_matches
 from afterbell.operators.unions import union_all
 from afterbell.session import checkpointed, concurrently
 
@@ -26,12 +30,12 @@ _DISPLAY = ("ticker", "title", "description", "sentiment", "published_utc")
 
 def keyword_search(news: DataFrame, calls: DataFrame) -> DataFrame:
     """The newest articles whose title or description contains the search text, in any case."""
-    return _text_matches(news, calls, SUBSTRING, ("title", "description"), _DISPLAY)
+    return _newest_matches(news, calls, ("title", "description"), _DISPLAY, wildcards=False)
 
 
 def title_search(news: DataFrame, calls: DataFrame) -> DataFrame:
     """The newest articles whose title fits the search text, in any case, with ``%`` and ``_`` as wildcards."""
-    return _text_matches(news, calls, WILDCARD, ("title",), ("ticker", "title", "sentiment"))
+    return _newest_matches(news, calls, ("title",), ("ticker", "title", "sentiment"), wildcards=True)
 
 
 def searchable_vectors(corpus: DataFrame, vectors: DataFrame, dimensions: int = MODEL_DIMENSIONS) -> DataFrame:
@@ -59,12 +63,17 @@ def approximate_search(
     return _answers(requests, with_display_fields(hits, corpus))
 
 
-def text_search(index: DataFrame, calls: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
-    """The index entries nearest to each search text that has a word, under the encoder of the index."""
+def text_search(index: DataFrame, calls: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
+    """The index entries nearest to each search text that has a word, exactly, under the encoder of the index."""
+    vectors = index.select("article_id", "embedding")
+    return search_by_text(calls, encoder, lambda queries: scan_documents(queries, vectors, COSINE))
+
+
+def search_by_text(calls: DataFrame, encoder: Encoder, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Encode each distinct search text that has a word, and answer its calls with the hits that ``find`` gives."""
     requests = _text_requests(calls)
     queries = _distinct_queries(requests, "text").where(F.array_size(words(F.col("text"))) > 0)
-    encoded = queries.select("query_id", "k", encoder.apply(F.col("text")).alias("embedding"))
-    return _answers(requests, scan_documents(encoded, index.select("article_id", "embedding"), COSINE))
+    return _answers(requests, find(encoder.embed(queries, "text")))
 
 
 def search_with_fallback(
@@ -114,17 +123,16 @@ def with_display_fields(hits: DataFrame, documents: DataFrame, fields: tuple[str
     return join_on(hits, found, ["article_id"])
 
 
-def _text_matches(
-    news: DataFrame, calls: DataFrame, matcher: Matcher, fields: tuple[str, ...], display: tuple[str, ...]
+def _newest_matches(
+    news: DataFrame, calls: DataFrame, fields: tuple[str, ...], display: tuple[str, ...], wildcards: bool
 ) -> DataFrame:
     requests = _text_requests(calls)
-    documents = news.select(
-        "article_id",
-        F.unix_micros("published_ts").alias("score"),
-        F.array([F.expr(f"lower(coalesce({field}, ''))") for field in fields]).alias("fields"),
-    )
-    hits = scan_documents(_distinct_queries(requests, "text"), documents, matcher).drop("score")
-    return _answers(requests, with_display_fields(hits, news, display))
+    lowered = (f"lower(coalesce({field}, '')) AS {field}" for field in fields)
+    news = checkpointed(news.select("article_id", "published_ts", *display))
+    documents = news.selectExpr("article_id", "published_ts", *lowered)
+    matches = text_matches(_distinct_queries(requests, "text"), documents, fields, wildcards)
+    hits = top_per_key(matches, ["query_id"], [F.desc_nulls_last("published_ts"), "article_id"], MAX_HITS)
+    return _answers(requests, with_display_fields(hits.drop("published_ts"), news, display))
 
 
 def _requests(calls: DataFrame, query_id: Column, query: Column) -> DataFrame:

@@ -1,16 +1,14 @@
 """Learning sentiment from the labelled articles, to fill it in where the feed gave no usable label."""
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.text import words
+from afterbell.functions.text import distinct_words
 from afterbell.operators.gold import SENTIMENT_LABELS
+from afterbell.operators.word_tables import EXACT_STEP, sum_word_vectors
 from afterbell.session import checkpointed
 
 # With nothing to go by, the first label wins.
@@ -28,28 +26,32 @@ def with_roles(news: DataFrame, test_from: date) -> DataFrame:
     return labelled.withColumn("role", role)
 
 
-def train_sentiment_model(labelled: DataFrame, vocabulary_size: int = 65_536) -> PipelineModel:
-    """Naive Bayes over the commonest words of title and description, which takes two passes to train.
+def train_sentiment_model(labelled: DataFrame) -> DataFrame:
+    """Naive Bayes over all words of title and description, as a table of each word's log-likelihood per label.
 
-    Hashing the words would save a pass, but smoothing over the empty slots favours the commonest label.
+    The row of the empty word holds the labels' log-priors.
     """
-    target = F.array_position(F.lit(list(_LABELS)), F.col("label")) - 1
-    examples = checkpointed(_with_words(labelled).select(target.alias("target"), "words"))
-    # One blank example per label fixes the order of the model's classes, whichever the articles lack.
-    blanks = labelled.sparkSession.range(len(_LABELS), numPartitions=1).selectExpr("id AS target", "array('') AS words")
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True),
-        NaiveBayes(labelCol="target"),
-    ]
-    return Pipeline(stages=stages).fit(examples.unionByName(blanks))
-
-
-def predict_sentiment(model: PipelineModel, articles: DataFrame) -> DataFrame:
+    examples = checkpointed(labelled.select("label", distinct_words(_text()).alias("words")))
+    uses = examples.select("label", F.explode("words").alias("word"))
+    counts = checkpointed(uses.groupBy("word").agg(F.count("*").alias("documents"), *_counts_by_label()))
+    vocabulary, *totals = counts.agg(F.count("*"), *(F.coalesce(F.sum(label), F.lit(0)) for label in _LABELS)).first()
+
+    likelihoods = (F.log((F.col(label) + 1) / max(total + vocabulary, 1)) for label, total in zip(_LABELS, totals))
+    vector = F.array(*(F.rint(likelihood / EXACT_STEP) * EXACT_STEP for likelihood in likelihoods))
+    priors = [math.log1p(articles) for articles in examples.agg(*_counts_by_label()).first()]
+    prior_row = labelled.sparkSession.range(1, numPartitions=1).select(F.lit(""), "id", F.lit(priors))
+    return counts.select("word", "documents", vector.alias("vector")).union(prior_row)
+
+
+def predict_sentiment(model: DataFrame, articles: DataFrame) -> DataFrame:
     """Add the ``predicted`` label and, as ``confidence``, the probability that the model gives it."""
-    return model.transform(_with_words(articles)).select(
+    priors = F.lit(model.where("word = ''").first().vector)
+    scored = sum_word_vectors(articles, _text(), model, len(_LABELS), "_odds")
+    odds, best = F.col("_odds"), F.array_max("_odds")
+    return scored.withColumn("_odds", F.zip_with(odds, priors, lambda evidence, prior: evidence + prior)).select(
         *articles.columns,
-        F.lit(list(_LABELS))[F.col("prediction").cast("int")].alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.element_at(F.lit(list(_LABELS)), F.array_position(odds, best).cast("int")).alias("predicted"),
+        (1 / F.aggregate(odds, F.lit(0.0), lambda total, value: total + F.exp(value - best))).alias("confidence"),
     )
 
 
@@ -62,5 +64,9 @@ def accuracy_by_role(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_words(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("words", words(F.concat_ws(" ", "title", "description")))
+def _text() -> Column:
+    return F.concat_ws(" ", "title", "description")
+
+
+def _counts_by_label() -> list[Column]:
+    return [F.count_if(F.col("label") == label).alias(label) for label in _LABELS]

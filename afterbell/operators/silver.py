@@ -1,6 +1,6 @@
 """Cleaning the raw tables: one valid row per company, per bar and per article."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.signals import exchange_name, in_billions, return_pct
@@ -63,15 +63,24 @@ def clean_news(raw: DataFrame, run: Run) -> DataFrame:
 
     Copies are checked before the newest is chosen, so an edit that loses the title does not lose the article.
     """
-    published = F.col("published_utc")
-    age = F.datediff(F.lit(run.day), written_date(published))
     articles = winning_articles(raw.drop(*_RAW_ONLY).where(VALID_ARTICLE))
-    return articles.withColumn("published_ts", parse_timestamp(published)).withColumns(
+    return articles.withColumn("published_ts", parse_timestamp(F.col("published_utc"))).withColumns(
         {
-            "article_age_days": F.when(F.expr("published_ts IS NOT NULL"), age),
+            "article_age_days": _article_age(run),
             "description_length": F.length("description"),
             "has_sentiment": F.expr("sentiment IS NOT NULL"),
             "sentiment": F.lower("sentiment"),
             "processed_at": run.timestamp,
         }
     )
+
+
+def as_of(clean: DataFrame, run: Run) -> DataFrame:
+    """Clean rows with ``processed_at`` and, if they have it, ``article_age_days`` as another run would set them."""
+    if "article_age_days" in clean.columns:
+        clean = clean.withColumn("article_age_days", _article_age(run))
+    return run.stamp(clean)
+
+
+def _article_age(run: Run) -> Column:
+    return F.when(F.expr("published_ts IS NOT NULL"), F.datediff(F.lit(run.day), written_date(F.col("published_utc"))))

@@ -2,103 +2,92 @@
 
 The leading right singular vectors of the tf-idf matrix give each word a vector, and words that occur in the
 same documents get similar ones. They are found by randomised subspace iteration (Halko, Martinsson and
-Tropp, 2011): each pass multiplies a thin basis by every document, and shuffles only one sum per word and task.
+Tropp, 2011). Every word of the corpus takes part: the model is a table, and is applied by joining it to the words
+of a text. Only a small square matrix per pass leaves the cluster.
 """
 
-import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.matrices import to_matrix, to_vectors, unit_rows
-from afterbell.functions.models import EMBEDDING_TYPE, TextModel
+from afterbell.functions.models import EMBEDDING_TYPE
 from afterbell.functions.text import distinct_words
 from afterbell.functions.vectors import MODEL_DIMENSIONS, vector_sum
+from afterbell.operators.joins import join_on
+from afterbell.operators.word_tables import EXACT_STEP, join_words, sum_word_vectors
 from afterbell.session import checkpointed
 
-MAX_VOCABULARY = 65_536
-
 _SPARE_DIMENSIONS = 8
+# Directions whose squared length falls below this share of the largest are rounding noise.
+_NEGLIGIBLE = 1e-12
 
 
-def train_word_vectors(
-    corpus: DataFrame, dimensions: int = MODEL_DIMENSIONS, vocabulary_size: int = 8192, passes: int = 2
-) -> DataFrame:
-    """A ``vector`` for each ``word`` among the most widespread ones in the corpus's search texts."""
-    if not 0 < vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"vocabulary_size must be between 1 and {MAX_VOCABULARY}")
-    documents = checkpointed(corpus.select(distinct_words(F.col("search_text")).alias("words")))
-    spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = spread.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    vocabulary = commonest["word"].combine_chunks()
-    rarity = np.log1p(documents.count() / commonest["count"].to_numpy())
-
-    basis = np.random.default_rng(0).normal(size=(len(vocabulary), dimensions + _SPARE_DIMENSIONS))
-    for _ in range(passes if len(vocabulary) else 0):
-        basis = np.linalg.svd(_times_gram(documents, vocabulary, rarity, basis), full_matrices=False).U
-    vectors = np.zeros((len(vocabulary), dimensions), np.float32)
-    vectors[:, : basis.shape[1]] = basis[:, :dimensions] * rarity[:, None]
-    return corpus.sparkSession.createDataFrame(pa.table({"word": vocabulary, "vector": to_vectors(vectors)}))
-
-
-def word_vector_encoder(word_vectors: DataFrame) -> TextModel:
+@dataclass(frozen=True)
+class WordVectorEncoder:
     """An encoder that adds up the vectors of a text's distinct known words and scales the sum to length 1."""
-    model = word_vectors.limit(MAX_VOCABULARY + 1).toArrow().sort_by("word")
-    if len(model) > MAX_VOCABULARY:
-        raise ValueError(f"an encoder travels with every task and can hold at most {MAX_VOCABULARY} words")
-    vocabulary, vectors = model["word"].combine_chunks(), to_matrix(model["vector"])
-    if not len(model):
-        vectors = np.zeros((0, MODEL_DIMENSIONS))
-
-    def embed(texts: pa.Array) -> pa.Array:
-        rows, ids = _known_words(texts, vocabulary)
-        return to_vectors(unit_rows(_gather_sums(vectors, ids, rows, len(texts))).astype(np.float32))
-
-    fingerprint = hashlib.sha256(" ".join(vocabulary.to_pylist()).encode() + vectors.tobytes()).hexdigest()
-    return TextModel(
-        f"word-vectors-{fingerprint[:16]}",
-        lambda text: F.arrow_udf(embed, EMBEDDING_TYPE)(distinct_words(text)),
-    )
-
-
-def _times_gram(documents: DataFrame, vocabulary: pa.Array, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``, where the rows of ``A`` are the documents' tf-idf vectors at length 1."""
-    weighted = basis * rarity[:, None]
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(weighted)
+
+    name: str
+    word_vectors: DataFrame
+    dimensions: int = MODEL_DIMENSIONS
+    lexical = False
+
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the ``embedding`` of a text column."""
+
+        def scaled(sums: pa.Array) -> pa.Array:
+            return to_vectors(unit_rows(to_matrix(sums)).astype(np.float32))
+
+        summed = sum_word_vectors(rows, F.col(text), self.word_vectors, self.dimensions, "embedding")
+        return summed.withColumn("embedding", F.arrow_udf(scaled, EMBEDDING_TYPE)("embedding"))
+
+
+def train_word_vectors(corpus: DataFrame, dimensions: int = MODEL_DIMENSIONS, passes: int = 2) -> DataFrame:
+    """For each ``word`` in the corpus's search texts, the number of ``documents`` that have it and its ``vector``."""
+    width = dimensions + _SPARE_DIMENSIONS
+    texts = corpus.select(F.monotonically_increasing_id().alias("row"), distinct_words(F.col("search_text")))
+    texts = checkpointed(texts.toDF("row", "words"))
+    uses = texts.select("row", F.explode("words").alias("word"))
+    vocabulary = uses.groupBy("word").agg(F.count("*").alias("documents"))
+    rarity = F.log1p(texts.count() / F.col("documents"))
+
+    noise = F.expr(f"transform(sequence(1, {width}), axis -> xxhash64(word, axis) / {2.0**63}D)")
+    model = checkpointed(vocabulary.withColumn("vector", noise))
+    for _ in range(passes):
+        # With the documents' tf-idf vectors at length 1 as the rows of A, this computes A.T @ A @ basis.
+        projected = join_words(uses, model).groupBy("row")
+        projected = projected.agg(vector_sum("vector", width).alias("vector"), F.sum(rarity**2).alias("norm"))
+        spread = texts.join(projected, "row").select(F.explode("words").alias("word"), "vector", "norm")
+        sums = vector_sum("vector", width, "1 / norm").alias("vector")
+        product = spread.groupBy("word").agg(F.count("*").alias("documents"), sums)
+        model = checkpointed(_weighted_basis(checkpointed(product.withColumn("rarity", rarity)), width))
+    return model.withColumn("vector", F.slice("vector", 1, dimensions))
+
+
+def _weighted_basis(product: DataFrame, width: int) -> DataFrame:
+    """The left singular vectors of the matrix of ``rarity * vector``, each row again times its rarity."""
+
+    def weighted(batch: pa.RecordBatch, power: int) -> np.ndarray:
+        return to_matrix(batch["vector"]) * batch["rarity"].to_numpy()[:, None] ** power
+
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for rows in (weighted(batch, 1) for batch in batches):
+            total += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = product.mapInArrow(partial_gram, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    gram = np.bincount(cells["cell"], cells["sum(value)"], width * width).reshape(width, width)
+    axes, squares, _ = np.linalg.svd(gram)
+    rotation = axes / np.sqrt(np.where(squares > _NEGLIGIBLE * squares[0], squares, np.inf))
+
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, ids = _known_words(batch["words"], vocabulary)
-            squared_lengths = np.bincount(rows, np.square(rarity)[ids], len(batch))
-            projected = _gather_sums(weighted, ids, rows, len(batch))
-            projected /= np.where(squared_lengths > 0, squared_lengths, 1)[:, None]
-            total += _gather_sums(projected, rows, ids, len(total))
-        seen = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"word": seen, "sums": to_vectors(total[seen])})
-
-    totals = (
-        documents.mapInArrow(partial_product, "word bigint, sums array<double>")
-        .groupBy("word")
-        .agg(vector_sum("sums", basis.shape[1]).alias("sums"))
-        .toArrow()
-    )
-    product = np.zeros_like(basis)
-    product[totals["word"].to_numpy()] = to_matrix(totals["sums"])
-    return product * rarity[:, None]
-
-
-def _known_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a known word, the row of its text and its place in the vocabulary."""
-    ids = pc.index_in(pc.list_flatten(texts), vocabulary)
-    return pc.list_parent_indices(texts).filter(ids.is_valid()).to_numpy(), ids.drop_null().to_numpy()
-
-
-def _gather_sums(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, rows: int) -> np.ndarray:
-    """A sparse product: add row ``sources[i]`` of the matrix to row ``targets[i]`` of the result, for all i."""
-    sources, targets = sources.astype(np.intp), targets.astype(np.intp)
-    columns = [np.bincount(targets, column[sources], rows) for column in np.ascontiguousarray(matrix.T)]
-    return np.stack(columns, axis=1, dtype=np.float64)
+            vectors = np.rint(weighted(batch, 2) @ rotation / EXACT_STEP) * EXACT_STEP
+            yield batch.select(["word", "documents"]).append_column("vector", to_vectors(vectors))
+
+    return product.mapInArrow(rotate, "word string, documents bigint, vector array<double>")

@@ -59,8 +59,9 @@ def new_notes(calls: DataFrame, max_length: int | None = MAX_NOTE_LENGTH) -> Dat
 
 
 def new_reports(calls: DataFrame, model: str, max_length: int | None = MAX_REPORT_LENGTH) -> DataFrame:
-    """The reports that the calls save, labelled with the model and cut like notes."""
-    report, label = _content(max_length).alias("report_text"), F.lit(model).alias("agent_model")
+    """The reports that the calls save, cut like notes and labelled with the call's own ``model`` or the given one."""
+    writer = F.coalesce("model", F.lit(model)) if "model" in calls.columns else F.lit(model)
+    report, label = _content(max_length).alias("report_text"), writer.alias("agent_model")
     return _new_rows(calls, "save_analysis_report", "generated_at", requested_ticker(), report, label)
 
 

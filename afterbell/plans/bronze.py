@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from afterbell.operators.audits import batch_lineage, key_audit
 from afterbell.operators.dedup import keep_earliest
-from afterbell.operators.feeds import FEEDS, Feed, triage_responses
+from afterbell.operators.feeds import FEEDS, Feed, parse_responses, triage_responses
 from afterbell.operators.merge import new_columns
 from afterbell.plans.reports import log_report, logger, store_report
 from afterbell.plans.writes import append_unseen, distinct_days, upsert_days
@@ -39,6 +39,7 @@ def record_skipped(lake: Lake, responses: DataFrame, registry: DataFrame) -> Non
 
 def ingest_responses(lake: Lake, responses: DataFrame, registry: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
     """Merge the responses of every feed into the raw tables, and record those that were skipped."""
+    responses = checkpointed(parse_responses(responses))
     merges = [partial(merge_feed, lake, feed, responses, registry) for feed in feeds]
     concurrently(lake.spark, [*merges, partial(record_skipped, lake, responses, registry)])
 

@@ -1,7 +1,8 @@
 """Keeping the event log, its watermarks and its summary.
 
-Events are written before watermarks move, and an event that the log already has is never added again. So a
-stop between the two writes neither loses nor doubles one.
+Events are written before watermarks move, so a stop between the two writes loses none. Nor does it double one: a
+feed's events are known again by their ids, and the clean tables' are written together with the versions that they
+reach, from which any later run goes on.
 """
 
 from collections.abc import Mapping
@@ -19,13 +20,15 @@ from afterbell.operators.change_log import (
     change_summary,
     pending_changes,
     snapshot_events,
+    summary_of_totals,
+    ticker_totals,
 )
 from afterbell.operators.changes import replay_changes, table_changes
 from afterbell.operators.merge import evolve_schema, unseen_rows
 from afterbell.operators.unions import stacked
 from afterbell.run import Run
 from afterbell.session import checkpointed
-from afterbell.sources.lake import Lake
+from afterbell.sources.lake import Lake, as_of_last_run
 
 # Columns that change with every run although the record does not.
 _RUN_COLUMNS = ("processed_at", "article_age_days")
@@ -69,12 +72,23 @@ def store_summary(lake: Lake, events: DataFrame, run: Run) -> None:
     lake.table("cdf_summary").replace(run.stamp(change_summary(events)))
 
 
+def refresh_summary(lake: Lake, run: Run) -> None:
+    """Bring the summary up to date with the log. Running totals per ticker spare reading earlier events again."""
+    log, totals = lake.table("cdf_events"), lake.table("cdf_ticker_totals")
+    version, since = log.version(), totals.notes().get("log_version")
+    if since and not log.read_difference(since, version).inputFiles():
+        totals.replace(ticker_totals(log.read_difference(version, since), totals.read()), log_version=version)
+    else:
+        totals.replace(ticker_totals(log.read()), log_version=version)
+    lake.table("cdf_summary").replace(run.stamp(summary_of_totals(totals.read())))
+
+
 def capture_feed(lake: Lake, changes: DataFrame, run: Run) -> None:
-    """Log the changes of a feed past each source's watermark, then move the watermarks and rebuild the summary."""
+    """Log the changes of a feed past each source's watermark, then move the watermarks and update the summary."""
     advances = plan_advances(lake, changes, run)
     append_events(lake, pending_changes(changes, advances), run)
     store_watermarks(lake, advances)
-    store_summary(lake, lake.read("cdf_events"), run)
+    refresh_summary(lake, run)
 
 
 def capture_silver(lake: Lake, run: Run) -> None:
@@ -89,12 +103,16 @@ def capture_silver(lake: Lake, run: Run) -> None:
         store_watermarks(lake, advances)
         bootstrap_log(lake, lake.read_all(*SOURCES), run)
     else:
-        moved = advances.where("outcome = 'ADVANCED'").select("source_table", "previous_version", "last_version")
-        changes = {name: _changes_between(lake, name, old, new, run) for name, old, new in moved.collect()}
+        log = lake.table("cdf_events")
+        logged, changes = log.notes().get("logged_versions", {}), {}
+        for advance in advances.where("outcome = 'ADVANCED'").collect():
+            name, newest = advance.source_table, advance.last_version
+            if (start := max(advance.previous_version, logged.get(name, 0))) < newest:
+                changes[name], logged[name] = _changes_between(lake, name, start, newest, run), newest
         if changes:
-            append_events(lake, checkpointed(stacked(changes, "source_table")), run)
+            log.append(change_events(stacked(changes, "source_table"), run), logged_versions=logged)
         store_watermarks(lake, advances)
-    store_summary(lake, lake.read("cdf_events"), run)
+    refresh_summary(lake, run)
 
 
 def rebuild_replica(lake: Lake, changes: DataFrame) -> None:
@@ -103,10 +121,13 @@ def rebuild_replica(lake: Lake, changes: DataFrame) -> None:
 
 
 def _changes_between(lake: Lake, name: str, old_version: int, new_version: int, run: Run) -> DataFrame:
-    """The changes of a clean table. Columns that events do not record are compared by a hash, and not shuffled."""
+    """The changes of a clean table, from the files in which two versions differ.
+
+    Columns that events do not record are compared by a hash, and not shuffled.
+    """
     table, source = lake.table(name), SOURCES[name]
-    after = table.read(new_version)
-    before = evolve_schema(table.read(old_version), after)
+    after = as_of_last_run(table, new_version, table.read_difference(new_version, old_version))
+    before = evolve_schema(as_of_last_run(table, old_version, table.read_difference(old_version, new_version)), after)
     recorded = [column for column in after.columns if column in (*source.keys, *source.snapshot_columns)]
     others = [column for column in after.columns if column not in (*recorded, *_RUN_COLUMNS)]
     before, after = (rows.select(*recorded, row_hash(*others).alias("_others")) for rows in (before, after))

@@ -4,9 +4,9 @@ from collections.abc import Callable
 from datetime import UTC
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.functions.models import TextModel
+from afterbell.functions.models import Encoder
 from afterbell.operators.audits import batch_rows
 from afterbell.operators.corpus import search_corpus
 from afterbell.plans.bronze import ingest_responses
@@ -15,15 +15,14 @@ from afterbell.plans.gold import rebuild_gold
 from afterbell.plans.models import current_encoder
 from afterbell.plans.registry import current_registry
 from afterbell.plans.reports import logger, store_report
-from afterbell.plans.search import refresh_index
-from afterbell.plans.silver import rebuild_silver, silver_sizes
+from afterbell.plans.search import check_encoder, refresh_approximate_index, refresh_index
+from afterbell.plans.silver import refresh_silver, silver_sizes
 from afterbell.run import Run
 from afterbell.schemas import RAW_KEYS
 from afterbell.session import concurrently
 from afterbell.sources.files import Folder
 from afterbell.sources.inputs import Inputs
-from afterbell.sources.lake import Lake
-from afterbell.sources.landing import read_responses
+from afterbell.sources.lake import PROFILE_PARTITION, Lake
 
 
 def refresh_lake(
@@ -31,26 +30,31 @@ def refresh_lake(
     input_folder: str,
     output_folder: str,
     run: Run,
-    encoder: TextModel | None = None,
-    landing_folder: str | None = None,
+    encoder: Encoder | None = None,
+    responses: DataFrame | None = None,
+    rebuild_index: bool = False,
 ) -> Lake:
-    """Bring the lake in ``output_folder`` up to date with the input's responses, or those in ``landing_folder``.
+    """Bring the lake in ``output_folder`` up to date with ``responses``, by default the input's.
 
     Raw tables that the lake lacks start as copies of the input's, if it has any. The input's registry applies
     unless the lake has its own, and the lake's encoder unless another is given. Called again for the same run
     time, the job skips the stages that a stopped attempt completed. After a finished attempt it runs in full,
     which doubles nothing.
+
+    After the first run, only the days and keys that the responses touch are cleaned, compared and indexed. An
+    encoder other than the index's own is refused at the start, unless ``rebuild_index`` is set.
     """
     inputs, lake = Inputs(spark, input_folder), Lake(spark, output_folder)
-    registry = current_registry(lake, inputs)
+    registry, encoder = current_registry(lake, inputs), encoder or current_encoder(lake)
+    if not rebuild_index:
+        check_encoder(lake.table("search_index"), encoder)
 
     def bronze() -> None:
         lake.adopt(inputs, *RAW_KEYS)
-        responses = read_responses(spark, landing_folder) if landing_folder else inputs.read("feed_responses")
-        ingest_responses(lake, responses, registry)
+        ingest_responses(lake, inputs.read("feed_responses") if responses is None else responses, registry)
 
     def silver() -> None:
-        rebuild_silver(lake, lake.read_all(*RAW_KEYS), run)
+        refresh_silver(lake, run)
 
     def changes() -> None:
         capture_silver(lake, run)
@@ -60,8 +64,7 @@ def refresh_lake(
         rebuild_gold(lake, prices, companies, news, registry, run)
 
     def search() -> None:
-        corpus = search_corpus(lake.read("news_articles"), lake.read("companies"), run)
-        refresh_index(lake, corpus, encoder or current_encoder(lake))
+        refresh_search(lake, run, encoder, rebuild_index)
 
     def sizes() -> None:
         raw = lake.read_all(*RAW_KEYS)
@@ -76,6 +79,18 @@ def refresh_lake(
     return lake
 
 
+def refresh_search(lake: Lake, run: Run, encoder: Encoder, rebuild: bool = False) -> None:
+    """Bring the corpus and both indexes in line with the clean tables: all profiles, and the changed days of news."""
+    news = lake.table("news_articles")
+    reflected = [lake.table(name).notes().get("news_version") for name in ("news_for_search", "search_index")]
+    days = None
+    if not rebuild and None not in reflected:
+        days = {PROFILE_PARTITION, *(day for version in reflected for day in news.changed_partitions(version))}
+    corpus = search_corpus(news.read(partitions=days), lake.read("companies"), run)
+    refresh_index(lake, corpus, encoder, rebuild, days, news_version=news.version(), run_time=run.time.isoformat())
+    refresh_approximate_index(lake, encoder)
+
+
 class _Attempt:
     """The first unfinished attempt at a run, which leaves a marker file for every stage that it completes."""
 

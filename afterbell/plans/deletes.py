@@ -1,17 +1,14 @@
 """Deleting companies and users together with everything that belongs to them."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from afterbell.operators.audits import table_counts
-from afterbell.operators.constraints import cascade_delete, orphan_rows
+from afterbell.operators.constraints import cascade_delete
 from afterbell.operators.registry import untracked_tickers
 from afterbell.operators.relational import COMPANY_KEYS, USER_KEYS
-from afterbell.session import concurrently
+from afterbell.plans.relational import store_verified
 from afterbell.sources.lake import Lake
-from afterbell.sources.tables import Table
 
 
 def delete_untracked_companies(lake: Lake, tables: Mapping[str, DataFrame], registry: DataFrame) -> None:
@@ -28,12 +25,4 @@ def delete_untracked_companies(lake: Lake, tables: Mapping[str, DataFrame], regi
 def delete_idle_users(lake: Lake, model: Mapping[str, DataFrame], calls: DataFrame) -> dict[str, DataFrame]:
     """Store the tables of ``user_model`` without the users who made no call, verify them, and return them."""
     idle = model["users"].select("user_email").join(calls.select("user_email").distinct(), "user_email", "left_anti")
-    remaining = cascade_delete(model, USER_KEYS, "users", idle)
-    tables = {name: Table(lake.spark, lake.path("relational", name)) for name in remaining}
-    concurrently(lake.spark, [partial(tables[name].replace, rows) for name, rows in remaining.items()])
-
-    written = {name: table.read() for name, table in tables.items()}
-    orphans = table_counts({key.child: orphan_rows(written, key) for key in USER_KEYS}).where("row_count > 0")
-    if broken := orphans.collect():
-        raise RuntimeError(f"rows were left without their parent: {broken}")
-    return written
+    return store_verified(lake, cascade_delete(model, USER_KEYS, "users", idle), USER_KEYS, {})

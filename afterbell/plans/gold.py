@@ -36,4 +36,4 @@ def rebuild_gold(
 def backfill_history(lake: Lake, prices: DataFrame, raw_companies: DataFrame, news: DataFrame) -> None:
     """Replace the daily history of the ticker summary."""
     history = ticker_summary_history(ticker_days(prices, raw_companies, news))
-    lake.table("ticker_summary_history").replace(history)
+    lake.table("ticker_summary_history").replace(history, rebalance=True)

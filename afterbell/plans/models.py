@@ -1,37 +1,38 @@
 """Training, storing and applying the text models."""
 
-import uuid
 from datetime import date
-from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.models import DEFAULT_ENCODER, Encoder, TextModel
 from afterbell.operators.drafts import draft_requests, write_drafts
 from afterbell.operators.sentiment_model import accuracy_by_role, predict_sentiment, train_sentiment_model, with_roles
-from afterbell.operators.word_vectors import train_word_vectors, word_vector_encoder
+from afterbell.operators.word_vectors import WordVectorEncoder, train_word_vectors
 from afterbell.plans.reports import store_report
 from afterbell.plans.writes import not_yet_stored
 from afterbell.run import Run
-from afterbell.session import checkpointed, concurrently
-from afterbell.sources.files import Folder
+from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
 
+_LEARNT = "learnt-word-vectors-v"
+
 
 def train_encoder(lake: Lake, corpus: DataFrame) -> None:
     """Learn word vectors from the corpus and store them."""
     lake.table("word_vectors").replace(train_word_vectors(corpus))
 
 
-def load_encoder(lake: Lake) -> TextModel:
+def load_encoder(lake: Lake, version: int | None = None) -> Encoder:
     """The encoder of the stored word vectors, for documents and queries alike."""
-    return word_vector_encoder(lake.read("word_vectors"))
+    table = lake.table("word_vectors")
+    version = version or table.version()
+    return WordVectorEncoder(f"{_LEARNT}{version}", table.read(version))
 
 
-def current_encoder(lake: Lake) -> TextModel:
-    """The lake's learnt encoder or, until one is trained, the default one."""
-    return load_encoder(lake) if lake.table("word_vectors").exists() else DEFAULT_ENCODER
+def current_encoder(lake: Lake) -> Encoder:
+    """The learnt encoder that built the lake's index, or else the default one. A caller's must be passed in."""
+    built_by = lake.table("search_index").notes().get("encoder", "")
+    return load_encoder(lake, int(built_by.removeprefix(_LEARNT))) if built_by.startswith(_LEARNT) else DEFAULT_ENCODER
 
 
 def fill_sentiment(lake: Lake, news: DataFrame, test_from: date) -> DataFrame:
@@ -41,32 +42,12 @@ def fill_sentiment(lake: Lake, news: DataFrame, test_from: date) -> DataFrame:
     """
     columns = ("article_id", "ticker", "role", "label", "title", "description")
     articles = checkpointed(with_roles(news, test_from).select(*columns))
-    model = train_sentiment_model(articles.where("role = 'train'"))
-    predictions = predict_sentiment(model, articles).drop("title", "description")
-    concurrently(
-        lake.spark,
-        [partial(save_sentiment_model, lake, model), partial(lake.table("predicted_sentiment").replace, predictions)],
-    )
+    lake.table("sentiment_model").replace(train_sentiment_model(articles.where("role = 'train'")))
+    predictions = predict_sentiment(lake.read("sentiment_model"), articles)
+    lake.table("predicted_sentiment").replace(predictions.drop("title", "description"))
     return store_report(lake, "sentiment_accuracy", accuracy_by_role(lake.read("predicted_sentiment")))
 
 
-def save_sentiment_model(lake: Lake, model: PipelineModel) -> None:
-    """Store a model beside the earlier ones, and then make it the current one."""
-    name = uuid.uuid4().hex
-    model.save(lake.path("models", "sentiment", name))
-    folder = Folder(lake.spark, lake.path("models", "sentiment"))
-    folder.publish_text(f"{len(folder.names('*.current')) + 1:08d}.current", name)
-
-
-def load_sentiment_model(lake: Lake) -> PipelineModel:
-    """The model that was stored last."""
-    folder = Folder(lake.spark, lake.path("models", "sentiment"))
-    pointer = folder.last_name("*.current")
-    if pointer is None:
-        raise FileNotFoundError(f"no sentiment model has been stored under {lake.root}")
-    return PipelineModel.load(lake.path("models", "sentiment", folder.read_text(pointer)))
-
-
 def draft_reports(lake: Lake, briefs: DataFrame, writer: TextModel, author: str, run: Run) -> None:
     """Store a report for each brief. A repeated run sends the writer only the briefs that it has not done."""
     reports = lake.table("analysis_reports")

@@ -1,15 +1,18 @@
 """Answering a whole log of read requests from one state of the tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from afterbell.functions.models import DEFAULT_ENCODER, Encoder
 from afterbell.operators import research
 from afterbell.operators.calls import READ_TOOLS
 from afterbell.operators.search import search_with_fallback
 from afterbell.operators.unions import union_all
 from afterbell.plans.reports import store_report
+from afterbell.plans.search import search_lake
 from afterbell.session import concurrently
 from afterbell.sources.lake import Lake
 from afterbell.sources.tables import Table
@@ -17,7 +20,10 @@ from afterbell.sources.tables import Table
 
 @dataclass(frozen=True)
 class ResearchTables:
-    """What the read tools answer from. ``sectors`` is a ``sector_view``; without ``vectors``, searches use keywords."""
+    """What the read tools answer from. ``sectors`` is a ``sector_view``.
+
+    Searches use an outside model's ``vectors``, or else ``search_by_text``, or else keywords.
+    """
 
     summary: DataFrame
     sentiment: DataFrame
@@ -26,9 +32,12 @@ class ResearchTables:
     news: DataFrame
     corpus: DataFrame
     vectors: DataFrame | None
+    search_by_text: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
-    def stored(cls, lake: Lake, registry: DataFrame, vectors: DataFrame | None = None) -> "ResearchTables":
+    def stored(
+        cls, lake: Lake, registry: DataFrame, vectors: DataFrame | None = None, encoder: Encoder = DEFAULT_ENCODER
+    ) -> "ResearchTables":
         """The current tables of a refreshed lake. Later writes to it do not affect them."""
         return cls(
             summary=lake.read("ticker_daily_summary"),
@@ -38,6 +47,7 @@ class ResearchTables:
             news=lake.read("news_articles"),
             corpus=lake.read("news_for_search"),
             vectors=vectors,
+            search_by_text=partial(search_lake, lake, encoder=encoder) if lake.table("search_index").exists() else None,
         )
 
     def answer(self, tool: str, calls: DataFrame) -> DataFrame:
@@ -56,6 +66,8 @@ class ResearchTables:
             case "flag_price_moves":
                 market_wide = research.flag_price_moves(self.sentiment, calls)
                 return union_all([market_wide, research.check_price_move(self.sentiment, calls)])
+            case "search_news" if self.vectors is None and self.search_by_text:
+                return self.search_by_text(calls)
             case "search_news":
                 return search_with_fallback(self.corpus, self.news, self.vectors, calls)
         raise ValueError(f"{tool} is not one of the read tools {READ_TOOLS}")

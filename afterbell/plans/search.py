@@ -1,55 +1,129 @@
-"""Building and refreshing the search corpus and its indexes."""
+"""Building and refreshing the search corpus and its indexes, and searching them by text."""
+
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
-from afterbell.operators.cells import CellIndex
+from afterbell.functions.models import DEFAULT_ENCODER, Encoder
+from afterbell.operators.cells import CellIndex, rough_cells, search_cells
 from afterbell.operators.corpus import document_counts, embed_corpus, outdated_ids, sync_embeddings
-from afterbell.operators.joins import fits_broadcast, restrict_to
+from afterbell.operators.joins import restrict_to
+from afterbell.operators.matchers import COSINE
+from afterbell.operators.postings import search_postings, word_postings
+from afterbell.operators.scans import scan_documents
+from afterbell.operators.search import search_by_text, with_display_fields
 from afterbell.plans.reports import store_report
-from afterbell.session import checkpointed
+from afterbell.session import checkpointed, concurrently
 from afterbell.sources.lake import Lake
-from afterbell.sources.tables import KeyedTable
+from afterbell.sources.tables import KeyedTable, Partitions, Table
+
+
+class WrongEncoder(ValueError):
+    """The vectors of the index cannot be compared with those of the encoder at hand."""
+
+
+def check_encoder(index: Table, encoder: Encoder, version: int | None = None) -> None:
+    """Raise unless the index is new or was built by this encoder."""
+    built_by = index.notes(version).get("encoder", encoder.name)
+    if built_by != encoder.name:
+        raise WrongEncoder(f"the index was built by {built_by}, not {encoder.name}: use that encoder, or rebuild it")
 
 
-def refresh_index(lake: Lake, corpus: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> None:
-    """Replace the stored corpus and bring the index in line with it, building the index if there is none."""
-    lake.table("news_for_search").replace(corpus)
-    corpus, index = lake.read("news_for_search"), lake.keyed_table("search_index")
-    if index.exists():
-        _sync_index(index, corpus, encoder)
+def refresh_index(
+    lake: Lake,
+    corpus: DataFrame,
+    encoder: Encoder = DEFAULT_ENCODER,
+    rebuild: bool = False,
+    partitions: Partitions | None = None,
+    **notes: Any,
+) -> None:
+    """Replace the stored corpus and bring the index in line with it, building the index if there is none.
+
+    With ``partitions``, ``corpus`` holds just the documents of those, and no others are read or written. Another
+    encoder than the index's own is refused before anything is written, unless a ``rebuild`` is asked for.
+    """
+    documents, index = lake.table("news_for_search"), lake.table("search_index")
+    if not rebuild:
+        check_encoder(index, encoder)
+    if partitions is None:
+        documents.replace(corpus, rebalance=True, **notes)
+    else:
+        documents.replace_partitions(corpus, partitions, **notes)
+    if rebuild or not index.exists():
+        index.replace(embed_corpus(documents.read(), encoder), not encoder.by_row, encoder=encoder.name, **notes)
     else:
-        index.replace(embed_corpus(corpus, encoder))
+        _sync_index(index, index.read(partitions=partitions), documents.read(partitions=partitions), encoder, notes)
     store_report(lake, "index_sizes", document_counts(index.read()))
 
 
-def store_cell_index(lake: Lake, index: CellIndex) -> None:
+def refresh_approximate_index(lake: Lake, encoder: Encoder = DEFAULT_ENCODER) -> None:
+    """Bring what ``search_lake`` reads in line with the index. Until that is done, it searches the earlier version.
+
+    A lexical encoder gets word postings, of which only the changed days are rewritten. Any other gets k-means
+    cells, which are built anew from the stored vectors.
+    """
+    index, postings = lake.table("search_index"), lake.table("search_postings")
+    version, since = index.version(), postings.notes().get("index_version")
+    if not encoder.lexical:
+        vectors = index.read().select("article_id", "embedding")
+        store_cell_index(lake, rough_cells(vectors), index_version=version)
+        return
+    days = None if since is None else index.changed_partitions(since)
+    texts = postings.rebalanced(index.read(partitions=days).select("article_id", "ingested_at", "search_text"))
+    rows = word_postings(texts, "search_text").sortWithinPartitions(F.expr(postings.partition_by), "word")
+    if days is None:
+        postings.replace(rows, index_version=version)
+    else:
+        postings.replace_partitions(rows, days, rebalance=False, index_version=version)
+
+
+def search_lake(lake: Lake, calls: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
+    """Answer searches from their text with the lake's approximate index or, while it has none, exactly."""
+    index, guide = lake.table("search_index"), lake.table("search_postings" if encoder.lexical else "cell_centres")
+    guide_version = guide.version()
+    version = guide.notes(guide_version).get("index_version")
+    check_encoder(index, encoder, version)
+    entries = index.read(version)
+
+    def find(queries: DataFrame) -> DataFrame:
+        if version is None:
+            hits = scan_documents(queries, entries.select("article_id", "embedding"), COSINE)
+        elif encoder.lexical:
+            hits = search_postings(guide.read(guide_version), entries.select("article_id", "embedding"), queries)
+        else:
+            hits = search_cells(load_cell_index(lake, guide_version), queries)
+        return with_display_fields(hits, entries)
+
+    return search_by_text(calls, encoder, lambda queries: find(checkpointed(queries)))
+
+
+def store_cell_index(lake: Lake, index: CellIndex, **notes: Any) -> None:
     """Store an approximate index: its vectors, with those of a cell side by side, and then its centres.
 
-    The centres name the version of the vectors that they describe, so a stop in between keeps the old pair.
+    The centres name the versions that they belong with, so a stop in between keeps the old index.
     """
-    vectors = lake.table("cell_vectors")
+    vectors, subcells = lake.table("cell_vectors"), lake.table("cell_tree")
     vectors.replace(index.vectors.hint("rebalance", "cell_id").sortWithinPartitions("cell_id"))
-    lake.table("cell_centres").replace(index.centres.withColumn("vectors_version", F.lit(vectors.version())))
+    if index.subcells is not None:
+        subcells.replace(index.subcells)
+        notes["tree_version"] = subcells.version()
+    lake.table("cell_centres").replace(index.centres, vectors_version=vectors.version(), **notes)
 
 
-def load_cell_index(lake: Lake) -> CellIndex:
+def load_cell_index(lake: Lake, version: int | None = None) -> CellIndex:
     """The stored approximate index."""
-    centres = lake.read("cell_centres")
-    cell = centres.select("vectors_version").first()
-    return CellIndex(centres, lake.table("cell_vectors").read(cell.vectors_version if cell else None))
-
+    centres = lake.table("cell_centres")
+    version = version or centres.version()
+    notes = centres.notes(version)
+    subcells = lake.table("cell_tree").read(notes["tree_version"]) if "tree_version" in notes else None
+    return CellIndex(centres.read(version), lake.table("cell_vectors").read(notes.get("vectors_version")), subcells)
 
-def _sync_index(index: KeyedTable, corpus: DataFrame, encoder: TextModel) -> None:
-    """Encode only new and changed texts and, while they are few, write only the entries that change.
 
-    More changes are folded into a full write, because every search would need a shuffle to lay them over the rest.
-    """
-    entries = index.read()
+def _sync_index(index: KeyedTable, entries: DataFrame, corpus: DataFrame, encoder: Encoder, notes: dict) -> None:
+    """Encode only new and changed texts, and rewrite only the days that lose an entry."""
     outdated = checkpointed(outdated_ids(entries, corpus, encoder))
-    if fits_broadcast(outdated):
-        entries, corpus = (restrict_to(rows, outdated, ["article_id"]) for rows in (entries, corpus))
-        index.update(sync_embeddings(checkpointed(entries), checkpointed(corpus), encoder), deleted=outdated)
-    else:
-        index.replace(sync_embeddings(entries, corpus, encoder))
+    sides = [partial(checkpointed, restrict_to(rows, outdated, ["article_id"])) for rows in (entries, corpus)]
+    entries, corpus = concurrently(index.spark, sides)
+    index.exchange(entries, sync_embeddings(entries, corpus, encoder), **notes)

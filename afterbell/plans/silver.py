@@ -1,12 +1,16 @@
-"""Rebuilding the clean tables."""
+"""Building the clean tables, and keeping them in step with the raw ones."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from afterbell.operators.silver import clean_companies, clean_news, clean_prices
-from afterbell.operators.unions import stacked
+from afterbell.operators.joins import join_on
+from afterbell.operators.silver import clean_companies, clean_news, clean_prices, winning_articles, winning_profiles
+from afterbell.operators.unions import stacked, union_all
 from afterbell.run import Run
+from afterbell.schemas import RAW_KEYS
+from afterbell.session import checkpointed, concurrently
 from afterbell.sources.lake import Lake
 
 # Each clean table, with the raw table that it is made from and how.
@@ -15,6 +19,7 @@ CLEAN_TABLES = {
     "price_snapshots": ("raw_price_snapshots", clean_prices),
     "news_articles": ("raw_news_articles", clean_news),
 }
+_WINNERS = {"companies": winning_profiles, "news_articles": winning_articles}
 
 
 def rebuild_silver(lake: Lake, raw: Mapping[str, DataFrame], run: Run) -> None:
@@ -22,6 +27,14 @@ def rebuild_silver(lake: Lake, raw: Mapping[str, DataFrame], run: Run) -> None:
     lake.replace_all({name: clean(raw[source], run) for name, (source, clean) in CLEAN_TABLES.items()})
 
 
+def refresh_silver(lake: Lake, run: Run) -> None:
+    """Bring the clean tables to what a rebuild from the lake's raw tables would give.
+
+    Each notes the version of its raw table that it reflects, and only what was written there since is cleaned.
+    """
+    concurrently(lake.spark, [partial(_refresh, lake, name, run) for name in CLEAN_TABLES])
+
+
 def silver_sizes(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     """For each stored clean table, the rows of its raw table, its own rows and its distinct tickers."""
     sources = {name: raw[source].selectExpr("count(*) AS source_rows") for name, (source, _) in CLEAN_TABLES.items()}
@@ -30,3 +43,36 @@ def silver_sizes(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
         for name in CLEAN_TABLES
     }
     return stacked(sources).join(stacked(written), "table_name")
+
+
+def _refresh(lake: Lake, name: str, run: Run) -> None:
+    source, clean = CLEAN_TABLES[name]
+    raw, table = lake.table(source), lake.table(name)
+    since, notes = table.notes().get("raw_version"), {"raw_version": raw.version(), "run_time": run.time.isoformat()}
+    if since is None:
+        table.replace(clean(raw.read(), run), rebalance=True, **notes)
+    elif name in _WINNERS:
+        table.exchange(*_contests(lake, name, since, run), **notes)
+    else:
+        days = raw.changed_partitions(since)
+        table.replace_partitions(clean(raw.read(partitions=days), run), days, **notes)
+
+
+def _contests(lake: Lake, name: str, since: int, run: Run) -> tuple[DataFrame, DataFrame]:
+    """The stored clean rows of all keys whose raw rows changed, and the rows that now win those keys.
+
+    New raw rows need only compete with the stored winner. Older ones are read again just where that is gone.
+    """
+    source, clean = CLEAN_TABLES[name]
+    raw, table, copy = lake.table(source), lake.table(name), [*RAW_KEYS[source], "ingested_at"]
+    written, dropped = raw.read_difference(raw.version(), since), raw.read_difference(since, raw.version())
+    changed = checkpointed(written.select(copy).union(dropped.select(copy)))
+    holders = checkpointed(table.lookup(changed, table.keys))
+    arrivals = checkpointed(clean(written, run))
+    candidates = [arrivals, join_on(holders, changed, copy, "left_anti")]
+
+    rewritten = join_on(holders, changed, copy, "left_semi")
+    vacated = checkpointed(join_on(rewritten, arrivals.select(copy), copy, "left_anti"))
+    if not vacated.isEmpty():
+        candidates.append(clean(raw.lookup(vacated, table.keys), run))
+    return holders, _WINNERS[name](union_all(candidates))

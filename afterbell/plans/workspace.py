@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from afterbell.operators.joins import restrict_to
 from afterbell.operators.merge import unseen_rows
+from afterbell.operators.unions import union_all
 from afterbell.operators.workspace import (
     USER_TABLES,
     new_entries,
@@ -16,15 +16,19 @@ from afterbell.operators.workspace import (
     remove_from_watchlist,
     write_summary,
 )
+from afterbell.operators.workspace_events import EVENT_KEYS, event_summary, write_events
 from afterbell.plans.reports import log_report, store_report
 from afterbell.plans.writes import append_unseen
+from afterbell.run import Run
 from afterbell.session import checkpointed, concurrently
 from afterbell.sources.lake import Lake
 
+_PAIR = ["user_email", "ticker"]
+
 
 def record_rejected(lake: Lake, calls: DataFrame) -> None:
     """Store the write calls that name no ticker."""
-    table = lake.keyed_table("rejected_calls")
+    table = lake.table("rejected_calls")
     table.update(rejected_calls(calls))
     log_report("Rejected calls", table.read().groupBy("tool").count())
 
@@ -35,12 +39,11 @@ def update_watchlists(lake: Lake, calls: DataFrame, ignore_case: bool = True) ->
     Removals are remembered, because an addition that one of them cancels may only be delivered later. Only
     the rows that change are written.
     """
-    watchlists, history = lake.keyed_table("watchlists"), lake.keyed_table("watchlist_removals")
+    watchlists, history = lake.table("watchlists"), lake.table("watchlist_removals")
     requests = [new_entries(calls), removal_calls(calls).distinct()]
     added, removals = concurrently(lake.spark, [partial(checkpointed, rows) for rows in requests])
-    pair = ["user_email", "ticker"]
-    known = removals.unionByName(restrict_to(history.read(), added, pair)) if history.exists() else removals
-    at_risk = restrict_to(watchlists.read(), removals, pair)
+    known = removals.unionByName(history.lookup(added, _PAIR)) if history.exists() else removals
+    at_risk = watchlists.lookup(removals, _PAIR)
     removed = unseen_rows(remove_from_watchlist(at_risk, removals, ignore_case), at_risk, ["id"])
     concurrently(
         lake.spark,
@@ -78,3 +81,23 @@ def apply_write_calls(lake: Lake, calls: DataFrame, model: str) -> DataFrame:
         ],
     )
     return store_report(lake, "workspace_sizes", write_summary(lake.read_all(*USER_TABLES)))
+
+
+def capture_write_calls(lake: Lake, calls: DataFrame, model: str, run: Run) -> DataFrame:
+    """Like ``apply_write_calls``, and log each row that the calls insert or delete in ``workspace_events``.
+
+    The events are written first, while the rows that go are still there. One that the log has is not added again,
+    so after a stop the job can simply be repeated.
+    """
+    log, history = lake.table("workspace_events"), lake.table("watchlist_removals")
+    requests = [new_entries(calls), removal_calls(calls).distinct()]
+    added, removals = concurrently(lake.spark, [partial(checkpointed, rows) for rows in requests])
+    stored = unseen_rows(added, lake.table("watchlists").lookup(removals, _PAIR), ["id"])
+    if history.exists():
+        removals = removals.unionByName(history.lookup(added, _PAIR))
+    inserted = {"watchlists": added, "research_notes": new_notes(calls), "analysis_reports": new_reports(calls, model)}
+    events = write_events(inserted, checkpointed(union_all([added, stored])), removals)
+    append_unseen(log, events.withColumn("captured_at", run.timestamp), EVENT_KEYS)
+
+    summarise = partial(lake.table("workspace_event_summary").replace, run.stamp(event_summary(log.read())))
+    return concurrently(lake.spark, [partial(apply_write_calls, lake, calls, model), summarise])[0]

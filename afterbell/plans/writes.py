@@ -20,8 +20,7 @@ def distinct_days(rows: DataFrame, *columns: str) -> list[date]:
 
 def upsert_days(table: Table, batch: DataFrame, keys: Sequence[str], days: Sequence[date]) -> None:
     """Upsert a batch whose rows, and the stored rows they match, all lie in the partitions of these days."""
-    stored = table.read().where(F.col(table.partition_by).isin([day.isoformat() for day in days]))
-    table.replace_partitions(upsert(stored, batch, keys), days)
+    table.replace_partitions(upsert(table.read(partitions=days), batch, keys), days)
 
 
 def not_yet_stored(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

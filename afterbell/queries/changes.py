@@ -1,9 +1,12 @@
 """Row changes, the event log and reports on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterbell.operators import change_log
 from afterbell.operators.changes import net_effect, table_changes
+from afterbell.operators.corpus import sync_actions
+from afterbell.operators.unions import union_all
 from afterbell.plans.changes import (
     bootstrap_log,
     capture_feed,
@@ -13,9 +16,11 @@ from afterbell.plans.changes import (
     store_summary,
     store_watermarks,
 )
+from afterbell.plans.daily import refresh_lake
 from afterbell.plans.silver import rebuild_silver
-from afterbell.queries.defaults import PREVIOUS_RUN, RUN, open_market
+from afterbell.queries.defaults import DAY_BEFORE, PREVIOUS_RUN, RUN, open_market
 from afterbell.run import Run
+from afterbell.session import scratch_folder
 from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import Lake
 
@@ -126,5 +131,22 @@ def change_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("replica")
 
 
+def daily_refresh_next_day(spark: SparkSession, data_dir: str, first: Run = DAY_BEFORE, second: Run = RUN) -> DataFrame:
+    """Run the daily job on two days, and list the events that the second logs and the index entries it changes."""
+    responses, root = Inputs(spark, data_dir).read("feed_responses"), scratch_folder(spark)
+    early = responses.ingested_at < first.timestamp
+    index_before = refresh_lake(spark, data_dir, root, first, responses=responses.where(early)).read("search_index")
+    lake = refresh_lake(spark, data_dir, root, second, responses=responses.where(~early))
+
+    recorded = """ticker string, name string, exchange_name string, market_cap_billions double, open double,
+        close double, daily_return_pct double, title string, sentiment string, article_age_days int"""
+    events = lake.read("cdf_events").where(F.col("commit_ts") == second.timestamp)
+    events = events.withColumn("record", F.from_json("record_snapshot", recorded))
+    events = events.select("source_table", "operation", "record_key", "snapshot_date", "record.*", "commit_ts")
+    entries = sync_actions(index_before, lake.read("search_index")).where("sync_action != 'KEPT'")
+    named = ("'search_index' AS source_table", "sync_action AS operation", "article_id AS record_key")
+    return union_all([events, entries.selectExpr(*named, "ticker", "sentiment", "search_text")])
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log.change_events(Inputs(spark, data_dir).read("change_feed"), RUN)

@@ -7,6 +7,7 @@ from afterbell.run import Run
 from afterbell.sources.inputs import Inputs
 
 RUN = Run.at("2025-03-05")
+DAY_BEFORE = Run.at("2025-03-04")
 
 # Queries that compare the present with an earlier state take that from the rows ingested before this time.
 PREVIOUS_RUN = Run.at("2025-02-22")

@@ -1,12 +1,10 @@
-"""Models learnt from the tables, and reports drafted from them."""
+"""Models learnt from the tables, and the facts that reports are drafted from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.functions.models import TextModel
-from afterbell.operators.corpus import embed_corpus
-from afterbell.operators.drafts import FACT_SHEET, report_briefs
+from afterbell.operators.drafts import report_briefs
 from afterbell.operators.gold import with_sentiment_signal
-from afterbell.plans.models import draft_reports, fill_sentiment, load_encoder, train_encoder
+from afterbell.plans.models import fill_sentiment, load_encoder, train_encoder
 from afterbell.queries.defaults import PREVIOUS_RUN, RUN, open_market
 from afterbell.run import Run
 from afterbell.session import checkpointed
@@ -18,8 +16,8 @@ def text_encoder_train(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     corpus = checkpointed(open_market(spark, data_dir).corpus.select("article_id", "ticker", "search_text"))
     train_encoder(lake, corpus)
-    lake.table("search_index").replace(embed_corpus(corpus, load_encoder(lake)))
-    return lake.read("search_index").select("article_id", "ticker", "embedding")
+    lake.table("document_vectors").replace(load_encoder(lake).embed(corpus, "search_text").drop("search_text"))
+    return lake.read("document_vectors").select("article_id", "ticker", "embedding")
 
 
 def sentiment_fill_model(spark: SparkSession, data_dir: str, test_from: Run = PREVIOUS_RUN) -> DataFrame:
@@ -29,16 +27,7 @@ def sentiment_fill_model(spark: SparkSession, data_dir: str, test_from: Run = PR
     return lake.read("predicted_sentiment")
 
 
-def analysis_report_drafts(
-    spark: SparkSession,
-    data_dir: str,
-    writer: TextModel = FACT_SHEET,
-    author: str = "drafts@example.com",
-    run: Run = RUN,
-) -> DataFrame:
-    """Store a report on each watched ticker: a fact sheet or, given a ``chat_writer``, that model's analysis."""
-    market, lake = open_market(spark, data_dir, run), Lake.scratch(spark)
-    signals = with_sentiment_signal(market.summary)
-    briefs = report_briefs(market.read("watchlists"), signals, market.news, market.vectors)
-    draft_reports(lake, briefs, writer, author, run)
-    return lake.read("analysis_reports")
+def ticker_fact_sheets(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
+    """The price, sentiment and most relevant headlines of each watched ticker, as a brief for an analyst."""
+    market = open_market(spark, data_dir, run)
+    return report_briefs(market.read("watchlists"), with_sentiment_signal(market.summary), market.news, market.vectors)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from afterbell.operators import audits, constraints
 from afterbell.operators.audits import with_key_part
-from afterbell.operators.relational import COMPANY_KEYS, COMPANY_TABLES, RULES, user_model
+from afterbell.operators.relational import COMPANY_KEYS, COMPANY_TABLES, RULES, row_listing, user_model
 from afterbell.operators.unions import stacked
 from afterbell.operators.workspace import USER_TABLES
 from afterbell.plans.deletes import delete_idle_users, delete_untracked_companies
+from afterbell.plans.relational import load_relational_model
 from afterbell.queries.defaults import open_market
 from afterbell.schemas import RAW_KEYS
 from afterbell.sources.inputs import Inputs
@@ -68,12 +69,17 @@ def backlog_cleanup_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean and user rows break each rule of the relational model."""
-    market = open_market(spark, data_dir)
-    tables = {"companies": market.companies, "price_snapshots": market.prices, "news_articles": market.news}
-    tables |= market.inputs.read_all(*USER_TABLES)
+    tables = _model_sources(spark, data_dir)
     return stacked({name: constraints.constraint_violations(tables[name], rules) for name, rules in RULES.items()})
 
 
+def relational_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the eight tables of the relational model, and tell of each row whether it was loaded or why not."""
+    tables = load_relational_model(Lake.scratch(spark), _model_sources(spark, data_dir))
+    refused = tables.pop("quarantine").drop("record")
+    return row_listing(tables, F.lit("loaded").alias("outcome")).unionByName(refused)
+
+
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars, articles, notes and reports whose ticker has no company profile."""
     tables = Inputs(spark, data_dir).read_all(*COMPANY_TABLES)
@@ -100,3 +106,9 @@ def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
     before = user_model(inputs.read_all(*USER_TABLES))
     after = delete_idle_users(Lake.scratch(spark), before, inputs.read("tool_calls"))
     return audits.row_changes(before, after, "user_email")
+
+
+def _model_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    market = open_market(spark, data_dir)
+    clean = {"companies": market.companies, "price_snapshots": market.prices, "news_articles": market.news}
+    return clean | market.inputs.read_all(*USER_TABLES)

@@ -35,10 +35,10 @@ def top_movers_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_rankings_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each sector request with the whole sector ranking, largest total market cap first."""
+    """The answer that all sector requests share: the totals of every sector, largest market cap first."""
     market = open_market(spark, data_dir)
     rankings = checkpointed(market.sectors.drop("tickers"))
-    return research.get_sector_rankings(research.sector_view(rankings, market.registry, market.summary), market.calls)
+    return research.sector_answer(research.sector_view(rankings, market.registry, market.summary))
 
 
 def sector_rankings_live(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,19 @@
 """The search corpus, its indexes, and answers to the logged searches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.models import DEFAULT_ENCODER, Encoder
 from afterbell.operators import search
 from afterbell.operators.cells import rough_cells, stable_cells
 from afterbell.operators.corpus import company_documents, embed_corpus, index_drift, sync_actions, usable_vectors
-from afterbell.plans.search import load_cell_index, refresh_index, store_cell_index
+from afterbell.plans.search import (
+    load_cell_index,
+    refresh_approximate_index,
+    refresh_index,
+    search_lake,
+    store_cell_index,
+)
 from afterbell.queries.defaults import PREVIOUS_RUN, RUN, open_market
 from afterbell.run import Run
 from afterbell.sources.inputs import Inputs
@@ -18,7 +25,7 @@ def search_corpus(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFra
     return open_market(spark, data_dir, run).corpus.drop("ingested_at", "processed_at")
 
 
-def search_index_build(spark: SparkSession, data_dir: str, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
+def search_index_build(spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Store the corpus and an index with the embedding of each document's whole text."""
     lake = Lake.scratch(spark)
     refresh_index(lake, open_market(spark, data_dir).corpus, encoder)
@@ -28,7 +35,8 @@ def search_index_build(spark: SparkSession, data_dir: str, encoder: TextModel =
 def search_index_sync(spark: SparkSession, data_dir: str, since: Run = PREVIOUS_RUN) -> DataFrame:
     """Bring the index as of an earlier run in line with the present corpus, and tell what each entry needed."""
     market, lake = open_market(spark, data_dir), Lake.scratch(spark)
-    lake.table("search_index").replace(embed_corpus(market.before(since).corpus))
+    index = lake.table("search_index")
+    index.replace(embed_corpus(index.rebalanced(market.before(since).corpus)), encoder=DEFAULT_ENCODER.name)
     before = lake.read("search_index")
     refresh_index(lake, market.corpus)
     actions = sync_actions(before, lake.read("search_index"))
@@ -67,12 +75,24 @@ def search_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.drop("description", "published_utc")
 
 
-def text_search(spark: SparkSession, data_dir: str, encoder: TextModel = DEFAULT_ENCODER) -> DataFrame:
+def text_search(spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Answer each search from its text alone, encoded in the same way as the documents."""
     market = open_market(spark, data_dir)
     return search.text_search(embed_corpus(market.corpus, encoder), market.calls, encoder)
 
 
+def synced_index_search(
+    spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER, since: Run = PREVIOUS_RUN
+) -> DataFrame:
+    """Bring an earlier run's approximate index up to date, and answer each search from its text with it."""
+    market, lake = open_market(spark, data_dir), Lake.scratch(spark)
+    for state in (market.before(since), market):
+        refresh_index(lake, state.corpus, encoder)
+        refresh_approximate_index(lake, encoder)
+    indexed = F.lit(lake.read("search_index").count()).cast("bigint")
+    return search_lake(lake, market.calls, encoder).withColumn("indexed_documents", indexed)
+
+
 def company_theme_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each search with the companies whose profiles fit it best, and their last move and signal."""
     market = open_market(spark, data_dir)

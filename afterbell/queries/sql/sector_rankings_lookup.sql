@@ -1,6 +1,4 @@
--- uses: distinct_calls, sector_rankings
-SELECT call_id,
-    row_number() OVER (PARTITION BY call_id ORDER BY sector_rank, sector NULLS LAST)::INTEGER AS position,
+-- uses: sector_rankings
+SELECT row_number() OVER (ORDER BY sector_rank, sector NULLS LAST)::INTEGER AS position,
     sector, ticker_count, total_market_cap_billions, avg_daily_return_pct, avg_sentiment_score, total_news_count
-FROM distinct_calls
-JOIN sector_rankings ON tool = 'get_sector_rankings'
+FROM sector_rankings

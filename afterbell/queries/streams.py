@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.functions.models import DEFAULT_ENCODER
 from afterbell.operators.audits import with_key_part
 from afterbell.operators.corpus import company_documents, embed_corpus
 from afterbell.operators.unions import stacked
@@ -58,7 +59,8 @@ def stream_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the company profiles, and then keep the index current as articles and their edits arrive."""
     market, lake = open_market(spark, data_dir), Lake.scratch(spark)
-    lake.table("search_index").replace(embed_corpus(company_documents(market.companies, market.run)))
+    profiles = embed_corpus(company_documents(market.companies, market.run))
+    lake.table("search_index").replace(profiles, encoder=DEFAULT_ENCODER.name)
     stream_index(market.inputs.stream("raw_news_articles"), lake).awaitTermination()
     return lake.read("search_index").select("article_id", "ticker", "sentiment", "search_text", "embedding")
 

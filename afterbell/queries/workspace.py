@@ -10,8 +10,9 @@ from afterbell.operators import watchlists, workspace
 from afterbell.operators.gold import with_sentiment_signal
 from afterbell.operators.unions import stacked
 from afterbell.operators.workspace import USER_TABLES, with_origin
-from afterbell.plans.workspace import apply_write_calls, record_rejected
-from afterbell.queries.defaults import open_market
+from afterbell.plans.workspace import apply_write_calls, capture_write_calls, record_rejected
+from afterbell.queries.defaults import RUN, open_market
+from afterbell.run import Run
 from afterbell.session import concurrently
 from afterbell.sources.inputs import Inputs
 from afterbell.sources.lake import Lake
@@ -42,6 +43,16 @@ def analysis_report_save(spark: SparkSession, data_dir: str, model: str = REPORT
     return with_origin(_apply(spark, data_dir, "save_analysis_report", "analysis_reports", save))
 
 
+def workspace_change_capture(
+    spark: SparkSession, data_dir: str, model: str = REPORT_MODEL, run: Run = RUN
+) -> DataFrame:
+    """Apply all logged writes, and list an event for each row that they insert into or delete from a user table."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    lake.adopt(inputs, *USER_TABLES)
+    capture_write_calls(lake, inputs.read("tool_calls"), model, run)
+    return lake.read("workspace_events").drop("captured_at")
+
+
 def workspace_writes(spark: SparkSession, data_dir: str, model: str = REPORT_MODEL) -> DataFrame:
     """Apply all logged writes in the order they were made, and list the rows of the three user tables."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)

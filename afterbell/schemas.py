@@ -42,6 +42,9 @@ SCHEMAS = INPUT_SCHEMAS | {
         event_id string, source_table string, operation string, ticker string, record_key string,
         snapshot_date date, record_snapshot string, commit_version bigint, commit_ts timestamp,
         captured_at timestamp""",
+    "workspace_events": """
+        source_table string, origin string, operation string, call_id bigint, commit_ts timestamp,
+        user_email string, ticker string, content string, captured_at timestamp""",
     "daily_change_counts": """
         source_table string, operation string, commit_date date, event_count bigint,
         last_event_ts timestamp, latest_version bigint""",

@@ -5,10 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.operators.corpus import IS_PROFILE
+from afterbell.operators.silver import as_of
+from afterbell.run import Run
 from afterbell.schemas import SCHEMAS
 from afterbell.session import concurrently, scratch_folder
 from afterbell.sources.inputs import Inputs
-from afterbell.sources.tables import KeyedTable, Table
+from afterbell.sources.tables import BucketedTable, KeyedTable, Table
 
 LAYERS = {
     "config": ("ticker_config",),
@@ -21,10 +24,18 @@ LAYERS = {
         "top_movers",
         "ticker_summary_history",
     ),
-    "changes": ("cdf_events", "cdf_watermarks", "cdf_summary", "daily_change_counts", "replica"),
-    "search": ("search_index", "cell_centres", "cell_vectors"),
-    "models": ("word_vectors", "predicted_sentiment"),
-    "workspace": ("watchlists", "research_notes", "analysis_reports", "watchlist_removals", "rejected_calls"),
+    "changes": ("cdf_events", "cdf_watermarks", "cdf_summary", "cdf_ticker_totals", "daily_change_counts", "replica"),
+    "search": ("search_index", "search_postings", "cell_centres", "cell_tree", "cell_vectors"),
+    "models": ("word_vectors", "document_vectors", "sentiment_model", "predicted_sentiment"),
+    "workspace": (
+        "watchlists",
+        "research_notes",
+        "analysis_reports",
+        "watchlist_removals",
+        "rejected_calls",
+        "workspace_events",
+        "workspace_event_summary",
+    ),
     "live": ("seen_bars", "latest_prices", "counted_articles", "ticker_sentiment"),
     "reports": (
         "active_tickers",
@@ -41,22 +52,45 @@ LAYERS = {
     ),
 }
 
-# Tables stored by day, so that a merge rewrites only the days that it touches.
+# Articles are stored by the day of their ingestion, and company profiles, which change with every run, beside them.
+PROFILE_PARTITION = -(2**31)
+INGESTION_DAY = f"bigint(if({IS_PROFILE}, {PROFILE_PARTITION}, unix_seconds(ingested_at) DIV 86400))"
+
+# Tables stored by day, so that a change rewrites only the days that it touches.
 PARTITIONS = {
     "raw_companies": "run_date",
     "raw_price_snapshots": "snapshot_date",
     "raw_news_articles": "run_date",
+    "price_snapshots": "snapshot_date",
     "ticker_summary_history": "snapshot_date",
+    "seen_bars": "snapshot_date",
+    "news_articles": INGESTION_DAY,
+    "news_for_search": INGESTION_DAY,
+    "search_index": INGESTION_DAY,
+    "search_postings": INGESTION_DAY,
+    "counted_articles": INGESTION_DAY,
 }
 
-# Tables that are updated a few rows at a time.
+# Tables without a day to go by, and the columns that they are bucketed on instead.
+BUCKETS = {
+    "companies": "ticker",
+    "watchlists": "user_email, ticker",
+    "watchlist_removals": "user_email, ticker",
+    "rejected_calls": "call_id",
+    "latest_prices": "ticker",
+    "ticker_sentiment": "ticker",
+}
+
+# The unique keys of the tables that change a few rows at a time.
 KEYS = {
+    "companies": ("ticker",),
+    "news_articles": ("article_id",),
     "search_index": ("article_id",),
+    "counted_articles": ("article_id",),
     "watchlists": ("id",),
     "watchlist_removals": ("call_id",),
     "rejected_calls": ("call_id",),
     "latest_prices": ("ticker",),
-    "counted_articles": ("article_id",),
     "ticker_sentiment": ("ticker",),
 }
 
@@ -77,13 +111,10 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """One of the tables listed in ``LAYERS``."""
-        if name in KEYS:
-            return self.keyed_table(name)
-        return Table(self.spark, self.path(_LAYER_OF[name], name), SCHEMAS.get(name), PARTITIONS.get(name))
-
-    def keyed_table(self, name: str) -> KeyedTable:
-        """One of the tables listed in ``KEYS``."""
-        return KeyedTable(self.spark, self.path(_LAYER_OF[name], name), KEYS[name], SCHEMAS.get(name))
+        place = self.spark, self.path(_LAYER_OF[name], name), SCHEMAS.get(name)
+        if name in BUCKETS:
+            return BucketedTable(*place, BUCKETS[name], KEYS[name])
+        return KeyedTable(*place, PARTITIONS[name], KEYS[name]) if name in KEYS else Table(*place, PARTITIONS.get(name))
 
     def path(self, *parts: str) -> str:
         """A path under the root."""
@@ -91,7 +122,9 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self.table(name).read()
+        table = self.table(name)
+        version = table.version()
+        return as_of_last_run(table, version, table.read(version))
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """The current rows of several tables, by name."""
@@ -104,10 +137,20 @@ class Lake:
                 self.read(name).createOrReplaceTempView(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
-        """Replace several tables at the same time."""
-        concurrently(self.spark, [partial(self.table(name).replace, rows) for name, rows in tables.items()])
+        """Replace several tables at the same time. Rows are first grouped by day if their table is."""
+        writes = [partial(self.table(name).replace, rows, name in PARTITIONS) for name, rows in tables.items()]
+        concurrently(self.spark, writes)
 
     def adopt(self, inputs: Inputs, *names: str) -> None:
         """Start tables that the lake lacks as copies of the input tables of the same name, if any."""
         missing = [name for name in names if not self.table(name).exists() and inputs.has(name)]
         self.replace_all({name: inputs.read(name) for name in missing})
+
+
+def as_of_last_run(table: Table, version: int, rows: DataFrame) -> DataFrame:
+    """Rows of a clean table as the run that wrote this version would have made them. Others stay as they are.
+
+    A run rewrites only what changed, so the columns that follow from its time are brought up to date on reading.
+    """
+    time = table.notes(version).get("run_time")
+    return as_of(rows, Run.at(time)) if time and "processed_at" in rows.columns else rows

@@ -2,37 +2,46 @@
 
 Spark cannot overwrite a folder that the same job reads, and a stop during an overwrite loses the old rows.
 So every write goes to a new folder, and only then does a numbered pointer file name the folders that make
-up the table. Nothing is changed or deleted in place. A table has one writer at a time.
+up the table. Nothing is changed or deleted in place, and reading is a plain scan. A table has one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 from itertools import chain
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from afterbell.operators.dedup import keep_first
-from afterbell.operators.joins import join_on
+from afterbell.operators.joins import broadcast_if_small, join_on, restrict_to
 from afterbell.operators.unions import union_all
-from afterbell.session import concurrently
+from afterbell.session import checkpointed, concurrently
 from afterbell.sources.files import Folder
 
 # Payloads and vectors take about half the space that they do with Snappy, and are written about as fast.
 COMPRESSION = "zstd"
+ROWS_PER_BUCKET = 100_000
 
-# A task writes one file for each partition that it has rows of. Beyond this many, the files would be too small.
-MAX_PARTITIONS_PER_TASK = 32
+Partitions = Iterable[date | int | str]
+
+
+class _Contents(NamedTuple):
+    schema: StructType
+    folders: list[str]
+    notes: dict[str, Any]
 
 
 class Table:
-    """A stored table, optionally partitioned by a date or integer column.
+    """A stored table, optionally partitioned by a date or integer column, or by a SQL expression for one.
 
-    With a declared ``schema`` it reads as empty until it is first written.
+    With a declared ``schema`` it reads as empty until it is first written. A write may carry ``notes``, such as
+    the version of the source that it reflects, which become current in the same step as its rows. They last until
+    they are set again or the whole table is replaced.
     """
 
     def __init__(
@@ -52,157 +61,180 @@ class Table:
         """Whether any write has completed."""
         return self.version() > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version. Later writes do not affect the result."""
-        schema, folders = self._contents(self.version() if version is None else version)
-        return self._scan(schema, folders).selectExpr(*(f"`{name}`" for name in schema.names))
+    def notes(self, version: int | None = None) -> dict[str, Any]:
+        """The notes of the current or an earlier version; none before the first write."""
+        return self._contents(version).notes if self.exists() else {}
+
+    def read(self, version: int | None = None, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows or an earlier version's, of all or some partitions. Later writes do not affect them."""
+        contents = self._contents(version)
+        if partitions is not None:
+            wanted = self._suffixes(partitions)
+            contents = contents._replace(folders=[folder for folder in contents.folders if folder.endswith(wanted)])
+        return self._scan(contents)
+
+    def read_difference(self, version: int, other: int) -> DataFrame:
+        """The rows in those files of one version that another does not have."""
+        contents, shared = self._contents(version), set(self._contents(other).folders)
+        return self._scan(contents._replace(folders=[folder for folder in contents.folders if folder not in shared]))
+
+    def changed_partitions(self, since: int) -> list[str]:
+        """The partitions that have been written or dropped since a version."""
+        changed = set(self._contents(since).folders) ^ set(self._contents().folders)
+        return sorted({folder.rsplit("=", 1)[1] for folder in changed})
+
+    def partitions_of(self, rows: DataFrame) -> list[date | int]:
+        """The partitions that these rows belong in."""
+        return [value for (value,) in rows.selectExpr(self.partition_by).distinct().collect()]
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is in ``wanted``, which should be checkpointed. Elsewhere only keys are read."""
+        holding = self.partitions_of(restrict_to(self.read(), wanted, keys))
+        return restrict_to(self.read(partitions=holding), wanted, keys)
 
     def create_if_missing(self) -> None:
         """Store the table without rows, with its declared schema, unless it exists."""
         if not self.exists():
-            self._publish(1, *self._contents(0))
+            self._publish(1, self._contents())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema. ``rows`` may be computed from this table.
+    def replace(self, rows: DataFrame, rebalance: bool = False, **notes: Any) -> None:
+        """Replace all rows and the schema. ``rows`` is computed once, and may be drawn from this table.
 
-        The rows are shuffled only if writing them from where they lie would make too many small files.
+        A task writes a file for each partition that it has rows of, so ``rebalance`` rows that lie scattered.
         """
-        self._overwrite(self._rebalanced(rows) if self._is_scattered(rows) else rows)
+        version = self.version() + 1
+        folders = self._write(self.rebalanced(rows) if rebalance else rows, version)
+        self._publish(version, _Contents(rows.schema, folders, notes))
 
-    def append(self, *parts: DataFrame) -> None:
+    def append(self, *parts: DataFrame, **notes: Any) -> None:
         """Add the rows of all parts in one step, creating the table on first use. New columns are null in old rows."""
-        self._extend(parts, [])
+        self._extend([self.rebalanced(rows) if self.partition_by else rows for rows in parts], [], notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[date | int]) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Partitions, rebalance: bool = True, **notes: Any) -> None:
         """Put ``rows`` in place of the partitions with these values, without touching the others."""
-        self._extend([rows], values)
+        self._extend([self.rebalanced(rows) if rebalance else rows], values, notes)
 
     def restore(self, version: int) -> None:
         """Make the rows of an earlier version current again."""
-        self._publish(self.version() + 1, *self._contents(version))
+        self._publish(self.version() + 1, self._contents(version))
 
     def compact(self) -> None:
         """Rewrite the current rows into few, evenly sized files."""
-        self._overwrite(self._rebalanced(self.read()))
-
-    def superseded_folders(self, keep_versions: int = 7) -> list[str]:
-        """The folders that the latest versions do not use, for the keeper of the lake to expire."""
-        if keep_versions < 1:
-            raise ValueError("the current version must be kept")
-        latest = self.version()
-        versions = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = {folder.split("/")[0] for version in versions for folder in self._contents(version)[1]}
-        # A folder of a later version belongs to a write that is still running.
-        settled = [name for name in Folder(self.spark, self.path).names("_write=*") if name < _folder(latest + 1)]
-        return [f"{self.path}/{name}" for name in settled if name not in used]
-
-    def _contents(self, version: int) -> tuple[StructType, list[str]]:
-        if version:
+        self.replace(self.read(), rebalance=True, **self.notes())
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The rows grouped by partition. Unlike repartitioning, this splits an oversized one over many tasks."""
+        if self.partition_by is None:
+            return rows.hint("rebalance")
+        return rows.withColumn("_group", F.expr(self.partition_by)).hint("rebalance", "_group").drop("_group")
+
+    @property
+    def _partition_column(self) -> str:
+        return self.partition_by if self.partition_by.isidentifier() else "_part"
+
+    def _suffixes(self, partitions: Partitions) -> tuple[str, ...]:
+        return tuple(f"/{self._partition_column}={value}" for value in partitions)
+
+    def _contents(self, version: int | None = None) -> _Contents:
+        if version := self.version() if version is None else version:
             pointer = json.loads(self._pointers.read_text(f"{version:08d}.json"))
-            return StructType.fromJson(pointer["schema"]), pointer["folders"]
+            return _Contents(StructType.fromJson(pointer["schema"]), pointer["folders"], pointer.get("notes", {}))
         if self._declared_schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return StructType.fromDDL(self._declared_schema), []
+        return _Contents(StructType.fromDDL(self._declared_schema), [], {})
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    def _scan(self, contents: _Contents) -> DataFrame:
+        if not contents.folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in contents.schema]
             return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _is_scattered(self, rows: DataFrame) -> bool:
-        if self.partition_by is None:
-            return False
-        per_task = rows.groupBy(F.spark_partition_id()).agg(F.size(F.collect_set(self.partition_by)).alias("files"))
-        return not per_task.where(F.col("files") > MAX_PARTITIONS_PER_TASK).isEmpty()
-
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        # Unlike repartitioning, this splits an oversized partition over many tasks.
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+        reader = self.spark.read.schema(contents.schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in contents.folders))
+        return rows.selectExpr(*(f"`{name}`" for name in contents.schema.names))
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        version = self.version() + 1
-        self._publish(version, rows.schema, self._write(rows, version))
-
-    def _extend(self, parts: Sequence[DataFrame], dropped_partitions: Iterable[date | int]) -> None:
+    def _extend(self, parts: Sequence[DataFrame], dropped_partitions: Partitions, notes: dict[str, Any]) -> None:
         version = self.version()
-        schema, folders = self._contents(version) if version else (StructType(), [])
+        schema, folders, earlier_notes = self._contents(version) if version else (StructType(), [], {})
         for rows in parts:
             schema = _widened(schema, rows.schema)
-        dropped = tuple(f"/{self.partition_by}={value}" for value in dropped_partitions)
+        dropped = self._suffixes(dropped_partitions)
         kept = [folder for folder in folders if not folder.endswith(dropped)]
-        if self.partition_by:
-            parts = [self._rebalanced(rows) for rows in parts]
         written = concurrently(self.spark, [partial(self._write, rows, version + 1) for rows in parts])
-        self._publish(version + 1, schema, list(chain(kept, *written)))
+        self._publish(version + 1, _Contents(schema, list(chain(kept, *written)), earlier_notes | notes))
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:
-        folder = f"{_folder(version)}-{uuid.uuid4().hex[:8]}"
+        # Named like a partition, so that one scan can span the folders of many writes.
+        folder = f"_write=v{version:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
-        writer = rows.write.option("compression", COMPRESSION)
         if self.partition_by is None:
-            writer.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
             return [folder]
-        writer.partitionBy(self.partition_by).parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{self.partition_by}=*")]
+        column = self._partition_column
+        placed = rows.withColumn(column, F.expr(self.partition_by))
+        placed.write.parquet(path, partitionBy=column, compression=COMPRESSION)
+        return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{column}=*")]
 
-    def _publish(self, version: int, schema: StructType, folders: Sequence[str]) -> None:
-        pointer = {"schema": schema.toNullable().jsonValue(), "folders": folders}
+    def _publish(self, version: int, contents: _Contents) -> None:
+        pointer = contents._asdict() | {"schema": contents.schema.toNullable().jsonValue()}
         self._pointers.publish_text(f"{version:08d}.json", json.dumps(pointer))
 
 
 class KeyedTable(Table):
-    """A table with one row per key, for frequent small updates.
+    """A partitioned table with one row per key. A change rewrites only the partitions that lose a row."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, partition_by: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema, partition_by)
+        self.keys = list(keys)
+
+    def exchange(self, old: DataFrame, new: DataFrame, **notes: Any) -> None:
+        """In one step, take out the keys of ``old`` and add ``new``, which repeats no key that stays.
+
+        ``old`` should be checkpointed, and has the columns that place its rows. While it is small, the rows that
+        stay are copied without a shuffle.
+        """
+        touched = self.partitions_of(old)
+        leaving = broadcast_if_small(old.select(self.keys))
+        staying = join_on(self.read(partitions=touched), leaving, self.keys, "left_anti")
+        self._extend([union_all([staying, self.rebalanced(new)])], touched, notes)
 
-    An update writes only the rows it changes. Reading lays those over the last full write, and once
-    ``max_updates`` have piled up they are folded into a new full write.
+
+class BucketedTable(KeyedTable):
+    """A keyed table in hash buckets of columns that never change for a key.
+
+    Each full write, such as ``compact``, chooses the number of buckets so that they hold ``ROWS_PER_BUCKET`` rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: str | None = None,
-        max_updates: int = 16,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.max_updates = max_updates
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, bucket_by: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema, "0", keys)
+        self._bucket_by = bucket_by
+        self._use_buckets(self.notes().get("buckets", 1))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        schema, folders = self._contents(self.version() if version is None else version)
-        base = self._scan(schema, folders[:1]).drop("_write")
-        if len(folders) < 2:
-            return base
-        updates = self._scan(StructType([*schema, StructField("_deleted", BooleanType())]), folders[1:])
-        newest = keep_first(updates, self.keys, [F.desc("_write"), "_deleted"]) if len(folders) > 2 else updates
-        untouched = join_on(base, updates.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest.where("NOT _deleted").drop("_write", "_deleted"))
+    def replace(self, rows: DataFrame, rebalance: bool = True, **notes: Any) -> None:
+        rows = checkpointed(rows)
+        buckets = max(math.ceil(rows.count() / ROWS_PER_BUCKET), 1)
+        self._use_buckets(buckets)
+        super().replace(rows, rebalance=True, **notes | {"buckets": buckets})
+
+    def restore(self, version: int) -> None:
+        super().restore(version)
+        self._use_buckets(self.notes().get("buckets", 1))
 
-    def append(self, *parts: DataFrame) -> None:
-        self.update(union_all(parts))
+    def partitions_of(self, rows: DataFrame) -> list[date | int]:
+        return [0] if self._buckets == 1 else super().partitions_of(rows)
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``Table.lookup``, for keys that include the bucket columns. Other buckets are not read at all."""
+        return restrict_to(self.read(partitions=self.partitions_of(wanted)), wanted, keys)
 
     def update(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """In one step, drop the keys of ``deleted`` and then insert or replace ``rows``, which repeat no key."""
-        version = self.version()
-        schema, folders = self._contents(version) if version else (rows.schema, [])
-        if not folders:
+        """In one step, drop the rows of ``deleted`` and then insert or replace ``rows``, which repeat no key."""
+        if not self.exists() or not self._contents().folders:
             self.replace(rows)
             return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            tombstones = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._publish(version + 1, _widened(schema, rows.schema), folders + self._write(changes, version + 1))
-        if len(folders) >= self.max_updates:
-            self.compact()
-
-
-def _folder(version: int) -> str:
-    # Named like a partition, so that one scan can span the folders of many writes.
-    return f"_write=v{version:08d}"
+        rows = checkpointed(rows)
+        self.exchange(rows if deleted is None else checkpointed(union_all([rows, deleted])), rows)
+
+    def _use_buckets(self, buckets: int) -> None:
+        self._buckets, self.partition_by = buckets, f"pmod(xxhash64({self._bucket_by}), {buckets:d})"
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

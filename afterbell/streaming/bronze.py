@@ -34,8 +34,11 @@ def merge_arrivals(lake: Lake, feed: Feed, responses: DataFrame, registry: DataF
     """
     table, keys = lake.table(feed.table), feed.keys
     batch = checkpointed(feed.batch(responses, registry))
+    stored = table.read()
+    if table.partition_by in keys:
+        stored = stored.where(F.col(table.partition_by).isin(list(map(str, table.partitions_of(batch)))))
     holders = (
-        restrict_to(evolve_schema(table.read(), batch), batch, keys)
+        restrict_to(evolve_schema(stored, batch), batch, keys)
         .groupBy(*keys)
         .agg(F.expr(f"max(struct(ingested_at, response_id, {table.partition_by} AS day)) AS holder"))
     )

@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.functions.models import DEFAULT_ENCODER, TextModel
+from afterbell.functions.models import DEFAULT_ENCODER, Encoder
 from afterbell.operators.corpus import embed_corpus, news_documents, sync_embeddings
 from afterbell.operators.gold import SENTIMENT_LABELS, with_sentiment_score, with_sentiment_signal
 from afterbell.operators.joins import join_on, restrict_to
-from afterbell.operators.silver import clean_news
+from afterbell.operators.silver import VALID_ARTICLE, clean_news
 from afterbell.operators.unions import union_all
+from afterbell.plans.search import check_encoder, refresh_approximate_index
 from afterbell.run import Run
 from afterbell.session import checkpointed
-from afterbell.sources.lake import Lake
-from afterbell.streaming.runner import start_stream
+from afterbell.sources.lake import INGESTION_DAY, Lake
+from afterbell.streaming.runner import coalesced, start_stream
 
 _COUNTS = ("news_count", *(f"{label}_count" for label in SENTIMENT_LABELS))
 
 
 def stream_sentiment(articles: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``ticker_sentiment`` current from a stream of raw articles. Read it with ``current_sentiment``."""
-    return start_stream(articles, lake, "ticker_sentiment", partial(count_articles, lake), interval)
+    """Keep ``ticker_sentiment`` current from a stream of raw articles. Read it with ``current_sentiment``.
+
+    Spark's state holds each article's winning copy and the days on which it had copies, and hands on the articles
+    that a batch touches. It has no watermark, because an edit counts however late it comes.
+    """
+    best = F.expr("min(struct(-unix_micros(ingested_at) AS age, ticker, lower(sentiment) AS sentiment, ingested_at))")
+    copies = articles.where(VALID_ARTICLE).groupBy("article_id")
+    winners = copies.agg(best.alias("best"), F.collect_set(F.expr(INGESTION_DAY)).alias("days"))
+    winners = winners.select("article_id", "best.ticker", "best.sentiment", "best.ingested_at", "days")
+    return start_stream(winners, lake, "ticker_sentiment", partial(_count_winners, lake), interval, "update")
 
 
 def current_sentiment(lake: Lake) -> DataFrame:
@@ -30,32 +39,37 @@ def current_sentiment(lake: Lake) -> DataFrame:
     return lake.read("ticker_sentiment").where("news_count > 0").drop("last_batch")
 
 
-def count_articles(lake: Lake, articles: DataFrame, batch_number: int) -> None:
+def _count_winners(lake: Lake, winners: DataFrame, batch_number: int) -> None:
     """Count the copies that now stand for their articles, and take back those that they displace.
 
     Totals move by these differences, so a ticker's earlier articles are never counted again. Each total names
     the last batch that it includes, which keeps a batch from being added twice after a stop between the writes.
+    What was counted for an article is looked for only on the days of its copies.
     """
-    counted, totals = lake.keyed_table("counted_articles"), lake.keyed_table("ticker_sentiment")
-    winners = checkpointed(clean_news(articles, Run.now()).select("article_id", "ticker", "sentiment", "ingested_at"))
+    counted, totals = lake.table("counted_articles"), lake.table("ticker_sentiment")
+    winners = coalesced(winners)
     displaced = winners.limit(0)
     if counted.exists():
-        rivals = checkpointed(restrict_to(counted.read(), winners, ["article_id"]))
-        winners = _outranking(winners, rivals)
-        displaced = rivals.join(winners, "article_id", "left_semi")
+        days = [day for (day,) in winners.select(F.explode("days")).distinct().collect()]
+        rivals = checkpointed(restrict_to(counted.read(partitions=days), winners, ["article_id"]))
+        winners = checkpointed(_outranking(winners, rivals))
+        displaced = checkpointed(rivals.join(winners, "article_id", "left_semi"))
 
     updated = _summed([_contributions(winners, 1), _contributions(displaced, -1)])
     if totals.exists():
         updated = checkpointed(updated)
-        stored = restrict_to(totals.read(), updated, ["ticker"])
+        stored = totals.lookup(updated, ["ticker"])
         outstanding = updated.join(stored.where(F.col("last_batch") == batch_number), "ticker", "left_anti")
         updated = _summed([stored, outstanding])
     totals.update(with_sentiment_signal(with_sentiment_score(updated)).withColumn("last_batch", F.lit(batch_number)))
-    counted.update(winners)
+    if counted.exists():
+        counted.exchange(displaced, winners.drop("days"))
+    else:
+        counted.replace(winners.drop("days"), rebalance=True)
 
 
 def stream_index(
-    articles: DataFrame, lake: Lake, encoder: TextModel = DEFAULT_ENCODER, interval: str | None = None
+    articles: DataFrame, lake: Lake, encoder: Encoder = DEFAULT_ENCODER, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the articles in ``search_index`` current from a stream of raw articles."""
     return start_stream(
@@ -63,16 +77,21 @@ def stream_index(
     )
 
 
-def index_articles(lake: Lake, articles: DataFrame, encoder: TextModel = DEFAULT_ENCODER) -> None:
+def index_articles(lake: Lake, articles: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> None:
     """Index the copies that now stand for their articles, encoding only the texts that are new or changed."""
-    index = lake.keyed_table("search_index")
-    documents = news_documents(clean_news(articles, Run.now()))
-    if not index.exists():
-        index.replace(embed_corpus(documents, encoder))
-        return
-    documents = checkpointed(documents)
-    rivals = checkpointed(restrict_to(index.read(), documents, ["article_id"]))
-    index.update(sync_embeddings(rivals, _outranking(documents, rivals), encoder))
+    index = lake.table("search_index")
+    check_encoder(index, encoder)
+    documents = checkpointed(news_documents(clean_news(articles, Run.now())))
+    if index.exists():
+        rivals = checkpointed(index.lookup(documents, ["article_id"]))
+        winners = checkpointed(_outranking(documents, rivals))
+        displaced = checkpointed(rivals.join(winners, "article_id", "left_semi"))
+        # The index no longer reflects a version of the clean news, so the next daily job compares all of it.
+        index.exchange(displaced, sync_embeddings(displaced, winners, encoder), news_version=None)
+    else:
+        index.replace(embed_corpus(documents, encoder), rebalance=True, encoder=encoder.name)
+    if encoder.lexical and lake.table("search_postings").exists():
+        refresh_approximate_index(lake, encoder)
 
 
 def _outranking(copies: DataFrame, rivals: DataFrame) -> DataFrame:

@@ -11,42 +11,33 @@ from afterbell.operators.silver import VALID_BAR, winning_bars
 from afterbell.operators.unions import union_all
 from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
-from afterbell.streaming.runner import coalesced, start_stream
+from afterbell.streaming.runner import start_stream
 
 _KEYS = ["ticker", "snapshot_date"]
 
 
 def stream_latest_prices(bars: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``latest_prices`` current from a stream of raw bars.
-
-    Spark's state holds the newest bar of each ticker and day, and hands on those that a batch touches. It has
-    no watermark, because a correction counts however late it comes.
-    """
-    newest = bars.groupBy(_KEYS).agg(
-        F.max_by("open", "ingested_at").alias("open"),
-        F.max_by("close", "ingested_at").alias("close"),
-        F.max("ingested_at").alias("ingested_at"),
-    )
-
-    def apply(batch: DataFrame, _: int) -> None:
-        _apply_bars(lake, coalesced(batch))
-
-    return start_stream(newest, lake, "latest_prices", apply, interval, output_mode="update")
+    """Keep ``latest_prices`` current from a stream of raw bars. A correction counts however late it comes."""
+    needed = bars.select(*_KEYS, "open", "close", "ingested_at")
+    return start_stream(needed, lake, "latest_prices", lambda batch, _: _apply_bars(lake, batch), interval)
 
 
-def _apply_bars(lake: Lake, bars: DataFrame) -> None:
-    """Update the latest bar of some tickers, given the bars that now stand for some of their days.
+def _apply_bars(lake: Lake, arrivals: DataFrame) -> None:
+    """Update the latest bar of the tickers that have new bars.
 
-    A correction can withdraw a ticker's latest day, so all bars are kept in ``seen_bars``. They are read again
-    only when that happens.
+    A correction can withdraw a ticker's latest day, so all bars are kept, once, in ``seen_bars``. A batch reads
+    only its own days there, and other days just for a ticker whose latest was withdrawn.
     """
-    seen, latest = lake.table("seen_bars"), lake.keyed_table("latest_prices")
+    seen, latest = lake.table("seen_bars"), lake.table("latest_prices")
+    bars = checkpointed(winning_bars(arrivals))
     seen.append(bars)
+    if seen.version() > 1:
+        bars = checkpointed(winning_bars(restrict_to(seen.read(partitions=seen.partitions_of(bars)), bars, _KEYS)))
     if not latest.exists():
         latest.replace(latest_price(_moves(bars)))
         return
 
-    stored = checkpointed(restrict_to(latest.read(), bars, ["ticker"]))
+    stored = checkpointed(latest.lookup(bars, ["ticker"]))
     candidates = [stored.join(bars, _KEYS, "left_anti"), _moves(bars)]
     withdrawn = checkpointed(stored.join(bars.where(f"NOT ({VALID_BAR})"), _KEYS, "left_semi"))
     if not withdrawn.isEmpty():

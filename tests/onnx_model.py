@@ -1,34 +1,18 @@
-"""The pretrained-model query, with a stand-in for the model that a caller would supply.
-
-No pretrained language model is available here. So word vectors are learnt from the corpus and saved as an
-ONNX model with a tokenizer file, and the library then loads and runs those files as it would a real model.
-"""
+"""A tiny ONNX model and its tokenizer, made up for the tests."""
 
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from afterbell.functions.onnx_encoder import onnx_encoder
-from afterbell.functions.vectors import MODEL_DIMENSIONS
-from afterbell.operators.word_vectors import train_word_vectors
-from afterbell.queries.defaults import open_market
-from afterbell.queries.search import search_index_build
 from afterbell.session import scratch_folder
 from afterbell.sources.files import Folder
 
 _FLOAT, _INT64 = 1, 7
 
 
-def pretrained_corpus_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Index the whole corpus through the library's ONNX encoder."""
-    word_vectors = train_word_vectors(open_market(spark, sf_dir).corpus, passes=1).toArrow().to_pydict()
-    files = save_stand_in(spark, dict(zip(word_vectors["word"], word_vectors["vector"])), MODEL_DIMENSIONS)
-    return search_index_build(spark, sf_dir, onnx_encoder(spark, "stand-in", *files))
-
-
-def save_stand_in(spark: SparkSession, word_vectors: dict[str, list[float]], width: int) -> tuple[str, str]:
+def save_lookup_model(spark: SparkSession, word_vectors: dict[str, list[float]], width: int) -> tuple[str, str]:
     """Write a model that looks each token's vector up, and its tokenizer, to the shared scratch folder."""
     tokenizer = Tokenizer(models.WordLevel({word: row for row, word in enumerate(["?", *word_vectors])}, "?"))
     tokenizer.normalizer = normalizers.Lowercase()

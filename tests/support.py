@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from afterbell import Run
+from afterbell.functions.matrices import to_matrix
 from afterbell.functions.models import DEFAULT_ENCODER
 from afterbell.queries import sql
 from afterbell.schemas import INPUT_SCHEMAS
@@ -101,8 +102,8 @@ def assert_same_result(actual, expected):
 
 def embed(spark, texts, encoder=DEFAULT_ENCODER):
     """The texts' vectors as the rows of a matrix."""
-    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())})).coalesce(1)
-    return np.array([vector for (vector,) in values(rows.select(encoder.apply(rows.text)))])
+    rows = spark.createDataFrame(pa.table({"row": np.arange(len(texts)), "text": pa.array(texts, pa.string())}))
+    return to_matrix(encoder.embed(rows, "text").toArrow().sort_by("row")["embedding"])
 
 
 def final_plan(df):

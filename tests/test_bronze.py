@@ -104,3 +104,16 @@ def test_the_registry_is_replaced_and_refuses_incomplete_rows(spark, lake):
 
 def test_tracking_can_be_switched_for_the_whole_registry(inputs):
     assert set(values(set_active(inputs.read("ticker_config"), False), "active")) == {(False,)}
+
+
+def test_a_load_reads_each_response_once(spark, awkward_dir, lake):
+    inputs, seen = Inputs(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    responses = inputs.read("feed_responses")
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    ingest_responses(lake, responses.mapInArrow(counted, responses.schema), inputs.read("ticker_config"))
+    assert seen.value == responses.count()

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from afterbell.operators import joins, scans
+from afterbell.operators import cells, joins, scans, subcells
 from afterbell.operators.cells import cells_to_visit, contenders, rough_cells, search_cells
 from afterbell.operators.scans import MAX_HITS
 from afterbell.plans.search import load_cell_index, store_cell_index
@@ -159,3 +159,28 @@ def test_a_stopped_rebuild_leaves_centres_and_vectors_that_belong_together(spark
         store_cell_index(lake, index_of(80))
     index = load_cell_index(lake)
     assert index.vectors.count() == index.centres.agg({"size": "sum"}).first()[0] == 50
+
+
+def test_cells_stay_small_however_many_vectors_there_are(spark, lake, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_TOP_CELLS", 2)
+    monkeypatch.setattr(subcells, "_MAX_FAN_OUT", 6)
+    monkeypatch.setattr(subcells, "_BLOCK_ROWS", 700)
+    matrix = with_copies(np.random.default_rng(7), 6000)
+    vectors = frame(spark, "article_vectors", as_rows(matrix))
+    store_cell_index(lake, rough_cells(vectors, max_cell_size=200))
+    index = load_cell_index(lake)
+    assert len(index.cells) == 2 and index.vectors.count() == 6000 and not index.subcells.where("level = 1").isEmpty()
+    distinct = index.vectors.select("cell_id", "embedding").distinct()
+    assert distinct.groupBy("cell_id").count().where("count > 200").isEmpty()
+
+    queries = vectors.where("article_id LIKE 'company_%'").selectExpr("article_id AS query_id", "5 AS k", "embedding")
+    hits = values(search_cells(index, queries).where("position <= 5"), "query_id", "score")
+    fifth = np.sort(unit(matrix[::10]) @ unit(matrix).T, axis=1)[:, -5]
+    good = [score >= fifth[int(query.removeprefix("company_T")) // 10] - 2e-6 for query, score in hits]
+    assert len(hits) == 600 * 5 and np.mean(good) >= 0.9
+
+
+def test_cells_that_do_not_settle_are_an_error(spark):
+    vectors = frame(spark, "article_vectors", as_rows(np.random.default_rng(8).normal(size=(9000, 64))))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cells.stable_cells(vectors, 8, tolerance=0, max_passes=1)

@@ -3,8 +3,10 @@ import pytest
 from afterbell import Desk, Inputs
 from afterbell.cli import main
 from afterbell.plans.reports import logger
+from afterbell.plans.search import WrongEncoder
 from afterbell.queries.catalog import QUERIES
 from afterbell.sources.landing import land_responses
+from tests.onnx_model import save_lookup_model
 from tests.support import assert_same_result, run_sql, values
 
 
@@ -54,6 +56,17 @@ def test_a_refreshed_lake_serves_requests_history_and_models(awkward_dir, lake,
     assert "solar" in str(hit).lower()
 
 
+def test_an_index_stays_bound_to_the_callers_encoder(spark, awkward_dir, lake):
+    folders = ["--input", awkward_dir, "--lake", lake.root]
+    files = save_lookup_model(spark, {"solar": [1.0, 0.0], "chips": [0.0, 1.0]}, width=2)
+    main(["refresh", *folders, "--run-time", "2025-03-05", "--encoder", "tiny", *files])
+    with pytest.raises(WrongEncoder, match="built by tiny"):
+        main(["refresh", *folders, "--run-time", "2025-03-06"])
+    with pytest.raises(WrongEncoder):
+        Desk(lake, "ana@example.com").search_news("solar")
+    assert lake.table("search_index").version() == lake.table("news_articles").version() == 1
+
+
 def test_a_delete_can_be_inspected_and_undone(spark, awkward_dir, lake, capsys):
     lake.adopt(Inputs(spark, awkward_dir), "ticker_config", "raw_companies")
     before = lake.read("raw_companies")
@@ -80,11 +93,11 @@ def test_a_landing_folder_can_be_followed(spark, awkward_dir, lake, tmp_path):
     assert lake.read("raw_companies").where("response_id IS NOT NULL").isEmpty()
 
 
-def test_user_tables_can_be_streamed_into_and_compacted(awkward_dir, lake, capsys):
+def test_user_tables_can_be_streamed_into_and_compacted(awkward_dir, lake):
     folders = ["--input", awkward_dir, "--lake", lake.root]
     main(["apply-calls", *folders, "--model", "model-1"])
     applied = lake.read("watchlists")
     main(["stream", "watchlists", *folders])
-    main(["compact", "watchlists", "--lake", lake.root, "--keep-versions", "1"])
+    main(["compact", "watchlists", "--lake", lake.root])
     assert_same_result(lake.read("watchlists"), applied)
-    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert len(lake.read("watchlists").inputFiles()) == 1

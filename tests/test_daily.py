@@ -1,13 +1,17 @@
 import json
+from collections import Counter
 
 import pytest
 
-from afterbell import Run
+from afterbell import Inputs, Run
+from afterbell.operators.change_log import SOURCES, change_summary
 from afterbell.plans.daily import refresh_lake
 from afterbell.plans.gold import GOLD_TABLES
+from afterbell.plans.silver import CLEAN_TABLES, refresh_silver
+from afterbell.queries.catalog import QUERIES
 from afterbell.schemas import RAW_KEYS
-from afterbell.sources.landing import land_responses
-from tests.support import RUN, Stopped, at, bag, day, frame, values
+from afterbell.sources.lake import PROFILE_PARTITION
+from tests.support import RUN, Stopped, assert_same_result, at, bag, day, frame, records, values
 
 TABLES = (*RAW_KEYS, *GOLD_TABLES, "cdf_events", "cdf_summary", "search_index")
 
@@ -39,8 +43,8 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, awkward_dir, lake, stop_a
     assert lake.table("raw_companies").version() == raw_version
 
 
-def test_a_rerun_doubles_nothing_and_the_next_day_logs_only_real_changes(
-    spark, awkward_dir, lake, undisturbed, tmp_path
+def test_a_rerun_doubles_nothing_and_later_days_log_each_real_change_once(
+    spark, awkward_dir, lake, undisturbed, stop_at
 ):
     for _ in range(2):
         refresh_lake(spark, awkward_dir, lake.root, RUN)
@@ -48,12 +52,54 @@ def test_a_rerun_doubles_nothing_and_the_next_day_logs_only_real_changes(
 
     bar = dict(response_id=9000, batch_id="next", feed="prices", ticker="T00", status=200)
     bar.update(run_date=day(27), ingested_at=at(27), body=json.dumps({"results": [{"o": 10, "c": 12}]}))
-    landing, next_day = str(tmp_path / "landing"), Run.at("2025-03-06")
-    land_responses(frame(spark, "feed_responses", [bar]), landing)
-    refresh_lake(spark, awkward_dir, lake.root, next_day, landing_folder=landing)
+    arrivals, next_day = frame(spark, "feed_responses", [bar]), Run.at("2025-03-06")
+    files = {name: set(lake.read(name).inputFiles()) for name in ("price_snapshots", "news_articles", "search_index")}
+    stop_at("cdf_watermarks")
+    with pytest.raises(Stopped):
+        refresh_lake(spark, awkward_dir, lake.root, next_day, responses=arrivals)
+    refresh_lake(spark, awkward_dir, lake.root, Run.at("2025-03-07"), responses=arrivals)
 
+    rewritten = {file for name, earlier in files.items() for file in earlier - set(lake.read(name).inputFiles())}
+    assert all(f"={PROFILE_PARTITION}/" in file or "=2025-02-27/" in file for file in rewritten)
+    assert_same_result(lake.read("cdf_summary").drop("processed_at"), change_summary(lake.read("cdf_events")))
     logged = lake.read("cdf_events").where("commit_version > 0")
     assert values(logged, "source_table", "operation", "ticker", "snapshot_date", "commit_ts") == [
         ("price_snapshots", "INSERT", "T00", day(27), next_day.time)
     ]
     assert values(lake.read("top_movers").where("ticker = 'T00'"), "daily_return_pct") == [(20.0,)]
+
+
+def test_two_days_end_like_one_load_of_everything_and_the_second_reports_the_difference(spark, sample_dir, tmp_path):
+    responses, first = Inputs(spark, sample_dir).read("feed_responses"), Run.at("2025-03-04")
+    early, root = responses.ingested_at < first.timestamp, str(tmp_path / "daily")
+    lake = refresh_lake(spark, sample_dir, root, first, responses=responses.where(early))
+    before = lake.read_all(*SOURCES, "search_index")
+    refresh_lake(spark, sample_dir, root, RUN, responses=responses.where(~early))
+    at_once = refresh_lake(spark, sample_dir, str(tmp_path / "whole"), RUN)
+    for name in (*RAW_KEYS, *SOURCES, *GOLD_TABLES, "news_for_search", "search_index", "search_postings"):
+        assert_same_result(lake.read(name), at_once.read(name))
+
+    def differences(name, keys, compared, labels):
+        states = records(before[name]), records(lake.read(name))
+        old, new = ({tuple(map(row.get, keys)): row for row in rows} for rows in states)
+        for key in old.keys() | new.keys():
+            if key not in old or key not in new or any(old[key][column] != new[key][column] for column in compared):
+                yield name, labels[(key in old) + 2 * (key in new) - 1], *(*key, None)[:2]
+
+    expected = Counter(differences("search_index", ["article_id"], ["search_text"], ("REMOVED", "ADDED", "REEMBEDDED")))
+    for name, source in SOURCES.items():
+        compared = before[name].drop("processed_at", "article_age_days").columns
+        expected.update(differences(name, source.keys, compared, ("DELETE", "INSERT", "UPDATE")))
+    reported = QUERIES["daily_refresh_next_day"](spark, sample_dir)
+    assert bag(reported, "source_table", "operation", "record_key", "snapshot_date") == expected
+
+
+def test_clean_tables_follow_raw_rows_that_go(spark, awkward_dir, lake):
+    lake.adopt(Inputs(spark, awkward_dir), *RAW_KEYS)
+    refresh_silver(lake, Run.at("2025-03-01"))
+    for raw in map(lake.table, RAW_KEYS):
+        days = sorted(raw.partitions_of(raw.read()))[-3:]
+        raw.replace_partitions(raw.read(partitions=days).where("hash(ticker, ingested_at) % 2 = 0"), days)
+    refresh_silver(lake, RUN)
+    for name, (source, clean) in CLEAN_TABLES.items():
+        assert_same_result(lake.read(name), clean(lake.read(source), RUN))

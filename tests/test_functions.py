@@ -38,10 +38,14 @@ def test_times_do_not_depend_on_the_session_zone(spark, configure, zone):
         "2025-02-03T23:05:00": datetime(2025, 2, 3, 23, 5, tzinfo=UTC),
         "2025-02-03T01:05+09:00": datetime(2025, 2, 2, 16, 5, tzinfo=UTC),
         "1969-12-31T23:59:59.999999Z": datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC),
+        "20250301": datetime(2025, 3, 1, tzinfo=UTC),
+        "20250301T120000Z": datetime(2025, 3, 1, 12, tzinfo=UTC),
+        "20250301T1230+0100": datetime(2025, 3, 1, 11, 30, tzinfo=UTC),
+        "2025-03-01T12:00:00,5Z": datetime(2025, 3, 1, 12, 0, 0, 500_000, tzinfo=UTC),
         " 2025-02-03 ": datetime(2025, 2, 3, tzinfo=UTC),
     }
-    junk = dict.fromkeys(["2025", "2025-2-3", "12:30", "2025-02-30", "2025-02-03T25:00:00Z", "today", "", None])
-    assert_maps(spark, parse_timestamp, times | junk)
+    junk = dict.fromkeys(["2025", "202503011", "2025-2-3", "12:30", "2025-02-30", "2025-02-03T25:00:00Z", "today", ""])
+    assert_maps(spark, parse_timestamp, times | junk | {None: None})
     days = {text: time.date() for text, time in times.items()}
     assert_maps(spark, lambda text: utc_date(parse_timestamp(text)), days)
 
@@ -112,3 +116,9 @@ def test_cosine_ignores_length_and_passes_nulls_on(spark):
     for partitioned in (rows, rows.coalesce(1)):
         scores = [score for (score,) in values(partitioned.select(F.round(cosine(rows.a, rows.b), 9)))]
         assert scores == [0.96, None, -1.0, None]
+
+
+def test_a_body_cannot_close_the_list_that_it_is_parsed_in(spark):
+    # These bodies are broken on purpose.
+    broken = dict.fromkeys(['{"results":[{"c":1}]}],"x":[1', '{},{}],"x":[1', "{},{}", "", "null"], False)
+    assert_maps(spark, is_json_object, {'{"results":[{"c":1}]}': True} | broken)

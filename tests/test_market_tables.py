@@ -1,10 +1,15 @@
 """A small market whose tables can be worked out by hand. Its companies and users are made up."""
 
+from functools import partial
+
 import pytest
 
 from afterbell import Desk, Lake
 from afterbell.plans.daily import refresh_lake
 from afterbell.queries.catalog import QUERIES
+from afterbell.plans.workspace import apply_write_calls
+from afterbell.session import concurrently
+from afterbell.sources.inbox import posted_calls
 from afterbell.sources.inputs import Inputs
 from tests.support import RUN, at, day, values, write_inputs
 
@@ -139,7 +144,10 @@ def test_desk_writes_only_for_its_own_user(desk, refreshed):
     desk.remove_from_watchlist("aaa")
     assert values(desk.watchlist()) == [] and len(values(colleague.watchlist())) == 1
 
-    desk.save_research_note("bbb", "n" * 600)
+    concurrently(refreshed.spark, [partial(desk.save_research_note, "bbb", "n" * 600)] * 4)
     desk.save_analysis_report("bbb", "Weak quarter.", "model-1")
-    assert values(refreshed.read("research_notes"), "ticker", "note") == [("BBB", "n" * 500)]
+    apply_write_calls(refreshed, posted_calls(refreshed), "another model")
+    assert values(desk.watchlist()) == []
+    assert values(refreshed.read("watchlists"), "user_email") == [("bo@example.com",)]
+    assert values(refreshed.read("research_notes"), "ticker", "note") == [("BBB", "n" * 500)] * 4
     assert values(refreshed.read("analysis_reports"), "user_email", "agent_model") == [(desk.user_email, "model-1")]

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from afterbell import Inputs
 from afterbell.functions.models import TextModel, chat_writer, pretrained_encoder
+from afterbell.functions.onnx_encoder import onnx_encoder
 from afterbell.market import Market
 from afterbell.operators.drafts import relevant_headlines
 from afterbell.operators.sentiment_model import accuracy_by_role, predict_sentiment, train_sentiment_model, with_roles
-from afterbell.operators.word_vectors import train_word_vectors, word_vector_encoder
-from afterbell.plans.models import (
-    draft_reports,
-    load_encoder,
-    load_sentiment_model,
-    save_sentiment_model,
-    train_encoder,
-)
+from afterbell.operators.word_vectors import WordVectorEncoder, train_word_vectors
+from afterbell.plans.models import draft_reports, load_encoder, train_encoder
 from afterbell.queries.catalog import QUERIES
+from afterbell.queries.pretrained import analysis_report_drafts, pretrained_corpus_embeddings
+from tests.onnx_model import save_lookup_model
 from tests.support import RUN, assert_same_result, at, bag, day, embed, frame, records, run_sql, values
 
 
@@ -47,7 +44,7 @@ def test_learnt_neighbours_share_the_topic_that_the_encoder_never_saw(spark, sam
 def test_word_vectors_span_the_leading_singular_vectors(spark):
     texts = ["sun panel grid", "sun panel", "panel grid", "loan bank rate", "bank rate", "loan bank", "sun bank"]
     corpus = spark.createDataFrame([(text,) for text in texts], "search_text string")
-    model = dict(values(train_word_vectors(corpus, dimensions=2)))
+    model = dict(values(train_word_vectors(corpus, dimensions=2), "word", "vector"))
     present = np.array([[word in text.split() for word in model] for text in texts], float)
     rarity = np.log1p(len(texts) / present.sum(axis=0))
     weights = present * rarity / np.linalg.norm(present * rarity, axis=1, keepdims=True)
@@ -61,7 +58,27 @@ def test_a_stored_encoder_gives_the_same_vectors_in_any_case(spark, awkward_dir,
     texts = ["Solar margins", "SOLAR MARGINS", "wholly unheard vocabulary"]
     vectors = embed(spark, texts, load_encoder(lake))
     assert vectors[0].any() and (vectors[0] == vectors[1]).all() and not vectors[2].any()
-    assert (vectors == embed(spark, texts, word_vector_encoder(lake.read("word_vectors").repartition(3)))).all()
+    reordered = WordVectorEncoder("reordered", lake.read("word_vectors").repartition(3))
+    assert (vectors == embed(spark, texts, reordered)).all()
+
+
+def test_every_word_of_a_large_vocabulary_counts_and_a_rare_ticker_finds_its_document(spark):
+    draw = np.random.default_rng(1)
+    texts = [
+        " ".join([f"T{row}", *(f"own{row}x{word}" for word in range(8)), *map(str, draw.choice(60, 12, replace=False))])
+        for row in range(12_000)
+    ]
+    model = train_word_vectors(spark.createDataFrame([(text,) for text in texts], "search_text string"))
+    assert model.where("exists(vector, value -> value != 0)").count() == 9 * 12_000 + 60
+    vectors = embed(spark, texts + [f"t{row}" for row in range(11_000, 11_200)], WordVectorEncoder("learnt", model))
+    assert np.mean(np.argmax(vectors[12_000:] @ vectors[:12_000].T, axis=1) == np.arange(11_000, 11_200)) >= 0.95
+
+
+def test_every_word_of_a_large_vocabulary_counts_for_sentiment(spark):
+    labelled = spark.range(120_000).selectExpr(
+        "'word' || id AS title", "'' AS description", "elt(int(id % 3) + 1, 'positive', 'negative', 'neutral') AS label"
+    )
+    assert predict_sentiment(train_sentiment_model(labelled), labelled).where("predicted != label").isEmpty()
 
 
 def test_sentiment_model_beats_the_commonest_label_on_held_out_articles(spark, sample_dir):
@@ -102,12 +119,12 @@ def test_a_model_knows_only_the_labels_it_was_shown(spark):
 
 def test_the_last_stored_sentiment_model_predicts_as_before(spark, lake):
     with pytest.raises(FileNotFoundError):
-        load_sentiment_model(lake)
+        lake.read("sentiment_model")
     labelled = articles(spark, [("Sales surge", None, "positive"), ("Update", "sales collapse", "negative")] * 5)
     model = train_sentiment_model(labelled)
-    save_sentiment_model(lake, train_sentiment_model(labelled.limit(0)))
-    save_sentiment_model(lake, model)
-    predictions = predict_sentiment(load_sentiment_model(lake), labelled)
+    lake.table("sentiment_model").replace(train_sentiment_model(labelled.limit(0)))
+    lake.table("sentiment_model").replace(model)
+    predictions = predict_sentiment(lake.read("sentiment_model"), labelled)
     assert_same_result(predictions, predict_sentiment(model, labelled))
     assert predictions.where("predicted != label").isEmpty()
 
@@ -118,8 +135,27 @@ def test_the_index_takes_the_callers_model(spark, awkward_dir):
         assert vector == pytest.approx(np.array([len(text), 1]) / np.hypot(len(text), 1))
 
 
-def test_every_watched_ticker_gets_one_report_with_its_facts(spark, data_dir):
-    reports = values(QUERIES["analysis_report_drafts"](spark, data_dir), "ticker", "report_text")
+def test_the_onnx_encoder_pools_every_window_of_a_long_text(spark):
+    files = save_lookup_model(spark, {"chips": [1.0, 0.0], "needle": [0.0, 400.0]}, width=2)
+    encoder = onnx_encoder(spark, "two words", *files, window_tokens=8)
+    vectors = embed(spark, ["chips " * 300 + "NEEDLE", "needle", "", "unknown"], encoder)
+    assert vectors == pytest.approx(np.array([[0.6, 0.8], [0, 1], [0, 0], [0, 0]]))
+
+
+def test_the_corpus_can_be_embedded_with_model_files(spark, awkward_dir):
+    index = pretrained_corpus_embeddings(spark, awkward_dir, *save_lookup_model(spark, {"solar": [3.0]}, width=1))
+    assert bag(index, "article_id") == bag(run_sql("search_corpus", awkward_dir), "article_id")
+    assert set(values(index, "embedding")) == {((0.0,),), ((1.0,),)}
+
+
+def test_a_writer_turns_each_fact_sheet_into_a_report(spark, awkward_dir):
+    reports = analysis_report_drafts(spark, awkward_dir, TextModel("backwards", F.reverse), "desk@example.com")
+    sheets = QUERIES["ticker_fact_sheets"](spark, awkward_dir)
+    assert bag(reports.select("ticker", F.reverse("report_text"))) == bag(sheets)
+
+
+def test_every_watched_ticker_gets_one_sheet_with_its_facts(spark, data_dir):
+    reports = values(QUERIES["ticker_fact_sheets"](spark, data_dir), "ticker", "brief")
     watched = {ticker for (ticker,) in values(run_sql("watchlist_view", data_dir), "ticker")}
     assert sorted(ticker for ticker, _ in reports) == sorted(watched)
     facts = {row["ticker"]: row for row in records(run_sql("sentiment_summary", data_dir))}

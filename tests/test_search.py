@@ -1,22 +1,24 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from afterbell import Inputs
+from afterbell import Inputs, Run
 from afterbell.functions.matrices import to_vectors, unit_rows
-from afterbell.functions.models import TextModel, hashing_encoder
+from afterbell.functions.models import DEFAULT_ENCODER, TextModel, hashing_encoder
 from afterbell.market import Market
 from afterbell.operators import joins, scans
 from afterbell.operators.corpus import embed_corpus, sync_actions
 from afterbell.operators.matchers import COSINE
-from afterbell.operators.search import keyword_search, search_with_fallback, title_search
-from afterbell.plans.search import refresh_index
+from afterbell.operators.search import keyword_search, search_with_fallback, text_search, title_search
+from afterbell.operators.silver import clean_news
+from afterbell.operators.text_match import text_matches
+from afterbell.plans.search import WrongEncoder, refresh_approximate_index, refresh_index, search_lake
 from afterbell.queries.catalog import QUERIES
-from tests.support import RUN, Stopped, assert_same_result, bag, embed, frame, records, run_sql, values
+from tests.support import RUN, Stopped, assert_same_result, at, bag, embed, frame, records, run_sql, values
 
 
 def words_of(text):
@@ -29,7 +31,7 @@ def market(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("name", ["keyword_search", "title_search", "semantic_search"])
-def test_too_many_queries_to_broadcast_are_matched_in_tiles(spark, awkward_dir, monkeypatch, name):
+def test_too_many_queries_to_broadcast_are_shuffled(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(scans, "MAX_TILE_ROWS", 9)
     assert_same_result(QUERIES[name](spark, awkward_dir), run_sql(name, awkward_dir))
@@ -151,7 +153,10 @@ def test_a_sync_encodes_only_new_and_changed_texts(market, lake, stop_at, monkey
     actions = dict(values(sync_actions(before, after), "article_id", "sync_action"))
     assert [actions[key] for key in (first, second, third, fourth)] == ["ADDED", "REMOVED", "REEMBEDDED", "KEPT"]
 
-    refresh_index(lake, edited, marking(3, name="another encoder"))
+    with pytest.raises(WrongEncoder):
+        refresh_index(lake, corpus, marking(3, name="another encoder"))
+    assert_same_result(lake.read("search_index"), after)
+    refresh_index(lake, edited, marking(3, name="another encoder"), rebuild=True)
     assert set(values(lake.read("search_index"), "embedding")) == {((3.0,),)}
 
 
@@ -161,3 +166,93 @@ def test_a_small_sync_writes_only_the_entries_that_change(spark, market, lake):
     refresh_index(lake, market.corpus)
     after = set(lake.read("search_index").inputFiles())
     assert before < after and set(values(spark.read.parquet(*(after - before)), "article_id")) == {("a7",)}
+
+
+def searches(spark, texts):
+    calls = [dict(call_id=number, tool="search_news", content=text) for number, text in enumerate(texts)]
+    return frame(spark, "tool_calls", calls)
+
+
+def company_names(data_dir):
+    names = values(run_sql("silver_companies", data_dir), "name")
+    return sorted({name.split()[0] for (name,) in names if words_of(name)})
+
+
+@pytest.mark.parametrize(("search", "column"), [(keyword_search, 0), (title_search, 1)])
+def test_wildcards_backslashes_and_line_breaks_are_matched_in_the_jvm(spark, search, column):
+    titles = {"a": "50% UP", "b": "snake_case", "c": "C:\\Temp (x)", "d": "two\nlines", "e": "😀", "f": ""}
+    rows = [dict(article_id=key, title=title, description="aside", ingested_at=at(1)) for key, title in titles.items()]
+    expected = {
+        "": ("abc", "abc"),
+        "%": ("a", "abc"),
+        "_": ("b", "abc"),
+        "___________": ("", "c"),
+        "0% up": ("a", "a"),
+        "s%e_": ("", "b"),
+        "\\": ("c", "c"),
+        "\\_emp (_)": ("", "c"),
+        "o\nl": ("d", "d"),
+        "two_li%s": ("", "d"),
+        "😀": ("e", "e"),
+        "😀_": ("", ""),
+        "s.ake": ("", ""),
+        "side": ("abc", ""),
+        "upaside": ("", ""),
+    }
+    answers = search(clean_news(frame(spark, "raw_news_articles", rows), RUN), searches(spark, expected))
+    hits = sorted(values(answers, "call_id", "position", "article_id"))
+    found = {text: "".join(key for call, _, key in hits if call == number) for number, text in enumerate(expected)}
+    assert found == {text: either[column] for text, either in expected.items()}
+
+
+def test_text_is_matched_without_python_or_a_product_of_rows(market):
+    queries = market.calls.selectExpr("content AS query_id", "content AS text").dropna().distinct()
+    plan = final_plan(text_matches(queries, market.news.select("article_id", "title"), ["title"], wildcards=True))
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
+
+
+@pytest.mark.parametrize("times", [1, 10])
+def test_names_and_rare_words_outscore_chance_collisions(spark, large_dir, times):
+    texts = [text for (text,) in values(run_sql("search_corpus", large_dir), "search_text")]
+    spread = Counter(word for text in texts for word in words_of(text))
+    names, rare = company_names(large_dir)[::4], [word for word, count in spread.items() if count <= 3][::2]
+    # The further documents have the same shapes as the real ones, but other words.
+    tags = ["", *"bcdfghjkl"][:times]
+    others = (re.sub(r"(?<=\w)\b", f"{tag}ß" * bool(tag), text) for tag in tags for text in texts)
+    corpus = spark.createDataFrame(pa.table({"search_text": list(others)})).repartition(8)
+    index = DEFAULT_ENCODER.embed(corpus, "search_text").selectExpr("search_text AS article_id", "embedding")
+    hits = text_search(index, searches(spark, names + rare))
+    firsts = dict(values(hits.where("position = 1"), "call_id", "article_id"))
+    missed = [not words_of(query) & words_of(firsts[number]) for number, query in enumerate(names + rare)]
+    assert np.mean(missed[: len(names)]) < 0.1 and np.mean(missed[len(names) :]) < 0.1
+
+
+def assert_nearly_exact(approximate, exact):
+    found, best = (sorted(values(rows, "call_id", "position", "score", "article_id")) for rows in (approximate, exact))
+    assert [row[:2] for row in found] == [row[:2] for row in best]
+    assert len({(row[0], row[3]) for row in found}) == len(found)
+    last = {call_id: score for call_id, _, score, _ in best}
+    assert sum(score >= last[call_id] for call_id, _, score, _ in found) >= 0.92 * len(found)
+
+
+def test_the_synced_index_answers_nearly_like_an_exact_search(spark, data_dir):
+    answers = QUERIES["synced_index_search"](spark, data_dir).toArrow()
+    assert_nearly_exact(answers, QUERIES["text_search"](spark, data_dir))
+    corpus, shown = run_sql("search_corpus", data_dir), ("article_id", "ticker", "title", "sentiment", "published_utc")
+    assert set(values(answers, *shown)) <= set(values(corpus, *shown))
+    assert set(values(answers, "indexed_documents")) <= {(len(corpus),)}
+
+
+def test_a_stopped_sync_leaves_the_index_searchable_and_a_finished_one_finds_names(spark, large_dir, lake, stop_at):
+    market, calls = Market(Inputs(spark, large_dir), RUN), searches(spark, company_names(large_dir))
+    refresh_index(lake, market.before(Run.at("2025-02-22")).corpus)
+    refresh_approximate_index(lake)
+    earlier = search_lake(lake, calls.where("call_id = 7")).toArrow()
+
+    refresh_index(lake, market.corpus)
+    stop_at("search_postings")
+    with pytest.raises(Stopped):
+        refresh_approximate_index(lake)
+    assert_same_result(search_lake(lake, calls.where("call_id = 7")), earlier)
+    refresh_approximate_index(lake)
+    assert_nearly_exact(search_lake(lake, calls), text_search(lake.read("search_index"), calls))

@@ -1,10 +1,9 @@
-from pathlib import Path
-
 import pytest
 
+from afterbell.sources import tables
 from afterbell.sources.files import Folder
-from afterbell.sources.tables import KeyedTable, Table
-from tests.support import Stopped, day, values
+from afterbell.sources.tables import BucketedTable, Table
+from tests.support import Stopped, day, final_plan, values
 
 
 def rows(spark, *pairs):
@@ -73,35 +72,48 @@ def test_replacing_partitions_leaves_the_files_of_other_days(spark, tmp_path):
     assert first_day and first_day < set(table.read().inputFiles())
 
 
-@pytest.mark.parametrize(("days", "files"), [(2, 2 * 3), (40, 40)])
-def test_rows_are_regrouped_only_if_each_task_holds_many_days(spark, tmp_path, days, files):
-    table = Table(spark, str(tmp_path / "prices"), partition_by="day")
-    table.replace(spark.range(600, numPartitions=3).selectExpr("id", f"date_from_unix_date(int(id % {days})) AS day"))
-    assert table.read().count() == 600 and len(table.read().inputFiles()) == files
+@pytest.mark.parametrize(("rebalance", "files"), [(False, 4 * 3), (True, 4)])
+def test_rows_are_computed_once_and_regrouped_only_on_request(spark, tmp_path, rebalance, files):
+    table, seen = Table(spark, str(tmp_path / "prices"), partition_by="id % 4"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
 
+    table.replace(spark.range(600, numPartitions=3).mapInArrow(counted, "id long"), rebalance)
+    assert seen.value == table.read().count() == 600 and len(table.read().inputFiles()) == files
+    assert table.read(partitions=[1]).count() == 150 and table.read().columns == ["id"]
 
-def test_compaction_keeps_the_rows_and_names_the_folders_it_frees(spark, table):
+
+def test_compaction_keeps_the_rows_and_the_notes(spark, table):
     for number in (1, 2, 3):
-        table.append(rows(spark, (1, str(number))))
-    assert table.superseded_folders(keep_versions=1) == []
+        table.append(rows(spark, (1, str(number))), **{f"part {number}": number})
     table.compact()
     assert contents(table) == [(1, "1"), (1, "2"), (1, "3")] and len(table.read().inputFiles()) == 1
-    assert table.superseded_folders(keep_versions=2) == []
-    freed = table.superseded_folders(keep_versions=1)
-    assert len(freed) == 3 and all(Path(folder).exists() for folder in freed)
+    assert table.notes() == {"part 1": 1, "part 2": 2, "part 3": 3} and table.notes(1) == {"part 1": 1}
 
 
-@pytest.mark.parametrize("max_updates", [2, 16])
-def test_keyed_updates_replace_delete_and_revive_rows(spark, tmp_path, max_updates):
-    table = KeyedTable(spark, str(tmp_path / "latest"), ["day"], max_updates=max_updates)
+@pytest.mark.parametrize("rows_per_bucket", [1, 100])
+def test_keyed_updates_replace_delete_and_revive_rows(spark, tmp_path, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", rows_per_bucket)
+    table = BucketedTable(spark, str(tmp_path / "latest"), None, "day", ["day"])
     table.update(rows(spark, (1, "a"), (2, "b"), (3, "c")))
     table.update(rows(spark, (2, "changed"), (4, "d")), deleted=rows(spark, (1, None), (2, None)))
     assert contents(table) == [(2, "changed"), (3, "c"), (4, "d")]
+    table = BucketedTable(spark, table.path, None, "day", ["day"])
     table.update(rows(spark, (1, "back")), deleted=rows(spark, (4, None)))
     assert contents(table) == [(1, "back"), (2, "changed"), (3, "c")]
     assert contents(table, version=1) == [(1, "a"), (2, "b"), (3, "c")]
-    folders = {Path(file).parent for file in table.read().inputFiles()}
-    assert len(folders) == (1 if max_updates == 2 else 3)
+
+
+def test_an_update_rewrites_one_bucket_and_reading_stays_a_plain_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 100)
+    table = BucketedTable(spark, str(tmp_path / "latest"), None, "id", ["id"])
+    table.replace(spark.range(1000))
+    table.update(spark.range(5, 6))
+    assert len(table.changed_partitions(1)) == 1 and table.read_difference(2, 1).count() < 150
+    assert table.read().count() == 1000 and "Join" not in final_plan(table.read())
 
 
 def test_a_control_file_is_never_overwritten(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from afterbell import Inputs
+from afterbell import Inputs, Run
 from afterbell.operators.constraints import ForeignKey, Unique, cascade_delete, constraint_violations, orphan_rows
 from afterbell.operators.relational import COMPANY_TABLES
 from afterbell.operators.workspace import (
@@ -13,7 +13,7 @@ from afterbell.operators.workspace import (
     with_origin,
 )
 from afterbell.plans.deletes import delete_untracked_companies
-from afterbell.plans.workspace import apply_write_calls
+from afterbell.plans.workspace import apply_write_calls, capture_write_calls
 from tests.support import Stopped, assert_same_result, at, bag, frame, run_sql, values
 
 
@@ -93,3 +93,16 @@ def test_a_null_foreign_key_is_no_orphan_and_is_never_deleted(spark):
     remaining = cascade_delete(tables, [key], "parents", spark.createDataFrame([(1,)], "kind int"))
     assert bag(remaining["children"]) == {("b",): 1, ("lost",): 1, (None,): 2}
     assert values(constraint_violations(tables["children"], [Unique("parent")])) == [("unique", "parent", 1)]
+
+
+def test_each_write_is_logged_once_wherever_the_job_stops(spark, awkward_dir, lake, stop_at):
+    inputs = Inputs(spark, awkward_dir)
+    lake.adopt(inputs, *USER_TABLES)
+    for table in ("workspace_events", "research_notes"):
+        stop_at(table)
+        with pytest.raises(Stopped):
+            capture_write_calls(lake, inputs.read("tool_calls"), "desk-model-2", Run.at("2025-03-05"))
+    capture_write_calls(lake, inputs.read("tool_calls"), "desk-model-2", Run.at("2025-03-06"))
+    expected = run_sql("workspace_change_capture", awkward_dir)
+    assert_same_result(lake.read("workspace_events").drop("captured_at"), expected)
+    assert sum(count for (count,) in values(lake.read("workspace_event_summary"), "event_count")) == len(expected)
