@@ -1,6 +1,7 @@
 """Each stream, fed shuffled rows in several batches and stopped in mid-batch, ends like its batch form."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,15 +10,18 @@ from pyspark.errors import StreamingQueryException
 from afterbell import Inputs
 from afterbell.market import Market
 from afterbell.operators.corpus import company_documents, embed_corpus
+from afterbell.operators.feeds import COMPANIES, PRICES
+from afterbell.operators.joins import restrict_to
 from afterbell.operators.workspace import with_origin
 from afterbell.schemas import RAW_KEYS
 from afterbell.sources.landing import land_responses, stream_responses
+from afterbell.streaming import bronze
 from afterbell.streaming.bronze import stream_ingest
 from afterbell.streaming.changes import stream_daily_counts, stream_events
 from afterbell.streaming.news import current_sentiment, stream_index, stream_sentiment
 from afterbell.streaming.prices import stream_latest_prices
 from afterbell.streaming.watchlists import stream_watchlist_calls
-from tests.support import RUN, arrow_table, assert_same_result, at, bag, day, run_sql, values
+from tests.support import RUN, arrow_table, assert_same_result, at, bag, day, final_plan, run_sql, values
 
 
 @pytest.fixture
@@ -56,6 +60,20 @@ def test_responses_merge_into_the_raw_tables(inputs, lake, deliver):
         assert_same_result(lake.read(name).drop("raw_json", "response_id"), expected)
 
 
+@pytest.mark.parametrize("feed", [COMPANIES, PRICES], ids=lambda feed: feed.name)
+def test_arriving_bars_and_profiles_are_looked_up_only_on_their_own_days(inputs, lake, monkeypatch, feed):
+    plans = []
+
+    def recording(stored, *arguments):
+        plans.append(final_plan(stored))
+        return restrict_to(stored, *arguments)
+
+    monkeypatch.setattr(bronze, "restrict_to", recording)
+    lake.adopt(inputs, feed.table)
+    bronze.merge_arrivals(lake, feed, inputs.read("feed_responses"), inputs.read("ticker_config"))
+    assert re.search(r"PartitionFilters: \[[^]]*_date", plans[0])
+
+
 def test_landed_json_streams_into_an_empty_lake(spark, inputs, lake, tmp_path):
     landing = str(tmp_path / "landing")
     land_responses(inputs.read("feed_responses"), landing)
@@ -80,7 +98,8 @@ def test_daily_counts_include_late_rows(inputs, lake, deliver):
 def test_latest_prices_follow_corrections(inputs, lake, deliver):
     deliver("raw_price_snapshots", lambda rows: stream_latest_prices(rows, lake), ["seen_bars", "latest_prices"])
     assert_same_result(lake.read("latest_prices"), run_sql("stream_latest_price", inputs.folder))
-    assert len(lake.read("seen_bars").inputFiles()) == lake.table("seen_bars").version()
+    files = lake.read("seen_bars").inputFiles()
+    assert len(files) == len({file.rsplit("/", 1)[0] for file in files})
 
 
 def test_a_withdrawn_bar_falls_back_to_an_earlier_day_or_to_nothing(spark, lake, tmp_path):
