@@ -37,14 +37,15 @@ class LeakRules:
 
     A shingle that ``n`` distinct items share weighs ``1 / (1 + ln n)`` in those items, so the boilerplate of a
     benchmark proves little; any other weighs 1. Items of fewer than ``min_words`` occur by chance and are not looked
-    for. A broadcast block holds items of at most ``block_shingles`` together, or one longer item.
+    for. A broadcast block holds items of at most ``block_shingles`` together, or one longer item. Lookups cost
+    more the larger the benchmark; a ``radius`` of 7 or 3 makes them much cheaper, and finds fewer edited items.
     """
 
     shingle_words: int = 2
-    radius: int = 7
+    radius: int = 11
     min_similarity: float = 0.5
     min_words: int = 8
-    block_shingles: int = 250_000
+    block_shingles: int = 100_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.min_words or not 0 <= self.radius < 12:

@@ -35,7 +35,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     assert np.array_equal(np.unique(HammingIndex(stored, radius).search(queries), axis=0), expected)
 
 
-@pytest.mark.parametrize("block_shingles", [250_000, 300])
+@pytest.mark.parametrize("block_shingles", [100_000, 300])
 def test_items_of_any_length_are_found_anywhere_in_any_case(spark, block_shingles):
     items = {length: sentence(length, length) for length in (8, 9, 14, 37, 60, 290, 900)}
     texts = {length: f"{sentence(1, 20)} “{item.upper().replace(' ', ', ')}” end" for length, item in items.items()}
@@ -51,7 +51,7 @@ def test_most_lightly_edited_items_are_found_and_fragments_are_not(spark):
     texts |= {1000 + seed: " ".join(item[:8] + prose(1000, 60)) for seed, item in items.items()}
     found = find_leaks(documents(spark, texts), benchmark(spark, {key: " ".join(item) for key, item in items.items()}))
     flagged = [doc_id for doc_id, hits in leaks(found).items() if hits]
-    assert len(flagged) >= 85 and max(flagged) < 1000
+    assert len(flagged) >= 95 and max(flagged) < 1000
 
 
 def test_wording_that_items_share_weighs_less(spark):
