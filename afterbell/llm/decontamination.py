@@ -9,18 +9,17 @@ The benchmark is broadcast in blocks of bounded size. Documents are never shuffl
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.batches import list_array, text_slices
-from afterbell.llm.documents import materialised
+from afterbell.llm.documents import materialised, shipped
 from afterbell.llm.expressions import text_or_empty
 from afterbell.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
 from afterbell.llm.words import Words, shingle_hashes
@@ -76,16 +75,16 @@ class _Item(NamedTuple):
 
 
 def _leaks(benchmark: DataFrame, rules: LeakRules) -> Column:
-    def search_with(block: Broadcast) -> Column:
+    def search_with(block: Callable[[], _ItemIndex]) -> Column:
         @F.arrow_udf(_LEAKS)
         def search(texts: pa.Array) -> pa.Array:
-            slices = text_slices([pa.record_batch({"text": texts})])
-            return pa.array([leaks for rows in slices for leaks in block.value.search(rows["text"])], _ARROW_LEAKS)
+            index, slices = block(), text_slices([pa.record_batch({"text": texts})])
+            return pa.array([leaks for rows in slices for leaks in index.search(rows["text"])], _ARROW_LEAKS)
 
         return search(text_or_empty())
 
-    context = benchmark.sparkSession.sparkContext
-    found = [search_with(context.broadcast(_ItemIndex(items, rules))) for items in _item_blocks(benchmark, rules)]
+    indexes = (_ItemIndex(items, rules) for items in _item_blocks(benchmark, rules))
+    found = [search_with(shipped(benchmark.sparkSession, index)) for index in indexes]
     return F.sort_array(F.concat(F.array().cast(_LEAKS), *found))
 
 

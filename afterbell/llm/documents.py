@@ -1,5 +1,9 @@
 """Steps that several corpus operators share: reading tables, settling ids and storing intermediate results."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +12,8 @@ from afterbell.operators.dedup import keep_first
 from afterbell.operators.joins import fits_broadcast
 from afterbell.session import checkpointed
 
+T = TypeVar("T")
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,6 +35,12 @@ def materialised(df: DataFrame) -> DataFrame:
     return checkpointed(freeing)
 
 
+def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
+    """A function that gives a task a bounded value. Unlike a plain broadcast, it needs no library on executors."""
+    payload = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(payload.value)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, as a long, and ``text``, with null as the empty text."""
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
