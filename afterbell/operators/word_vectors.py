@@ -18,7 +18,6 @@ from afterbell.functions.matrices import to_matrix, to_vectors, unit_rows
 from afterbell.functions.models import EMBEDDING_TYPE
 from afterbell.functions.text import distinct_words
 from afterbell.functions.vectors import MODEL_DIMENSIONS, vector_sum
-from afterbell.operators.joins import join_on
 from afterbell.operators.word_tables import EXACT_STEP, join_words, sum_word_vectors
 from afterbell.session import checkpointed
 

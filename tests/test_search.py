@@ -18,7 +18,7 @@ from afterbell.operators.silver import clean_news
 from afterbell.operators.text_match import text_matches
 from afterbell.plans.search import WrongEncoder, refresh_approximate_index, refresh_index, search_lake
 from afterbell.queries.catalog import QUERIES
-from tests.support import RUN, Stopped, assert_same_result, at, bag, embed, frame, records, run_sql, values
+from tests.support import RUN, Stopped, assert_same_result, at, bag, embed, final_plan, frame, records, run_sql, values
 
 
 def words_of(text):
