@@ -1,5 +1,7 @@
 """SimHash fingerprints of sliding windows, and an index that finds all fingerprints within a Hamming radius."""
 
+from functools import cached_property
+
 import numpy as np
 
 from afterbell.llm.batches import expand_ranges, offsets_of, weighted_ranges
@@ -38,13 +40,17 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS).astype(np.uint16)
-        self._tables = []
-        for values in _blocks(fingerprints):
-            keys = (values[:, None] ^ flips).ravel()
+
+    @cached_property
+    def _tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Built by the first search, so that only the fingerprints travel to the tasks."""
+        flips, tables = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= self._radius // _BLOCKS), []
+        for values in _blocks(self._fingerprints):
+            keys = (values[:, None] ^ flips.astype(np.uint16)).ravel()
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
             entries = np.argsort(keys, kind="stable") // len(flips)
-            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), entries.astype(np.int32)))
+            tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), entries.astype(np.int32)))
+        return tables
 
     def search(self, queries: np.ndarray) -> np.ndarray:
         """Rows of a query's number and that of a fingerprint within the radius. A pair may come once per block."""
