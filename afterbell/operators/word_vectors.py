@@ -33,7 +33,7 @@ class WordVectorEncoder:
     name: str
     word_vectors: DataFrame
     dimensions: int = MODEL_DIMENSIONS
-    lexical = False
+    lexical = by_row = False
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``embedding`` of a text column."""
