@@ -24,7 +24,9 @@ def test_each_stage_removes_what_it_is_for_and_the_rest_is_packed(spark, sample_
     sample, labels, benchmark = (
         spark.read.parquet(f"{sample_dir}/{table}.parquet") for table in ("documents", "labels", "benchmark")
     )
-    (toxic,) = sample.join(labels, "doc_id").where("toxic = 1 AND lang = 'en'").orderBy("n_chars", "doc_id").tail(1)
+    # Junk can be labelled toxic although none of its insults are left, so the example is taken from proper prose.
+    insulting = sample.join(labels, "doc_id").where("toxic = 1 AND quality = 1 AND lang = 'en'")
+    (toxic,) = insulting.orderBy("n_chars", "doc_id").tail(1)
     passage = sentence(1, 60)
     clean = {1: sentence(2, 300), 3: f"{sentence(3, 99)} {passage}", 7: None, 8: "", 9: sentence(4, 9000)}
     clean[None] = "no id"
