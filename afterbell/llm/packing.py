@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.batches import binary_array, expand_ranges, offsets_of, text_slices
-from afterbell.llm.documents import ids_and_texts, materialised
-from afterbell.llm.tokens import BatchTokenizer, splits_at_spaces
+from afterbell.llm.documents import ids_and_texts, materialised, shipped
+from afterbell.llm.tokens import BatchTokenizer, TokenizerFile
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-# The more text is tokenized together, the more of its words repeat.
-_SLICE_BYTES = 16 << 20
+# The more text is tokenized together, the more of its words repeat, but a task needs some 20 times as much memory.
+_SLICE_BYTES = 4 << 20
 
 
 def pack_documents(
@@ -110,11 +110,10 @@ class BestFit:
 
 def _pack_partitions(texts: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """The pieces, each with the ``fill`` that its sequence had reached. Later pieces may have added to it."""
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word, shipped = splits_at_spaces(definition), texts.sparkSession.sparkContext.broadcast(definition)
+    file = shipped(texts.sparkSession, TokenizerFile.parse(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, sequences = BatchTokenizer(shipped.value, by_word), BestFit(capacity)
+        tokenizer, sequences = BatchTokenizer(file()), BestFit(capacity)
         first_id = TaskContext.get().partitionId() << 32
         for rows in text_slices(batches, _SLICE_BYTES):
             ids, bounds = tokenizer.encode(rows["text"])
