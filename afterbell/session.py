@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
     # Split a hot join partition even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Encoding and matching cost so much per byte that even a few megabytes of text should reach every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192KB",
     # The default INT96 timestamps carry no statistics, so filters on them could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state lives on disk rather than on the heap, and a batch uploads only what it changed.
