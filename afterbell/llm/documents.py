@@ -1,6 +1,8 @@
 """Steps that several corpus operators share: reading tables, settling ids and storing intermediate results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark import cloudpickle
@@ -24,17 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def materialised(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``df``. The shuffle files that led to it are freed at once, not by a later GC."""
-    conf = df.sparkSession.conf
-    earlier = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        # A DataFrame takes this setting when it is created.
+    # A DataFrame takes this setting when it is created.
+    with _setting(df.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         freeing = df.select("*")
-    finally:
-        conf.set(_FREE_SHUFFLE_FILES, earlier)
     return checkpointed(freeing)
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
     """A function that gives a task a bounded value. Unlike a plain broadcast, it needs no library on executors."""
     payload = spark.sparkContext.broadcast(cloudpickle.dumps(value))
@@ -58,14 +65,29 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return keep_first(identified, ["doc_id"], order).union(docs.where("doc_id IS NULL"))
 
 
-def joined_to_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """The inner join of a wide table and one with a row for some of its keys, which is stored and measured first.
+class TextLookup:
+    """Fetches texts by their unique ``doc_id``. However often it is asked, it shuffles all of them at most once.
 
-    While those keys fit a broadcast they filter ``rows`` as it is read, so that only matching rows are shuffled.
+    While the wanted ids fit a broadcast, they filter the texts as those are read. Beyond that the texts are stored
+    partitioned and sorted by id, so that each fetch moves only the rows that ask.
     """
-    few = materialised(few)
-    keys = few.select(key)
-    return (rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows).join(few, key)
+
+    def __init__(self, texts: DataFrame) -> None:
+        self.identified = texts.select("doc_id", "text").where("doc_id IS NOT NULL")
+
+    def with_text(self, rows: DataFrame) -> DataFrame:
+        """``rows``, each with the ``text`` of its ``doc_id``."""
+        rows = materialised(rows)
+        ids = rows.select("doc_id")
+        if fits_broadcast(ids):
+            return self.identified.join(F.broadcast(ids), "doc_id", "left_semi").join(rows, "doc_id")
+        return self._by_id.join(rows.hint("merge"), "doc_id")
+
+    @cached_property
+    def _by_id(self) -> DataFrame:
+        # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
+        with _setting(self.identified.sparkSession, "spark.sql.adaptive.enabled", "false"):
+            return materialised(self.identified.repartition("doc_id").sortWithinPartitions("doc_id"))
 
 
 def sampled_labels(labels: DataFrame, column: str, limit: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.batches import expand_ranges, offsets_of, text_slices
-from afterbell.llm.documents import ids_and_texts, materialised, one_row_per_id
+from afterbell.llm.documents import TextLookup, ids_and_texts, materialised, one_row_per_id
 from afterbell.llm.linking import similarity_classes
 from afterbell.llm.repeats import Stretches, anchored_runs, repeated_spans
 from afterbell.llm.sketches import SKETCH_COLUMNS, Sketcher
@@ -60,7 +60,7 @@ def remove_repeated_text(docs: DataFrame, rules: RepeatRules = RepeatRules()) ->
     docs = one_row_per_id(docs.select("doc_id", F.col("text").cast("string")))
     spans = or_no_spans(F.col("spans"))
     remaining = F.when(F.col("text").isNotNull(), without_spans(F.col("text"), spans).cast("string"))
-    joined = join_on(docs, _removals(ids_and_texts(docs), rules), ["doc_id"], "left")
+    joined = join_on(docs, _removals(docs, rules), ["doc_id"], "left")
     return joined.select("doc_id", spans.alias("spans"), remaining.alias("text"))
 
 
@@ -73,7 +73,7 @@ def cut_repeated_text(
     """
     docs = one_row_per_id(docs)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = join_on(rows, _removals(ids_and_texts(docs), rules), ["doc_id"], "left")
+    joined = join_on(rows, _removals(docs, rules), ["doc_id"], "left")
     row, spans, cut = F.col("row"), F.col("spans"), F.col("cut")
     edited = joined.withColumn("cut", F.when(spans.isNotNull(), without_spans(row["text"], spans).cast("string")))
     changes = {"text": cut, length_column: F.length(cut)}
@@ -81,15 +81,16 @@ def cut_repeated_text(
     return edited.where(cut.isNull() | cut.rlike(r"[^\x20\x09-\x0D]")).select(*columns).toDF(*docs.columns)
 
 
-def _removals(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    spans = _similar_paragraphs(texts.where("doc_id IS NOT NULL"), rules)
+def _removals(docs: DataFrame, rules: RepeatRules) -> DataFrame:
+    texts = TextLookup(ids_and_texts(docs))
+    spans = _similar_paragraphs(texts, rules)
     if rules.passages:
         passages = repeated_spans(texts, _WordWindows(rules.min_words), spare_first=True, shard_bytes=rules.shard_bytes)
         spans = spans.unionByName(passages)
     return merged_spans(spans)
 
 
-def _similar_paragraphs(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+def _similar_paragraphs(texts: TextLookup, rules: RepeatRules) -> DataFrame:
     """The spans of all paragraphs but the first of each component."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,7 @@ def _similar_paragraphs(texts: DataFrame, rules: RepeatRules) -> DataFrame:
         places = items.select("node", "doc_id", "start", "stop").join(seats, "node")
         return excerpts(places, texts).select(*seats.columns, F.col("text").cast("string"))
 
-    sketched = texts.mapInArrow(sketch, f"doc_id long, start long, stop long, {SKETCH_COLUMNS}")
+    sketched = texts.identified.mapInArrow(sketch, f"doc_id long, start long, stop long, {SKETCH_COLUMNS}")
     items = materialised(sketched.withColumn("node", F.monotonically_increasing_id()))
     classes = materialised(similarity_classes(items, with_text, rules.sketcher, rules.tile_places))
     place = F.struct("doc_id", "start")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.batches import list_array, text_slices, whole_groups
-from afterbell.llm.documents import materialised
+from afterbell.llm.documents import TextLookup, materialised
 from afterbell.llm.spans import excerpts
 from afterbell.llm.words import window_hashes
 from afterbell.operators.joins import join_on
@@ -49,14 +49,13 @@ class Windows(Protocol):
         """Every window, with a small number that is equal for equal windows and no others."""
 
 
-def repeated_spans(texts: DataFrame, windows: Windows, spare_first: bool, shard_bytes: int) -> DataFrame:
+def repeated_spans(texts: TextLookup, windows: Windows, spare_first: bool, shard_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the windows that occur more than once in ``texts``.
 
-    With ``spare_first`` the first occurrence, by ``doc_id`` and then by place, does not count. Ids must be unique;
-    rows without one are left out.
+    With ``spare_first`` the first occurrence, by ``doc_id`` and then by place, does not count. Rows without an id
+    are left out.
     """
-    texts = texts.where("doc_id IS NOT NULL")
-    pieces, found = texts.selectExpr("doc_id", "0L AS start", "binary(text) AS text"), []
+    pieces, found = texts.identified.selectExpr("doc_id", "0L AS start", "binary(text) AS text"), []
     for whole in (False, True):
         runs = materialised(_runs(pieces, windows, whole)).select("doc_id", F.inline("runs"))
         sharded = excerpts(materialised(_sharded(runs, shard_bytes, whole)), texts)

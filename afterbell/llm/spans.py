@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.llm.documents import joined_to_few
+from afterbell.llm.documents import TextLookup
 from afterbell.llm.expressions import let
 
 
-def excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """``spans`` with the bytes of each as ``text``. A document is shuffled once, however many spans it has."""
+def excerpts(spans: DataFrame, texts: TextLookup) -> DataFrame:
+    """``spans`` with the bytes of each as ``text``. A document is fetched once, however many spans it has."""
     others = [name for name in spans.columns if name != "doc_id"]
     wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*others)).alias("spans"))
-    whole = joined_to_few(texts.select("doc_id", F.col("text").cast("binary").alias("whole")), wanted, "doc_id")
+    whole = texts.with_text(wanted).select("doc_id", "spans", F.col("text").cast("binary").alias("whole"))
     rows = whole.select("doc_id", "whole", F.inline("spans"))
     return rows.select(*spans.columns, _between(F.col("whole"), F.col("start"), F.col("stop")).alias("text"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm.batches import expand_ranges, flat_bytes
 from afterbell.llm.bwt import common_prefixes, suffix_array
-from afterbell.llm.documents import ids_and_texts, one_row_per_id
+from afterbell.llm.documents import TextLookup, ids_and_texts, one_row_per_id
 from afterbell.llm.repeats import Stretches, anchored_runs, repeated_spans
 from afterbell.llm.spans import merged_spans, or_no_spans, without_spans
 from afterbell.operators.joins import join_on
@@ -34,7 +34,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = one_row_per_id(ids_and_texts(docs))
-    repeats = repeated_spans(texts, _ByteWindows(min_bytes), spare_first=False, shard_bytes=shard_bytes)
+    repeats = repeated_spans(TextLookup(texts), _ByteWindows(min_bytes), spare_first=False, shard_bytes=shard_bytes)
     spans = or_no_spans(F.col("spans"))
     return join_on(texts, merged_spans(repeats), ["doc_id"], "left").select(
         "doc_id",
