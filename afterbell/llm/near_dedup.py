@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afterbell.llm.batches import text_slices
-from afterbell.llm.documents import ids_and_texts, materialised, one_row_per_id
+from afterbell.llm.documents import TextLookup, ids_and_texts, materialised, one_row_per_id
 from afterbell.llm.linking import similarity_classes
 from afterbell.llm.sketches import SKETCH_COLUMNS, Sketcher
 from afterbell.llm.words import Words
@@ -40,7 +40,10 @@ def _classes(texts: DataFrame, sketcher: Sketcher, tile_places: int) -> DataFram
             words = Words.between_spaces(rows["text"])
             yield pa.record_batch({"node": rows["doc_id"], **sketcher.sketch(words.hashes(), words.bounds)})
 
+    def with_text(seats: DataFrame) -> DataFrame:
+        return lookup.with_text(seats.withColumnRenamed("node", "doc_id")).withColumnRenamed("doc_id", "node")
+
+    lookup = TextLookup(texts)
     items = materialised(texts.mapInArrow(sketch, f"node long, {SKETCH_COLUMNS}"))
-    by_node = texts.toDF("node", "text")
-    classes = similarity_classes(items, lambda seats: seats.join(by_node, "node"), sketcher, tile_places)
+    classes = similarity_classes(items, with_text, sketcher, tile_places)
     return classes.selectExpr("node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept")
