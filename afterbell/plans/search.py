@@ -25,10 +25,17 @@ class WrongEncoder(ValueError):
 
 
 def check_encoder(index: Table, encoder: Encoder, version: int | None = None) -> None:
-    """Raise unless the index is new or was built by this encoder."""
+    """Raise unless the index is new, or was built by an encoder of this name whose vectors were as long."""
     built_by = index.notes(version).get("encoder", encoder.name)
     if built_by != encoder.name:
         raise WrongEncoder(f"the index was built by {built_by}, not {encoder.name}: use that encoder, or rebuild it")
+    # The default encoder's name states its width, whereas a caller may have put another model under an old name.
+    if encoder is DEFAULT_ENCODER or not index.exists():
+        return
+    probe = index.spark.range(1, numPartitions=1).selectExpr("'probe ' || id AS text")
+    stored, offered = _vector_width(index.read(version)), _vector_width(encoder.embed(probe, "text"))
+    if stored not in (None, offered):
+        raise WrongEncoder(f"the index has vectors of {stored} values, but {encoder.name} gives {offered}: rebuild it")
 
 
 def refresh_index(
@@ -121,6 +128,11 @@ def load_cell_index(lake: Lake, version: int | None = None) -> CellIndex:
     return CellIndex(centres.read(version), lake.table("cell_vectors").read(notes.get("vectors_version")), subcells)
 
 
+def _vector_width(rows: DataFrame) -> int | None:
+    first = rows.select(F.array_size("embedding")).first()
+    return first[0] if first else None
+
+
 def _sync_index(index: KeyedTable, entries: DataFrame, corpus: DataFrame, encoder: Encoder, notes: dict) -> None:
     """Encode only new and changed texts, and rewrite only the days that lose an entry."""
     outdated = checkpointed(outdated_ids(entries, corpus, encoder))

@@ -16,6 +16,7 @@ from afterbell.operators.matchers import COSINE
 from afterbell.operators.search import keyword_search, search_with_fallback, text_search, title_search
 from afterbell.operators.silver import clean_news
 from afterbell.operators.text_match import text_matches
+from afterbell.plans.models import load_encoder, train_encoder
 from afterbell.plans.search import WrongEncoder, refresh_approximate_index, refresh_index, search_lake
 from afterbell.queries.catalog import QUERIES
 from tests.support import RUN, Stopped, assert_same_result, at, bag, embed, final_plan, frame, records, run_sql, values
@@ -160,6 +161,18 @@ def test_a_sync_encodes_only_new_and_changed_texts(market, lake, stop_at, monkey
     assert set(values(lake.read("search_index"), "embedding")) == {((3.0,),)}
 
 
+def test_a_model_of_another_width_is_refused_under_the_same_name(market, lake):
+    def of_width(width):
+        return TextModel("model", lambda text: F.array_repeat(F.lit(1).cast("float"), width))
+
+    refresh_index(lake, market.corpus, of_width(2))
+    with pytest.raises(WrongEncoder, match="2 values"):
+        refresh_index(lake, market.corpus, of_width(3))
+    with pytest.raises(WrongEncoder, match="2 values"):
+        search_lake(lake, market.calls, of_width(3))
+    assert lake.table("search_index").version() == lake.table("news_for_search").version() == 1
+
+
 def test_a_small_sync_writes_only_the_entries_that_change(spark, market, lake):
     refresh_index(lake, market.corpus.where("article_id != 'a7'"))
     before = set(lake.read("search_index").inputFiles())
@@ -243,6 +256,12 @@ def test_the_synced_index_answers_nearly_like_an_exact_search(spark, data_dir):
     assert set(values(answers, "indexed_documents")) <= {(len(corpus),)}
 
 
+def test_the_synced_cells_of_a_dense_encoder_answer_nearly_like_an_exact_search(spark, large_dir, lake):
+    train_encoder(lake, Market(Inputs(spark, large_dir), RUN).corpus)
+    encoder = load_encoder(lake)
+    assert_nearly_exact(*(QUERIES[name](spark, large_dir, encoder) for name in ("synced_index_search", "text_search")))
+
+
 def test_a_stopped_sync_leaves_the_index_searchable_and_a_finished_one_finds_names(spark, large_dir, lake, stop_at):
     market, calls = Market(Inputs(spark, large_dir), RUN), searches(spark, company_names(large_dir))
     refresh_index(lake, market.before(Run.at("2025-02-22")).corpus)
