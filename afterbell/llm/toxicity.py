@@ -29,9 +29,9 @@ from afterbell.operators.dedup import keep_first
 _FOLDS = 4
 # A dictionary has at most this many terms of its own class, and this many common ones.
 _CLASS_TERMS, _COMMON_TERMS = 4096, 512
-# A term is typical of a class if it is this many times as frequent there and its G statistic has p < 1e-6.
-_MIN_LIFT, _MIN_EVIDENCE = 20.0, 24.0
-# A text counts for at most this many uses of a term, which alone are never evidence enough.
+# A term is typical of a class if it is this many times as frequent there and its G statistic has p < 1e-4.
+_MIN_LIFT, _MIN_EVIDENCE = 20.0, 15.2
+# A text counts for at most this many uses of a term, so that one repetitive text proves little.
 _USES_PER_TEXT = 3
 _COUNTING_BYTES = 4 << 20
 
