@@ -5,7 +5,9 @@ it, so a few sizes serve items of every length, and a verbatim copy always has a
 of each document is looked up in a Hamming index. A hit lines the item up with a stretch of its own length, and the
 exact weighted Jaccard similarity of their shingles decides.
 
-The benchmark is broadcast in blocks of bounded size. Documents are never shuffled.
+The benchmark is broadcast in blocks of bounded size, with one pass over the documents for each, so no task holds
+more than a block however large the benchmark. Documents are shuffled only if the leaks of the earlier passes are too
+many to broadcast.
 """
 
 from collections import defaultdict
@@ -23,7 +25,8 @@ from afterbell.llm.documents import materialised, shipped
 from afterbell.llm.expressions import text_or_empty
 from afterbell.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
 from afterbell.llm.words import Words, shingle_hashes
-from afterbell.operators.joins import join_on
+from afterbell.operators.joins import broadcast_if_small, join_on
+from afterbell.operators.unions import union_all
 
 _LEAKS = "array<struct<item_id: long, start: long, similarity: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int64(), "similarity": pa.float64()}))
@@ -60,12 +63,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     Null and empty texts match nothing, on either side. Null ids are carried along. Repeated documents each get
     their own result, and repeated items count once. An empty benchmark leaks nowhere. Other columns are ignored.
     """
-    return docs.select("doc_id", _leaks(benchmark, rules).alias("leaks"))
+    return _with_leaks(docs.select("doc_id", "text"), benchmark, rules).select("row.doc_id", "leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    return docs.where(F.size(_leaks(benchmark, rules)) == 0)
+    return _with_leaks(docs, benchmark, rules).where(F.size("leaks") == 0).select("row.*")
 
 
 class _Item(NamedTuple):
@@ -74,18 +77,31 @@ class _Item(NamedTuple):
     weights: np.ndarray
 
 
-def _leaks(benchmark: DataFrame, rules: LeakRules) -> Column:
-    def search_with(block: Callable[[], _ItemIndex]) -> Column:
-        @F.arrow_udf(_LEAKS)
-        def search(texts: pa.Array) -> pa.Array:
-            index, slices = block(), text_slices([pa.record_batch({"text": texts})])
-            return pa.array([leaks for rows in slices for leaks in index.search(rows["text"])], _ARROW_LEAKS)
-
-        return search(text_or_empty())
-
-    indexes = (_ItemIndex(items, rules) for items in _item_blocks(benchmark, rules))
-    found = [search_with(shipped(benchmark.sparkSession, index)) for index in indexes]
-    return F.sort_array(F.concat(F.array().cast(_LEAKS), *found))
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``row`` of ``docs`` with its ``leaks``. All passes but the last store theirs by a digest of the text."""
+    rows = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
+    digest, nothing = F.sha2("text", 256).alias("digest"), F.array().cast(_LEAKS)
+    found, stored = nothing, []
+    for number, items in enumerate(_item_blocks(benchmark, rules)):
+        if number:
+            stored.append(materialised(rows.select(digest, F.explode(found).alias("leak")).distinct()))
+        found = _leaks_of_block(shipped(docs.sparkSession, _ItemIndex(items, rules)))
+    if stored:
+        earlier = materialised(union_all(stored).groupBy("digest").agg(F.collect_list("leak").alias("earlier")))
+        rows = join_on(rows.select("*", digest), broadcast_if_small(earlier), ["digest"], "left")
+        found = F.concat(found, F.coalesce("earlier", nothing))
+    return rows.select("row", F.sort_array(F.array_distinct(found)).alias("leaks"))
+
+
+def _leaks_of_block(block: Callable[[], "_ItemIndex"]) -> Column:
+    @F.arrow_udf(_LEAKS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = block()
+        for texts in batches:
+            slices = text_slices([pa.record_batch({"text": texts})])
+            yield pa.array([leaks for rows in slices for leaks in index.search(rows["text"])], _ARROW_LEAKS)
+
+    return search("text")
 
 
 def _shingles(texts: pa.Array, rules: LeakRules) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -77,6 +78,20 @@ def test_odd_rows_on_either_side(spark):
     assert find_leaks(documents(spark, []), items).count() == 0
 
 
+def test_a_benchmark_of_many_blocks_is_searched_one_block_at_a_time(spark):
+    items = {number: sentence(number, 20) for number in range(3)}
+    everything = " ".join(items.values())
+    rows = [(1, everything), (1, everything), (None, items[0]), (None, items[1]), (2, items[2]), (2, None), (3, "")]
+    docs, rules = with_clashing_columns(documents(spark, rows)), LeakRules(block_shingles=20)
+
+    found = find_leaks(docs, benchmark(spark, items), rules)
+    named = Counter((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in found.collect())
+    assert named == Counter([(1, 0, 1, 2), (1, 0, 1, 2), (None, 0), (None, 1), (2, 2), (2,), (3,)])
+    assert physical_plan(found.select("*")).count("search(") == 1
+    kept = drop_contaminated(docs, benchmark(spark, items), rules)
+    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
 def test_the_query_finds_the_verbatim_items_of_the_sample_without_a_shuffle(spark, sample_dir):
     def spaced(table):
         rows = spark.read.parquet(f"{sample_dir}/{table}.parquet").collect()
