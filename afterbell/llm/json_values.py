@@ -1,29 +1,11 @@
-"""Strict reading, canonical writing and schema checks of single JSON values."""
+"""Strict reading and canonical writing of single JSON values."""
 
 import json
 import math
-import re
-from collections.abc import Iterator, Mapping
 from typing import Any
 
 # An object with this one key stands for the result of the tool call that its value names.
 REFERENCE = "$result"
-_TYPES = {
-    "object": (dict,),
-    "array": (list,),
-    "string": (str,),
-    "integer": (int,),
-    "number": (int, float),
-    "boolean": (bool,),
-    "null": (type(None),),
-}
-# The keywords that bound a value, or its length, from below and above.
-_BOUNDS = {
-    int: ("minimum", "maximum"),
-    float: ("minimum", "maximum"),
-    str: ("minLength", "maxLength"),
-    list: ("minItems", "maxItems"),
-}
 
 
 def parse(text: str) -> Any:
@@ -46,49 +28,15 @@ def references(value: Any) -> set[str]:
     found, pending = set(), [value]
     while pending:
         current = pending.pop()
-        if _is_reference(current):
+        if is_reference(current):
             found.add(current[REFERENCE])
         elif isinstance(current, (dict, list)):
             pending.extend(current.values() if isinstance(current, dict) else current)
     return found
 
 
-def violations(value: Any, schema: Mapping[str, Any] | bool, path: str = "$") -> Iterator[str]:
-    """The path and keyword of each way in which a value breaks a JSON Schema. A reference fits any type.
-
-    Checked are type, enum, const, anyOf, pattern, required, properties, additionalProperties, items and the
-    inclusive bounds on numbers and lengths. Other keywords are ignored.
-    """
-    if schema is False:
-        yield f"{path} not allowed"
-    if isinstance(schema, bool) or _is_reference(value):
-        return
-    kinds = [schema["type"]] if isinstance(schema.get("type"), str) else schema.get("type", _TYPES)
-    if not any(type(value) in _TYPES[kind] for kind in kinds):
-        yield f"{path} type"
-        return
-    allowed = [schema["const"]] if "const" in schema else schema.get("enum")
-    if allowed is not None and canonical(value) not in map(canonical, allowed):
-        yield f"{path} enum"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
-        yield f"{path} anyOf"
-    if type(value) in _BOUNDS:
-        (low, high), size = _BOUNDS[type(value)], len(value) if isinstance(value, (str, list)) else value
-        if not schema.get(low, size) <= size <= schema.get(high, size):
-            yield f"{path} {low if size < schema.get(low, size) else high}"
-    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
-        yield f"{path} pattern"
-    if isinstance(value, list):
-        for index, element in enumerate(value):
-            yield from violations(element, schema.get("items", True), f"{path}[{index}]")
-    if isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
-        for key, member in value.items():
-            rule = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            yield from violations(member, rule, f"{path}.{key}")
-
-
-def _is_reference(value: Any) -> bool:
+def is_reference(value: Any) -> bool:
+    """Whether a value stands for the result of another call."""
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(REFERENCE), str)
 
 

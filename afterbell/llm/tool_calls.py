@@ -9,7 +9,6 @@ import heapq
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from afterbell.llm import json_values
 from afterbell.llm.documents import materialised
 from afterbell.llm.expressions import text_or_empty
+from afterbell.llm.tool_schemas import Schema, require_checkable, violations
 from afterbell.operators.joins import join_on
 from afterbell.operators.ranking import with_position
 
@@ -31,7 +31,7 @@ _ARROW_CHECKED = pa.struct(
     }
 )
 
-Schemas = Mapping[str, Mapping[str, Any]]
+Schemas = Mapping[str, Schema]
 
 
 def format_conversations(messages: DataFrame, schemas: Schemas, part_messages: int = 512) -> DataFrame:
@@ -41,7 +41,8 @@ def format_conversations(messages: DataFrame, schemas: Schemas, part_messages: i
     ``arguments``) and, where the role is ``tool``, the ``tool_call_id`` that it answers. ``schemas`` gives each
     tool's JSON Schema. The value ``{"$result": id}`` in arguments makes a call depend on another. In a transcript a
     message's calls come after those they depend on, and their results follow it in the same order. A part holds
-    ``part_messages`` logged messages, except that results always go with their call.
+    ``part_messages`` logged messages, except that results always go with their call. A schema with a rule that
+    cannot be checked raises ValueError before any message is read.
 
     Nothing is dropped for being wrong. ``problems`` names what is: missing_role, unknown_tool, invalid_json,
     invalid_arguments, cycle, unresolved_reference (to no earlier call), duplicate_call, unanswered_call,
@@ -51,6 +52,8 @@ def format_conversations(messages: DataFrame, schemas: Schemas, part_messages: i
     turns by a digest of the message. Rows without ``conv_id`` are one conversation, and null call ids link nothing.
     No rows give none. Other columns are ignored.
     """
+    for schema in schemas.values():
+        require_checkable(schema)
     in_log_order = [F.asc_nulls_last("turn"), "digest"]
     ordered = materialised(with_position(_checked(messages, schemas), in_log_order, ["conv_id"]))
     calls = ordered.select("conv_id", "position", F.posexplode("calls").alias("step", "call"))
@@ -136,7 +139,7 @@ def _check_message(schemas: Schemas, role: str | None, text: str, calls: list |
         except ValueError:
             problems.append("invalid_json")
             continue
-        broken = json_values.violations(call["arguments"], schemas.get(call["name"], True))
+        broken = violations(call["arguments"], schemas.get(call["name"], True))
         problems.extend(f"invalid_arguments: {violation}" for violation in broken)
 
     number_of = {call["id"]: number for number, call in reversed(list(enumerate(calls)))}

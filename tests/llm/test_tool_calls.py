@@ -6,6 +6,7 @@ import pytest
 
 from afterbell.llm import json_values
 from afterbell.llm.tool_calls import format_conversations
+from afterbell.llm.tool_schemas import require_checkable, violations
 from tests.llm.support import physical_plan, with_clashing_columns
 
 MESSAGES = """conv_id long, turn long, role string, text string,
@@ -108,7 +109,34 @@ def test_ambiguous_or_broken_json_is_refused(text):
         ({"b": 1}, {"required": ["a"], "additionalProperties": False}, ["$.a required", "$.b not allowed"]),
         (None, {"anyOf": [{"type": "string"}, {"type": "array"}]}, ["$ anyOf"]),
         ({"$result": "a"}, {"type": "string"}, []),
+        (1, {"exclusiveMinimum": 1, "exclusiveMaximum": 1}, ["$ exclusiveMinimum", "$ exclusiveMaximum"]),
+        ([0.3, 0.35], {"items": {"multipleOf": 0.1}}, ["$[1] multipleOf"]),
+        ([[1, True], [1, 1]], {"items": {"uniqueItems": True}}, ["$[1] uniqueItems"]),
+        (["a", 1, 2], {"prefixItems": [{"type": "string"}, True], "items": False}, ["$[2] not allowed"]),
+        ({}, {"allOf": [{"minProperties": 1}, {"required": ["a"]}]}, ["$ minProperties", "$.a required"]),
+        ([1, 1.5, "x"], {"items": {"oneOf": [{"type": "integer"}, {"type": "number"}]}}, ["$[0] oneOf", "$[2] oneOf"]),
+        ([[1], [{"$result": "a"}]], {"items": {"not": {"items": {"const": 1}}}}, ["$[0] not"]),
+        (2, {"const": 2, "enum": [1]}, ["$ enum"]),
+        (["up", "in"], {"items": {"$ref": "#/$defs/way"}, "$defs": {"way": {"enum": ["up"]}}}, ["$[1] enum"]),
+        ([[[]], [1]], {"type": "array", "items": {"$ref": "#"}}, ["$[1][0] type"]),
+        (1, {"$ref": "#"}, ["$ nested too deeply"]),
+        ({"if": "x"}, {"properties": {"if": {"format": "date", "description": "A day."}}}, []),
     ],
 )
 def test_schema_keywords(value, schema, expected):
-    assert list(json_values.violations(value, schema)) == expected
+    require_checkable(schema)
+    assert violations(value, schema) == expected
+
+
+@pytest.mark.parametrize(
+    ("rule", "message"),
+    [
+        ({"contains": {"const": 1}}, "contains"),
+        ({"type": "int"}, "cannot use int"),
+        ({"$ref": "#/$defs/absent"}, "no definition"),
+        ({"items": [{"type": "string"}]}, "object or a boolean"),
+    ],
+)
+def test_a_rule_that_would_go_unchecked_is_refused(spark, rule, message):
+    with pytest.raises(ValueError, match=message):
+        format_conversations(spark.createDataFrame([], MESSAGES), {"add": {"properties": {"x": {"anyOf": [rule]}}}})
