@@ -36,7 +36,7 @@ LAYERS = {
         "workspace_events",
         "workspace_event_summary",
     ),
-    "live": ("seen_bars", "latest_prices", "counted_articles", "ticker_sentiment"),
+    "live": ("latest_prices", "ticker_sentiment"),
     "reports": (
         "active_tickers",
         "inactive_tickers",
@@ -63,12 +63,10 @@ PARTITIONS = {
     "raw_news_articles": "run_date",
     "price_snapshots": "snapshot_date",
     "ticker_summary_history": "snapshot_date",
-    "seen_bars": "snapshot_date",
     "news_articles": INGESTION_DAY,
     "news_for_search": INGESTION_DAY,
     "search_index": INGESTION_DAY,
     "search_postings": INGESTION_DAY,
-    "counted_articles": INGESTION_DAY,
 }
 
 # Tables without a day to go by, and the columns that they are bucketed on instead.
@@ -86,7 +84,6 @@ KEYS = {
     "companies": ("ticker",),
     "news_articles": ("article_id",),
     "search_index": ("article_id",),
-    "counted_articles": ("article_id",),
     "watchlists": ("id",),
     "watchlist_removals": ("call_id",),
     "rejected_calls": ("call_id",),

@@ -1,10 +1,13 @@
 """Keeping ticker sentiment and the search index current as articles and their edits arrive."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from afterbell.functions.models import DEFAULT_ENCODER, Encoder
 from afterbell.operators.corpus import embed_corpus, news_documents, sync_embeddings
@@ -15,23 +18,27 @@ from afterbell.operators.unions import union_all
 from afterbell.plans.search import check_encoder, refresh_approximate_index
 from afterbell.run import Run
 from afterbell.session import checkpointed
-from afterbell.sources.lake import INGESTION_DAY, Lake
+from afterbell.sources.lake import Lake
 from afterbell.streaming.runner import coalesced, start_stream
 
 _COUNTS = ("news_count", *(f"{label}_count" for label in SENTIMENT_LABELS))
+# Of an article's copies, the one that sorts first by these columns stands for it.
+_COPY = "age long, ticker string, sentiment string"
+_CHANGE = "ticker string, sentiment string, sign long"
 
 
 def stream_sentiment(articles: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``ticker_sentiment`` current from a stream of raw articles. Read it with ``current_sentiment``.
 
-    Spark's state holds each article's winning copy and the days on which it had copies, and hands on the articles
-    that a batch touches. It has no watermark, because an edit counts however late it comes.
+    Spark's state holds each article's winning copy, and hands on only what a batch changes about it. It has no
+    watermark, because an edit counts however late it comes.
     """
-    best = F.expr("min(struct(-unix_micros(ingested_at) AS age, ticker, lower(sentiment) AS sentiment, ingested_at))")
-    copies = articles.where(VALID_ARTICLE).groupBy("article_id")
-    winners = copies.agg(best.alias("best"), F.collect_set(F.expr(INGESTION_DAY)).alias("days"))
-    winners = winners.select("article_id", "best.ticker", "best.sentiment", "best.ingested_at", "days")
-    return start_stream(winners, lake, "ticker_sentiment", partial(_count_winners, lake), interval, "update")
+    copies = articles.where(VALID_ARTICLE).selectExpr(
+        "article_id", "-unix_micros(ingested_at) AS age", "ticker", "coalesce(lower(sentiment), '') AS sentiment"
+    )
+    by_article = copies.mapInPandas(_best_of_each_batch, copies.schema).groupBy("article_id")
+    changes = by_article.applyInPandasWithState(_follow_article, _CHANGE, _COPY, "update", GroupStateTimeout.NoTimeout)
+    return start_stream(changes, lake, "ticker_sentiment", partial(_add_changes, lake), interval, "update")
 
 
 def current_sentiment(lake: Lake) -> DataFrame:
@@ -39,33 +46,35 @@ def current_sentiment(lake: Lake) -> DataFrame:
     return lake.read("ticker_sentiment").where("news_count > 0").drop("last_batch")
 
 
-def _count_winners(lake: Lake, winners: DataFrame, batch_number: int) -> None:
-    """Count the copies that now stand for their articles, and take back those that they displace.
+def _best_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out copies before they are shuffled, so that an article with very many of them floods no task."""
+    return (copies.sort_values(["age", "ticker"]).drop_duplicates("article_id") for copies in batches)
+
+
+def _follow_article(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """If a better copy has come: that with the sign 1, and the one that it displaces with the sign -1."""
+    best = min(tuple(copy) for copies in batches for _, *copy in copies.to_numpy().tolist())
+    displaced = [state.get] if state.exists else []
+    if all(best < copy for copy in displaced):
+        state.update(best)
+        changes = [(*best[1:], 1), *((*copy[1:], -1) for copy in displaced)]
+        yield pd.DataFrame(changes, columns=["ticker", "sentiment", "sign"])
 
-    Totals move by these differences, so a ticker's earlier articles are never counted again. Each total names
-    the last batch that it includes, which keeps a batch from being added twice after a stop between the writes.
-    What was counted for an article is looked for only on the days of its copies.
-    """
-    counted, totals = lake.table("counted_articles"), lake.table("ticker_sentiment")
-    winners = coalesced(winners)
-    displaced = winners.limit(0)
-    if counted.exists():
-        days = [day for (day,) in winners.select(F.explode("days")).distinct().collect()]
-        rivals = checkpointed(restrict_to(counted.read(partitions=days), winners, ["article_id"]))
-        winners = checkpointed(_outranking(winners, rivals))
-        displaced = checkpointed(rivals.join(winners, "article_id", "left_semi"))
 
-    updated = _summed([_contributions(winners, 1), _contributions(displaced, -1)])
+def _add_changes(lake: Lake, changes: DataFrame, batch_number: int) -> None:
+    """Move the totals of the tickers that a batch changes. A ticker's earlier articles are never counted again.
+
+    Each total names the last batch that it includes, which keeps a batch from being added twice after a stop.
+    """
+    totals = lake.table("ticker_sentiment")
+    labels = (f"if(sentiment = '{label}', sign, 0) AS {label}_count" for label in SENTIMENT_LABELS)
+    updated = _summed([changes.selectExpr("ticker", "sign AS news_count", *labels)])
     if totals.exists():
-        updated = checkpointed(updated)
+        updated = coalesced(updated)
         stored = totals.lookup(updated, ["ticker"])
         outstanding = updated.join(stored.where(F.col("last_batch") == batch_number), "ticker", "left_anti")
         updated = _summed([stored, outstanding])
     totals.update(with_sentiment_signal(with_sentiment_score(updated)).withColumn("last_batch", F.lit(batch_number)))
-    if counted.exists():
-        counted.exchange(displaced, winners.drop("days"))
-    else:
-        counted.replace(winners.drop("days"), rebalance=True)
 
 
 def stream_index(
@@ -101,10 +110,5 @@ def _outranking(copies: DataFrame, rivals: DataFrame) -> DataFrame:
     return join_on(copies, stored, ["article_id"], "left_anti", holds)
 
 
-def _contributions(articles: DataFrame, sign: int) -> DataFrame:
-    labels = (f"if(sentiment = '{label}', {sign}, 0) AS {label}_count" for label in SENTIMENT_LABELS)
-    return articles.selectExpr("ticker", f"{sign} AS news_count", *labels)
-
-
 def _summed(parts: list[DataFrame]) -> DataFrame:
     return union_all(parts).groupBy("ticker").agg(*(F.sum(count).alias(count) for count in _COUNTS))

@@ -1,5 +1,7 @@
 """Keeping each ticker's latest clean bar current as bars and corrections arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,29 +13,29 @@ from afterbell.operators.silver import VALID_BAR, winning_bars
 from afterbell.operators.unions import union_all
 from afterbell.session import checkpointed
 from afterbell.sources.lake import Lake
-from afterbell.streaming.runner import start_stream
+from afterbell.streaming.runner import coalesced, start_stream, stored_state
 
+_NAME = "latest_prices"
 _KEYS = ["ticker", "snapshot_date"]
 
 
 def stream_latest_prices(bars: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``latest_prices`` current from a stream of raw bars. A correction counts however late it comes."""
-    needed = bars.select(*_KEYS, "open", "close", "ingested_at")
-    return start_stream(needed, lake, "latest_prices", lambda batch, _: _apply_bars(lake, batch), interval)
+    """Keep ``latest_prices`` current from a stream of raw bars.
+
+    Spark's state holds the winning bar of each ticker and day, and hands on those that a batch touches. It has no
+    watermark, because a correction counts however late it comes.
+    """
+    winners = bars.groupBy(*_KEYS).agg(F.max(F.struct("ingested_at", "open", "close")).alias("bar"))
+    return start_stream(winners.select(*_KEYS, "bar.*"), lake, _NAME, partial(_apply_bars, lake), interval, "update")
 
 
-def _apply_bars(lake: Lake, arrivals: DataFrame) -> None:
+def _apply_bars(lake: Lake, winners: DataFrame, batch_number: int) -> None:
     """Update the latest bar of the tickers that have new bars.
 
-    A correction can withdraw a ticker's latest day, so all bars are kept, once, in ``seen_bars``. A batch reads
-    only its own days there, and other days just for a ticker whose latest was withdrawn.
+    The rest of the state is read only if a correction withdraws a ticker's latest day.
     """
-    seen, latest = lake.table("seen_bars"), lake.table("latest_prices")
-    bars = checkpointed(winning_bars(arrivals))
-    seen.append(bars)
-    if seen.version() > 1:
-        bars = checkpointed(winning_bars(restrict_to(seen.read(partitions=seen.partitions_of(bars)), bars, _KEYS)))
-    if not latest.exists():
+    latest, bars = lake.table(_NAME), coalesced(winners)
+    if batch_number == 0:
         latest.replace(latest_price(_moves(bars)))
         return
 
@@ -41,7 +43,8 @@ def _apply_bars(lake: Lake, arrivals: DataFrame) -> None:
     candidates = [stored.join(bars, _KEYS, "left_anti"), _moves(bars)]
     withdrawn = checkpointed(stored.join(bars.where(f"NOT ({VALID_BAR})"), _KEYS, "left_semi"))
     if not withdrawn.isEmpty():
-        candidates.append(_moves(winning_bars(restrict_to(seen.read(), withdrawn, ["ticker"]))))
+        known = union_all([stored_state(lake, _NAME, batch_number - 1).select("key.*", "value.max.*"), bars])
+        candidates.append(_moves(winning_bars(restrict_to(known, withdrawn, ["ticker"]))))
     latest.update(latest_price(union_all(candidates)), deleted=withdrawn)
 
 

@@ -34,6 +34,11 @@ def start_stream(
     )
 
 
+def stored_state(lake: Lake, name: str, batch_number: int) -> DataFrame:
+    """The ``key`` and ``value`` of each group in a stream's state, as a completed batch left it."""
+    return lake.spark.read.format("statestore").option("batchId", batch_number).load(lake.path("checkpoints", name))
+
+
 def coalesced(batch: DataFrame) -> DataFrame:
     """A stateful stream's batch, computed once and in no more tasks than its size calls for.
 

@@ -76,15 +76,19 @@ def configure(spark):
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """Make the next write to a table fail after its files are written, as if the job had been killed there."""
-    armed, publish = set(), Table._publish
+    """Make the next write to a table fail, as if the job had been killed just before or ``after`` it took effect."""
+    armed, publish = {}, Table._publish
 
     def publish_unless_armed(table, *arguments):
         name = table.path.rsplit("/", 1)[1]
+        if armed.get(name, True):
+            publish(table, *arguments)
         if name in armed:
-            armed.remove(name)
+            del armed[name]
             raise Stopped(name)
-        publish(table, *arguments)
+
+    def arm(name, after=False):
+        armed[name] = after
 
     monkeypatch.setattr(Table, "_publish", publish_unless_armed)
-    return armed.add
+    return arm

@@ -20,6 +20,7 @@ from afterbell.streaming.bronze import stream_ingest
 from afterbell.streaming.changes import stream_daily_counts, stream_events
 from afterbell.streaming.news import current_sentiment, stream_index, stream_sentiment
 from afterbell.streaming.prices import stream_latest_prices
+from afterbell.streaming.runner import stored_state
 from afterbell.streaming.watchlists import stream_watchlist_calls
 from tests.support import RUN, arrow_table, assert_same_result, at, bag, day, final_plan, run_sql, values
 
@@ -31,19 +32,19 @@ def inputs(spark, awkward_dir):
 
 @pytest.fixture
 def deliver(spark, awkward_dir, tmp_path, stop_at):
-    """Feed a table to a stream in random parts, restarting it for each and stopping it once per given table."""
+    """Feed a table to a stream in random parts, restarting it for each and stopping it at the given tables' writes."""
 
-    def run(table, start, stops):
+    def run(table, start, stops, late_stops=()):
         rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
         order = random.Random(7).sample(range(len(rows)), len(rows))
         folder = tmp_path / "arrivals" / f"{table}.parquet"
         folder.mkdir(parents=True)
         stream = Inputs(spark, str(folder.parent)).stream(table)
-        plan = [None, *stops, None]
+        plan = [None, *stops, *late_stops, None]
         for part, stop in enumerate(plan):
             pq.write_table(rows.take(order[part :: len(plan)]), folder / f"part-{part}.parquet")
             if stop:
-                stop_at(stop)
+                stop_at(stop, after=part > len(stops))
                 with pytest.raises(StreamingQueryException, match="Stopped"):
                     start(stream).awaitTermination()
             start(stream).awaitTermination()
@@ -96,10 +97,10 @@ def test_daily_counts_include_late_rows(inputs, lake, deliver):
 
 
 def test_latest_prices_follow_corrections(inputs, lake, deliver):
-    deliver("raw_price_snapshots", lambda rows: stream_latest_prices(rows, lake), ["seen_bars", "latest_prices"])
+    deliver("raw_price_snapshots", lambda rows: stream_latest_prices(rows, lake), ["latest_prices"], ["latest_prices"])
     assert_same_result(lake.read("latest_prices"), run_sql("stream_latest_price", inputs.folder))
-    files = lake.read("seen_bars").inputFiles()
-    assert len(files) == len({file.rsplit("/", 1)[0] for file in files})
+    days = inputs.read("raw_price_snapshots").select("ticker", "snapshot_date").distinct()
+    assert_same_result(stored_state(lake, "latest_prices", batch_number=3).select("key.*"), days)
 
 
 def test_a_withdrawn_bar_falls_back_to_an_earlier_day_or_to_nothing(spark, lake, tmp_path):
@@ -117,8 +118,8 @@ def test_a_withdrawn_bar_falls_back_to_an_earlier_day_or_to_nothing(spark, lake,
 
 
 def test_sentiment_takes_back_displaced_copies(inputs, lake, deliver):
-    stops = ["ticker_sentiment", "counted_articles"]
-    deliver("raw_news_articles", lambda rows: stream_sentiment(rows, lake), stops)
+    stops = ["ticker_sentiment"]
+    deliver("raw_news_articles", lambda rows: stream_sentiment(rows, lake), stops, late_stops=stops)
     assert_same_result(current_sentiment(lake), run_sql("stream_ticker_sentiment", inputs.folder))
 
 
