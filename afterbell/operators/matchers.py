@@ -4,12 +4,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from afterbell.functions.matrices import row_blocks, to_matrix, unit_rows
 from afterbell.operators.scans import Matcher, within_limit
 
 _SCORE_STEPS = 1_000_000
 _GROUPS_PER_HIT = 8
+_HITS = pa.schema({"query": pa.int64(), "article_id": pa.string(), "score": pa.float64()})
 
 BatchMatcher = Callable[[pa.RecordBatch], pa.Table]
 
@@ -39,6 +41,28 @@ def _by_cosine(queries: pa.Table) -> BatchMatcher:
     return match
 
 
+def _by_cosine_by_word(queries: pa.Table) -> BatchMatcher:
+    queries = queries.combine_chunks()
+    askers = _rows_by_word(queries["words"].combine_chunks())
+
+    def match(batch: pa.RecordBatch) -> pa.Table:
+        found, documents = [_HITS.empty_table()], batch.select(["article_id", "embedding"])
+        for word, rows in _rows_by_word(batch["words"]).items():
+            if word in askers:
+                hits = _by_cosine(queries.take(askers[word]))(documents.take(rows))
+                found.append(hits.set_column(0, "query", askers[word].take(hits["query"])).cast(_HITS))
+        pairs = pa.concat_tables(found).combine_chunks().group_by(["query", "article_id"])
+        return pairs.aggregate([("score", "max")]).rename_columns(_HITS.names)
+
+    return match
+
+
+def _rows_by_word(words: pa.Array) -> dict[str, pa.Array]:
+    uses = pa.table({"word": pc.list_flatten(words), "row": pc.list_parent_indices(words)})
+    grouped = uses.group_by("word").aggregate([("row", "list")])
+    return {word: rows.values for word, rows in zip(grouped["word"].to_pylist(), grouped["row_list"])}
+
+
 def _shortlist(scores: np.ndarray, depth: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of all single-precision scores that may be among the ``depth`` best of their column.
 
@@ -52,3 +76,5 @@ def _shortlist(scores: np.ndarray, depth: int, margin: float) -> tuple[np.ndarra
 
 # Queries and documents have an ``embedding``. The score is their cosine, rounded to 6 places.
 COSINE = Matcher(_by_cosine, "double")
+# Both also have ``words``, and a query is compared only with the documents that have one of its own.
+COSINE_BY_WORD = Matcher(_by_cosine_by_word, "double")

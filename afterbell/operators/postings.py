@@ -1,40 +1,36 @@
 """An approximate index for encoders under which texts are close because they share words.
 
 Such vectors do not cluster: a one-word search is nearest to the documents that have the word, whatever else they are
-about. So documents are posted under their words. A search reads the postings of its own words, and scores only the
-documents that those rate highest. One for which they hold too few documents is compared with all.
+about. So documents are posted under their words. A search reads the postings of its own words, and scores every
+document in them. One that has no word with enough documents is compared with all.
+
+Only a document that has no word of the search, and is close to it by a collision of hashes alone, can be missed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.models import word_weights
-from afterbell.operators.dedup import top_per_key
+from afterbell.functions.text import distinct_words
 from afterbell.operators.joins import broadcast_if_small, join_on, look_up
-from afterbell.operators.matchers import COSINE
-from afterbell.operators.scans import scan_documents, scan_tiles
+from afterbell.operators.matchers import COSINE, COSINE_BY_WORD
+from afterbell.operators.scans import scan_documents
 from afterbell.session import checkpointed
 
-SHORTLIST = 100
-
 
 def word_postings(rows: DataFrame, text: str) -> DataFrame:
-    """A row for each distinct ``word`` of each text, with the ``weight`` that it has in the text's unit vector."""
-    weighed = rows.withColumn("words", word_weights(F.col(text))).drop(text)
-    weighed = weighed.withColumn("norm", F.expr("sqrt(aggregate(words.weight, 0D, (total, x) -> total + x * x))"))
-    postings = weighed.select("*", F.inline_outer("words")).where("word IS NOT NULL")
-    return postings.withColumn("weight", F.expr("float(weight / norm)")).drop("words", "norm")
+    """A row for each distinct ``word`` of each text."""
+    return rows.withColumn("word", F.explode_outer(distinct_words(F.col(text)))).drop(text).where("word IS NOT NULL")
 
 
 def search_postings(postings: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """About the nearest ``vectors`` for checkpointed queries of ``query_id``, ``k``, ``text`` and ``embedding``."""
-    terms = checkpointed(word_postings(queries.select("query_id", "text"), "text").withColumnRenamed("weight", "asked"))
-    shared = join_on(look_up(postings, terms, "word"), broadcast_if_small(terms), ["word"])
-    rated = shared.groupBy("query_id", "article_id").agg(F.expr("round(sum(weight * asked), 6) AS rating"))
-    shortlist = checkpointed(top_per_key(rated, ["query_id"], [F.desc("rating"), "article_id"], SHORTLIST))
-
-    enough, own_cell = F.col("position") == F.col("k"), F.xxhash64("query_id").alias("cell_id")
-    served, others = (join_on(queries, shortlist, ["query_id"], how, enough) for how in ("left_semi", "left_anti"))
-    listed = shortlist.join(look_up(vectors, shortlist, "article_id"), "article_id")
-    hits = scan_tiles(served.select("*", own_cell), listed.select(own_cell, "article_id", "embedding"), COSINE)
+    terms = checkpointed(word_postings(queries.select("query_id", "k", "text"), "text"))
+    posted = look_up(postings, terms, "word")
+    spread = join_on(terms, posted.groupBy("word").agg(F.count("*").alias("documents")), ["word"])
+    enough = checkpointed(spread.where("documents >= k").select("query_id"))
+
+    served, others = (join_on(queries, enough, ["query_id"], how) for how in ("left_semi", "left_anti"))
+    holders = checkpointed(posted.groupBy("article_id").agg(F.collect_list("word").alias("words")))
+    listed = look_up(vectors, holders, "article_id").join(broadcast_if_small(holders), "article_id")
+    hits = scan_documents(served.withColumn("words", distinct_words(F.col("text"))), listed, COSINE_BY_WORD)
     return hits if others.isEmpty() else hits.unionByName(scan_documents(others, vectors, COSINE))

@@ -13,12 +13,14 @@ from afterbell.market import Market
 from afterbell.operators import joins, scans
 from afterbell.operators.corpus import embed_corpus, sync_actions
 from afterbell.operators.matchers import COSINE
+from afterbell.operators.postings import search_postings, word_postings
 from afterbell.operators.search import keyword_search, search_with_fallback, text_search, title_search
 from afterbell.operators.silver import clean_news
 from afterbell.operators.text_match import text_matches
 from afterbell.plans.models import load_encoder, train_encoder
 from afterbell.plans.search import WrongEncoder, refresh_approximate_index, refresh_index, search_lake
 from afterbell.queries.catalog import QUERIES
+from afterbell.session import checkpointed
 from tests.support import RUN, Stopped, assert_same_result, at, bag, embed, final_plan, frame, records, run_sql, values
 
 
@@ -275,3 +277,17 @@ def test_a_stopped_sync_leaves_the_index_searchable_and_a_finished_one_finds_nam
     assert_same_result(search_lake(lake, calls.where("call_id = 7")), earlier)
     refresh_approximate_index(lake)
     assert_nearly_exact(search_lake(lake, calls), text_search(lake.read("search_index"), calls))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_every_document_with_a_common_word_is_scored(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # Made-up texts in which the common word always weighs the same, so that only the vectors tell them apart.
+    text = "concat_ws(' ', array('terminal', 'platform', 'other')[id % 3], 'name' || id, 'kind' || id, 'site' || id)"
+    corpus = spark.range(6000).selectExpr("string(id) AS article_id", f"{text} AS text")
+    vectors = checkpointed(DEFAULT_ENCODER.embed(corpus, "text").drop("text"))
+    asked = [(words, scans.MAX_HITS, words) for words in ("terminal", "platform", "platform name4", "name5", "absent")]
+    queries = spark.createDataFrame(asked, "query_id string, k int, text string")
+    queries = checkpointed(DEFAULT_ENCODER.embed(queries, "text"))
+    found = search_postings(word_postings(corpus, "text"), vectors, queries)
+    assert_same_result(found, scans.scan_documents(queries, vectors, COSINE).toArrow())
