@@ -1,9 +1,10 @@
 """Removing paragraphs and passages that an earlier part of the corpus already has.
 
 Paragraphs are MinHashed into bands tuned for high recall. Those that collide are checked by their exact Jaccard
-similarity, the links are closed into components, and each component keeps its first paragraph (see ``linking``).
+similarity, and the links are closed into components (see ``linking``). A run of one or more adjacent paragraphs with
+enough words is a repeat if paragraphs of the same components stand earlier in the same order.
 
-A passage pasted into the middle of different paragraphs, or across short ones, does not make them similar. Such
+A passage pasted into the middle of different paragraphs, or broken into other lines, does not make them similar. Such
 passages are found word for word: each window of words has a single MinHash sample as its band (see ``repeats``).
 """
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.batches import expand_ranges, offsets_of, text_slices
+from afterbell.llm.batches import expand_ranges, list_array, offsets_of, text_slices, weighted_ranges
 from afterbell.llm.documents import TextLookup, ids_and_texts, materialised, one_row_per_id
 from afterbell.llm.linking import similarity_classes
 from afterbell.llm.repeats import Stretches, anchored_runs, repeated_spans
@@ -26,13 +27,17 @@ from afterbell.operators.joins import join_on
 
 # Paragraphs far outnumber documents, so they get fewer and shorter bands: 18 of 4 rows.
 PARAGRAPH_SKETCHER = Sketcher(miss_rate=1e-4, samples=256, sketch_bits=512, max_band_rows=4)
+_PARAGRAPHS_AT_ONCE = 4096
+_SPAN = "doc_id long, start long, stop long"
 
 
 @dataclass(frozen=True)
 class RepeatRules:
     """What counts as a repeat, and how much a task compares at a time.
 
-    A paragraph is a line of at least ``min_words`` words, and a passage is any ``min_words`` consecutive words.
+    A paragraph is any line with a word, a run is adjacent paragraphs of at least ``min_words`` words together, and a
+    passage is any ``min_words`` consecutive words. A line shorter than a shingle, such as a heading or a footer,
+    begins or ends a run only if the run needs its words.
     Words are what stands between ASCII white space, with A to Z lower-cased.
     """
 
@@ -50,9 +55,9 @@ class RepeatRules:
 def remove_repeated_text(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """``doc_id``, the removed byte ``spans`` and the remaining ``text`` of each document, however long.
 
-    A paragraph goes, with its line break, unless it is the first of its component. A passage goes if the same
-    words stand earlier. Earlier means in a document with a smaller id, or further up in the same one. Everything is
-    judged on the input.
+    A run of paragraphs goes, with its line breaks, if similar ones stand earlier in the same order, so a lone short
+    line stays. A passage goes if the same words stand earlier. Earlier means in a document with a smaller id, or
+    further up in the same one. Everything is judged on the input.
 
     Null and empty texts stay as they are. A row without an id is compared with nothing and stays whole. Rows that
     share an id are one document, with the greatest of their texts. No rows give none. Other columns are ignored.
@@ -91,37 +96,91 @@ def _removals(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _similar_paragraphs(texts: TextLookup, rules: RepeatRules) -> DataFrame:
-    """The spans of all paragraphs but the first of each component."""
+    """The spans of the runs of paragraphs whose components stand earlier in the same order."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words.between_spaces(rows["text"])
             cuts = np.union1d(words.origins, np.flatnonzero(words.data == ord("\n")) + 1)
-            bounds = np.searchsorted(words.starts, cuts)
-            lines = np.flatnonzero(np.diff(bounds) >= rules.min_words)
-            owners, sizes = np.searchsorted(words.origins, cuts[lines], "right") - 1, np.diff(bounds)[lines]
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(owners),
-                    "start": cuts[lines] - words.origins[owners],
-                    "stop": cuts[lines + 1] - words.origins[owners],
-                    **rules.sketcher.sketch(words.hashes()[expand_ranges(bounds[lines], sizes)[1]], offsets_of(sizes)),
-                }
-            )
+            bounds, hashes = np.searchsorted(words.starts, cuts), words.hashes()
+            filled = np.flatnonzero(np.diff(bounds))
+            for base in range(0, len(filled), _PARAGRAPHS_AT_ONCE):
+                lines = filled[base : base + _PARAGRAPHS_AT_ONCE]
+                owners = np.searchsorted(words.origins, cuts[lines], "right") - 1
+                sizes = bounds[lines + 1] - bounds[lines]
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"].take(owners),
+                        "start": cuts[lines] - words.origins[owners],
+                        "stop": cuts[lines + 1] - words.origins[owners],
+                        "first_word": bounds[lines] - words.bounds[owners],
+                        "words": sizes,
+                        **rules.sketcher.sketch(hashes[expand_ranges(bounds[lines], sizes)[1]], offsets_of(sizes)),
+                    }
+                )
 
     def with_text(seats: DataFrame) -> DataFrame:
         places = items.select("node", "doc_id", "start", "stop").join(seats, "node")
         return excerpts(places, texts).select(*seats.columns, F.col("text").cast("string"))
 
-    sketched = texts.identified.mapInArrow(sketch, f"doc_id long, start long, stop long, {SKETCH_COLUMNS}")
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for start, stop in weighted_ranges(rows["paragraphs"].value_lengths().to_numpy(), _PARAGRAPHS_AT_ONCE):
+                yield _paragraph_runs(rows[start:stop], rules)
+
+    sketched = texts.identified.mapInArrow(sketch, f"{_SPAN}, first_word long, words long, {SKETCH_COLUMNS}")
     items = materialised(sketched.withColumn("node", F.monotonically_increasing_id()))
     classes = materialised(similarity_classes(items, with_text, rules.sketcher, rules.tile_places))
+    lengths = classes.groupBy("component").agg(
+        F.min("words").alias("fewest"), F.max("words").alias("most"), F.count("*").alias("size")
+    )
+    paragraph = F.struct("start", "stop", "first_word", "words", "fewest", "most", "component")
+    matched = join_on(classes, lengths.where("size > 1"), ["component"]).groupBy("doc_id")
+    in_order = matched.agg(F.sort_array(F.collect_list(paragraph)).alias("paragraphs"))
+    runs = materialised(in_order.mapInArrow(list_runs, f"{_SPAN}, components array<long>, removable boolean"))
+
     place = F.struct("doc_id", "start")
-    firsts = classes.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
-    later = join_on(classes, firsts, ["component"]).where(place != F.col("first"))
+    firsts = runs.groupBy("components").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
+    later = join_on(runs.where("removable"), firsts, ["components"]).where(place != F.col("first"))
     return materialised(later.select("doc_id", "start", "stop"))
 
 
+def _paragraph_runs(docs: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
+    """The shortest runs of ``min_words`` that begin or end at each of the documents' matched ``paragraphs``.
+
+    The paragraphs of a component differ in length. A run is listed if it can be the shortest for any of those
+    lengths, so that all places with the same components list it, also those that have too few words to go.
+    """
+    paragraphs = docs["paragraphs"].flatten()
+    starts, stops, first_words, words, fewest, most, components = map(np.asarray, paragraphs.flatten())
+    owners = np.repeat(np.arange(docs.num_rows), docs["paragraphs"].value_lengths())
+    apart = (np.diff(owners) != 0) | (np.diff(first_words) != words[:-1])
+    stretches = offsets_of(apart)
+    low, own, high, wanted = offsets_of(fewest), offsets_of(words), offsets_of(most), rules.min_words
+
+    nearest, farthest = (np.searchsorted(sums, sums[:-1] + wanted) for sums in (high, low))
+    farthest = np.minimum(farthest, np.searchsorted(stretches, stretches, "right"))
+    forward = expand_ranges(nearest - 1, np.maximum(farthest - nearest + 1, 0))
+    nearest, farthest = (np.searchsorted(sums, sums[1:] - wanted, "right") - 1 for sums in (high, low))
+    farthest = np.maximum(farthest, np.searchsorted(stretches, stretches))
+    backward = expand_ranges(farthest, np.maximum(nearest - farthest + 1, 0))
+    firsts, lasts = np.unique(np.hstack([forward, backward[::-1]]), axis=1)
+
+    spare = own[lasts + 1] - own[firsts] - wanted
+    shortest_end = np.minimum(words[firsts], words[lasts])
+    padded = (shortest_end < rules.sketcher.shingle_words) & (shortest_end <= spare)
+    sizes = lasts - firsts + 1
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(owners[firsts]),
+            "start": starts[firsts],
+            "stop": stops[lasts],
+            "components": list_array(components[expand_ranges(firsts, sizes)[1]], offsets_of(sizes)),
+            "removable": (spare >= 0) & ~padded,
+        }
+    )
+
+
 @dataclass(frozen=True)
 class _WordWindows:
     length: int

@@ -55,6 +55,25 @@ def test_a_passage_inside_other_paragraphs_goes_from_fifty_words(spark):
     assert remaining(spark, texts) == texts | {2: f"{long}  two"}
 
 
+def test_an_edited_run_of_short_paragraphs_goes_and_lone_lines_stay(spark):
+    first, heading, last, other = sentence(1, 40), sentence(2, 3), sentence(3, 30), sentence(4, 20)
+    opening, ending = sentence(5, 24), sentence(6, 25)
+    texts = {
+        1: f"{first}\n{heading}\n{last}\n{sentence(7, 9)}\n{opening}\n{ending}",
+        2: f"top\n{first} too\n\n{heading}\nalso {last}\nbottom",
+        3: f"{first}\n{other}\n{last}",
+        4: f"{opening}\n{ending}",
+        5: f"{opening} too\n{ending}",
+    }
+    assert remaining(spark, texts) == texts | {2: "top\nbottom", 5: ""}
+
+
+def test_short_paragraphs_go_with_the_long_one_that_they_were_copied_with(spark):
+    before, long, after = sentence(1, 20), sentence(2, 70), sentence(3, 20)
+    texts = {1: f"{before}\n{long}\n{after}", 2: f"{before} too\n{long}\nalso {after}\nown"}
+    assert remaining(spark, texts, RepeatRules(passages=False)) == texts | {2: "own"}
+
+
 def test_cutting_keeps_columns_recounts_and_drops_emptied_documents(spark):
     passage = sentence(1, 60)
     rows = [(None, passage), (1, passage), (1, passage), (2, f" {passage}\n\n"), (3, f"{passage}\nrest"), (4, None)]
