@@ -3,34 +3,46 @@
 Window sizes grow by half from one to the next. An item is indexed by all its windows of the largest size that fits
 it, so a few sizes serve items of every length, and a verbatim copy always has a window at distance 0. Each window
 of each document is looked up in a Hamming index. A hit lines the item up with a stretch of its own length, and the
-exact weighted Jaccard similarity of their shingles decides.
+exact weighted Jaccard similarity of their shingles decides, for the whole item or else for the part that was hit.
+
+Excerpts shorter than an item's windows are found by exact hashes of their shingles, and items of few words by exact
+hashes of their bytes.
 
 The benchmark is broadcast in blocks of bounded size, with one pass over the documents for each, so no task holds
 more than a block however large the benchmark. Documents are shuffled only if the leaks of the earlier passes are too
 many to broadcast.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property, partial
+from itertools import chain
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.batches import list_array, text_slices
+from afterbell.llm.batches import expand_ranges, flat_bytes, list_array, text_slices
 from afterbell.llm.documents import materialised, shipped
 from afterbell.llm.expressions import text_or_empty
 from afterbell.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
-from afterbell.llm.words import Words, shingle_hashes
+from afterbell.llm.words import Words, shingle_hashes, window_hashes
 from afterbell.operators.joins import broadcast_if_small, join_on
 from afterbell.operators.unions import union_all
 
+T = TypeVar("T")
+
 _LEAKS = "array<struct<item_id: long, start: long, similarity: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int64(), "similarity": pa.float64()}))
 _WINDOWS_AT_ONCE = 1 << 15
+_FILTER_BITS = 20
+# Scripts written without spaces: Thai to Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
 
 
 @dataclass(frozen=True)
@@ -38,8 +50,14 @@ class LeakRules:
     """What counts as a leak. Words are runs of letters and digits in any case.
 
     A shingle that ``n`` distinct items share weighs ``1 / (1 + ln n)`` in those items, so the boilerplate of a
-    benchmark proves little; any other weighs 1. Items of fewer than ``min_words`` occur by chance and are not looked
-    for. A broadcast block holds items of at most ``block_shingles`` together, or one longer item. Lookups cost
+    benchmark proves little; any other weighs 1. An excerpt is a leak, whatever its share of the item, if what it has
+    of the item weighs as much as ``excerpt_words`` words that no other item has.
+
+    Items of fewer than ``min_words`` are matched exactly, in scripts without spaces also inside longer words. Those
+    that also have fewer than ``min_bytes`` of UTF-8, with one space between words, occur by chance and are not
+    looked for.
+
+    A broadcast block holds items of at most ``block_shingles`` together, or one longer item. Lookups cost
     more the larger the benchmark; a ``radius`` of 7 or 3 makes them much cheaper, and finds fewer edited items.
     """
 
@@ -48,17 +66,27 @@ class LeakRules:
     min_similarity: float = 0.5
     min_words: int = 8
     block_shingles: int = 100_000
+    excerpt_words: int = 20
+    min_bytes: int = 24
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.min_words or not 0 <= self.radius < 12:
             raise ValueError("shingle_words must be from 1 to min_words, and radius from 0 to 11")
+        if self.excerpt_words < 1 or self.min_bytes < 1:
+            raise ValueError("excerpt_words and min_bytes must be positive")
+
+    @property
+    def excerpt_shingles(self) -> int:
+        """The number of shingles in the shortest excerpt."""
+        return max(self.excerpt_words - self.shingle_words + 1, 1)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """``doc_id`` and ``leaks`` for each row of ``docs``, given a ``benchmark`` of ``item_id`` and ``text``.
 
     A leak has the ``item_id``, the word at which the item ``start``s and the ``similarity``. Each item is listed
-    once, at its best place or the first of equally good ones, by id. Long texts are read to the end.
+    once, at its best place or the first of equally good ones, by id. Long texts are read to the end. For an excerpt
+    too, the start and similarity are those of the whole item, lined up with it.
 
     Null and empty texts match nothing, on either side. Null ids are carried along. Repeated documents each get
     their own result, and repeated items count once. An empty benchmark leaks nowhere. Other columns are ignored.
@@ -75,6 +103,12 @@ class _Item(NamedTuple):
     item_id: int | None
     shingles: np.ndarray
     weights: np.ndarray
+    literal: bytes | None
+
+    @property
+    def size(self) -> int:
+        """The room that it takes in a block, where eight bytes of a literal count as a shingle."""
+        return len(self.shingles) + -(-len(self.literal or b"") // 8)
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -104,80 +138,161 @@ def _leaks_of_block(block: Callable[[], "_ItemIndex"]) -> Column:
     return search("text")
 
 
-def _shingles(texts: pa.Array, rules: LeakRules) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.without_punctuation(texts)
+def _shingles(words: Words, rules: LeakRules) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(words.hashes(), words.bounds, rules.shingle_words)
 
 
+def _spelled(words: Words) -> pa.Array:
+    """The bytes of each text's words, with one space between them and at either end."""
+    joined = pc.binary_join(list_array(words.vocabulary.take(words.ids), words.bounds), b" ")
+    return pc.binary_join_element_wise(b" ", joined, b" ", b"")
+
+
+def _literal(spelled: bytes, rules: LeakRules) -> bytes | None:
+    """What to look for exactly, if an item has too few words for shingles or its ends can merge into other words."""
+    bare = spelled.strip()
+    if len(bare) < rules.min_bytes:
+        return None
+    text = bare.decode()
+    before, after = (b"" if _UNSPACED.match(end) else b" " for end in (text[0], text[-1]))
+    return None if before and after and len(bare.split()) >= rules.min_words else before + bare + after
+
+
 def _item_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[list[_Item]]:
     """The items with their shingles in order and the weight of each, counted over the whole benchmark."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            hashes, bounds = _shingles(rows["text"], rules)
-            yield pa.record_batch({"item_id": rows["item_id"], "shingles": list_array(hashes.view(np.int64), bounds)})
+            words = Words.without_punctuation(rows["text"])
+            hashes, bounds = _shingles(words, rules)
+            literals = pa.array([_literal(text, rules) for text in _spelled(words).to_pylist()], pa.binary())
+            shingles = list_array(hashes.view(np.int64), bounds)
+            yield pa.record_batch({"item_id": rows["item_id"], "shingles": shingles, "literal": literals})
 
     texts = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
-    items = texts.mapInArrow(split, "item_id long, shingles array<long>").distinct()
-    items = items.where(F.size("shingles") > rules.min_words - rules.shingle_words)
-    wording = F.xxhash64("shingles").alias("wording")
-    flat = materialised(items.select("item_id", wording, "shingles")).select(
-        "item_id", "wording", F.posexplode("shingles").alias("place", "shingle")
+    items = materialised(texts.mapInArrow(split, "item_id long, shingles array<long>, literal binary").distinct())
+    long_enough = F.size("shingles") > rules.min_words - rules.shingle_words
+    flat = items.where(long_enough).select(
+        "item_id", F.xxhash64("shingles").alias("wording"), F.posexplode("shingles").alias("place", "shingle")
     )
     weights = flat.groupBy("shingle").agg((1 / (1 + F.log(F.count_distinct("wording")))).alias("weight"))
     weighted = join_on(flat, weights, ["shingle"]).groupBy("item_id", "wording")
-    ordered = weighted.agg(F.sort_array(F.collect_list(F.struct("place", "shingle", "weight"))).alias("parts"))
-    lists = materialised(ordered.select("item_id", "parts.shingle", "parts.weight"))
-    total = lists.agg(F.sum(F.size("shingle"))).first()[0] or 0
+    ordered = weighted.agg(F.sort_array(F.collect_list(F.struct("place", "weight")))["weight"].alias("weights"))
+    sought = items.where(long_enough | F.col("literal").isNotNull()).withColumn("wording", F.xxhash64("shingles"))
+    lists = materialised(join_on(sought, ordered, ["item_id", "wording"], "left").drop("wording"))
+    total = lists.agg(F.sum(F.size("shingles"))).first()[0] or 0
 
     block, size = [], 0
-    for item_id, shingles, item_weights in lists.coalesce(1 + total // rules.block_shingles).toLocalIterator():
-        if block and size + len(shingles) > rules.block_shingles:
+    for item_id, shingles, literal, item_weights in lists.coalesce(1 + total // rules.block_shingles).toLocalIterator():
+        shingles = np.array(shingles if item_weights else [], np.int64).view(np.uint64)
+        item = _Item(item_id, shingles, np.array(item_weights or []), literal)
+        if block and size + item.size > rules.block_shingles:
             yield block
             block, size = [], 0
-        block.append(_Item(item_id, np.array(shingles, np.int64).view(np.uint64), np.array(item_weights)))
-        size += len(shingles)
+        block.append(item)
+        size += item.size
     if block:
         yield block
 
 
+class _ExactIndex:
+    """Finds equal hashes, and answers like a ``HammingIndex``."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._order = np.argsort(hashes)
+        self._hashes = hashes[self._order]
+
+    @cached_property
+    def _occupied(self) -> np.ndarray:
+        occupied = np.zeros(1 << _FILTER_BITS, bool)
+        occupied[self._hashes >> (64 - _FILTER_BITS)] = True
+        return occupied
+
+    def search(self, queries: np.ndarray) -> np.ndarray:
+        asking = np.flatnonzero(self._occupied[(queries >> (64 - _FILTER_BITS)).view(np.int64)])
+        firsts, ends = (np.searchsorted(self._hashes, queries[asking], side) for side in ("left", "right"))
+        owners, slots = expand_ranges(firsts, ends - firsts)
+        return np.column_stack([asking[owners], self._order[slots]])
+
+
 class _ItemIndex:
-    """The window fingerprints of a block of items, by window size."""
+    """The window fingerprints of a block of items, by window size, and the hashes of their excerpts and literals."""
 
     def __init__(self, items: Sequence[_Item], rules: LeakRules) -> None:
         self._items, self._rules = items, rules
-        fingerprints, origins = defaultdict(list), defaultdict(list)
+        fingerprints, excerpts, literals = defaultdict(dict), {}, {}
         for number, item in enumerate(items):
-            width = _window_size(len(item.shingles))
-            fingerprints[width].append(SlidingSimHash(item.shingles).windows(width))
-            origins[width].extend((number, offset) for offset in range(len(item.shingles) - width + 1))
-        self._by_width = {
-            width: (HammingIndex(np.concatenate(fingerprints[width]), rules.radius), np.array(origins[width]))
-            for width in fingerprints
-        }
+            excerpts[number] = window_hashes(item.shingles, rules.excerpt_shingles)
+            if len(item.shingles):
+                width = _window_size(len(item.shingles))
+                fingerprints[width][number] = SlidingSimHash(item.shingles).windows(width)
+            if item.literal:
+                opening = np.frombuffer(item.literal[: rules.min_bytes], np.uint8)
+                literals[number] = window_hashes(opening.astype(np.uint64), rules.min_bytes)
+        near = partial(HammingIndex, radius=rules.radius)
+        self._by_width = {width: _filed(near, of_items) for width, of_items in fingerprints.items()}
+        self._excerpts = _filed(_ExactIndex, excerpts)
+        self._literals = _filed(_ExactIndex, literals) if literals else None
 
     def search(self, texts: pa.Array) -> list[list[tuple[int | None, int, float]]]:
         """The leaks of each text."""
-        shingles, bounds = _shingles(texts, self._rules)
+        words = Words.without_punctuation(texts)
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
-        for row, number, start in self._candidates(shingles, bounds):
-            item, text = self._items[number], shingles[bounds[row] : bounds[row + 1]]
-            similarity = _weighted_jaccard(item, text[max(start, 0) : start + len(item.shingles)])
-            if similarity >= self._rules.min_similarity:
-                rank = (-similarity, max(start, 0))
-                best[row][number] = min(rank, best[row].get(number, rank))
+        for row, number, start, similarity in chain(self._similar(words), self._spelled_out(words)):
+            rank = (-similarity, start)
+            best[row][number] = min(rank, best[row].get(number, rank))
         return [[(self._items[number].item_id, at, -loss) for number, (loss, at) in hits.items()] for hits in best]
 
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """A text, an item and where in the text the item would start, for all windows within the radius."""
+    def _similar(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
+        """A text, an item, its start and its similarity, for each candidate that passes whole or by an excerpt."""
+        shingles, bounds = _shingles(words, self._rules)
+        for row, number, start, width, offsets in self._candidates(shingles, bounds):
+            item, text = self._items[number], shingles[bounds[row] : bounds[row + 1]]
+            similarity, _ = _overlap(item, text, start, 0, len(item.shingles))
+            windows = ((offset, offset + width) for offset in offsets)
+            if similarity >= self._rules.min_similarity or _has_excerpt(item, text, start, windows, self._rules):
+                yield row, number, max(start, 0), similarity
+
+    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+        """A text, an item, where in the text the item would start, and the width and offsets of the windows hit."""
+        excerpt = self._rules.excerpt_shingles
         for base in range(0, len(shingles), _WINDOWS_AT_ONCE):
-            sliding = SlidingSimHash(shingles[base : base + _WINDOWS_AT_ONCE + MAX_WINDOW])
-            for width, (index, origins) in self._by_width.items():
-                windows, entries = index.search(sliding.windows(width)[:_WINDOWS_AT_ONCE]).T
+            part = shingles[base : base + _WINDOWS_AT_ONCE + max(MAX_WINDOW, excerpt)]
+            sliding = SlidingSimHash(part)
+            near = ((width, sliding.windows(width), filed) for width, filed in self._by_width.items())
+            for width, keys, (index, origins) in chain(near, [(excerpt, window_hashes(part, excerpt), self._excerpts)]):
+                windows, entries = index.search(keys[:_WINDOWS_AT_ONCE]).T
                 starts, (numbers, offsets) = base + windows, origins[entries].T
                 rows = np.searchsorted(bounds, starts, "right") - 1
-                aligned = np.column_stack([rows, numbers, starts - bounds[rows] - offsets])
-                yield from np.unique(aligned[starts + width <= bounds[rows + 1]], axis=0).tolist()
+                aligned = np.column_stack([rows, numbers, starts - bounds[rows] - offsets, offsets])
+                hits = np.unique(aligned[starts + width <= bounds[rows + 1]], axis=0)
+                places, firsts = np.unique(hits[:, :3], axis=0, return_index=True)
+                for place, hit_offsets in zip(places.tolist(), np.split(hits[:, 3], firsts[1:])):
+                    yield *place, width, hit_offsets
+
+    def _spelled_out(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
+        """Like ``_similar``, for each place at which the literal of an item stands."""
+        if self._literals is None:
+            return
+        (index, origins), width = self._literals, self._rules.min_bytes
+        data, bounds = flat_bytes(_spelled(words))
+        spaces = np.flatnonzero(data == ord(" "))
+        for base in range(0, len(data), _WINDOWS_AT_ONCE):
+            keys = window_hashes(data[base : base + _WINDOWS_AT_ONCE + width - 1].astype(np.uint64), width)
+            windows, entries = index.search(keys).T
+            places = base + windows
+            rows = np.searchsorted(bounds, places, "right") - 1
+            starts = np.searchsorted(spaces, places, "right") - np.searchsorted(spaces, bounds[rows], "right")
+            for row, number, at, start in np.column_stack([rows, origins[entries, 0], places, starts]).tolist():
+                literal = self._items[number].literal
+                if data[at : min(at + len(literal), bounds[row + 1])].tobytes() == literal:
+                    yield row, number, start, 1.0
+
+
+def _filed(index: Callable[[np.ndarray], T], keys: dict[int, np.ndarray]) -> tuple[T, np.ndarray]:
+    """An index of the keys of numbered items, and for each entry its item and its offset in that."""
+    owners, offsets = expand_ranges(np.zeros(len(keys), np.int64), np.array([len(own) for own in keys.values()]))
+    return index(np.concatenate(list(keys.values()))), np.column_stack([np.array(list(keys))[owners], offsets])
 
 
 def _window_size(shingles: int) -> int:
@@ -187,7 +302,20 @@ def _window_size(shingles: int) -> int:
     return size
 
 
-def _weighted_jaccard(item: _Item, window: np.ndarray) -> float:
-    weights, present = dict(zip(item.shingles.tolist(), item.weights.tolist())), set(window.tolist())
+def _has_excerpt(
+    item: _Item, text: np.ndarray, start: int, windows: Iterable[tuple[int, int]], rules: LeakRules
+) -> bool:
+    """Whether a verbatim stretch or one of the ``windows`` of an item lined up at ``start`` is an excerpt."""
+    first, stop = max(-start, 0), min(len(item.shingles), len(text) - start)
+    equal = item.shingles[first:stop] == text[start + first : start + stop]
+    verbatim = first + np.flatnonzero(np.diff(equal, prepend=False, append=False)).reshape(-1, 2)
+    overlaps = (_overlap(item, text, start, *part) for part in chain(verbatim.tolist(), windows))
+    return any(jaccard >= rules.min_similarity and shared >= rules.excerpt_shingles for jaccard, shared in overlaps)
+
+
+def _overlap(item: _Item, text: np.ndarray, start: int, first: int, stop: int) -> tuple[float, float]:
+    """The weighted Jaccard similarity and the shared weight of part of an item that is lined up at ``start``."""
+    weights = dict(zip(item.shingles[first:stop].tolist(), item.weights[first:stop].tolist()))
+    present = set(text[max(start + first, 0) : start + stop].tolist())
     shared = sum(weight for shingle, weight in weights.items() if shingle in present)
-    return shared / (sum(weights.values()) + len(present - weights.keys()))
+    return shared / (sum(weights.values()) + len(present - weights.keys())), shared

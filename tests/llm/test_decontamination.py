@@ -55,6 +55,24 @@ def test_most_lightly_edited_items_are_found_and_fragments_are_not(spark):
     assert len(flagged) >= 95 and max(flagged) < 1000
 
 
+def test_excerpts_are_found_whatever_their_share_of_the_item(spark):
+    long, short = prose(1, 900), prose(2, 59)
+    reworded = [word if at % 19 else "other" for at, word in enumerate(long[200:700])]
+    parts = {1: long[200:700], 2: short[10:45], 3: long[880:], 4: long[881:], 5: reworded}
+    texts = {doc_id: " ".join(prose(3, 400) + part + prose(4, 400)) for doc_id, part in parts.items()}
+    found = leaks(find_leaks(documents(spark, texts), benchmark(spark, {1: " ".join(long), 2: " ".join(short)})))
+    named = {doc_id: [item_id for item_id, *_ in hits] for doc_id, hits in found.items()}
+    assert named == {1: [1], 2: [2], 3: [1], 4: [], 5: [1]}
+
+
+def test_short_distinctive_items_are_matched_exactly(spark):
+    # These questions are made up for the test.
+    question, unspaced = "Who tamed the zorblat of Quennington?", "哪一条河流经过蓝色的月亮山谷"
+    texts = {1: f"So, {question.upper()} Nobody.", 2: f"问题。请问{unspaced}呢", 3: f"{question[:-1]}shire", 4: "who else"}
+    found = find_leaks(documents(spark, texts | {5: None}), benchmark(spark, {1: question, 2: unspaced, 3: "who else"}))
+    assert leaks(found) == {1: [(1, 1, 1.0)], 2: [(2, 1, 1.0)], 3: [], 4: [], 5: []}
+
+
 def test_wording_that_items_share_weighs_less(spark):
     opening, own = prose(1, 29), [prose(10 + number, 10) for number in range(30)]
     items = {number: " ".join(opening + words) for number, words in enumerate(own)}
