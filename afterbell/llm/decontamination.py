@@ -8,9 +8,9 @@ exact weighted Jaccard similarity of their shingles decides, for the whole item
 Excerpts shorter than an item's windows are found by exact hashes of their shingles, and items of few words by exact
 hashes of their bytes.
 
-The benchmark is broadcast in blocks of bounded size, with one pass over the documents for each, so no task holds
-more than a block however large the benchmark. Documents are shuffled only if the leaks of the earlier passes are too
-many to broadcast.
+Executors index the benchmark in blocks of bounded size. Each finished block is broadcast for one pass over the
+documents, so no search holds more than a block however large the benchmark. Documents are shuffled only if the leaks
+of the earlier passes are too many to broadcast.
 """
 
 import re
@@ -24,11 +24,12 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.batches import expand_ranges, flat_bytes, list_array, text_slices
-from afterbell.llm.documents import materialised, shipped
+from afterbell.llm.documents import materialised
 from afterbell.llm.expressions import text_or_empty
 from afterbell.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
 from afterbell.llm.words import Words, shingle_hashes, window_hashes
@@ -41,6 +42,8 @@ _LEAKS = "array<struct<item_id: long, start: long, similarity: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int64(), "similarity": pa.float64()}))
 _WINDOWS_AT_ONCE = 1 << 15
 _FILTER_BITS = 20
+# A task's last block is only partly filled, yet costs a whole pass over the documents.
+_BLOCKS_PER_TASK = 16
 # Scripts written without spaces: Thai to Burmese, Khmer, Chinese and Japanese.
 _UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
 
@@ -116,10 +119,10 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     rows = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
     digest, nothing = F.sha2("text", 256).alias("digest"), F.array().cast(_LEAKS)
     found, stored = nothing, []
-    for number, items in enumerate(_item_blocks(benchmark, rules)):
+    for number, block in enumerate(_indexed_blocks(benchmark, rules)):
         if number:
             stored.append(materialised(rows.select(digest, F.explode(found).alias("leak")).distinct()))
-        found = _leaks_of_block(shipped(docs.sparkSession, _ItemIndex(items, rules)))
+        found = _leaks_of_block(docs.sparkSession.sparkContext.broadcast(block))
     if stored:
         earlier = materialised(union_all(stored).groupBy("digest").agg(F.collect_list("leak").alias("earlier")))
         rows = join_on(rows.select("*", digest), broadcast_if_small(earlier), ["digest"], "left")
@@ -127,10 +130,10 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     return rows.select("row", F.sort_array(F.array_distinct(found)).alias("leaks"))
 
 
-def _leaks_of_block(block: Callable[[], "_ItemIndex"]) -> Column:
+def _leaks_of_block(block: Broadcast[bytes]) -> Column:
     @F.arrow_udf(_LEAKS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = block()
+        index = cloudpickle.loads(block.value)
         for texts in batches:
             slices = text_slices([pa.record_batch({"text": texts})])
             yield pa.array([leaks for rows in slices for leaks in index.search(rows["text"])], _ARROW_LEAKS)
@@ -158,8 +161,8 @@ def _literal(spelled: bytes, rules: LeakRules) -> bytes | None:
     return None if before and after and len(bare.split()) >= rules.min_words else before + bare + after
 
 
-def _item_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[list[_Item]]:
-    """The items with their shingles in order and the weight of each, counted over the whole benchmark."""
+def _indexed_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[bytes]:
+    """The pickled ``_ItemIndex`` of each block, built by executors. Weights are counted over the whole benchmark."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -169,6 +172,10 @@ def _item_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[list[_Item]
             shingles = list_array(hashes.view(np.int64), bounds)
             yield pa.record_batch({"item_id": rows["item_id"], "shingles": shingles, "literal": literals})
 
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _item_blocks(batches, rules):
+            yield pa.record_batch({"block": [cloudpickle.dumps(_ItemIndex(block, rules))]})
+
     texts = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
     items = materialised(texts.mapInArrow(split, "item_id long, shingles array<long>, literal binary").distinct())
     long_enough = F.size("shingles") > rules.min_words - rules.shingle_words
@@ -182,15 +189,26 @@ def _item_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[list[_Item]
     lists = materialised(join_on(sought, ordered, ["item_id", "wording"], "left").drop("wording"))
     total = lists.agg(F.sum(F.size("shingles"))).first()[0] or 0
 
+    shares = lists.repartition(1 + total // (_BLOCKS_PER_TASK * rules.block_shingles))
+    blocks = materialised(shares.mapInArrow(index, "block binary").withColumn("id", F.monotonically_increasing_id()))
+    if count := blocks.count():
+        for row in blocks.repartitionByRange(count, "id").toLocalIterator():
+            yield row.block
+
+
+def _item_blocks(batches: Iterable[pa.RecordBatch], rules: LeakRules) -> Iterator[list[_Item]]:
+    """The items in blocks of bounded size. One without weights is looked for only by its literal."""
     block, size = [], 0
-    for item_id, shingles, literal, item_weights in lists.coalesce(1 + total // rules.block_shingles).toLocalIterator():
-        shingles = np.array(shingles if item_weights else [], np.int64).view(np.uint64)
-        item = _Item(item_id, shingles, np.array(item_weights or []), literal)
-        if block and size + item.size > rules.block_shingles:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item.size
+    for batch in batches:
+        for row in zip(*batch.select(["item_id", "shingles", "weights", "literal"]).columns):
+            item_id, shingles, weights, literal = (value.as_py() for value in row)
+            shingles = np.array(shingles if weights else [], np.int64).view(np.uint64)
+            item = _Item(item_id, shingles, np.array(weights or []), literal)
+            if block and size + item.size > rules.block_shingles:
+                yield block
+                block, size = [], 0
+            block.append(item)
+            size += item.size
     if block:
         yield block
 

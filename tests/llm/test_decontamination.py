@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from afterbell.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 from afterbell.llm.queries import benchmark_leaks
@@ -110,6 +111,20 @@ def test_a_benchmark_of_many_blocks_is_searched_one_block_at_a_time(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
+def test_items_are_fingerprinted_only_inside_tasks(spark, monkeypatch):
+    windows = SlidingSimHash.windows
+
+    def inside_a_task(sliding, width):
+        if TaskContext.get() is None:
+            raise RuntimeError("fingerprinted outside a task")
+        return windows(sliding, width)
+
+    monkeypatch.setattr(SlidingSimHash, "windows", inside_a_task)
+    items = {number: sentence(number, 20) for number in range(2)}
+    found = find_leaks(documents(spark, items), benchmark(spark, items), LeakRules(block_shingles=20))
+    assert leaks(found) == {number: [(number, 0, 1.0)] for number in items}
+
+
 def test_the_query_finds_the_verbatim_items_of_the_sample_without_a_shuffle(spark, sample_dir):
     def spaced(table):
         rows = spark.read.parquet(f"{sample_dir}/{table}.parquet").collect()
