@@ -32,6 +32,13 @@ def materialised(df: DataFrame) -> DataFrame:
     return checkpointed(freeing)
 
 
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` materialised in partitions and order of ``key``, so that a join on it moves only the other side."""
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialised(df.repartition(key).sortWithinPartitions(key))
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     earlier = spark.conf.get(key)
@@ -85,9 +92,7 @@ class TextLookup:
 
     @cached_property
     def _by_id(self) -> DataFrame:
-        # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
-        with _setting(self.identified.sparkSession, "spark.sql.adaptive.enabled", "false"):
-            return materialised(self.identified.repartition("doc_id").sortWithinPartitions("doc_id"))
+        return stored_by(self.identified, "doc_id")
 
 
 def sampled_labels(labels: DataFrame, column: str, limit: int) -> DataFrame:

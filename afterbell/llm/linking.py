@@ -34,18 +34,25 @@ TextFetcher = Callable[[DataFrame], DataFrame]
 def similarity_classes(items: DataFrame, with_text: TextFetcher, sketcher: Sketcher, tile_places: int) -> DataFrame:
     """``items`` with ``component``, the smallest node that each can reach, in place of the digest and sketches.
 
-    ``items`` is checkpointed and has a unique ``node`` and the columns of ``Sketcher.sketch``. ``with_text`` adds
-    ``text`` to rows that have a ``node``. Items without a node or without shingles are linked with nothing.
+    ``items`` is ``stored_by`` its unique ``node`` and has the columns of ``Sketcher.sketch``. Sketches can take as
+    much room as the texts, so they are read where they lie and never copied as a whole. ``with_text`` adds ``text``
+    to rows that have a ``node``. Items without a node or without shingles are linked with nothing.
     """
-    linkable = F.expr("node IS NOT NULL AND n_shingles > 0")
-    shared = (F.any_value(name).alias(name) for name in ("n_shingles", "buckets", "sketch"))
-    distinct = materialised(items.where(linkable).groupBy("digest").agg(F.min("node").alias("node"), *shared))
-    classes = _Linker(distinct, with_text, sketcher, max(tile_places // 2, 1)).components()
+    linkable = items.where("node IS NOT NULL AND n_shingles > 0")
+    copies = materialised(_copies(linkable.select("node", "digest")))
+    linker = _Linker(items, with_text, sketcher, max(tile_places // 2, 1))
+    classes = linker.components(linkable.join(copies.hint("merge"), "node", "left_anti"))
 
-    of_digest = distinct.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("found"))
-    labelled = join_on(items.drop("buckets", "sketch"), of_digest, ["digest"], "left")
-    component = F.when(linkable, F.col("found")).otherwise(F.col("node"))
-    return labelled.withColumn("component", component).drop("digest", "found")
+    of_copies = join_on(copies, classes.withColumnRenamed("node", "original"), ["original"], "left")
+    moved = classes.union(of_copies.select("node", F.coalesce("component", "original")))
+    labelled = items.drop("digest", "buckets", "sketch").join(moved.hint("merge"), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _copies(digests: DataFrame) -> DataFrame:
+    """Each ``node`` that has the same set as a smaller one, with the smallest of those as its ``original``."""
+    sets = digests.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("size"))
+    return join_on(digests, sets.where("size > 1"), ["digest"]).where("node != original").select("node", "original")
 
 
 class _Linker:
@@ -55,11 +62,13 @@ class _Linker:
     def __init__(self, items: DataFrame, with_text: TextFetcher, sketcher: Sketcher, block_places: int) -> None:
         self._items, self._with_text, self._sketcher, self._block_places = items, with_text, sketcher, block_places
 
-    def components(self) -> DataFrame:
+    def components(self, distinct: DataFrame) -> DataFrame:
         places = F.expr(f"1 + least(n_shingles DIV {_SHINGLES_PER_PLACE}, {self._block_places // 4}) AS places")
-        everywhere = self._items.select("node", places, F.posexplode("buckets").alias("band", "bucket"))
+        everywhere = distinct.select("node", places, F.posexplode("buckets").alias("band", "bucket"))
         sizes = everywhere.groupBy("bucket").agg(F.count("*").alias("size"), self._blocks(F.sum("places"), "blocks"))
-        members = materialised(join_on(everywhere, sizes.where("size > 1").drop("size"), ["bucket"]))
+        # Counting and joining each shuffle every band key. In two steps, they are not on disk at the same time.
+        shared = materialised(sizes.where("size > 1").drop("size"))
+        members = materialised(join_on(everywhere, shared, ["bucket"]))
 
         classes = connected_components(self._links(self._first_seats(members)))
         crowded = members.where("blocks > 2")

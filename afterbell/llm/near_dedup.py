@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afterbell.llm.batches import text_slices
-from afterbell.llm.documents import TextLookup, ids_and_texts, materialised, one_row_per_id
+from afterbell.llm.documents import TextLookup, ids_and_texts, one_row_per_id, stored_by
 from afterbell.llm.linking import similarity_classes
 from afterbell.llm.sketches import SKETCH_COLUMNS, Sketcher
 from afterbell.llm.words import Words
@@ -44,6 +44,6 @@ def _classes(texts: DataFrame, sketcher: Sketcher, tile_places: int) -> DataFram
         return lookup.with_text(seats.withColumnRenamed("node", "doc_id")).withColumnRenamed("doc_id", "node")
 
     lookup = TextLookup(texts)
-    items = materialised(texts.mapInArrow(sketch, f"node long, {SKETCH_COLUMNS}"))
+    items = stored_by(texts.mapInArrow(sketch, f"node long, {SKETCH_COLUMNS}"), "node")
     classes = similarity_classes(items, with_text, sketcher, tile_places)
     return classes.selectExpr("node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.batches import expand_ranges, list_array, offsets_of, text_slices, weighted_ranges
-from afterbell.llm.documents import TextLookup, ids_and_texts, materialised, one_row_per_id
+from afterbell.llm.documents import TextLookup, ids_and_texts, materialised, one_row_per_id, stored_by
 from afterbell.llm.linking import similarity_classes
 from afterbell.llm.repeats import Stretches, anchored_runs, repeated_spans
 from afterbell.llm.sketches import SKETCH_COLUMNS, Sketcher
@@ -88,11 +88,11 @@ def cut_repeated_text(
 
 def _removals(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     texts = TextLookup(ids_and_texts(docs))
-    spans = _similar_paragraphs(texts, rules)
-    if rules.passages:
-        passages = repeated_spans(texts, _WordWindows(rules.min_words), spare_first=True, shard_bytes=rules.shard_bytes)
-        spans = spans.unionByName(passages)
-    return merged_spans(spans)
+    if not rules.passages:
+        return merged_spans(_similar_paragraphs(texts, rules))
+    # Passages go first: their large shuffles are gone when they end, whereas the paragraphs' sketches stay on disk.
+    passages = repeated_spans(texts, _WordWindows(rules.min_words), spare_first=True, shard_bytes=rules.shard_bytes)
+    return merged_spans(_similar_paragraphs(texts, rules).unionByName(passages))
 
 
 def _similar_paragraphs(texts: TextLookup, rules: RepeatRules) -> DataFrame:
@@ -129,7 +129,7 @@ def _similar_paragraphs(texts: TextLookup, rules: RepeatRules) -> DataFrame:
                 yield _paragraph_runs(rows[start:stop], rules)
 
     sketched = texts.identified.mapInArrow(sketch, f"{_SPAN}, first_word long, words long, {SKETCH_COLUMNS}")
-    items = materialised(sketched.withColumn("node", F.monotonically_increasing_id()))
+    items = stored_by(sketched.withColumn("node", F.monotonically_increasing_id()), "node")
     classes = materialised(similarity_classes(items, with_text, rules.sketcher, rules.tile_places))
     lengths = classes.groupBy("component").agg(
         F.min("words").alias("fewest"), F.max("words").alias("most"), F.count("*").alias("size")

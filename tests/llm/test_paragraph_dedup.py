@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from afterbell.llm import documents as storage
 from afterbell.llm.paragraph_dedup import PARAGRAPH_SKETCHER, RepeatRules, cut_repeated_text, remove_repeated_text
+from afterbell.session import checkpointed
 from tests.llm.support import by_id, documents, edited, prose, sentence, similarity_components, with_clashing_columns
 
 
@@ -10,6 +12,30 @@ def remaining(spark, texts, rules=RepeatRules()):
     return {doc_id: row.text for doc_id, row in by_id(remove_repeated_text(documents(spark, texts), rules)).items()}
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The columns of each intermediate result, in the order in which they are written to disk."""
+    columns = []
+
+    def record(df):
+        columns.append(df.columns)
+        return checkpointed(df)
+
+    monkeypatch.setattr(storage, "checkpointed", record)
+    return columns
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_text, cut_repeated_text])
+def test_sketches_are_stored_once_and_only_after_the_passages_are_compared(spark, stored, remove):
+    paragraph = sentence(1, 60)
+    left = by_id(remove(documents(spark, {1: paragraph, 2: f"{paragraph} too\nown", 3: f"{paragraph} too\nrest"})))
+    assert {doc_id: row.text for doc_id, row in left.items()} == {1: paragraph, 2: "own", 3: "rest"}
+    assert [name for columns in stored for name in columns if name in ("repeated", "buckets")] == [
+        "repeated",
+        "buckets",
+    ]
+
+
 def test_bands_find_nearly_every_pair_at_the_threshold():
     bands, rows = PARAGRAPH_SKETCHER.banding()
     assert (bands, rows) == (18, 4) and 1 - (1 - 0.8**rows) ** bands > 0.9999
