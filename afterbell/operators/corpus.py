@@ -10,6 +10,7 @@ from afterbell.functions.text import FIELD_SEPARATOR, row_hash
 from afterbell.functions.vectors import MODEL_DIMENSIONS, is_usable
 from afterbell.operators.joins import join_on
 from afterbell.run import Run
+from afterbell.sources.tables import KeyedTable
 
 PROFILE_PREFIX = "company_"
 IS_PROFILE = f"startswith(article_id, '{PROFILE_PREFIX}')"
@@ -76,18 +77,23 @@ def document_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-def embed_corpus(corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
-    """Index entries: each document's display fields and the embedding of its whole search text."""
-    return _embedded(_entries(corpus, encoder), encoder)
+def embed_corpus(corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER, table: KeyedTable | None = None) -> DataFrame:
+    """Index entries: each document's display fields and the embedding of its whole search text.
 
+    Given the ``table`` that they are for, they come grouped by its partitions, in tasks of bounded size.
+    """
+    return _embedded(_entries(corpus, encoder), encoder, table)
 
-def sync_embeddings(index: DataFrame, corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
+
+def sync_embeddings(
+    index: DataFrame, corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER, table: KeyedTable | None = None
+) -> DataFrame:
     """The same entries as ``embed_corpus``, but encoding only the texts that ``index`` does not already hold."""
     keys = ["article_id", "text_digest"]
     entries = _entries(corpus, encoder)
     kept = join_on(entries, index.select(*keys, "embedding"), keys)
     fresh = join_on(entries, index.select(*keys), keys, "left_anti")
-    return kept.unionByName(_embedded(fresh, encoder))
+    return (kept if table is None else table.rebalanced(kept)).unionByName(_embedded(fresh, encoder, table))
 
 
 def outdated_ids(index: DataFrame, corpus: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
@@ -128,5 +134,10 @@ def _entries(corpus: DataFrame, encoder: Encoder) -> DataFrame:
     return corpus.drop("article_age_days", "has_sentiment", "processed_at").withColumn("text_digest", digest)
 
 
-def _embedded(entries: DataFrame, encoder: Encoder) -> DataFrame:
-    return encoder.embed(entries, "search_text")
+def _embedded(entries: DataFrame, encoder: Encoder, table: KeyedTable | None) -> DataFrame:
+    if table is None:
+        return encoder.embed(entries, "search_text")
+    if not encoder.by_row:
+        return table.rebalanced(encoder.embed(entries, "search_text"))
+    # A vector is many times as large as its text, and a task sorts all that it writes. So texts move, not vectors.
+    return encoder.embed(table.sliced(entries), "search_text")

@@ -59,7 +59,7 @@ def refresh_index(
     else:
         documents.replace_partitions(corpus, partitions, **notes)
     if rebuild or not index.exists():
-        index.replace(embed_corpus(documents.read(), encoder), not encoder.by_row, encoder=encoder.name, **notes)
+        index.replace(embed_corpus(documents.read(), encoder, index), encoder=encoder.name, **notes)
     else:
         _sync_index(index, index.read(partitions=partitions), documents.read(partitions=partitions), encoder, notes)
     store_report(lake, "index_sizes", document_counts(index.read()))
@@ -138,4 +138,4 @@ def _sync_index(index: KeyedTable, entries: DataFrame, corpus: DataFrame, encode
     outdated = checkpointed(outdated_ids(entries, corpus, encoder))
     sides = [partial(checkpointed, restrict_to(rows, outdated, ["article_id"])) for rows in (entries, corpus)]
     entries, corpus = concurrently(index.spark, sides)
-    index.exchange(entries, sync_embeddings(entries, corpus, encoder), **notes)
+    index.exchange(entries, sync_embeddings(entries, corpus, encoder, index), rebalance=False, **notes)

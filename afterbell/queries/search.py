@@ -35,8 +35,7 @@ def search_index_build(spark: SparkSession, data_dir: str, encoder: Encoder = DE
 def search_index_sync(spark: SparkSession, data_dir: str, since: Run = PREVIOUS_RUN) -> DataFrame:
     """Bring the index as of an earlier run in line with the present corpus, and tell what each entry needed."""
     market, lake = open_market(spark, data_dir), Lake.scratch(spark)
-    index = lake.table("search_index")
-    index.replace(embed_corpus(index.rebalanced(market.before(since).corpus)), encoder=DEFAULT_ENCODER.name)
+    refresh_index(lake, market.before(since).corpus)
     before = lake.read("search_index")
     refresh_index(lake, market.corpus)
     actions = sync_actions(before, lake.read("search_index"))

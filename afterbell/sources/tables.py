@@ -26,6 +26,8 @@ from afterbell.sources.files import Folder
 # Payloads and vectors take about half the space that they do with Snappy, and are written about as fast.
 COMPRESSION = "zstd"
 ROWS_PER_BUCKET = 100_000
+MIN_SLICE_ROWS = 1_000
+MAX_SLICE_ROWS = 20_000
 
 Partitions = Iterable[date | int | str]
 
@@ -185,7 +187,16 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
 
-    def exchange(self, old: DataFrame, new: DataFrame, **notes: Any) -> None:
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Like ``rebalanced``, for rows that will grow before they are written: tasks are sized by rows, not bytes.
+
+        The keys are counted and sampled first, so ``rows`` should be cheap to compute.
+        """
+        count, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(count / MAX_SLICE_ROWS), min(count // MIN_SLICE_ROWS, cores), 1)
+        return rows.repartitionByRange(tasks, F.expr(self.partition_by), *self.keys)
+
+    def exchange(self, old: DataFrame, new: DataFrame, rebalance: bool = True, **notes: Any) -> None:
         """In one step, take out the keys of ``old`` and add ``new``, which repeats no key that stays.
 
         ``old`` should be checkpointed, and has the columns that place its rows. While it is small, the rows that
@@ -194,7 +205,7 @@ class KeyedTable(Table):
         touched = self.partitions_of(old)
         leaving = broadcast_if_small(old.select(self.keys))
         staying = join_on(self.read(partitions=touched), leaving, self.keys, "left_anti")
-        self._extend([union_all([staying, self.rebalanced(new)])], touched, notes)
+        self._extend([union_all([staying, self.rebalanced(new) if rebalance else new])], touched, notes)
 
 
 class BucketedTable(KeyedTable):

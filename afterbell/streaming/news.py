@@ -95,10 +95,11 @@ def index_articles(lake: Lake, articles: DataFrame, encoder: Encoder = DEFAULT_E
         rivals = checkpointed(index.lookup(documents, ["article_id"]))
         winners = checkpointed(_outranking(documents, rivals))
         displaced = checkpointed(rivals.join(winners, "article_id", "left_semi"))
+        entries = sync_embeddings(displaced, winners, encoder, index)
         # The index no longer reflects a version of the clean news, so the next daily job compares all of it.
-        index.exchange(displaced, sync_embeddings(displaced, winners, encoder), news_version=None)
+        index.exchange(displaced, entries, rebalance=False, news_version=None)
     else:
-        index.replace(embed_corpus(documents, encoder), rebalance=True, encoder=encoder.name)
+        index.replace(embed_corpus(documents, encoder, index), encoder=encoder.name)
     if encoder.lexical and lake.table("search_postings").exists():
         refresh_approximate_index(lake, encoder)
 

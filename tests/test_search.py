@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from afterbell.plans.models import load_encoder, train_encoder
 from afterbell.plans.search import WrongEncoder, refresh_approximate_index, refresh_index, search_lake
 from afterbell.queries.catalog import QUERIES
 from afterbell.session import checkpointed
+from afterbell.sources import tables
 from tests.support import RUN, Stopped, assert_same_result, at, bag, embed, final_plan, frame, records, run_sql, values
 
 
@@ -183,6 +185,20 @@ def test_a_small_sync_writes_only_the_entries_that_change(spark, market, lake):
     assert before < after and set(values(spark.read.parquet(*(after - before)), "article_id")) == {("a7",)}
 
 
+def test_no_task_of_a_build_or_a_sync_embeds_a_whole_large_day(spark, lake, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    monkeypatch.setattr(tables, "MAX_SLICE_ROWS", 100)
+
+    def corpus(size):
+        columns = ("string(id) AS article_id", "'word' || id AS search_text", "timestamp'2025-02-01' AS ingested_at")
+        return spark.range(size).selectExpr(*columns)
+
+    for size in (400, 900):
+        refresh_index(lake, corpus(size))
+        assert max(pq.read_metadata(file).num_rows for file in lake.read("search_index").inputFiles()) <= 150
+    assert_same_result(lake.read("search_index"), embed_corpus(corpus(900)))
+
+
 def searches(spark, texts):
     calls = [dict(call_id=number, tool="search_news", content=text) for number, text in enumerate(texts)]
     return frame(spark, "tool_calls", calls)
