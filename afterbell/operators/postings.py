@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.text import distinct_words
-from afterbell.operators.joins import broadcast_if_small, join_on, look_up
+from afterbell.operators.joins import fits_broadcast, join_on, look_up
 from afterbell.operators.matchers import COSINE, COSINE_BY_WORD
 from afterbell.operators.scans import scan_documents
 from afterbell.session import checkpointed
 
+_HOLDERS_PER_TASK = 50_000
+
 
 def word_postings(rows: DataFrame, text: str) -> DataFrame:
     """A row for each distinct ``word`` of each text."""
@@ -31,6 +33,18 @@ def search_postings(postings: DataFrame, vectors: DataFrame, queries: DataFrame)
 
     served, others = (join_on(queries, enough, ["query_id"], how) for how in ("left_semi", "left_anti"))
     holders = checkpointed(posted.groupBy("article_id").agg(F.collect_list("word").alias("words")))
-    listed = look_up(vectors, holders, "article_id").join(broadcast_if_small(holders), "article_id")
+    listed = with_vectors(holders, vectors)
     hits = scan_documents(served.withColumn("words", distinct_words(F.col("text"))), listed, COSINE_BY_WORD)
     return hits if others.isEmpty() else hits.unionByName(scan_documents(others, vectors, COSINE))
+
+
+def with_vectors(holders: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Checkpointed documents with their vectors, which are large and so are never sorted, nor shuffled twice."""
+    if fits_broadcast(holders.select("article_id")):
+        vectors = look_up(vectors, holders, "article_id")
+        if fits_broadcast(holders):
+            return vectors.join(F.broadcast(holders), "article_id")
+    # A hash join cannot spill, so the number of tasks follows the rows that they must hold.
+    tasks = max(holders.count() // _HOLDERS_PER_TASK + 1, holders.sparkSession.sparkContext.defaultParallelism)
+    vectors, holders = (side.repartition(tasks, "article_id") for side in (vectors, holders))
+    return vectors.join(holders.hint("shuffle_hash"), "article_id")

@@ -10,6 +10,7 @@ from afterbell.operators import joins
 from afterbell.operators.constraints import ForeignKey, cascade_delete
 from afterbell.operators.dedup import keep_latest
 from afterbell.operators.merge import upsert
+from afterbell.operators.postings import with_vectors
 from afterbell.operators.ranking import with_position, with_rank
 from afterbell.queries.catalog import QUERIES
 from afterbell.session import checkpointed, concurrently, scratch_folder
@@ -72,6 +73,19 @@ def test_keys_are_broadcast_only_up_to_a_measured_size(configure, skewed, monkey
     assert_same_result(broadcast, shuffled)
 
 
+@pytest.mark.parametrize("limit", [0, 5000], ids=["many ids", "few ids with many words"])
+def test_the_vectors_of_posted_documents_are_shuffled_once_and_never_sorted(spark, configure, monkeypatch, limit):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(200).selectExpr(
+        "string(id) AS article_id", "array(float(id)) AS embedding", "array_repeat('word', 20) AS words"
+    )
+    posted = rows.where("int(article_id) % 2 = 0")
+    listed = with_vectors(checkpointed(posted.drop("embedding")), checkpointed(rows.drop("words")))
+    assert re.findall(r"\b(Exchange|Sort) ", final_plan(listed)) == ["Exchange", "Exchange"]
+    assert_same_result(listed, posted)
+
+
 def test_a_few_keys_filter_a_table_before_it_is_deduplicated(skewed):
     wanted = checkpointed(skewed.where("id < 3"))
     found = joins.restrict_to(keep_latest(skewed, ["key"], "id"), wanted, ["key"])
