@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from afterbell.operators.joins import broadcast_if_small, join_on, restrict_to
 from afterbell.operators.unions import union_all
@@ -167,12 +167,13 @@ class Table:
         # Named like a partition, so that one scan can span the folders of many writes.
         folder = f"_write=v{version:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
+        options = _write_options(rows.schema)
         if self.partition_by is None:
-            rows.write.parquet(path, compression=COMPRESSION)
+            rows.write.options(**options).parquet(path)
             return [folder]
         column = self._partition_column
         placed = rows.withColumn(column, F.expr(self.partition_by))
-        placed.write.parquet(path, partitionBy=column, compression=COMPRESSION)
+        placed.write.options(**options).parquet(path, partitionBy=column)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{column}=*")]
 
     def _publish(self, version: int, contents: _Contents) -> None:
@@ -248,6 +249,14 @@ class BucketedTable(KeyedTable):
         self._buckets, self.partition_by = buckets, f"pmod(xxhash64({self._bucket_by}), {buckets:d})"
 
 
+def _write_options(schema: StructType) -> dict[str, str]:
+    """Vectors get no dictionary. Looking up each value is slow, and the packed codes compress less well."""
+    lists = [field for field in schema if isinstance(field.dataType, ArrayType)]
+    vectors = [field.name for field in lists if field.dataType.elementType == FloatType()]
+    plain = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
+    return {"compression": COMPRESSION, **plain}
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns, followed by those that only ``incoming`` has. Types may not change."""
     types = {field.name: field.dataType.simpleString() for field in stored}

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from afterbell.sources import tables
@@ -122,3 +123,14 @@ def test_a_control_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.publish_text("done", "second")
     assert folder.read_text("done") == "first"
+
+
+@pytest.mark.parametrize("partition_by", [None, "id DIV 1000"])
+def test_only_vectors_are_stored_without_a_dictionary(spark, tmp_path, partition_by):
+    rows = spark.range(500, numPartitions=1).selectExpr("id", "'same' AS label", "array(0F, 1F, 0F) AS embedding")
+    table = Table(spark, str(tmp_path / "vectors"), partition_by=partition_by)
+    table.replace(rows)
+    (file,) = table.read().inputFiles()
+    label, embedding = map(pq.read_metadata(file).row_group(0).column, (1, 2))
+    assert label.has_dictionary_page and not embedding.has_dictionary_page and embedding.compression == "ZSTD"
+    assert table.read().orderBy("id").collect() == rows.collect()
