@@ -33,6 +33,14 @@ def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def grouped_sums(matrix: np.ndarray, rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
+    """A matrix of ``size`` sums, in which row ``rows[i]`` of ``matrix`` counts towards sum ``groups[i]``."""
+    sums = np.zeros((matrix.shape[1], size))
+    for total, column in zip(sums, matrix.T):
+        total[:] = np.bincount(groups, column.copy()[rows], size)
+    return sums.T
+
+
 def row_blocks(rows: int, partners: int) -> Iterator[slice]:
     """Slices of ``rows`` rows, each small enough to be scored against all ``partners`` at once."""
     step = max(_SCORES_AT_ONCE // max(partners, 1), 64)

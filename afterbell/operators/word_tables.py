@@ -1,31 +1,74 @@
-"""Applying a model that is a table of any size: each ``word`` with its ``vector`` and number of ``documents``."""
+"""Applying a model that is a table of any size: each ``word`` with its ``vector`` and number of ``documents``.
 
+Texts are cut into blocks, and a block is sent the vector of each of its words once, however many of its texts have
+the word. So vectors are shuffled by the blocks' vocabularies, and not by the uses of words.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.functions.matrices import grouped_sums, to_matrix, to_vectors
 from afterbell.functions.text import distinct_words
-from afterbell.functions.vectors import vector_sum
 from afterbell.operators.joins import join_on
+from afterbell.session import checkpointed
 
 # Models store whole multiples of this. Their sums are then exact, and so do not depend on the order of rows.
 EXACT_STEP = 2.0**-30
-# So many of the most widespread short words are broadcast. They account for most uses, and for every hot key.
-COMMON_WORDS = 16_384
-_SHORT_BYTES = 64
+# Larger blocks repeat fewer words between them, but a task holds the texts and the vectors of its block in memory.
+MIN_BLOCK_BYTES = 1 << 18
+MAX_BLOCK_BYTES = 1 << 22
+_ROW_BYTES = 64
+_LEADING_CHARACTERS = 32
+
+
+class TextBlocks:
+    """Rows with a ``text``, in blocks. Texts that begin alike, as those of one ticker do, stay together.
+
+    ``texts`` has each row's ``block`` and, in place of its text, its distinct ``words``. ``vocabularies`` has each
+    ``block`` and ``word`` with the number of the block's ``documents`` that have it.
+    """
 
+    def __init__(self, rows: DataFrame) -> None:
+        rows = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
+        self.text_count, text_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+        size, cores = text_bytes + _ROW_BYTES * self.text_count, rows.sparkSession.sparkContext.defaultParallelism
+        self._blocks = max(math.ceil(size / MAX_BLOCK_BYTES), min(size // MIN_BLOCK_BYTES, cores), 1)
 
-def join_words(uses: DataFrame, model: DataFrame) -> DataFrame:
-    """Join rows to the model by ``word``. Only the uses of uncommon words are shuffled."""
-    short = model.where(F.octet_length("word") <= _SHORT_BYTES)
-    common = F.broadcast(short.orderBy(F.desc("documents"), "word").limit(COMMON_WORDS))
-    return uses.join(common, "word").unionByName(join_on(uses.join(common, "word", "left_anti"), model, ["word"]))
+        ordered = rows.repartitionByRange(self._blocks, F.substring("text", 1, _LEADING_CHARACTERS), "_row")
+        placed = ordered.withColumns({"block": F.spark_partition_id(), "words": distinct_words(F.col("text"))})
+        self.texts = checkpointed(placed.drop("text", "_row"))
+        uses = self.texts.select("block", F.explode("words").alias("word"))
+        self.vocabularies = checkpointed(uses.groupBy("block", "word").agg(F.count("*").alias("documents")))
+
+    def apply(self, model: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``function`` with the texts of each block and the rows of the model for their words."""
+        known = join_on(self.vocabularies.select("block", "word").toDF("block", "word"), model, ["word"])
+        texts, words = (side.repartitionById(self._blocks, "block").groupBy("block") for side in (self.texts, known))
+        return texts.cogroup(words).applyInArrow(function, schema)
+
+
+def word_uses(texts: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of a known word in a block, the row number of its text and that of the word in ``model``."""
+    words = texts["words"].combine_chunks()
+    places = pc.index_in(words.flatten(), model["word"].combine_chunks())
+    return pc.list_parent_indices(words).filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()
 
 
 def sum_word_vectors(rows: DataFrame, text: Column, model: DataFrame, width: int, name: str) -> DataFrame:
     """Add the sum of the vectors of a text's distinct words, which is all zero if the model knows none."""
+
+    def add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+        users, used = word_uses(texts, words)
+        sums = grouped_sums(to_matrix(words["vector"]).reshape(len(words), width), used, users, len(texts))
+        return pa.table({"_text": texts["_text"], "_sum": to_vectors(sums)})
+
     keyed = rows.withColumn("_text", F.unhex(F.sha2(text, 256)))
-    texts = keyed.select("_text", text.alias("text")).distinct()
-    uses = texts.select("_text", F.explode(distinct_words(F.col("text"))).alias("word"))
-    sums = join_words(uses, model).groupBy("_text").agg(vector_sum("vector", width).alias("_sum"))
-    total = F.coalesce("_sum", F.array_repeat(F.lit(0.0), width))
-    return join_on(keyed, sums, ["_text"], "left").withColumn(name, total).drop("_text", "_sum")
+    blocks = TextBlocks(keyed.select("_text", text.alias("text")).distinct())
+    sums = blocks.apply(model.select("word", "vector"), add_up, "_text binary, _sum array<double>")
+    return join_on(keyed, sums, ["_text"], "left").withColumn(name, F.col("_sum")).drop("_text", "_sum")

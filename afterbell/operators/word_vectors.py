@@ -3,7 +3,7 @@
 The leading right singular vectors of the tf-idf matrix give each word a vector, and words that occur in the
 same documents get similar ones. They are found by randomised subspace iteration (Halko, Martinsson and
 Tropp, 2011). Every word of the corpus takes part: the model is a table, and is applied by joining it to the words
-of a text. Only a small square matrix per pass leaves the cluster.
+of a block of texts. Only a small square matrix per pass leaves the cluster.
 """
 
 from collections.abc import Iterator
@@ -14,16 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.matrices import to_matrix, to_vectors, unit_rows
+from afterbell.functions.matrices import grouped_sums, to_matrix, to_vectors, unit_rows
 from afterbell.functions.models import EMBEDDING_TYPE
 from afterbell.functions.text import distinct_words
 from afterbell.functions.vectors import MODEL_DIMENSIONS, vector_sum
-from afterbell.operators.word_tables import EXACT_STEP, join_words, sum_word_vectors
+from afterbell.operators.word_tables import EXACT_STEP, TextBlocks, sum_word_vectors, word_uses
 from afterbell.session import checkpointed
 
 _SPARE_DIMENSIONS = 8
 # Directions whose squared length falls below this share of the largest are rounding noise.
 _NEGLIGIBLE = 1e-12
+_MODEL = "word string, documents bigint, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -48,21 +49,24 @@ class WordVectorEncoder:
 def train_word_vectors(corpus: DataFrame, dimensions: int = MODEL_DIMENSIONS, passes: int = 2) -> DataFrame:
     """For each ``word`` in the corpus's search texts, the number of ``documents`` that have it and its ``vector``."""
     width = dimensions + _SPARE_DIMENSIONS
-    texts = corpus.select(F.monotonically_increasing_id().alias("row"), distinct_words(F.col("search_text")))
-    texts = checkpointed(texts.toDF("row", "words"))
-    uses = texts.select("row", F.explode("words").alias("word"))
-    vocabulary = uses.groupBy("word").agg(F.count("*").alias("documents"))
-    rarity = F.log1p(texts.count() / F.col("documents"))
+    blocks = TextBlocks(corpus.selectExpr("search_text AS text"))
+    documents = F.sum("documents").alias("documents")
+    rarity = F.log1p(blocks.text_count / F.col("documents"))
+
+    def multiply(texts: pa.Table, words: pa.Table) -> pa.Table:
+        # With the block's tf-idf vectors at length 1 as the rows of A, this computes A.T @ A @ basis.
+        users, used = word_uses(texts, words)
+        norms = np.bincount(users, words["rarity"].to_numpy()[used] ** 2, len(texts))
+        projected = grouped_sums(to_matrix(words["vector"]), used, users, len(texts))
+        sums = grouped_sums(projected / np.where(norms > 0, norms, 1)[:, None], users, used, len(words))
+        counts = np.bincount(used, minlength=len(words))
+        return pa.table({"word": words["word"], "documents": counts, "vector": to_vectors(sums)})
 
     noise = F.expr(f"transform(sequence(1, {width}), axis -> xxhash64(word, axis) / {2.0**63}D)")
-    model = checkpointed(vocabulary.withColumn("vector", noise))
+    model = blocks.vocabularies.groupBy("word").agg(documents).withColumn("vector", noise)
     for _ in range(passes):
-        # With the documents' tf-idf vectors at length 1 as the rows of A, this computes A.T @ A @ basis.
-        projected = join_words(uses, model).groupBy("row")
-        projected = projected.agg(vector_sum("vector", width).alias("vector"), F.sum(rarity**2).alias("norm"))
-        spread = texts.join(projected, "row").select(F.explode("words").alias("word"), "vector", "norm")
-        sums = vector_sum("vector", width, "1 / norm").alias("vector")
-        product = spread.groupBy("word").agg(F.count("*").alias("documents"), sums)
+        parts = blocks.apply(model.select("word", "vector", rarity.alias("rarity")), multiply, _MODEL)
+        product = parts.groupBy("word").agg(documents, vector_sum("vector", width).alias("vector"))
         model = checkpointed(_weighted_basis(checkpointed(product.withColumn("rarity", rarity)), width))
     return model.withColumn("vector", F.slice("vector", 1, dimensions))
 
@@ -89,4 +93,4 @@ def _weighted_basis(product: DataFrame, width: int) -> DataFrame:
             vectors = np.rint(weighted(batch, 2) @ rotation / EXACT_STEP) * EXACT_STEP
             yield batch.select(["word", "documents"]).append_column("vector", to_vectors(vectors))
 
-    return product.mapInArrow(rotate, "word string, documents bigint, vector array<double>")
+    return product.mapInArrow(rotate, _MODEL)

@@ -9,6 +9,7 @@ from afterbell import Inputs
 from afterbell.functions.models import TextModel, chat_writer, pretrained_encoder
 from afterbell.functions.onnx_encoder import onnx_encoder
 from afterbell.market import Market
+from afterbell.operators import word_tables
 from afterbell.operators.drafts import relevant_headlines
 from afterbell.operators.sentiment_model import accuracy_by_role, predict_sentiment, train_sentiment_model, with_roles
 from afterbell.operators.word_vectors import WordVectorEncoder, train_word_vectors
@@ -52,6 +53,25 @@ def test_word_vectors_span_the_leading_singular_vectors(spark):
     assert found @ found.T == pytest.approx(expected @ expected.T, abs=1e-5)
 
 
+def test_blocks_get_each_word_once_and_their_size_changes_no_vector(spark, monkeypatch):
+    texts = [f"t{row // 10:02} | shared topic{row % 7} kind{row % 3}" for row in range(200)] + ["", None]
+    corpus = spark.createDataFrame([(text,) for text in texts], "search_text string")
+    whole = dict(values(train_word_vectors(corpus), "word", "vector"))
+
+    monkeypatch.setattr(word_tables, "MAX_BLOCK_BYTES", 4000)
+    blocks = word_tables.TextBlocks(corpus.toDF("text"))
+    assert len(bag(blocks.texts, "block")) == 5 and blocks.vocabularies.count() <= 5 * 11 + 20 + 4
+    model = train_word_vectors(corpus)
+    split = dict(values(model, "word", "vector"))
+    expected, found = (np.array([vectors[word] for word in whole]) for vectors in (whole, split))
+    assert found @ found.T == pytest.approx(expected @ expected.T, abs=1e-5)
+
+    sums = word_tables.sum_word_vectors(corpus, F.col("search_text"), model, 64, "total")
+    for text, total in values(sums):
+        assert total == tuple(sum((np.array(split.get(word, 0)) for word in (text or "").split()), np.zeros(64)))
+    assert not embed(spark, ["wholly unheard"], WordVectorEncoder("learnt", model)).any()
+
+
 def test_a_stored_encoder_gives_the_same_vectors_in_any_case(spark, awkward_dir, lake):
     corpus = Market(Inputs(spark, awkward_dir), RUN).corpus
     train_encoder(lake, corpus)
