@@ -11,15 +11,13 @@ from afterbell.llm.batches import expand_ranges
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a non-empty text, sorted by at least the ``depth`` bytes that start there.
 
-    Each pass packs the ranks of as many consecutive stretches into one key as 64 bits hold.
+    Each pass packs the ranks of as many consecutive stretches into one key as 64 bits hold. It only has to break the
+    ties of the pass before, so it starts from that order, with a stable sort that is fast on nearly sorted keys.
     """
     size = len(text)
     keys, sorted_bytes = np.ndarray(size, ">u8", np.resize(text, size + 7), strides=(1,)).astype(np.uint64), 8
-    ranks = np.zeros(size, np.uint64)
-    while True:
-        order = np.argsort(keys)
-        if sorted_bytes >= depth:
-            return order
+    order, ranks = np.argsort(keys), np.zeros(size, np.uint64)
+    while sorted_bytes < depth:
         keys = keys[order]
         ranks[order[0]], ranks[order[1:]] = 0, np.cumsum(keys[1:] != keys[:-1], dtype=np.uint64)
         bits = max(int(ranks[order[-1]]).bit_length(), 1)
@@ -27,6 +25,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         for stretch in range(1, 64 // bits):
             keys = keys << np.uint64(bits) | np.roll(ranks, -stretch * sorted_bytes)
         sorted_bytes *= 64 // bits
+        order = order[np.argsort(keys[order], kind="stable")]
+    return order
 
 
 def common_prefixes(transform: np.ndarray, bound: int) -> np.ndarray:
@@ -39,9 +39,8 @@ def common_prefixes(transform: np.ndarray, bound: int) -> np.ndarray:
     stops at ``bound``.
     """
     size = len(transform)
-    by_byte = np.argsort(transform, kind="stable")
-    first_bytes, backwards = transform[by_byte], np.empty(size, np.int64)
-    backwards[by_byte] = np.arange(size) << 32
+    backwards = np.empty(size, np.int64)
+    backwards[np.argsort(transform, kind="stable")] = np.arange(size)
 
     prefixes = np.full(size + 1, bound, np.int32)
     prefixes[[0, size]] = 0
@@ -50,11 +49,12 @@ def common_prefixes(transform: np.ndarray, bound: int) -> np.ndarray:
         if not len(starts):
             break
         parents, members = expand_ranges(starts, stops - starts)
-        extended = np.sort(backwards[members] | parents)
-        suffixes = extended >> 32
-        strings = extended << 32 | first_bytes[suffixes]
+        added = transform[members]
+        # Members ascend, so a stable sort by the added byte alone puts the extended suffixes in order.
+        by_byte = np.argsort(added, kind="stable")
+        strings = (parents << 8 | added)[by_byte]
         lasts = np.flatnonzero(np.append(strings[1:] != strings[:-1], True))
-        stops = suffixes[lasts] + 1
+        stops = backwards[members[by_byte[lasts]]] + 1
         unseen = prefixes[stops] == bound
         starts, stops = (stops - np.diff(lasts, prepend=-1))[unseen], stops[unseen]
         prefixes[stops] = length

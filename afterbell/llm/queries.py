@@ -82,9 +82,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    """Whether and how much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", *_removal_counts(), F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", *_removal_counts(), digest, (F.size("spans") > 0).alias("has_repeats"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,17 @@ def test_null_ids_stay_whole_and_repeated_ids_are_one_document(spark):
 def test_the_query_matches_a_count_of_all_strings_in_the_sample(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     assert {doc_id: tuple(row)[1:] for doc_id, row in by_id(repeated_bytes(spark, small_dir)).items()} == {
-        doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), len(kept) < size)
         for doc_id, (size, spans, kept) in expected_cuts(texts, 400).items()
     }
+
+
+def test_the_query_flags_the_documents_that_lose_bytes_whatever_their_length(spark, tmp_path):
+    passage, other = (sentence(seed, 200).replace("é", "e") for seed in (1, 2))
+    repeating = {1: passage[:400], 2: f"<{passage[:400]}>", 3: "y" * 401}
+    whole = {4: other[:399], 5: f"<{other[:399]}>", 6: sentence(3, 2000), 7: "", 8: None}
+    documents(spark, repeating | whole).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_bytes(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    flags = {doc_id: row.has_repeats for doc_id, row in by_id(result).items()}
+    assert flags == dict.fromkeys(repeating, True) | dict.fromkeys(whole, False)
