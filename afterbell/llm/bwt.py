@@ -1,6 +1,7 @@
 """Common prefixes of sorted suffixes, read from a Burrows-Wheeler transform up to a bound.
 
-The text is taken as a cycle, so it needs no end marker and may hold any byte.
+The text is taken as a cycle, so it needs no end marker and may hold any symbol. Symbols are unsigned integers of up
+to 32 bits: bytes, or the numbers of words.
 """
 
 import numpy as np
@@ -9,22 +10,23 @@ from afterbell.llm.batches import expand_ranges
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of a non-empty text, sorted by at least the ``depth`` bytes that start there.
+    """The positions of a non-empty text, sorted by at least the ``depth`` symbols that start there.
 
     Each pass packs the ranks of as many consecutive stretches into one key as 64 bits hold. It only has to break the
     ties of the pass before, so it starts from that order, with a stable sort that is fast on nearly sorted keys.
     """
-    size = len(text)
-    keys, sorted_bytes = np.ndarray(size, ">u8", np.resize(text, size + 7), strides=(1,)).astype(np.uint64), 8
+    size, width = len(text), text.itemsize
+    wrapped = np.resize(text, size + 7).astype(f">u{width}")
+    keys, covered = np.ndarray(size, ">u8", wrapped, strides=(width,)).astype(np.uint64), 8 // width
     order, ranks = np.argsort(keys), np.zeros(size, np.uint64)
-    while sorted_bytes < depth:
+    while covered < depth:
         keys = keys[order]
         ranks[order[0]], ranks[order[1:]] = 0, np.cumsum(keys[1:] != keys[:-1], dtype=np.uint64)
         bits = max(int(ranks[order[-1]]).bit_length(), 1)
         keys = ranks.copy()
         for stretch in range(1, 64 // bits):
-            keys = keys << np.uint64(bits) | np.roll(ranks, -stretch * sorted_bytes)
-        sorted_bytes *= 64 // bits
+            keys = keys << np.uint64(bits) | np.roll(ranks, -stretch * covered)
+        covered *= 64 // bits
         order = order[np.argsort(keys[order], kind="stable")]
     return order
 
@@ -50,11 +52,11 @@ def common_prefixes(transform: np.ndarray, bound: int) -> np.ndarray:
             break
         parents, members = expand_ranges(starts, stops - starts)
         added = transform[members]
-        # Members ascend, so a stable sort by the added byte alone puts the extended suffixes in order.
-        by_byte = np.argsort(added, kind="stable")
-        strings = (parents << 8 | added)[by_byte]
+        # Members ascend, so a stable sort by the added symbol alone puts the extended suffixes in order.
+        by_symbol = np.argsort(added, kind="stable")
+        strings = (parents << 32 | added)[by_symbol]
         lasts = np.flatnonzero(np.append(strings[1:] != strings[:-1], True))
-        stops = backwards[members[by_byte[lasts]]] + 1
+        stops = backwards[members[by_symbol[lasts]]] + 1
         unseen = prefixes[stops] == bound
         starts, stops = (stops - np.diff(lasts, prepend=-1))[unseen], stops[unseen]
         prefixes[stops] = length

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from afterbell.llm.batches import expand_ranges, list_array, offsets_of, text_slices, weighted_ranges
 from afterbell.llm.documents import TextLookup, ids_and_texts, materialised, one_row_per_id, stored_by
 from afterbell.llm.linking import similarity_classes
-from afterbell.llm.repeats import Stretches, anchored_runs, repeated_spans
+from afterbell.llm.repeats import WordWindows, repeated_spans
 from afterbell.llm.sketches import SKETCH_COLUMNS, Sketcher
 from afterbell.llm.spans import excerpts, merged_spans, or_no_spans, without_spans
 from afterbell.llm.words import Words, window_numbers
@@ -91,7 +91,8 @@ def _removals(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     if not rules.passages:
         return merged_spans(_similar_paragraphs(texts, rules))
     # Passages go first: their large shuffles are gone when they end, whereas the paragraphs' sketches stay on disk.
-    passages = repeated_spans(texts, _WordWindows(rules.min_words), spare_first=True, shard_bytes=rules.shard_bytes)
+    windows = WordWindows(rules.min_words, window_numbers)
+    passages = repeated_spans(texts, windows, spare_first=True, shard_bytes=rules.shard_bytes)
     return merged_spans(_similar_paragraphs(texts, rules).unionByName(passages))
 
 
@@ -179,26 +180,3 @@ def _paragraph_runs(docs: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
             "removable": (spare >= 0) & ~padded,
         }
     )
-
-
-@dataclass(frozen=True)
-class _WordWindows:
-    length: int
-
-    def runs(self, texts: pa.Array, whole: bool) -> tuple[Stretches, np.ndarray]:
-        words = Words.between_spaces(texts.cast(pa.string()))
-        anchor = self.length if whole else -(-self.length * 2 // 5)
-        runs, recurs = anchored_runs(words.hashes(), words.bounds, self.length, anchor)
-        return _in_bytes(runs, words), recurs
-
-    def kinds(self, texts: pa.Array) -> Stretches:
-        words = Words.between_spaces(texts.cast(pa.string()))
-        rows, starts = expand_ranges(words.bounds[:-1], np.diff(words.bounds) - self.length + 1)
-        kinds = window_numbers(words.ids, self.length)[starts]
-        return _in_bytes(Stretches(rows, starts, starts + self.length, kinds), words)
-
-
-def _in_bytes(stretches: Stretches, words: Words) -> Stretches:
-    origins = words.origins[stretches.rows]
-    starts, stops = words.starts[stretches.starts], words.ends[stretches.stops - 1]
-    return stretches._replace(starts=starts - origins, stops=stops - origins)

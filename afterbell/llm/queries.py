@@ -82,10 +82,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether and how much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
-    digest = F.sha2("kept", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_bytes", *_removal_counts(), digest, (F.size("spans") > 0).alias("has_repeats"))
+    """Whether and how much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest.
+
+    Fifty words often have fewer bytes, and then stay. The last two columns tell whether and how much of a document
+    lies in passages of 50 words or more that occur earlier, removed or not.
+    """
+    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), passage_words=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        *_removal_counts(),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        (F.size("passages") > 0).alias("repeats_passage"),
+        covered_bytes(F.col("passages")).alias("n_passage_bytes"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

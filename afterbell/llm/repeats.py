@@ -10,7 +10,8 @@ kind on to a second round, in which the anchor is the whole window. A group of t
 so it can be split freely as long as every part sees its first member.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Protocol
 
@@ -19,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.batches import list_array, text_slices, whole_groups
+from afterbell.llm.batches import expand_ranges, list_array, text_slices, whole_groups
 from afterbell.llm.documents import TextLookup, materialised
 from afterbell.llm.spans import excerpts
-from afterbell.llm.words import window_hashes
+from afterbell.llm.words import Words, window_hashes
 from afterbell.operators.joins import join_on
 
 _HASHED_AT_ONCE = 1 << 16
@@ -49,6 +50,27 @@ class Windows(Protocol):
         """Every window, with a small number that is equal for equal windows and no others."""
 
 
+@dataclass(frozen=True)
+class WordWindows:
+    """Windows of ``length`` words. From word ids and that length, ``number`` tells the kind that starts at each."""
+
+    length: int
+    number: Callable[[np.ndarray, int], np.ndarray]
+
+    def runs(self, texts: pa.Array, whole: bool) -> tuple[Stretches, np.ndarray]:
+        words = Words.between_spaces(texts.cast(pa.string()))
+        anchor = self.length if whole else -(-self.length * 2 // 5)
+        runs, recurs = anchored_runs(words.hashes(), words.bounds, self.length, anchor)
+        return _in_bytes(runs, words), recurs
+
+    def kinds(self, texts: pa.Array) -> Stretches:
+        distinct = texts.dictionary_encode()
+        words, sources = Words.between_spaces(distinct.dictionary.cast(pa.string())), distinct.indices.to_numpy()
+        rows, starts = expand_ranges(words.bounds[sources], np.diff(words.bounds)[sources] - self.length + 1)
+        kinds = self.number(words.ids, self.length)[starts]
+        return _in_bytes(Stretches(sources[rows], starts, starts + self.length, kinds), words)._replace(rows=rows)
+
+
 def repeated_spans(texts: TextLookup, windows: Windows, spare_first: bool, shard_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the windows that occur more than once in ``texts``.
 
@@ -98,6 +120,12 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _in_bytes(stretches: Stretches, words: Words) -> Stretches:
+    origins = words.origins[stretches.rows]
+    starts, stops = words.starts[stretches.starts], words.ends[stretches.stops - 1]
+    return stretches._replace(starts=starts - origins, stops=stops - origins)
+
+
 def _runs(pieces: DataFrame, windows: Windows, whole: bool) -> DataFrame:
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -149,8 +177,9 @@ def _compared(sharded: DataFrame, windows: Windows, spare_first: bool) -> DataFr
 
 
 def _as_spans(rows: pa.RecordBatch, windows: Stretches, chosen: np.ndarray, repeated: bool) -> pa.RecordBatch:
-    """One span for each run of consecutive chosen windows."""
-    continued = np.concatenate([[False], chosen[1:] & chosen[:-1] & (np.diff(windows.rows) == 0), [False]])
+    """One span for each run of consecutive chosen windows that touch."""
+    touching = (np.diff(windows.rows) == 0) & (windows.starts[1:] <= windows.stops[:-1])
+    continued = np.concatenate([[False], chosen[1:] & chosen[:-1] & touching, [False]])
     opening, closing = chosen & ~continued[:-1], chosen & ~continued[1:]
     owners = windows.rows[opening]
     origins = rows["start"].to_numpy()[owners]

@@ -2,7 +2,8 @@
 
 Suffixes that could share a long enough prefix are brought into one shard (see ``repeats``). There they are sorted,
 and a search on the Burrows-Wheeler transform that stops at the minimum length (see ``bwt``) leaves just the
-intervals of suffixes that share that much.
+intervals of suffixes that share that much. The same search over words instead of bytes finds repeated passages,
+however few bytes their words have.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from afterbell.llm.batches import expand_ranges, flat_bytes
 from afterbell.llm.bwt import common_prefixes, suffix_array
 from afterbell.llm.documents import TextLookup, ids_and_texts, one_row_per_id
-from afterbell.llm.repeats import Stretches, anchored_runs, repeated_spans
+from afterbell.llm.repeats import Stretches, WordWindows, anchored_runs, repeated_spans
 from afterbell.llm.spans import merged_spans, or_no_spans, without_spans
 from afterbell.operators.joins import join_on
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19, passage_words: int | None = None
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``spans`` and ``kept`` for each document, taken as UTF-8.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same document or
@@ -28,19 +31,33 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     cross documents. ``spans`` are the maximal removed runs, and ``kept`` is the remaining bytes, which may begin or
     end inside a character. A task sorts about ``shard_bytes`` at a time.
 
+    With ``passage_words``, a further column ``passages`` has the byte spans in which that many consecutive words
+    repeat earlier ones, in a document with a smaller id or further up in the same one. Words are what stands between
+    ASCII white space, with A to Z lower-cased. This takes a second search, and does not change what is removed.
+
     A null text is empty. A row without an id is compared with nothing and stays whole. Rows that share an id are
     one document, with the greatest of their texts. No rows give none. Other columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     texts = one_row_per_id(ids_and_texts(docs))
-    repeats = repeated_spans(TextLookup(texts), _ByteWindows(min_bytes), spare_first=False, shard_bytes=shard_bytes)
+    lookup = TextLookup(texts)
+    repeats = repeated_spans(lookup, _ByteWindows(min_bytes), spare_first=False, shard_bytes=shard_bytes)
+    found, reported = merged_spans(repeats), []
+    if passage_words is not None:
+        windows = WordWindows(passage_words, _intervals)
+        passages = merged_spans(repeated_spans(lookup, windows, spare_first=True, shard_bytes=shard_bytes))
+        found = found.join(passages.withColumnRenamed("spans", "passages"), "doc_id", "full")
+        reported = [or_no_spans(F.col("passages")).alias("passages")]
     spans = or_no_spans(F.col("spans"))
-    return join_on(texts, merged_spans(repeats), ["doc_id"], "left").select(
+    return join_on(texts, found, ["doc_id"], "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
         without_spans(F.col("text"), spans).alias("kept"),
+        *reported,
     )
 
 
@@ -58,11 +75,18 @@ class _ByteWindows:
     def kinds(self, texts: pa.Array) -> Stretches:
         distinct = texts.dictionary_encode()
         data, origins = flat_bytes(distinct.dictionary)
-        order = suffix_array(data, self.length)
-        intervals = np.empty(len(data), np.int64)
-        intervals[order] = np.cumsum(common_prefixes(data[order - 1], self.length) < self.length)
+        intervals = _intervals(data, self.length)
 
         sources = distinct.indices.to_numpy()
         counts = np.diff(origins)[sources] - self.length + 1
         rows, starts = expand_ranges(np.zeros_like(counts), counts)
         return Stretches(rows, starts, starts + self.length, intervals[origins[sources][rows] + starts])
+
+
+def _intervals(symbols: np.ndarray, length: int) -> np.ndarray:
+    """For each position, the number of the interval of suffixes that share its next ``length`` symbols."""
+    text = symbols.astype(np.min_scalar_type(symbols.max()), copy=False)
+    order = suffix_array(text, length)
+    intervals = np.empty(len(text), np.int64)
+    intervals[order] = np.cumsum(common_prefixes(text[order - 1], length) < length)
+    return intervals

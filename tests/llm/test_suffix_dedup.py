@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from afterbell.llm.bwt import common_prefixes, suffix_array
 from afterbell.llm.queries import repeated_bytes
 from afterbell.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.support import by_id, documents, repeated_byte_masks, sentence, with_clashing_columns
+from tests.llm.support import by_id, documents, prose, repeated_byte_masks, sentence, with_clashing_columns
 
 
 def expected_cuts(texts, length):
@@ -26,6 +26,26 @@ def expected_cuts(texts, length):
     }
 
 
+def expected_passages(texts, length):
+    """For each text, the byte spans that are covered by ``length`` consecutive words which stand earlier."""
+    seen, found = set(), {}
+    for doc_id in sorted(texts):
+        data = (texts[doc_id] or "").encode().lower()
+        words, mask = list(re.finditer(rb"\S+", data)), bytearray(len(data))
+        for at in range(len(words) - length + 1):
+            window = tuple(word[0] for word in words[at : at + length])
+            start, stop = words[at].start(), words[at + length - 1].end()
+            if window in seen:
+                mask[start:stop] = b"\1" * (stop - start)
+            seen.add(window)
+        found[doc_id] = [run.span() for run in re.finditer(b"\1+", mask)]
+    return found
+
+
+def passages(result):
+    return {key: list(map(tuple, row.passages)) for key, row in by_id(result).items()}
+
+
 def cuts(result):
     return {key: (row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for key, row in by_id(result).items()}
 
@@ -42,6 +62,18 @@ def test_common_prefixes_are_right_up_to_the_bound(parts, bound):
     assert common_prefixes(data[order - 1], bound).tolist() == shared
 
 
+@pytest.mark.parametrize("kind", [np.uint16, np.uint32])
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.sampled_from([[0], [1], [1, 256], [-1], [257] * 9]), min_size=1, max_size=40), st.integers(1, 30))
+def test_symbols_may_be_wider_than_bytes(kind, parts, bound):
+    data = np.concatenate(parts).astype(kind)
+    order = suffix_array(data, bound)
+    heads = [(data.tolist() * (bound + 1))[start : start + bound] for start in order]
+    assert heads == sorted(heads)
+    shared = [0, *(len(os.path.commonprefix(pair)) for pair in zip(heads, heads[1:]))]
+    assert common_prefixes(data[order - 1], bound).tolist() == shared
+
+
 @pytest.mark.parametrize(("length", "shard_bytes"), [(12, 1 << 19), (12, 40), (1, 40)])
 def test_random_texts_lose_just_their_repeated_strings_even_where_shards_are_split(spark, length, shard_bytes):
     draw = random.Random(length)
@@ -70,10 +102,28 @@ def test_null_ids_stay_whole_and_repeated_ids_are_one_document(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("length", "shard_bytes"), [(8, 1 << 19), (8, 40), (1, 40)])
+def test_passages_are_the_words_that_stand_earlier_even_where_shards_are_split(spark, length, shard_bytes):
+    draw, words = random.Random(length), ["a ", "A\n", "ab  ", "é\t"]
+    texts = {number: "".join(draw.choices(words, k=draw.randint(0, 40))) for number in range(60)}
+    texts |= {97: None, 98: sentence(1, 400), 99: sentence(1, 500)}
+    docs = with_clashing_columns(documents(spark, [*texts.items(), (98, texts[98]), (None, texts[98])]))
+    result = remove_repeated_bytes(docs, shard_bytes=shard_bytes, passage_words=length)
+    assert passages(result) == expected_passages(texts, length) | {None: []}
+
+
+def test_passages_need_a_positive_length_but_no_rows(spark):
+    assert remove_repeated_bytes(documents(spark, []), passage_words=50).collect() == []
+    with pytest.raises(ValueError, match="passage_words"):
+        remove_repeated_bytes(documents(spark, []), passage_words=0)
+
+
 def test_the_query_matches_a_count_of_all_strings_in_the_sample(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
+    copied = {key: sum(stop - start for start, stop in spans) for key, spans in expected_passages(texts, 50).items()}
     assert {doc_id: tuple(row)[1:] for doc_id, row in by_id(repeated_bytes(spark, small_dir)).items()} == {
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), len(kept) < size)
+        + (copied[doc_id] > 0, copied[doc_id])
         for doc_id, (size, spans, kept) in expected_cuts(texts, 400).items()
     }
 
@@ -84,6 +134,20 @@ def test_the_query_flags_the_documents_that_lose_bytes_whatever_their_length(spa
     whole = {4: other[:399], 5: f"<{other[:399]}>", 6: sentence(3, 2000), 7: "", 8: None}
     documents(spark, repeating | whole).write.parquet(str(tmp_path / "documents.parquet"))
     result = repeated_bytes(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    removal = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    assert result.columns == [*removal, "repeats_passage", "n_passage_bytes"]
     flags = {doc_id: row.has_repeats for doc_id, row in by_id(result).items()}
     assert flags == dict.fromkeys(repeating, True) | dict.fromkeys(whole, False)
+
+
+def test_the_query_reports_repeated_passages_that_are_too_short_to_remove(spark, tmp_path):
+    passage, fewer = sentence(1, 50), sentence(2, 49)
+    size = len(passage.encode())
+    assert size < 400
+    texts = {number: f"{sentence(10 + number, 80)} {passage} {sentence(20 + number, 80)}" for number in (1, 2)}
+    texts |= {3: "\n".join(prose(1, 50)), 4: fewer, 5: f"one {fewer} more", 6: sentence(3, 2000), 7: "", 8: None}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(repeated_bytes(spark, str(tmp_path)))
+    assert {doc_id: row.n_removed for doc_id, row in rows.items()} == dict.fromkeys(texts, 0)
+    reported = {doc_id: (row.repeats_passage, row.n_passage_bytes) for doc_id, row in rows.items()}
+    assert reported == dict.fromkeys(texts, (False, 0)) | {2: (True, size), 3: (True, size)}
