stream_ticker_sentiment: follow articles in the JVM

Symptom: The stream took 4,118 CPU seconds per GB, nearly all in Python.
Evidence: The stateful stage made one pandas call per article and took 173 of 175 task seconds on 324,027 rows.
Fix: A built-in streaming aggregation keeps each article's thinned copies and hands on only changes of the winner. Existing checkpoints must be reset with the sentiment table.
Effect: at 1 GB of input CPU 1810 -> 240 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 10005 -> 436 s, shuffle 0.45 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 66 -> 9 s, peak JVM execution memory of a task 69 -> 34 MB; with hot keys, at 1 GB of input CPU 1804 -> 256 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from afterbell.functions.models import DEFAULT_ENCODER, Encoder
 from afterbell.operators.corpus import embed_corpus, news_documents, sync_embeddings
@@ -23,21 +22,19 @@ from afterbell.streaming.runner import coalesced, start_stream
 
 _COUNTS = ("news_count", *(f"{label}_count" for label in SENTIMENT_LABELS))
 # Of an article's copies, the one that sorts first by these columns stands for it.
-_COPY = "age long, ticker string, sentiment string"
-_CHANGE = "ticker string, sentiment string, sign long"
+_COPY = ("age", "ticker", "sentiment")
 
 
 def stream_sentiment(articles: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``ticker_sentiment`` current from a stream of raw articles. Read it with ``current_sentiment``.
 
-    Spark's state holds each article's winning copy, and hands on only what a batch changes about it. It has no
-    watermark, because an edit counts however late it comes.
+    Spark's state holds each article's contending copies, and hands on only what a batch changes about the winner.
+    It has no watermark, because an edit counts however late it comes.
     """
     copies = articles.where(VALID_ARTICLE).selectExpr(
         "article_id", "-unix_micros(ingested_at) AS age", "ticker", "coalesce(lower(sentiment), '') AS sentiment"
     )
-    by_article = copies.mapInPandas(_best_of_each_batch, copies.schema).groupBy("article_id")
-    changes = by_article.applyInPandasWithState(_follow_article, _CHANGE, _COPY, "update", GroupStateTimeout.NoTimeout)
+    changes = _follow_article(copies.mapInPandas(_best_of_each_batch, copies.schema))
     return start_stream(changes, lake, "ticker_sentiment", partial(_add_changes, lake), interval, "update")
 
 
@@ -47,18 +44,21 @@ def current_sentiment(lake: Lake) -> DataFrame:
 
 
 def _best_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out copies before they are shuffled, so that an article with very many of them floods no task."""
+    """Thin out copies before the shuffle, so that an article with very many floods neither a task nor the state."""
     return (copies.sort_values(["age", "ticker"]).drop_duplicates("article_id") for copies in batches)
 
 
-def _follow_article(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow_article(copies: DataFrame) -> DataFrame:
     """If a better copy has come: that with the sign 1, and the one that it displaces with the sign -1."""
-    best = min(tuple(copy) for copies in batches for _, *copy in copies.to_numpy().tolist())
-    displaced = [state.get] if state.exists else []
-    if all(best < copy for copy in displaced):
-        state.update(best)
-        changes = [(*best[1:], 1), *((*copy[1:], -1) for copy in displaced)]
-        yield pd.DataFrame(changes, columns=["ticker", "sentiment", "sign"])
+    # In a stream this is the time of the batch, which tells its copies from those that were known before.
+    batch = F.current_timestamp()
+    arrivals = copies.select("article_id", F.struct(*_COPY, batch.alias("batch")).alias("copy"))
+    known = arrivals.groupBy("article_id").agg(F.collect_set("copy").alias("copies"))
+    earlier = F.filter("copies", lambda copy: copy["batch"] != batch)
+    contests = known.select(F.array_min("copies").alias("best"), F.array_min(earlier).alias("displaced"))
+    won = contests.where("best IS DISTINCT FROM displaced")
+    changes = won.selectExpr("stack(2, best, 1L, displaced, -1L) AS (copy, sign)").where("copy IS NOT NULL")
+    return changes.select("copy.ticker", "copy.sentiment", "sign")
 
 
 def _add_changes(lake: Lake, changes: DataFrame, batch_number: int) -> None:

@@ -123,6 +123,48 @@ def test_sentiment_takes_back_displaced_copies(inputs, lake, deliver):
     assert_same_result(current_sentiment(lake), run_sql("stream_ticker_sentiment", inputs.folder))
 
 
+@pytest.fixture
+def count_copies(spark, lake, tmp_path):
+    """Run the sentiment stream over one more file, of copies given as id, hour, ticker, title and sentiment."""
+    folder = tmp_path / "raw_news_articles.parquet"
+    folder.mkdir()
+
+    def run(*copies):
+        rows = [
+            dict(article_id=article_id, ingested_at=at(20, hour), ticker=ticker, title=title, sentiment=sentiment)
+            for article_id, hour, ticker, title, sentiment in copies
+        ]
+        pq.write_table(arrow_table("raw_news_articles", rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        query = stream_sentiment(Inputs(spark, str(tmp_path)).stream("raw_news_articles"), lake)
+        query.awaitTermination()
+        return query
+
+    return run
+
+
+def test_odd_and_repeated_copies_count_once_or_not_at_all(lake, count_copies):
+    def counts_after(*copies):
+        count_copies(*copies)
+        return sorted(values(current_sentiment(lake), "ticker", "news_count", "positive_count", "negative_count"))
+
+    invalid = [(None, 1, "AAA", "title", "positive"), ("a", 9, "AAA", None, "negative")]
+    first, blank = ("a", 2, "BBB", "title", "Positive"), ("", 1, "BBB", "", None)
+    assert counts_after(*invalid) == []
+    assert counts_after(first, first, blank) == [("BBB", 2, 1, 0)]
+    assert counts_after() == [("BBB", 2, 1, 0)]
+    assert counts_after(first, blank, ("a", 1, "AAA", "title", "negative"), *invalid) == [("BBB", 2, 1, 0)]
+    assert counts_after(("a", 2, "AAA", "title", "negative")) == [("AAA", 1, 0, 1), ("BBB", 1, 0, 0)]
+    assert counts_after(("a", 3, "CCC", "title", "positive"), ("a", 4, "BBB", "title", "odd")) == [("BBB", 2, 0, 0)]
+
+
+def test_sentiment_state_is_a_built_in_aggregation_that_a_hot_article_does_not_flood(lake, count_copies):
+    count_copies(("calm", 1, "AAA", "title", None), *(("hot", 1, f"T{n}", "title", None) for n in range(25_000)))
+    (state,) = count_copies(("hot", 2, "BBB", "title", None)).lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal, state.numRowsUpdated) == ("stateStoreSave", 2, 1)
+    assert all(len(row.buf) < 1_000 for row in stored_state(lake, "ticker_sentiment", 1).select("value.buf").collect())
+    assert sorted(values(current_sentiment(lake), "ticker", "news_count")) == [("AAA", 1), ("BBB", 1)]
+
+
 def test_the_index_ends_like_a_fresh_build(inputs, lake, deliver):
     market = Market(inputs, RUN)
     lake.table("search_index").replace(embed_corpus(company_documents(market.companies, RUN)))
