@@ -1,7 +1,9 @@
 import random
 import re
+import string
+import sys
 
-from afterbell.llm.license_templates import BASE_PHRASES, NOTICES
+from afterbell.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from afterbell.llm.licenses import WORD, scan_licenses
 from afterbell.llm.queries import license_findings
 from tests.llm.support import ascii_lower, by_id, documents, physical_plan, sentence, with_clashing_columns
@@ -49,6 +51,37 @@ def test_odd_rows_each_get_a_result(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_words_are_split_without_translate_or_character_ranges(spark, sample_dir):
+    plan = physical_plan(license_findings(spark, sample_dir))
+    assert "regexp_extract_all" in plan and not re.search(r"translate|\\x\w\w-", plan)
+
+
+def test_only_ascii_separates_words_and_only_a_to_z_match_in_either_case(spark):
+    plain = string.ascii_letters + string.digits
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if code < 0x300 or chr(code).lower() != chr(code)]
+    words = [character for character in characters if character in plain or not character.isascii()]
+    templates = [Template(character, character) for character in string.ascii_lowercase + string.digits]
+    (row,) = scan_licenses(documents(spark, [(1, " ".join(characters))]), templates).collect()
+    assert row.n_words == len(words)
+    expected = [(at, word.lower()) for at, word in enumerate(words) if word in plain]
+    assert [(match.start, match.label) for match in row.matches] == expected
+
+
+def test_letters_beyond_ascii_in_a_template_or_key_phrase_keep_their_case(spark):
+    docs = documents(spark, enumerate(["LICENCE OUVERTE ÉTAT", "licence ouverte état"]))
+    for template in (Template("open", "Licence Ouverte État"), Template("open", "Licence Ouverte", ("État",))):
+        found = by_id(scan_licenses(docs, [template]))
+        assert [len(found[number].matches) for number in range(2)] == [1, 0]
+
+
+def test_bytes_that_are_not_utf8_belong_to_their_word(spark):
+    # These broken texts are made up for the test.
+    texts = [b"\xe2 CC BY NC \xf0\x9f", b"CC BY NC\xff", b"\xc3CC BY NC", b"\xed\xa0\x80 \xe2\x84 CC BY NC", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    counts = [(row.n_words, len(row.matches)) for row in scan_licenses(docs).orderBy("doc_id").collect()]
+    assert counts == [(5, 1), (3, 0), (3, 0), (5, 1), (0, 0)]
+
+
 def test_the_query_matches_a_plain_scan_without_python_or_shuffle(spark, sample_dir):
     findings = license_findings(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", physical_plan(findings))
