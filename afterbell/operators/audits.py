@@ -74,7 +74,20 @@ def batch_lineage(raw: DataFrame) -> DataFrame:
 def batch_rows(tables: Tables) -> DataFrame:
     """The rows that each batch wrote to each raw table, beside the size of that table."""
     batches = stacked({name: rows.select("batch_id") for name, rows in tables.items()})
-    counts = batches.groupBy("table_name", "batch_id").agg(F.count("*").alias("batch_rows"))
+    return _with_total_rows(batches.groupBy("table_name", "batch_id").agg(F.count("*").alias("batch_rows")))
+
+
+def updated_batch_rows(earlier: DataFrame, written: Tables, dropped: Tables) -> DataFrame:
+    """The ``batch_rows`` of tables, from an ``earlier`` such report and the rows written and dropped since."""
+    moves = [
+        stacked({name: rows.selectExpr("batch_id", f"{sign}L AS batch_rows") for name, rows in tables.items()})
+        for tables, sign in ((written, 1), (dropped, -1))
+    ]
+    counts = union_all([earlier, *moves]).groupBy("table_name", "batch_id").agg(F.sum("batch_rows").alias("batch_rows"))
+    return _with_total_rows(counts.where("batch_rows > 0"))
+
+
+def _with_total_rows(counts: DataFrame) -> DataFrame:
     return counts.withColumn("total_rows", F.sum("batch_rows").over(Window.partitionBy("table_name")))
 
 

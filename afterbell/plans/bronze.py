@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from afterbell.operators.audits import batch_lineage, key_audit
+from afterbell.operators.audits import batch_lineage, batch_rows, key_audit, updated_batch_rows
 from afterbell.operators.dedup import keep_earliest
 from afterbell.operators.feeds import FEEDS, Feed, parse_responses, triage_responses
 from afterbell.operators.merge import new_columns
@@ -44,6 +44,19 @@ def ingest_responses(lake: Lake, responses: DataFrame, registry: DataFrame, feed
     concurrently(lake.spark, [*merges, partial(record_skipped, lake, responses, registry)])
 
 
+def refresh_batch_report(lake: Lake) -> DataFrame:
+    """Store and return the raw tables' ``batch_rows``. Only files written or dropped since the last are read."""
+    report, raw = lake.table("raw_batches"), {name: lake.table(name) for name in RAW_KEYS}
+    since, versions = report.notes().get("raw_versions"), {name: table.version() for name, table in raw.items()}
+    if since is None:
+        batches = batch_rows(lake.read_all(*RAW_KEYS))
+    else:
+        written = {name: table.read_difference(versions[name], since[name]) for name, table in raw.items()}
+        dropped = {name: table.read_difference(since[name], versions[name]) for name, table in raw.items()}
+        batches = updated_batch_rows(report.read(), written, dropped)
+    return store_report(lake, "raw_batches", batches, raw_versions=versions)
+
+
 def clear_backlog(lake: Lake) -> dict[str, int]:
     """Keep only the first-ingested row of each key in the raw tables, and verify that no key repeats or is lost.
 

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.functions.models import Encoder
-from afterbell.operators.audits import batch_rows
 from afterbell.operators.corpus import search_corpus
-from afterbell.plans.bronze import ingest_responses
+from afterbell.plans.bronze import ingest_responses, refresh_batch_report
 from afterbell.plans.changes import capture_silver
 from afterbell.plans.gold import rebuild_gold
 from afterbell.plans.models import current_encoder
@@ -67,9 +66,8 @@ def refresh_lake(
         refresh_search(lake, run, encoder, rebuild_index)
 
     def sizes() -> None:
-        raw = lake.read_all(*RAW_KEYS)
-        store_report(lake, "raw_batches", batch_rows(raw))
-        store_report(lake, "silver_sizes", silver_sizes(lake, raw))
+        raw_counts = refresh_batch_report(lake).selectExpr("table_name", "batch_rows AS row_count")
+        store_report(lake, "silver_sizes", silver_sizes(lake, raw_counts))
 
     attempt = _Attempt(Folder(spark, lake.path("runs", f"{run.time.astimezone(UTC):%Y%m%dT%H%M%S}")))
     attempt.run(bronze)

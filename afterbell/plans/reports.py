@@ -1,6 +1,7 @@
 """What a job tells about its run: kept in the lake, where each run adds a version, and written to the log."""
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,9 @@ logger = logging.getLogger("afterbell")
 _MAX_LINES = 100
 
 
-def store_report(lake: Lake, name: str, report: DataFrame) -> DataFrame:
+def store_report(lake: Lake, name: str, report: DataFrame, **notes: Any) -> DataFrame:
     """Replace a table of the lake's ``reports`` layer, log it, and return it as stored."""
-    lake.table(name).replace(report)
+    lake.table(name).replace(report, **notes)
     stored = lake.read(name)
     log_report(name.replace("_", " ").capitalize(), stored)
     return stored

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from afterbell.operators.joins import join_on
 from afterbell.operators.silver import clean_companies, clean_news, clean_prices, winning_articles, winning_profiles
@@ -35,14 +36,25 @@ def refresh_silver(lake: Lake, run: Run) -> None:
     concurrently(lake.spark, [partial(_refresh, lake, name, run) for name in CLEAN_TABLES])
 
 
-def silver_sizes(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """For each stored clean table, the rows of its raw table, its own rows and its distinct tickers."""
-    sources = {name: raw[source].selectExpr("count(*) AS source_rows") for name, (source, _) in CLEAN_TABLES.items()}
-    written = {
-        name: lake.read(name).selectExpr("count(*) AS row_count", "count(DISTINCT ticker) AS ticker_count")
-        for name in CLEAN_TABLES
-    }
-    return stacked(sources).join(stacked(written), "table_name")
+def silver_sizes(lake: Lake, raw_counts: DataFrame) -> DataFrame:
+    """For each stored clean table, the rows of its raw table, its own rows and its distinct tickers.
+
+    ``raw_counts`` has the ``table_name`` and ``row_count`` of each raw table, whole or in parts.
+    """
+    clean_names = {source: name for name, (source, _) in CLEAN_TABLES.items()}
+    sources = raw_counts.selectExpr("table_name", "row_count AS source_rows").replace(clean_names, subset="table_name")
+    written = stacked({name: lake.read(name).selectExpr("ticker", "true AS written") for name in CLEAN_TABLES})
+    # These rows keep an empty table in the report.
+    zeros = stacked(dict.fromkeys(CLEAN_TABLES, lake.spark.sql("SELECT 0L AS source_rows")))
+    return (
+        union_all([zeros, sources, written])
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(source_rows) AS source_rows"),
+            F.expr("count(written) AS row_count"),
+            F.expr("count(DISTINCT ticker) AS ticker_count"),
+        )
+    )
 
 
 def _refresh(lake: Lake, name: str, run: Run) -> None:

@@ -135,15 +135,19 @@ def daily_refresh_next_day(spark: SparkSession, data_dir: str, first: Run = DAY_
     """Run the daily job on two days, and list the events that the second logs and the index entries it changes."""
     responses, root = Inputs(spark, data_dir).read("feed_responses"), scratch_folder(spark)
     early = responses.ingested_at < first.timestamp
-    index_before = refresh_lake(spark, data_dir, root, first, responses=responses.where(early)).read("search_index")
-    lake = refresh_lake(spark, data_dir, root, second, responses=responses.where(~early))
+    lake = refresh_lake(spark, data_dir, root, first, responses=responses.where(early))
+    log, index = lake.table("cdf_events"), lake.table("search_index")
+    log_before, index_before = log.version(), index.version()
+    refresh_lake(spark, data_dir, root, second, responses=responses.where(~early))
 
     recorded = """ticker string, name string, exchange_name string, market_cap_billions double, open double,
         close double, daily_return_pct double, title string, sentiment string, article_age_days int"""
-    events = lake.read("cdf_events").where(F.col("commit_ts") == second.timestamp)
+    events = log.read_difference(log.version(), log_before).where(F.col("commit_ts") == second.timestamp)
     events = events.withColumn("record", F.from_json("record_snapshot", recorded))
     events = events.select("source_table", "operation", "record_key", "snapshot_date", "record.*", "commit_ts")
-    entries = sync_actions(index_before, lake.read("search_index")).where("sync_action != 'KEPT'")
+    dropped = index.read_difference(index_before, index.version())
+    written = index.read_difference(index.version(), index_before)
+    entries = sync_actions(dropped, written).where("sync_action != 'KEPT'")
     named = ("'search_index' AS source_table", "sync_action AS operation", "article_id AS record_key")
     return union_all([events, entries.selectExpr(*named, "ticker", "sentiment", "search_text")])
 

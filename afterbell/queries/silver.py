@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.operators.audits import table_counts
 from afterbell.plans.silver import rebuild_silver, silver_sizes
 from afterbell.queries.defaults import RUN, open_market
 from afterbell.run import Run
@@ -29,4 +30,4 @@ def silver_transform(spark: SparkSession, data_dir: str, run: Run = RUN) -> Data
     """Store the three clean tables, and report their sizes beside those of the raw tables."""
     lake, raw = Lake.scratch(spark), Inputs(spark, data_dir).read_all(*RAW_KEYS)
     rebuild_silver(lake, raw, run)
-    return silver_sizes(lake, raw)
+    return silver_sizes(lake, table_counts(raw))

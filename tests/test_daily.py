@@ -4,14 +4,17 @@ from collections import Counter
 import pytest
 
 from afterbell import Inputs, Run
+from afterbell.operators.audits import batch_rows
 from afterbell.operators.change_log import SOURCES, change_summary
+from afterbell.plans.bronze import refresh_batch_report
 from afterbell.plans.daily import refresh_lake
 from afterbell.plans.gold import GOLD_TABLES
-from afterbell.plans.silver import CLEAN_TABLES, refresh_silver
+from afterbell.plans.silver import CLEAN_TABLES, refresh_silver, silver_sizes
 from afterbell.queries.catalog import QUERIES
 from afterbell.schemas import RAW_KEYS
 from afterbell.sources.lake import PROFILE_PARTITION
-from tests.support import RUN, Stopped, assert_same_result, at, bag, day, frame, records, values
+from afterbell.sources.tables import Table
+from tests.support import RUN, Stopped, assert_same_result, at, bag, day, final_plan, frame, records, values
 
 TABLES = (*RAW_KEYS, *GOLD_TABLES, "cdf_events", "cdf_summary", "search_index")
 
@@ -92,6 +95,9 @@ def test_two_days_end_like_one_load_of_everything_and_the_second_reports_the_dif
         expected.update(differences(name, source.keys, compared, ("DELETE", "INSERT", "UPDATE")))
     reported = QUERIES["daily_refresh_next_day"](spark, sample_dir)
     assert bag(reported, "source_table", "operation", "record_key", "snapshot_date") == expected
+    assert len({file.rsplit("/", 1)[0] for file in reported.inputFiles() if "/cdf_events/" in file}) == 1
+    reread = [file for file in reported.inputFiles() if "/search_index/_write=v00000001-" in file]
+    assert len(reread) < len(before["search_index"].inputFiles())
 
 
 def test_clean_tables_follow_raw_rows_that_go(spark, awkward_dir, lake):
@@ -103,3 +109,39 @@ def test_clean_tables_follow_raw_rows_that_go(spark, awkward_dir, lake):
     refresh_silver(lake, RUN)
     for name, (source, clean) in CLEAN_TABLES.items():
         assert_same_result(lake.read(name), clean(lake.read(source), RUN))
+
+
+def test_the_batch_report_follows_the_raw_tables_without_counting_kept_files_again(spark, lake, monkeypatch):
+    def articles(*batches):
+        rows = [dict(batch_id=batch_id, run_date=day(number)) for batch_id, number in batches]
+        return frame(spark, "raw_news_articles", rows)
+
+    def recording(table, rows, **notes):
+        counted.update(rows.inputFiles())
+        replace(table, rows, **notes)
+
+    for raw in map(lake.table, RAW_KEYS):
+        raw.create_if_missing()
+    assert refresh_batch_report(lake).isEmpty()
+    news = lake.table("raw_news_articles")
+    news.append(articles(("kept", 1), ("kept", 1), (None, 1), (None, 2), ("gone", 2)))
+    refresh_batch_report(lake)
+
+    news.replace_partitions(articles(("new", 2), ("kept", 2)), [day(2)])
+    counted, replace = set(), Table.replace
+    monkeypatch.setattr(Table, "replace", recording)
+    for _ in range(2):
+        assert_same_result(refresh_batch_report(lake), batch_rows(lake.read_all(*RAW_KEYS)))
+    assert counted and counted.isdisjoint(news.read(partitions=[day(1)]).inputFiles())
+
+
+def test_clean_sizes_take_raw_counts_as_given_and_cover_empty_tables_and_null_tickers(spark, lake):
+    tickers = {"companies": [], "price_snapshots": [], "news_articles": ["AAA", "AAA", "", None]}
+    for name, listed in tickers.items():
+        rows = [(ticker, "id", day(1), at(1)) for ticker in listed]
+        schema = "ticker string, article_id string, snapshot_date date, ingested_at timestamp"
+        lake.table(name).replace(spark.createDataFrame(rows, schema))
+    counts = [("raw_news_articles", 4), ("raw_news_articles", 4), ("raw_price_snapshots", 2)]
+    sizes = silver_sizes(lake, spark.createDataFrame(counts, "table_name string, row_count long"))
+    assert sorted(values(sizes)) == [("companies", 0, 0, 0), ("news_articles", 8, 4, 2), ("price_snapshots", 2, 0, 0)]
+    assert "Join" not in final_plan(sizes)
